@@ -1,0 +1,71 @@
+"""The order-item fact maintained load by load, repairing items that arrived before their order or product."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.feeds import ORDER_ITEMS
+from tillworks.operators.dedup import first_per_key
+from tillworks.operators.joins import lookup
+from tillworks.plans import gold, silver
+from tillworks.session import concurrently
+from tillworks.storage.keyed import FirstArrivalTable, MergeTable
+from tillworks.storage.loads import LOAD
+from tillworks.storage.warehouse import Warehouse
+
+_INPUTS = (silver.ORDER_ITEMS, silver.ORDERS, silver.PRODUCTS)
+
+
+class ItemFacts:
+    """After each load the table equals ``fact_order_items`` over all records so far."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.accepted = {
+            each: FirstArrivalTable(warehouse, f"item_facts_{each.feed.name}", "silver", each.comment, key=each.key)
+            for each in _INPUTS
+        }
+        self.table = MergeTable(
+            warehouse, "item_facts", "gold", gold.VIEWS["fact_order_items"].comment, key=["order_item_id"]
+        )
+
+    def apply(self, raw_items: DataFrame, raw_orders: DataFrame, raw_products: DataFrame, load_id: int) -> None:
+        """Insert this load's items, and update the stored ones whose order or product it brings."""
+        admissions = [
+            partial(self.accepted[cleaning].admit, cleaning.valid(records), load_id)
+            for cleaning, records in zip(_INPUTS, (raw_items, raw_orders, raw_products), strict=True)
+        ]
+        new_items, new_orders, new_products = concurrently(self.table.spark, admissions)
+
+        items = new_items.select(*ORDER_ITEMS.fields)
+        incomplete = self._incomplete_before(load_id)
+        if incomplete is not None:
+            waiting = incomplete.withColumnRenamed("sale_unit_price", "unit_price")
+            for key, arrivals in {"order_id": new_orders, "product_id": new_products}.items():
+                waiting = lookup(waiting, arrivals.select(key, F.lit(True).alias(f"new_{key}")), [key])
+            items = items.union(waiting.where(F.col("new_order_id") | F.col("new_product_id")).select(items.columns))
+
+        orders, products = self.accepted[silver.ORDERS].read(), self.accepted[silver.PRODUCTS].read()
+        self.table.upsert(gold.fact_order_items(items, orders, products), load_id)
+
+    def repairs(self, load_id: int) -> DataFrame:
+        """The stored items that a load after the first one changed, and what it found for them."""
+        lacked = self._incomplete_before(load_id).select(
+            "order_item_id", F.col("status").isNull().alias("no_order"), F.col("product_name").isNull().alias("no_product")
+        )
+        return self.table.changes.load(load_id).join(lacked, "order_item_id").select(
+            *("order_item_id", "order_id", "product_id", "customer_id", "order_date", "status", "product_name", "category"),
+            (F.col("no_order") & F.col("status").isNotNull()).alias("order_found"),
+            (F.col("no_product") & F.col("product_name").isNotNull()).alias("product_found"),
+        )
+
+    def _incomplete_before(self, load_id: int) -> DataFrame | None:
+        """Each item's latest image that lacked its order or product, found by a pushed-down filter.
+
+        The item may have been completed since. That is harmless: what it lacked cannot arrive twice.
+        """
+        images = self.table.changes.before(load_id)
+        if images is None:
+            return None
+        incomplete = images.where(F.col("status").isNull() | F.col("product_name").isNull())
+        return first_per_key(incomplete, self.table.key, [F.desc(LOAD)])

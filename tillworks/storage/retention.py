@@ -1,0 +1,24 @@
+"""Finding what a warehouse no longer needs. Deleting it is left to the storage's retention policy."""
+
+from collections.abc import Iterator
+
+from tillworks.storage.folders import Folder
+from tillworks.storage.loads import live_parts, stored_parts
+
+_TABLE_CONTENTS = {"_pending", "checkpoint", "data", "loads", "packs"}
+
+
+def obsolete_folders(folder: Folder) -> Iterator[Folder]:
+    """Abandoned drafts, replaced versions and generations, and compacted loads in and below a folder.
+
+    They are safe to expire once no job is running and every stream has caught up with its source.
+    """
+    yield from folder.drafts()
+    for part in sorted(set(stored_parts(folder)) - set(live_parts(folder))):
+        yield folder / part.path
+    for label in ("version", "generation"):
+        for number in folder.numbers(label)[:-1]:
+            yield folder / f"{label}={number}"
+    current = [f"generation={number}" for number in folder.numbers("generation")[-1:]]
+    for name in current + [name for name in folder.names() if "=" not in name and name not in _TABLE_CONTENTS]:
+        yield from obsolete_folders(folder / name)

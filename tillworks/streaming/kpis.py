@@ -1,0 +1,140 @@
+"""The customer and product KPIs, maintained from streams of silver rows that may arrive in any order.
+
+Each job first stores the rows that are in play in a load, marking those that must go on waiting, and
+then derives its upserts from what it stored. A restart in between therefore changes nothing.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.functions.money import total, total_or_zero
+from tillworks.operators.frames import stack
+from tillworks.operators.joins import lookup, with_keys_in
+from tillworks.plans import gold
+from tillworks.storage.keyed import MergeTable
+from tillworks.storage.loads import LoadTable
+from tillworks.storage.warehouse import Warehouse
+from tillworks.streaming.triggers import catch_up
+
+
+class CustomerKpis:
+    """``gold_customer_metrics`` plus ``early_orders``, the orders that came in a batch before their customer."""
+
+    def __init__(self, warehouse: Warehouse, customers: LoadTable, orders: LoadTable):
+        self.customers = customers
+        self.orders = orders
+        self.in_play = LoadTable(
+            warehouse, "customer_kpis_orders", "silver", "Sales per customer and batch, counted or waiting."
+        )
+        self.table = MergeTable(
+            warehouse, "customer_kpis", "gold", gold.VIEWS["gold_customer_metrics"].comment, key=["customer_id"]
+        )
+
+    def follow(self) -> None:
+        versions = gold.with_full_name(self.customers.stream()).select(
+            "customer_id", "updated_at", "full_name", "region", F.col("batch_no").alias("first_batch")
+        )
+        sales = gold.sales(self.orders.stream()).select("customer_id", "batch_no", "order_total", "order_date")
+        catch_up([versions, sales], self.table, self._add)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("updated_at", "first_batch")
+
+    def _add(self, versions: DataFrame, sales: DataFrame, load_id: int) -> None:
+        spending = sales.groupBy("customer_id", "batch_no").agg(
+            F.count("*").alias("order_count"),
+            total("order_total").alias("lifetime_value"),
+            F.max("order_date").alias("most_recent_order_date"),
+        )
+        is_waiting = F.col("first_batch").isNull()
+        previous = self.in_play.previous(load_id)
+        if previous is not None:
+            spending = spending.union(previous.where(is_waiting).select(spending.columns))
+
+        named = stack([versions.select("customer_id", "first_batch"), spending.select("customer_id")])
+        arrivals = self.table.with_stored(named, load_id).groupBy("customer_id")
+        spending = spending.join(arrivals.agg(F.min("first_batch").alias("first_batch")), "customer_id")
+
+        counted = self.in_play.append(spending, load_id).where(~is_waiting)
+        early = F.when(F.col("batch_no") < F.col("first_batch"), F.col("order_count"))
+        self.table.merge(stack([versions, counted.withColumn("early_orders", early)]), load_id, self._combine)
+
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        # Only customer versions have a name; it is empty rather than null when both parts are missing.
+        version = F.when(F.col("full_name").isNotNull(), F.struct("updated_at", "full_name", "region"))
+        customers = rows.groupBy("customer_id").agg(
+            F.max(version).alias("version"),
+            F.zeroifnull(F.sum("order_count")).alias("order_count"),
+            total_or_zero("lifetime_value").alias("lifetime_value"),
+            F.max("most_recent_order_date").alias("most_recent_order_date"),
+            F.zeroifnull(F.sum("early_orders")).alias("early_orders"),
+            F.min("first_batch").alias("first_batch"),
+        )
+        return customers.select("customer_id", "version.*", *customers.columns[2:])
+
+
+class ProductKpis:
+    """``gold_product_performance`` plus ``last_batch``, the latest batch in which an item began to count."""
+
+    def __init__(self, warehouse: Warehouse, items: LoadTable, orders: LoadTable, products: LoadTable):
+        self.items = items
+        self.orders = orders
+        self.products = products
+        self.in_play = LoadTable(
+            warehouse, "product_kpis_lines", "silver", "Items per order and product, settled or waiting."
+        )
+        self.table = MergeTable(
+            warehouse, "product_kpis", "gold", gold.VIEWS["gold_product_performance"].comment, key=["product_id"]
+        )
+
+    def follow(self) -> None:
+        items = self.items.stream().select("order_id", "product_id", "quantity", "line_total", "batch_no")
+        orders = _headers(self.orders.stream())
+        catch_up([items, orders, self.products.stream().select("product_id")], self.table, self._add)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _add(self, items: DataFrame, orders: DataFrame, products: DataFrame, load_id: int) -> None:
+        line = ["order_id", "product_id"]
+        lines = items.groupBy(line).agg(
+            F.sum("quantity").alias("units_sold"), total("line_total").alias("revenue"), F.max("batch_no").alias("batch_no")
+        )
+        # New items may belong to any order so far; items that already wait can only be freed by a new one.
+        in_play = lookup(lines, _headers(self.orders.read()), ["order_id"])
+        previous = self.in_play.previous(load_id)
+        if previous is not None:
+            waiting = previous.where(F.col("status").isNull()).select(lines.columns)
+            in_play = in_play.union(lookup(waiting, orders, ["order_id"]))
+        counted = gold.sales(self.in_play.append(in_play, load_id))
+
+        first_counted = counted.select(line).distinct()
+        earlier = self.in_play.before(load_id)
+        if earlier is not None:
+            seen = with_keys_in(gold.sales(earlier).select(line), first_counted)
+            first_counted = first_counted.join(seen, line, "left_anti")
+
+        gains = [
+            counted.withColumn("last_batch", F.greatest("batch_no", "order_batch")),
+            first_counted.withColumn("order_count", F.lit(1)),
+            products,
+        ]
+        self.table.merge(stack(gains), load_id, self._combine, self._name_sold_products)
+
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("product_id").agg(
+            F.sum("units_sold").alias("units_sold"),
+            F.sum("order_count").alias("order_count"),
+            total("revenue").alias("revenue"),
+            F.max("last_batch").alias("last_batch"),
+        )
+
+    def _name_sold_products(self, totals: DataFrame) -> DataFrame:
+        named = gold.with_product(totals.where(F.col("order_count") > 0), self.products.read())
+        return named.select("product_id", "product_name", "category", *totals.columns[1:])
+
+
+def _headers(orders: DataFrame) -> DataFrame:
+    return orders.select("order_id", "status", F.col("batch_no").alias("order_batch"))
