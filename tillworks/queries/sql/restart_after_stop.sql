@@ -1,0 +1,5 @@
+SELECT j.batch_no, count(*) AS bronze_rows, count(a.record_id) AS silver_rows,
+       count(j._validation_error) AS quarantine_rows, CAST(coalesce(sum(a.order_total), 0) AS DOUBLE) AS silver_total
+FROM judged_orders j
+LEFT JOIN accepted_orders a ON j.record_id = a.record_id
+GROUP BY j.batch_no
