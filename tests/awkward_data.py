@@ -27,7 +27,7 @@ SECRETS = [
     "AZURE_CLIENT_SECRET=\nvalue",
     'Token = "' + "ab" * 8 + '" and ?sig=1',
 ]
-BROKEN_LINES = ["", " \t ", "null", "[]", "7", '"text"', "{", '{"a":1} x', '{"a":1}{"a":2}', "{'a':1}", '[{"a":1}]', "{}"]
+BROKEN_LINES = ["", " \t ", "null", "[]", "7", '"a"', "{", '{"a":1} x', '{"a":1}{"a":2}', "{'a':1}", '[{"a":1}]', "{}"]
 
 
 class _Picker(random.Random):
@@ -136,7 +136,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for entity, records in _business_records(pick).items()
         for record in records
     ]
-    lines += [{"entity": entity, "line": json.dumps({"debug": text})} for text in SECRETS for entity in ("products", "x")]
+    lines += [{"entity": name, "line": json.dumps({"debug": text})} for text in SECRETS for name in ("products", "x")]
     return {
         **{name: deliver(records) for name, records in _business_records(pick).items()},
         "lines": deliver(lines),

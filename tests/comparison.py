@@ -1,6 +1,8 @@
-"""Comparing Spark results with DuckDB SQL over the same exports."""
+"""Comparing Spark results with DuckDB SQL over the same exports, and reading their plans."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -52,3 +54,10 @@ def differences(actual: pa.Table, sql: str, data_dir: str) -> str:
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     difference = differences(actual.toArrow(), sql, data_dir)
     assert not difference, difference
+
+
+def plan_of(rows: DataFrame, mode: str = "extended") -> str:
+    """What ``explain`` prints. After the rows have been collected, that is the plan as it was executed."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()

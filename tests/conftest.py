@@ -1,4 +1,6 @@
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,28 +8,30 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
 from tests.records import write_exports
-from tillworks.session import build_session
+from tillworks.session import SHARED_FOLDER_SETTING, build_session
 from tillworks.storage.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session(
+def spark(tmp_path_factory) -> SparkSession:
+    return build_session(
         "local[*]",
         {
+            SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            # Inputs this small never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             # An offset of 5:45 exposes any date or hour that follows the session instead of UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.log.level": "OFF",
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("OFF")
-    return session
 
 
 @pytest.fixture
-def settings(spark):
+def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """A function that changes session settings until the test ends."""
     before = {}
 
@@ -44,6 +48,30 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def started_cases() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, started_cases) -> Callable:
+    """A function that gives ``work(**parameters)`` for this case of a parametrized test.
+
+    Small Spark jobs leave most cores idle, so the first case starts the work of all selected cases.
+    """
+
+    def result_of(work: Callable):
+        if request.node.nodeid not in started_cases:
+            pool = ThreadPoolExecutor(max_workers=6)
+            for case in request.session.items:
+                if case.function is request.function:
+                    started_cases[case.nodeid] = pool.submit(work, **case.callspec.params)
+            pool.shutdown(wait=False)
+        return started_cases.pop(request.node.nodeid).result()
+
+    return result_of
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
@@ -59,3 +87,9 @@ def sample_dir() -> str:
 def awkward_dir(tmp_path_factory) -> str:
     """Small feeds full of ties, hot keys and extreme values."""
     return write_exports(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Feeds without a single record."""
+    return write_exports(tmp_path_factory.mktemp("empty"))

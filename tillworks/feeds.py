@@ -1,8 +1,10 @@
 """The four source feeds and their fixed schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 # Columns that describe the delivery of a record rather than its content.
 DELIVERY_FIELDS = {"record_id": "bigint", "batch_no": "int", "landed_at": "timestamp"}
 
@@ -29,6 +31,9 @@ class Feed:
         return {**DELIVERY_FIELDS, **self.fields}
 
 
+# Gives the records of any feed, as a batch or as a stream.
+FeedReader = Callable[[Feed], DataFrame]
+
 CUSTOMERS = Feed(
     name="customers",
     key="customer_id",

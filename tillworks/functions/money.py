@@ -1,5 +1,7 @@
 """Exact money arithmetic. Amounts are decimals from silver on and become doubles only for display."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -9,9 +11,17 @@ MONEY_TOTAL = DecimalType(28, 2)
 PRECISE_PRICE = DecimalType(22, 6)
 
 
-def to_money(amount: str) -> Column:
-    """An amount in whole cents, halves away from zero; null if NaN, infinite or 1e16 and beyond."""
-    return F.col(amount).try_cast(MONEY)
+def to_money(name: str, decimal: DecimalType = MONEY) -> Column:
+    """A double's shortest decimal form, rounded with halves away from zero; null if NaN, infinite or 1e16 and beyond.
+
+    Spark's cast prints each double and parses the text. Nearly all amounts are whole cents of at most
+    14 digits, for which arithmetic gives the same result several times faster.
+    """
+    amount = F.col(name)
+    cents = F.rint(amount * 100)
+    is_whole_cents = (cents / 100 == amount) & (F.abs(amount) < 1e12)
+    from_cents = cents.cast("long").cast(DecimalType(15, 0)) * F.lit(Decimal("0.01"))
+    return F.when(is_whole_cents, from_cents.cast(decimal)).otherwise(amount.try_cast(decimal))
 
 
 def total(amount: Column | str) -> Column:
@@ -25,11 +35,12 @@ def total_or_zero(amount: Column | str) -> Column:
 
 
 def mean_in_cents(amount: Column, count: Column) -> Column:
-    """A non-negative total divided by a count, in whole cents, halves up.
+    """A total divided by a positive count, in whole cents, halves away from zero.
 
     Integer division is exact for any count, whereas a decimal quotient would be rounded twice.
     """
-    cents = F.call_function("div", amount * 200 + count, count * 2)
+    half = F.when(amount < 0, -count).otherwise(count)
+    cents = F.call_function("div", amount * 200 + half, count * 2)
     return (cents.cast(DecimalType(20, 0)) / 100).cast(MONEY)
 
 

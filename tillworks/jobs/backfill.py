@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_start
+from tillworks.functions.money import total
+from tillworks.operators.frames import stack
 from tillworks.operators.joins import with_keys_not_in
 from tillworks.storage.warehouse import Warehouse
 
@@ -43,3 +45,19 @@ class MonthlyOrders:
 
     def _scan(self, like: DataFrame) -> DataFrame:
         return self.warehouse.spark.read.schema(like.schema).parquet(str(self.folder))
+
+
+def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each month's rows before and after a backfill, its total now, and what the backfill did to it."""
+    both = stack([before.select("order_month", F.lit(True).alias("old")), after.select("order_month", "order_total")])
+    months = both.groupBy("order_month").agg(
+        F.count("old").alias("rows_before"),
+        F.count_if(F.col("old").isNull()).alias("rows_after"),
+        total("order_total").alias("total_after"),
+    )
+    action = (
+        F.when(F.col("rows_before") == 0, "created")
+        .when(F.col("rows_before") == F.col("rows_after"), "untouched")
+        .otherwise("backfilled")
+    )
+    return months.withColumn("action", action)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.feeds import ORDER_ITEMS
+from tillworks.jobs.incremental import IncrementalJob
 from tillworks.operators.dedup import first_per_key
 from tillworks.operators.joins import lookup
 from tillworks.plans import gold, silver
@@ -17,9 +18,11 @@ from tillworks.storage.warehouse import Warehouse
 _INPUTS = (silver.ORDER_ITEMS, silver.ORDERS, silver.PRODUCTS)
 
 
-class ItemFacts:
+class ItemFacts(IncrementalJob):
     """After each load the table equals ``fact_order_items`` over all records so far."""
 
+    feeds = tuple(cleaning.feed for cleaning in _INPUTS)
+
     def __init__(self, warehouse: Warehouse):
         self.accepted = {
             each: FirstArrivalTable(warehouse, f"item_facts_{each.feed.name}", "silver", each.comment, key=each.key)
@@ -28,6 +31,7 @@ class ItemFacts:
         self.table = MergeTable(
             warehouse, "item_facts", "gold", gold.VIEWS["fact_order_items"].comment, key=["order_item_id"]
         )
+        self.state = tuple(self.accepted.values())
 
     def apply(self, raw_items: DataFrame, raw_orders: DataFrame, raw_products: DataFrame, load_id: int) -> None:
         """Insert this load's items, and update the stored ones whose order or product it brings."""
@@ -35,7 +39,8 @@ class ItemFacts:
             partial(self.accepted[cleaning].admit, cleaning.valid(records), load_id)
             for cleaning, records in zip(_INPUTS, (raw_items, raw_orders, raw_products), strict=True)
         ]
-        new_items, new_orders, new_products = concurrently(self.table.spark, admissions)
+        concurrently(self.table.spark, admissions)
+        new_items, new_orders, new_products = (table.load(load_id) for table in self.state)
 
         items = new_items.select(*ORDER_ITEMS.fields)
         incomplete = self._incomplete_before(load_id)
@@ -49,12 +54,20 @@ class ItemFacts:
         self.table.upsert(gold.fact_order_items(items, orders, products), load_id)
 
     def repairs(self, load_id: int) -> DataFrame:
-        """The stored items that a load after the first one changed, and what it found for them."""
-        lacked = self._incomplete_before(load_id).select(
-            "order_item_id", F.col("status").isNull().alias("no_order"), F.col("product_name").isNull().alias("no_product")
+        """The stored items that a load changed, and what it found for them."""
+        changes, incomplete = self.table.changes.load(load_id), self._incomplete_before(load_id)
+        lacked = (changes.limit(0) if incomplete is None else incomplete).select(
+            "order_item_id", F.isnull("status").alias("no_order"), F.isnull("product_name").alias("no_product")
         )
-        return self.table.changes.load(load_id).join(lacked, "order_item_id").select(
-            *("order_item_id", "order_id", "product_id", "customer_id", "order_date", "status", "product_name", "category"),
+        return changes.join(lacked, "order_item_id").select(
+            "order_item_id",
+            "order_id",
+            "product_id",
+            "customer_id",
+            "order_date",
+            "status",
+            "product_name",
+            "category",
             (F.col("no_order") & F.col("status").isNotNull()).alias("order_found"),
             (F.col("no_product") & F.col("product_name").isNotNull()).alias("product_found"),
         )

@@ -3,39 +3,38 @@
 from collections.abc import Callable, Collection, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from tillworks.feeds import FEEDS, Feed
-from tillworks.jobs.run_log import RunLog
+from tillworks.feeds import FEEDS, Feed, FeedReader
+from tillworks.jobs.maintenance import TARGET_FILE_BYTES, compact
+from tillworks.jobs.run_log import RunLog, run_log_table
 from tillworks.jobs.validation import validate
 from tillworks.plans import gold
+from tillworks.plans.shop import Shop
 from tillworks.plans.silver import CLEANINGS
 from tillworks.session import concurrently
 from tillworks.sources.landing import LandingZone
-from tillworks.storage.tables import SnapshotTable
+from tillworks.storage.loads import LoadTable
+from tillworks.storage.tables import SnapshotTable, Table
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.layers import FeedTables
 
-Source = Callable[[Feed], DataFrame]
-
 
 def gold_table(warehouse: Warehouse, name: str) -> SnapshotTable:
     return SnapshotTable(warehouse, name, "gold", gold.VIEWS[name].comment)
 
 
 class Medallion:
-    """The bronze, silver and gold tables of one warehouse."""
+    """The bronze, silver and gold tables of one warehouse, which must always be fed from the same source."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.feeds = {cleaning.feed: FeedTables(warehouse, cleaning) for cleaning in CLEANINGS}
         self.gold = {name: gold_table(warehouse, name) for name in gold.VIEWS}
 
-    def refresh(self, stream: Source, full_refresh: bool = False, only: Collection[Feed] = FEEDS) -> None:
+    def refresh(self, stream: FeedReader, full_refresh: bool = False, only: Collection[Feed] = FEEDS) -> None:
         """Take what is new in each feed's stream through bronze and silver, then bring gold up to date.
 
         A full refresh first forgets all rows, ingested files and seen keys of the feeds in ``only``.
-        Feeds outside ``only`` are left as an earlier refresh stored them.
+        Other feeds stay as they are, and a gold table waits until each feed it needs has been refreshed once.
         """
         if full_refresh:
             for feed in only:
@@ -44,7 +43,7 @@ class Medallion:
             self._each(partial(self._ingest, log, stream), only)
             self._publish_gold(log)
 
-    def refresh_silver(self, bronze: Source) -> None:
+    def refresh_silver(self, bronze: FeedReader) -> None:
         """Refresh only the silver layer, from streams of bronze records that are stored elsewhere."""
         flows = [(fill, feed) for feed, tables in self.feeds.items() for fill in tables.silver_flows().values()]
         concurrently(self.warehouse.spark, [partial(fill, bronze(feed)) for fill, feed in flows])
@@ -54,12 +53,28 @@ class Medallion:
         with RunLog(self.warehouse) as log:
             self._publish_gold(log)
 
-    def attach(self) -> None:
-        """Register the stored tables, for a session whose catalog does not outlive it."""
+    def stored_tables(self) -> dict[str, Table]:
+        """The tables of all layers that have been written so far, and the run log."""
         streamed = [table for tables in self.feeds.values() for table in (tables.bronze, *tables.silver_flows())]
-        self._each(lambda table: table.publish(), [t for t in (*streamed, *self.gold.values()) if t.exists()])
+        tables = (*streamed, *self.gold.values(), run_log_table(self.warehouse))
+        return {table.name: table for table in tables if table.exists()}
+
+    def attach(self) -> None:
+        """Register the stored tables that the catalog lacks, as one without a metastore does in each new session."""
+        missing = [table for name, table in self.stored_tables().items() if not self.warehouse.has(name)]
+        self._each(lambda table: table.publish(), missing)
+
+    def shop(self) -> Shop:
+        """The stored tables as input for reports, which then need not clean the feeds again."""
+        stored = {name: table.read for name, table in self.stored_tables().items()}
+        return Shop(lambda feed: self.feeds[feed].bronze.read(), stored)
+
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge the small files that frequent refreshes leave in the silver and metrics tables."""
+        appended = [table for table in self.stored_tables().values() if isinstance(table, LoadTable)]
+        self._each(lambda table: compact(table, target_file_bytes), appended)
 
-    def _ingest(self, log: RunLog, stream: Source, feed: Feed) -> None:
+    def _ingest(self, log: RunLog, stream: FeedReader, feed: Feed) -> None:
         tables = self.feeds[feed]
         bronze, flows = tables.bronze, tables.silver_flows()
         log.step(bronze, [], lambda: bronze.append_stream(stream(feed)))
@@ -71,8 +86,10 @@ class Medallion:
 
     def _publish_view(self, log: RunLog, view: gold.GoldView) -> None:
         """Recompute a gold table, unless it was built from exactly what its inputs hold now."""
-        stored = {tables.silver.name: tables.silver for tables in self.feeds.values()} | self.gold
-        table, sources = stored[view.table], [stored[name] for name in view.inputs]
+        known = {tables.silver.name: tables.silver for tables in self.feeds.values()} | self.gold
+        table, sources = known[view.table], [known[name] for name in view.inputs]
+        if not all(source.exists() for source in sources):
+            return
         inputs = " ".join(source.revision() for source in sources)
         if table.is_built_from(inputs):
             table.publish()
@@ -84,12 +101,12 @@ class Medallion:
         concurrently(self.warehouse.spark, [partial(action, subject) for subject in subjects])
 
 
-def land_feeds(landing: LandingZone, records: Source) -> None:
+def land_feeds(landing: LandingZone, records: FeedReader) -> None:
     """Land every batch of the four feeds that has not landed yet."""
     concurrently(landing.spark, [partial(landing.land, feed, records(feed)) for feed in FEEDS])
 
 
-def run_job(records: Source, landing: LandingZone, warehouse: Warehouse, full_refresh: bool = False) -> None:
+def run_job(records: FeedReader, landing: LandingZone, warehouse: Warehouse, full_refresh: bool = False) -> None:
     """Land the feeds, refresh all layers and validate them. A failed task raises, so no later one runs."""
     land_feeds(landing, records)
     Medallion(warehouse).refresh(landing.stream, full_refresh)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.feeds import ARRIVAL_ORDER
+from tillworks.feeds import ARRIVAL_ORDER, ORDERS
 from tillworks.functions.money import MONEY_TOTAL, total
+from tillworks.jobs.incremental import IncrementalJob
 from tillworks.operators.dedup import first_per_key
 from tillworks.operators.frames import cached, stack
 from tillworks.plans import gold, silver
@@ -13,8 +14,10 @@ from tillworks.storage.loads import LoadTable
 from tillworks.storage.warehouse import Warehouse
 
 
-class DailySalesLedger:
-    """Takes raw orders in loads of whole, ascending batches and restates only the dates that they touch."""
+class DailySalesLedger(IncrementalJob):
+    """Restates only the dates that a load's orders fall on, and keeps each figure that it replaces."""
+
+    feeds = (ORDERS,)
 
     def __init__(self, warehouse: Warehouse):
         self.orders = FirstArrivalTable(warehouse, "ledger_orders", "silver", "Orders seen so far.", key=["order_id"])
@@ -26,17 +29,20 @@ class DailySalesLedger:
             key=["order_date", "customer_id"],
             nullable_key=True,
         )
-        self.statements = LoadTable(warehouse, "daily_sales_statements", "gold", "Each date's figures after each batch.")
-        self.daily = MergeTable(
-            warehouse, "current_daily_sales", "gold", "Each date's latest figures.", key=["order_date"], nullable_key=True
+        self.statements = LoadTable(warehouse, "daily_sales_statements", "gold", "A date's figures after each batch.")
+        self.table = MergeTable(
+            warehouse, "current_daily_sales", "gold", "A date's latest figures.", key=["order_date"], nullable_key=True
         )
+        self.state = (self.orders, self.buyers, self.statements)
 
     def apply(self, records: DataFrame, load_id: int) -> None:
-        columns = ("order_id", "status", "order_total", *self.buyers.key, *ARRIVAL_ORDER)
-        orders = gold.sales(self.orders.admit(silver.ORDERS.valid(records).select(*columns), load_id))
-        buyers = self.buyers.admit(orders.select(*self.buyers.key, *ARRIVAL_ORDER), load_id)
+        buyer_columns = (*self.buyers.key, *ARRIVAL_ORDER)
+        valid = silver.ORDERS.valid(records)
+        self.orders.admit(valid.select("order_id", "status", "order_total", *buyer_columns), load_id)
+        orders = gold.sales(self.orders.load(load_id))
+        self.buyers.admit(orders.select(*buyer_columns), load_id)
         gains = (
-            stack([orders.drop("customer_id"), buyers])
+            stack([orders.drop("customer_id"), self.buyers.load(load_id)])
             .groupBy("order_date", "batch_no")
             .agg(
                 F.count("order_id").alias("order_count"),
@@ -45,8 +51,9 @@ class DailySalesLedger:
             )
         )
         with cached(gains):
-            statements = self.statements.append(self._restate(self.daily.with_stored(gains, load_id)), load_id)
-        self.daily.upsert(first_per_key(statements, ["order_date"], [F.desc("batch_no")]).drop("new_orders"), load_id)
+            self.statements.append(self._restate(self.table.with_stored(gains, load_id)), load_id)
+        latest = first_per_key(self.statements.load(load_id), ["order_date"], [F.desc("batch_no")])
+        self.table.upsert(latest.drop("new_orders"), load_id)
 
     def read(self) -> DataFrame:
         """Every statement, with ``is_latest`` on those that still stand."""

@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import small_frame
@@ -30,14 +29,10 @@ class _Figures(NamedTuple):
     checkpoint_bytes: int | None = None
 
 
-def _log_table(warehouse: Warehouse) -> LoadTable:
+def run_log_table(warehouse: Warehouse) -> LoadTable:
     return LoadTable(warehouse, "refresh_run_log", "metrics", "What each refresh did to each table.")
 
 
-def read_run_log(warehouse: Warehouse) -> DataFrame:
-    return _log_table(warehouse).read()
-
-
 class RunLog:
     """Times the steps of one run and stores them when the ``with`` block ends, also if a step failed.
 
@@ -47,7 +42,7 @@ class RunLog:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._table = _log_table(warehouse)
+        self._table = run_log_table(warehouse)
         self.run_no = (self._table.last_load() or 0) + 1
         self._entries: list[tuple] = []
         self._known = self._last_counts() if self._table.exists() else {}

@@ -1,13 +1,10 @@
-"""Tables that follow their feed's changes, merged load by load from raw records.
-
-Loads must be whole batches in ascending order. Where they are cut makes no difference, and neither
-does applying one again, under the same number or a new one.
-"""
+"""Tables that follow the changes in their feed, which silver's first-arrival rule would ignore."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.feeds import ARRIVAL_ORDER
+from tillworks.feeds import ARRIVAL_ORDER, CUSTOMERS, ORDERS, PRODUCTS
+from tillworks.jobs.incremental import IncrementalJob
 from tillworks.operators.joins import lookup
 from tillworks.operators.temporal import validity_periods
 from tillworks.plans import gold, silver
@@ -21,9 +18,11 @@ def _newest(*columns: str) -> Column:
     return F.max_by(F.struct(*columns, "record_id", "batch_no"), precedence).alias("newest")
 
 
-class CurrentCustomers:
+class CurrentCustomers(IncrementalJob):
     """The latest version of each customer. An older version that arrives late overwrites nothing."""
 
+    feeds = (CUSTOMERS,)
+
     def __init__(self, warehouse: Warehouse):
         self.table = MergeTable(
             warehouse, "current_customers", "gold", "The latest version of each customer.", key=["customer_id"]
@@ -33,9 +32,6 @@ class CurrentCustomers:
         versions = gold.with_full_name(silver.CUSTOMERS.valid(records)).withColumn("first_batch", F.col("batch_no"))
         self.table.merge(versions, load_id, self._combine)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     @staticmethod
     def _combine(versions: DataFrame) -> DataFrame:
         customers = versions.groupBy("customer_id").agg(
@@ -44,9 +40,11 @@ class CurrentCustomers:
         return customers.select("customer_id", "newest.*", "first_batch")
 
 
-class CurrentProducts:
+class CurrentProducts(IncrementalJob):
     """The latest version of each product, beside the price at which it first arrived."""
 
+    feeds = (PRODUCTS,)
+
     def __init__(self, warehouse: Warehouse):
         self.table = MergeTable(
             warehouse, "current_products", "gold", "The latest version of each product.", key=["product_id"]
@@ -68,9 +66,11 @@ class CurrentProducts:
         return products.select("product_id", "newest.*", "first_arrival")
 
 
-class CurrentOrders:
+class CurrentOrders(IncrementalJob):
     """Each order's latest status and total. An event that repeats an earlier state is a replay and is ignored."""
 
+    feeds = (ORDERS,)
+
     def __init__(self, warehouse: Warehouse):
         self.states = FirstArrivalTable(
             warehouse,
@@ -82,9 +82,11 @@ class CurrentOrders:
         self.table = MergeTable(
             warehouse, "current_orders", "gold", "The first and latest state of each order.", key=["order_id"]
         )
+        self.state = (self.states,)
 
     def apply(self, records: DataFrame, load_id: int) -> None:
-        new_states = self.states.admit(silver.ORDERS.valid(records).select(*self.states.key, *ARRIVAL_ORDER), load_id)
+        self.states.admit(silver.ORDERS.valid(records).select(*self.states.key, *ARRIVAL_ORDER), load_id)
+        new_states = self.states.load(load_id)
         state = F.struct(*ARRIVAL_ORDER, "status", "order_total")
         spans = new_states.withColumns({"first_state": state, "last_state": state, "state_count": F.lit(1)})
         self.table.accumulate(spans, load_id, {"first_state": F.min, "last_state": F.max, "state_count": F.sum})
@@ -95,30 +97,26 @@ class CurrentOrders:
         return self.table.read().select("order_id", *latest, first_status, "state_count")
 
 
-class CustomerHistory:
+class CustomerHistory(IncrementalJob):
     """A Type 2 history: one row for each period in which a customer's details stayed the same."""
 
-    TRACKED = ("first_name", "last_name", "email", "city", "state", "region")
+    feeds = (CUSTOMERS,)
+    tracked = ("first_name", "last_name", "email", "city", "state", "region")
 
     def __init__(self, warehouse: Warehouse):
         # Versions that change nothing are kept too: a late version before one turns it into a change.
         self.versions = FirstArrivalTable(
-            warehouse,
-            "customer_versions",
-            "silver",
-            silver.CUSTOMERS.comment,
-            key=silver.CUSTOMERS.key,
+            warehouse, "customer_versions", "silver", silver.CUSTOMERS.comment, key=silver.CUSTOMERS.key
         )
         self.table = MergeTable(
             warehouse, "customer_history", "gold", "Customer details by period.", key=["customer_id", "version_no"]
         )
+        self.state = (self.versions,)
 
     def apply(self, records: DataFrame, load_id: int) -> None:
         """Rebuild the periods of the customers in this load. A new version never reduces their number."""
         dated = silver.CUSTOMERS.valid(records).where(F.col("updated_at").isNotNull())
-        touched = self.versions.admit(dated, load_id).select("customer_id").distinct()
+        self.versions.admit(dated.select(*self.versions.key, *self.tracked, *ARRIVAL_ORDER), load_id)
+        touched = self.versions.load(load_id).select("customer_id").distinct()
         versions = lookup(self.versions.read(), touched, ["customer_id"], "left_semi")
-        self.table.upsert(validity_periods(versions, ["customer_id"], "updated_at", self.TRACKED), load_id)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        self.table.upsert(validity_periods(versions, ["customer_id"], "updated_at", self.tracked), load_id)

@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.feeds import Feed
 from tillworks.operators.frames import small_frame, stack
 from tillworks.plans import gold
 from tillworks.plans.silver import CLEANINGS
+from tillworks.sources.landing import LandingZone, batch_in_path
+from tillworks.sources.provenance import SOURCE_FILE
 from tillworks.storage.warehouse import qualified_name
 
 REQUIRED_TABLES = (
@@ -61,7 +64,8 @@ def check_outputs(
     settled += [(check.name, check.table, None, False) for check in checks if check.table not in present]
     counted = [
         check.select(spark.table(qualified_name(schema, check.table)))
-        .agg(F.lit(check.name).alias("check_name"), F.lit(check.table).alias("table_name"), F.count("*").alias("observed"))
+        .agg(F.lit(check.name), F.lit(check.table), F.count("*"))
+        .toDF("check_name", "table_name", "observed")
         .withColumn("passed", F.expr(check.condition))
         for check in checks
         if check.table in present
@@ -75,3 +79,18 @@ def validate(spark: SparkSession, schema: str) -> None:
     if failed:
         findings = (f"{row.check_name} on {row.table_name} (observed {row.observed})" for row in failed)
         raise ChecksFailed(f"Checks failed in {schema}: {'; '.join(findings)}")
+
+
+def reconcile_landing(landing: LandingZone, feed: Feed, bronze: DataFrame) -> DataFrame:
+    """Per batch, the lines that have landed against the rows in bronze, to prove that each file was read once.
+
+    ``files_differing`` counts the files that still wait, or were changed or withdrawn after they were read.
+    """
+    ingested = bronze.groupBy(SOURCE_FILE).agg(F.count("*").alias("rows"))
+    files = landing.line_counts(feed).join(ingested, SOURCE_FILE, "full").fillna(0)
+    batch_no = batch_in_path(F.col(SOURCE_FILE), feed)
+    return files.groupBy(F.lit(feed.name).alias("entity"), batch_no.alias("batch_no")).agg(
+        F.sum("lines").alias("lines_landed"),
+        F.sum("rows").alias("rows_ingested"),
+        F.count_if(F.col("lines") != F.col("rows")).alias("files_differing"),
+    )

@@ -51,7 +51,7 @@ def _taste_groups(owned: DataFrame, groups: int, seed: int) -> DataFrame:
     points = HashingTF(inputCol="products", outputCol="bought", numFeatures=_FEATURES, binary=True).transform(profiles)
     points = IDF(inputCol="bought", outputCol="weighted").fit(points).transform(points)
     points = Normalizer(inputCol="weighted", outputCol="features").transform(points)
-    model = KMeans(k=groups, seed=seed, initMode="random", maxIter=12, predictionCol="taste").fit(points)
+    model = KMeans(k=groups, seed=seed, initMode="random", maxIter=12, solver="row", predictionCol="taste").fit(points)
     return model.transform(points).select("customer_id", "owned", "taste")
 
 

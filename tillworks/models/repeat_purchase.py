@@ -24,7 +24,8 @@ def predict_repeat_purchases(orders: DataFrame, cutoff: date, horizon_days: int
     """
     training_date = cutoff - timedelta(days=horizon_days)
     histories = materialize(_histories(gold.dated_sales(orders), [training_date, cutoff], horizon_days))
-    examples = histories.withColumns({"features": array_to_vector("signals"), "label": F.col("bought_again").cast("int")})
+    label = F.col("bought_again").cast("int")
+    examples = histories.withColumns({"features": array_to_vector("signals"), "label": label})
     training, current = (examples.where(F.col("as_of") == day) for day in (training_date, cutoff))
 
     repeaters, customers = training.agg(F.count_if("bought_again"), F.count("*")).first()

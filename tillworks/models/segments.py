@@ -26,5 +26,6 @@ def segment_customers(customer_metrics: DataFrame, segments: int = 5, seed: int
     measures = F.array(F.col("recency_days").cast("double"), F.log1p("order_count"), F.log1p("lifetime_value"))
     points = customers.withColumn("measures", array_to_vector(measures))
     points = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(points).transform(points)
-    model = KMeans(k=segments, seed=seed, tol=1e-2, maxIter=50, predictionCol="segment").fit(points)
+    # The default block solver fails when there are fewer customers than segments.
+    model = KMeans(k=segments, seed=seed, tol=1e-2, maxIter=50, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).select(*customers.columns, "segment")

@@ -40,7 +40,7 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str], allow_non_finite: b
 
     # Most lines are fully explained by the typed parse; only the others are parsed a second time.
     parsed = (
-        lines.where(F.btrim(line, F.lit(" \t")) != "")
+        lines.where(has_content(line))
         .withColumn("_values", _read_fields(line, fields, options))
         .withColumn("_values", F.struct(*(_convert(values[name], fields[name]).alias(name) for name in fields)))
         .withColumn("_explained", _has_no_more_than(line, sum(v.isNotNull().cast("int") for v in values.values())))
@@ -58,6 +58,11 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str], allow_non_finite: b
     )
 
 
+def has_content(line: Column) -> Column:
+    """Whether a line holds more than spaces and tabs, and so counts as a record."""
+    return F.btrim(line, F.lit(" \t")) != ""
+
+
 def rescued_values() -> Column:
     """The rescued fields of a parsed row as a map from name to variant; null if it has none."""
     return F.when(F.col("rescued_fields").isNotNull(), F.from_json(RESCUED_DATA, "map<string, variant>"))

@@ -1,13 +1,20 @@
 """Audits that compare records with one another and with the rules of arithmetic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.feeds import ARRIVAL_ORDER
 from tillworks.functions.money import PRECISE_PRICE, line_total, to_money, total, total_or_zero
 from tillworks.functions.text import is_blank
+from tillworks.operators.frames import stack
 from tillworks.operators.joins import lookup
 from tillworks.operators.quality import VALIDATION_ERROR, Rule, first_broken
+from tillworks.plans import silver
+from tillworks.plans.shop import Shop
+
+_RELATION_KEYS = {"order_customer": "customer_id", "item_order": "order_id", "item_product": "product_id"}
 
 _LINE_RULES = (
     Rule("invalid_quantity", "(quantity > 0) IS NOT TRUE"),
@@ -26,7 +33,7 @@ _HEADER_RULES = (
 
 def check_line_totals(raw_items: DataFrame) -> DataFrame:
     """Recompute each raw item's total from its quantity and its price to six places, and judge the stated one."""
-    priced = raw_items.withColumn("unit_price", F.col("unit_price").try_cast(PRECISE_PRICE))
+    priced = raw_items.withColumn("unit_price", to_money("unit_price", PRECISE_PRICE))
     totals = {"expected_total": line_total(priced.quantity, priced.unit_price), "stated_total": to_money("line_total")}
     verdict = F.coalesce(first_broken(_LINE_RULES), F.lit("ok"))
     return priced.withColumns(totals).select("record_id", *totals, verdict.alias("verdict"))
@@ -46,27 +53,44 @@ def reconcile_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     return compared.select("order_id", "order_total", "item_count", "items_total", "difference", verdict)
 
 
-def orphans(
-    relation: str, children: DataFrame, key: str, amount: str, parents: DataFrame, rejected: DataFrame | None = None
-) -> DataFrame:
-    """The keys that child rows name but no parent has, with the rows and money affected.
+def orphan_references(shop: Shop) -> DataFrame:
+    """The customers, orders and products that silver rows name but silver lacks, with the rows and money affected.
 
-    ``quarantined`` tells whether the key is among the ``rejected`` parents.
+    ``quarantined`` tells whether a rejected record has the missing key. References, accepted keys and
+    rejected keys of all three relations meet in one aggregate, so the items are read once and never joined.
     """
-    named = children.groupBy(key).agg(
-        F.count("*").alias("row_count"), total_or_zero(amount).alias("amount"), F.min("batch_no").alias("first_batch")
-    )
-    missing = named.join(parents.select(key, F.lit(True).alias("found")), key, "left").where(F.col("found").isNull())
-    if rejected is None:
-        missing = missing.withColumn("quarantined", F.lit(False))
-    else:
-        rejected_keys = rejected.select(key, F.lit(True).alias("quarantined")).distinct()
-        missing = missing.join(rejected_keys, key, "left").fillna({"quarantined": False})
-    return missing.select(
-        F.lit(relation).alias("relation"), F.col(key).alias("missing_key"), *named.columns[1:], "quarantined"
+    orders, items = shop.orders(), shop.items()
+    references = [
+        _keys(orders.withColumnRenamed("order_total", "amount"), ["order_customer"], "amount", "batch_no"),
+        _keys(items.withColumnRenamed("line_total", "amount"), ["item_order", "item_product"], "amount", "batch_no"),
+    ]
+    accepted = {"order_customer": shop.dim_customer(), "item_order": orders, "item_product": shop.dim_product()}
+    rejected = {"item_order": shop.rejected(silver.ORDERS), "item_product": shop.rejected(silver.PRODUCTS)}
+    parents = [
+        _keys(rows, [relation]).withColumn(verdict, F.lit(True))
+        for verdict, tables in {"accepted": accepted, "rejected": rejected}.items()
+        for relation, rows in tables.items()
+    ]
+    return (
+        stack(references + parents)
+        .groupBy("relation", F.col("key").alias("missing_key"))
+        .agg(
+            F.count("batch_no").alias("row_count"),
+            total_or_zero("amount").alias("amount"),
+            F.min("batch_no").alias("first_batch"),
+            (F.count("rejected") > 0).alias("quarantined"),
+            (F.count("accepted") > 0).alias("found"),
+        )
+        .where((F.col("row_count") > 0) & ~F.col("found"))
+        .drop("found")
     )
 
 
+def _keys(rows: DataFrame, relations: Sequence[str], *kept: str) -> DataFrame:
+    """Each row once per relation, with the ``key`` that it has in that ``relation``."""
+    return rows.unpivot(list(kept), [F.col(_RELATION_KEYS[name]).alias(name) for name in relations], "relation", "key")
+
+
 def resolve_quarantine(rejected: DataFrame, orders: DataFrame) -> DataFrame:
     """Tell for each rejected order record whether a valid record of the order came before it, after it or never."""
     accepted = orders.select("order_id", F.struct(*ARRIVAL_ORDER).alias("accepted"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.feeds import ORDERS, Feed
 from tillworks.operators.frames import stack
 from tillworks.operators.quality import VALIDATION_ERROR
-from tillworks.operators.rescue import RESCUED_DATA, fit
+from tillworks.operators.rescue import fit, rescued_values
 from tillworks.plans import silver
 
 # An amount written as text, perhaps after a dollar sign.
@@ -26,7 +26,7 @@ def field_report(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
 def _findings(feed: Feed, bronze: DataFrame) -> DataFrame:
     """Count lines per finding. Every line also counts once under a null name, so one parse gives the total."""
     malformed, name = F.col("malformed"), F.col("field_name")
-    names = F.when(malformed, F.array(F.lit(""))).otherwise(F.array_distinct(F.map_keys(_rescued_values())))
+    names = F.when(malformed, F.array(F.lit(""))).otherwise(F.array_distinct(F.map_keys(rescued_values())))
     findings = bronze.select(
         "batch_no", malformed, F.explode_outer(F.array_append(names, F.lit(None).cast("string"))).alias("field_name")
     )
@@ -42,11 +42,6 @@ def _findings(feed: Feed, bronze: DataFrame) -> DataFrame:
     )
 
 
-def _rescued_values() -> Column:
-    """A row's rescued fields as a map from name to variant; null if it has none."""
-    return F.when(F.col("rescued_fields").isNotNull(), F.from_json(RESCUED_DATA, "map<string, variant>"))
-
-
 def repair_orders(bronze: DataFrame) -> DataFrame:
     """For each order with rescued fields, fill null columns from them and validate the result.
 
@@ -54,7 +49,7 @@ def repair_orders(bronze: DataFrame) -> DataFrame:
     column's only in case fills that column, the lowest such name winning. No present value changes.
     """
     # Exploding drops the rows without rescued fields. A filter would make Spark repeat any parse upstream.
-    rescued = bronze.select("*", F.explode(F.array_compact(F.array(_rescued_values()))).alias("rescued"))
+    rescued = bronze.select("*", F.explode(F.array_compact(F.array(rescued_values()))).alias("rescued"))
     quoted_total = F.regexp_extract(F.col("rescued")["order_total"].cast("string"), _QUOTED_AMOUNT, 1)
     first_repairs = {"order_total": [quoted_total.try_cast("double")]}
     repaired = [

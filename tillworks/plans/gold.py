@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.feeds import ARRIVAL_ORDER
 from tillworks.functions.money import mean_in_cents, total
 from tillworks.operators.dedup import first_per_key
 from tillworks.operators.joins import lookup
@@ -42,19 +43,22 @@ def with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _newest(versions: DataFrame, key: str) -> DataFrame:
-    """Silver holds one row per key and ``updated_at``, so there are no ties."""
-    return first_per_key(versions, [key], [F.desc_nulls_last("updated_at")])
+    """Each key's version with the greatest ``updated_at``. Null is lowest, and the first arrival wins a tie."""
+    return first_per_key(versions, [key], [F.desc_nulls_last("updated_at"), *ARRIVAL_ORDER])
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:
+    """The latest version of each customer, whenever it arrived. Its nulls are not filled from older ones."""
     return with_full_name(_newest(customers, "customer_id")).select("customer_id", *CUSTOMER_ATTRIBUTES)
 
 
 def dim_product(products: DataFrame) -> DataFrame:
+    """The latest silver record of each product, whether on sale or not."""
     return _newest(products, "product_id").select("product_id", *PRODUCT_ATTRIBUTES)
 
 
 def fact_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every order with its header's own total and its customer's current name and region, null if unknown."""
     current = customers.select("customer_id", "full_name", "region").toDF(
         "customer_id", "customer_name", "customer_region"
     )
@@ -64,6 +68,7 @@ def fact_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def fact_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every item at the price it sold for, with the attributes of its order and product, null if unknown."""
     headers = orders.select("order_id", "customer_id", "order_date", "status")
     # Product names are long, so they join last and never travel through a shuffle with the items.
     return with_product(lookup(items, headers, ["order_id"]), products).select(
@@ -79,7 +84,10 @@ def fact_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -
 
 
 def daily_sales(orders: DataFrame) -> DataFrame:
-    """Order ids are unique here, so only customers need a distinct count and no row is expanded."""
+    """Orders, buyers, revenue and mean order value per day, without cancelled orders.
+
+    Order ids are unique here, so only customers need a distinct count and Spark expands no row.
+    """
     days = sales(orders).groupBy("order_date").agg(
         F.count("*").alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),
@@ -93,6 +101,7 @@ def with_average_order_value(days: DataFrame) -> DataFrame:
 
 
 def customer_metrics(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order count, lifetime value and latest order date of every customer, also of those who never bought."""
     spending = sales(orders).groupBy("customer_id").agg(
         F.count("*").alias("orders"), total("order_total").alias("spent"), F.max("order_date").alias("latest")
     )
@@ -107,7 +116,10 @@ def customer_metrics(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def product_performance(item_facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Aggregates by id alone and fetches the names afterwards, which keeps them out of both shuffles."""
+    """Units, distinct orders and revenue of each product that sold.
+
+    Items are grouped by id alone and the names fetched afterwards, which keeps them out of both shuffles.
+    """
     sold = sales(item_facts).groupBy("product_id").agg(
         F.sum("quantity").alias("units_sold"),
         F.count_distinct("order_id").alias("order_count"),
@@ -145,7 +157,7 @@ FACTS = (
     ),
 )
 KPIS = (
-    GoldView("gold_daily_sales", "Orders, buyers and revenue per day.", daily_sales, ("fact_orders",)),
+    GoldView("gold_daily_sales", "Orders, buyers and revenue per day.", daily_sales, ("silver_orders",)),
     GoldView(
         "gold_customer_metrics",
         "Orders, lifetime value and latest order date per customer.",

@@ -1,4 +1,4 @@
-"""Product analytics: best sellers, revenue classes and idle stock."""
+"""Product analytics: best sellers, revenue classes, idle stock and what moved revenue."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_start
-from tillworks.functions.money import total, total_or_zero
+from tillworks.functions.money import mean_in_cents, total, total_or_zero
 from tillworks.operators.dedup import top_per_key
+from tillworks.operators.frames import materialize
 from tillworks.operators.running import Earlier, running_in_ranges
 from tillworks.plans import gold
 
@@ -16,16 +17,18 @@ from tillworks.plans import gold
 ABC_PERCENTAGES = {"A": 80, "B": 95, "C": 100}
 
 
-def monthly_best_sellers(item_facts: DataFrame, products: DataFrame, places: int) -> DataFrame:
-    """The products with the highest revenue in each month and category."""
-    monthly = (
+def _monthly_sales(item_facts: DataFrame) -> DataFrame:
+    return (
         gold.dated_sales(item_facts)
         .groupBy(month_start("order_date").alias("order_month"), "product_id")
         .agg(F.sum("quantity").alias("units_sold"), total_or_zero("line_total").alias("revenue"))
     )
-    best = top_per_key(
-        gold.with_product(monthly, products), ["order_month", "category"], [F.desc("revenue"), "product_id"], places
-    )
+
+
+def monthly_best_sellers(item_facts: DataFrame, products: DataFrame, places: int) -> DataFrame:
+    """The products with the highest revenue in each month and category."""
+    monthly = gold.with_product(_monthly_sales(item_facts), products)
+    best = top_per_key(monthly, ["order_month", "category"], [F.desc("revenue"), "product_id"], places)
     return best.select("order_month", "category", "place", "product_id", "product_name", "units_sold", "revenue")
 
 
@@ -55,3 +58,34 @@ def idle_products(item_facts: DataFrame, products: DataFrame, report_date: date,
         .where(idle_days.isNull() | (idle_days >= min_idle_days))
         .select("product_id", "product_name", "category", "last_sold_on", idle_days.alias("idle_days"))
     )
+
+
+def revenue_bridge(item_facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Split each category's change in revenue on the month before into four effects that add up to it exactly.
+
+    Products that sold in only one of the two months are ``new_products`` or ``lost_products``. For the
+    others, ``volume_effect`` values the change in units at the earlier month's mean price, and
+    ``price_effect`` is the rest.
+    """
+    monthly = materialize(_monthly_sales(item_facts))
+    first, last = monthly.agg(F.min("order_month"), F.max("order_month")).first()
+    # Each month's sales of a product appear twice: in their own month, and as the past of the next one.
+    age, sold = F.col("age"), F.struct("units_sold", "revenue")
+    compared = (
+        monthly.withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy(F.add_months("order_month", age).alias("order_month"), "product_id")
+        .agg(F.max(F.when(age == 0, sold)).alias("now"), F.max(F.when(age == 1, sold)).alias("past"))
+        .where((F.col("order_month") > first) & (F.col("order_month") <= last))
+    )
+    now, past = F.col("now"), F.col("past")
+    volume_effect = (now.units_sold - past.units_sold) * mean_in_cents(past.revenue, past.units_sold)
+    steps = {
+        "previous_revenue": past.revenue,
+        "volume_effect": volume_effect,
+        "price_effect": now.revenue - past.revenue - volume_effect,
+        "new_products": F.when(past.isNull(), now.revenue),
+        "lost_products": F.when(now.isNull(), -past.revenue),
+        "revenue": now.revenue,
+    }
+    sums = (F.zeroifnull(F.sum(amount)).alias(name) for name, amount in steps.items())
+    return gold.with_product(compared, products).groupBy("order_month", "category").agg(*sums)

@@ -3,16 +3,22 @@
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.feeds import Feed
-from tillworks.operators.frames import stack
+from tillworks.functions.text import or_default, parse_flag
+from tillworks.operators.frames import materialize, stack
+from tillworks.operators.joins import lookup
 from tillworks.operators.quality import VALIDATION_ERROR
-from tillworks.plans.silver import Cleaning
+from tillworks.operators.running import Earlier, running_in_window
+from tillworks.plans.silver import ORDERS, Cleaning
 
 _USUAL_BATCHES = 4
 
+# The upper ends of the bands in which order totals are compared between batches.
+_TOTAL_BANDS = (0, 50, 200, 1000)
+
 
 def batch_totals(feed: Feed, records: DataFrame) -> DataFrame:
     """Control totals per batch, for proving that a copy lost nothing: records, nulls and characters of text."""
@@ -96,7 +102,8 @@ def batch_health(feeds: Mapping[Cleaning, DataFrame], max_reject_rate: float, ma
         counts.groupBy("batch_no")
         .agg(F.map_from_entries(F.collect_list(F.struct("entity", "counts"))).alias("by_entity"))
         .withColumn("entity", F.explode(F.lit([cleaning.feed.name for cleaning in feeds])))
-        .withColumns({"record_count": F.zeroifnull(delivered.records), "rejected_count": F.zeroifnull(delivered.rejects)})
+        .withColumn("record_count", F.zeroifnull(delivered.records))
+        .withColumn("rejected_count", F.zeroifnull(delivered.rejects))
     )
 
     records, rejects = F.col("record_count"), F.col("rejected_count")
@@ -117,3 +124,46 @@ def batch_health(feeds: Mapping[Cleaning, DataFrame], max_reject_rate: float, ma
         (recent_records / _USUAL_BATCHES).alias("usual_count"),
         alert.alias("alert"),
     )
+
+
+def flag_spellings(records: DataFrame, flag: str) -> DataFrame:
+    """Every spelling of a yes/no column as delivered, with what it is taken to mean and its number of records."""
+    counted = records.groupBy(F.col(flag).alias("raw_flag")).agg(F.count("*").alias("row_count"))
+    return counted.select("raw_flag", parse_flag(F.col("raw_flag")).alias(flag), "row_count")
+
+
+def order_mix_drift(raw_orders: DataFrame, max_distance: float) -> DataFrame:
+    """``mix_drift`` of the status, payment method and size of all order records, valid or not."""
+    amount = F.col("order_total")
+    bands = [F.when(amount < bound, f"below {bound}") for bound in _TOTAL_BANDS]
+    attributes = {
+        "status": F.col("status"),
+        "payment_method": F.upper(F.trim("payment_method")),
+        "order_total": F.coalesce(*bands, F.when(amount.isNotNull(), f"from {_TOTAL_BANDS[-1]}")),
+    }
+    stated = {name: or_default(value, "UNSTATED") for name, value in attributes.items()}
+    return mix_drift(ORDERS.standardized(raw_orders), stated).withColumn("drifted", F.col("distance") > max_distance)
+
+
+def mix_drift(records: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
+    """Per batch and text attribute, how far the mix of its values lies from that of all earlier batches.
+
+    ``distance`` is the total variation distance: the share of the batch's records that would need another
+    value for the two mixes to agree. ``rising_value`` gained the most share. Both are null for the first batch.
+    """
+    values = records.select("batch_no", *(value.alias(name) for name, value in attributes.items()))
+    counts = materialize(
+        values.unpivot("batch_no", None, "attribute", "value").groupBy("attribute", "batch_no", "value").count()
+    )
+    # These windows hold one row per batch.
+    batches = counts.groupBy("attribute", "batch_no").agg(F.sum("count").alias("record_count"))
+    batches = running_in_window(batches, ["attribute"], ["batch_no"], records_before=Earlier.sum(batches.record_count))
+    counts = running_in_window(counts, ["attribute", "value"], ["batch_no"], count_before=Earlier.sum(F.col("count")))
+
+    # Shares are compared over their common denominator, which keeps the sum exact.
+    size, size_before = (F.col(name).cast("decimal(18, 0)") for name in ("record_count", "records_before"))
+    gain = F.col("count") * size_before - F.zeroifnull("count_before") * size
+    return lookup(counts, batches, ["attribute", "batch_no"]).groupBy("batch_no", "attribute", "record_count").agg(
+        (F.sum(F.greatest(gain, F.lit(0))).cast("double") / F.max(size * size_before).cast("double")).alias("distance"),
+        F.min_by("value", F.when(gain > 0, F.struct(-gain, "value"))).alias("rising_value"),
+    )

@@ -18,8 +18,8 @@ _WEEK = 7
 def days_in_order(daily_sales: DataFrame) -> DataFrame:
     """Daily sales from newest to oldest, the undated row last, numbered in both directions."""
     numbered = number_rows(daily_sales, [F.desc_nulls_last("order_date")], "newest_first")
-    oldest_first = numbered.agg(F.count("*")).scalar() + 1 - F.col("newest_first")
-    return numbered.select("newest_first", oldest_first.alias("oldest_first"), *daily_sales.columns).sort("newest_first")
+    oldest_first = (numbered.agg(F.count("*")).scalar() + 1 - F.col("newest_first")).alias("oldest_first")
+    return numbered.select("newest_first", oldest_first, *daily_sales.columns).sort("newest_first")
 
 
 def league_table(rows: DataFrame, amount: str, key: str) -> DataFrame:
@@ -27,6 +27,11 @@ def league_table(rows: DataFrame, amount: str, key: str) -> DataFrame:
     return number_rows(rows, [F.desc_nulls_last(amount), key], "place").select("place", *rows.columns).sort("place")
 
 
+def leaders(rows: DataFrame, amount: str, key: str, count: int) -> DataFrame:
+    """The first rows of ``league_table``. Each task keeps only its own best, so nothing is sorted whole."""
+    return rows.sort(F.desc_nulls_last(amount), key).limit(count)
+
+
 def rollup(items: DataFrame, order_facts: DataFrame, products: DataFrame) -> DataFrame:
     """Units, orders and revenue by month, region and category (level 3), with subtotals down to level 0.
 

@@ -1,25 +1,34 @@
-"""The silver and gold rows of a complete history, as lazy plans that store nothing."""
+"""The silver and gold rows that reports start from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillworks.feeds import Feed
+from tillworks.feeds import FeedReader
 from tillworks.plans import gold, silver
 from tillworks.plans.silver import Cleaning
 
 
 class Shop:
-    """Derives any table straight from raw records, so a report reads only the feeds and columns it needs."""
+    """Reads a table where it is ``stored``, and otherwise derives it from the raw ``records`` as a lazy plan.
 
-    def __init__(self, records: Callable[[Feed], DataFrame]):
+    Either way a report scans only the feeds and columns that it needs.
+    """
+
+    def __init__(self, records: FeedReader, stored: Mapping[str, Callable[[], DataFrame]] | None = None):
         self.records = records
+        self._stored = stored or {}
+
+    def as_of(self, batch_no: int) -> "Shop":
+        """The shop as it was when this batch had just arrived."""
+        return Shop(lambda feed: self.records(feed).where(F.col("batch_no") <= batch_no))
 
     def accepted(self, cleaning: Cleaning) -> DataFrame:
-        return cleaning.accepted(self.records(cleaning.feed))
+        return self._table(cleaning.table, lambda: cleaning.accepted(self.records(cleaning.feed)))
 
     def rejected(self, cleaning: Cleaning) -> DataFrame:
-        return cleaning.rejected(self.records(cleaning.feed))
+        return self._table(f"quarantine_{cleaning.feed.name}", lambda: cleaning.rejected(self.records(cleaning.feed)))
 
     def customers(self) -> DataFrame:
         return self.accepted(silver.CUSTOMERS)
@@ -31,26 +40,39 @@ class Shop:
         return self.accepted(silver.ORDER_ITEMS)
 
     def dim_customer(self) -> DataFrame:
-        return gold.dim_customer(self.customers())
+        return self._table("dim_customer", lambda: gold.dim_customer(self._valid(silver.CUSTOMERS)))
 
     def dim_product(self) -> DataFrame:
-        return gold.dim_product(self.accepted(silver.PRODUCTS))
+        return self._table("dim_product", lambda: gold.dim_product(self.accepted(silver.PRODUCTS)))
 
     def fact_orders(self) -> DataFrame:
-        return gold.fact_orders(self.orders(), self.dim_customer())
+        return self._table("fact_orders", lambda: gold.fact_orders(self.orders(), self.dim_customer()))
 
     def fact_order_items(self) -> DataFrame:
-        return gold.fact_order_items(self.items(), self.orders(), self.dim_product())
+        return self._table(
+            "fact_order_items", lambda: gold.fact_order_items(self.items(), self.orders(), self.dim_product())
+        )
 
     def sold_items(self) -> DataFrame:
-        """The sold rows of ``fact_order_items`` without product attributes, which saves a join."""
+        """The sold rows of ``fact_order_items``. Derived ones lack the product attributes, which saves a join."""
+        if "fact_order_items" in self._stored:
+            return gold.sales(self.fact_order_items())
         return gold.sold_items(self.items(), self.orders(), "customer_id", "order_date", "status")
 
     def daily_sales(self) -> DataFrame:
-        return gold.daily_sales(self.orders())
+        return self._table("gold_daily_sales", lambda: gold.daily_sales(self.orders()))
 
     def customer_metrics(self) -> DataFrame:
-        return gold.customer_metrics(self.orders(), self.dim_customer())
+        return self._table("gold_customer_metrics", lambda: gold.customer_metrics(self.orders(), self.dim_customer()))
 
     def product_performance(self) -> DataFrame:
-        return gold.product_performance(self.sold_items(), self.dim_product())
+        return self._table(
+            "gold_product_performance", lambda: gold.product_performance(self.sold_items(), self.dim_product())
+        )
+
+    def _valid(self, cleaning: Cleaning) -> DataFrame:
+        """Valid records with their repeats. A dimension settles ties as silver does, so it can skip that shuffle."""
+        return cleaning.valid(self.records(cleaning.feed))
+
+    def _table(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        return self._stored.get(name, derive)()

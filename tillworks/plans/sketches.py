@@ -72,7 +72,9 @@ def hot_keys(records: DataFrame, key_column: str, min_share: float) -> DataFrame
         F.count("*").alias("records"), F.expr(f"approx_top_k_accumulate(key, {_TRACKED_KEYS})").alias("sketch")
     )
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_KEYS}), {int(2 / min_share)})")
-    merged = partial.agg(F.sum("records").alias("total_records"), leaders.alias("leaders"))
-    return merged.select(
-        F.lit(key_column).alias("key_column"), F.inline("leaders").alias("key_value", "record_estimate"), "total_records"
-    ).where(F.col("record_estimate") >= F.col("total_records") * cut)
+    # Spark cannot combine zero sketches. Grouping by a constant gives no row when there are no keys.
+    merged = partial.groupBy(F.lit(key_column).alias("key_column")).agg(
+        F.sum("records").alias("total_records"), leaders.alias("leaders")
+    )
+    reported = merged.select("key_column", F.inline("leaders").alias("key_value", "record_estimate"), "total_records")
+    return reported.where(F.col("record_estimate") >= F.col("total_records") * cut)

@@ -1,5 +1,8 @@
-"""Ready-to-run queries. Each takes a session and a folder of exports and returns a DataFrame.
+"""Ready-to-run queries. Each takes a session and its input, and returns a DataFrame.
 
-Queries that store tables also take a ``warehouse``. Without one they work in a new warehouse in the
-cluster's shared folder; given the same one again, they continue from what it holds.
+* ``data_dir`` is a folder of exports.
+* ``source`` is such a folder too, or else a warehouse that a refresh has filled. The query then starts
+  from the stored silver and gold tables instead of cleaning the feeds again.
+* ``warehouse`` is where a query stores its tables. Given the same one again, it continues from what that
+  holds. Without one it works in a new warehouse in the cluster's shared folder.
 """

@@ -4,12 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.feeds import FEEDS, ORDER_ITEMS
+from tillworks.feeds import FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillworks.functions.money import money_as_double
 from tillworks.jobs.secret_scan import DEFAULT_ALLOWLIST, Allowlist, find_secrets
 from tillworks.operators.frames import stack
 from tillworks.plans import audits, profiling, sensitive, silver
-from tillworks.queries.common import or_scratch, shop_in
+from tillworks.queries.common import Source, or_scratch, shop_in
 from tillworks.sources.exports import Exports
 from tillworks.storage.tables import SnapshotTable
 from tillworks.storage.warehouse import Warehouse
@@ -21,64 +21,66 @@ MASKING_SECRET_SETTING = "spark.tillworks.masking.secret"
 _TRIAL_SECRET = "public value for trial runs"
 
 
-def line_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_total_check(spark: SparkSession, source: Source) -> DataFrame:
     """Recompute every item record's line total from quantity and price, and compare it with the stated one."""
-    return money_as_double(audits.check_line_totals(Exports(spark, data_dir).records(ORDER_ITEMS)))
+    return money_as_double(audits.check_line_totals(shop_in(spark, source).records(ORDER_ITEMS)))
 
 
-def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Count the repeated business keys of each raw feed, and how many of them carry conflicting content."""
-    exports = Exports(spark, data_dir)
-    return stack(profiling.duplicate_keys(feed, exports.records(feed)) for feed in FEEDS)
+    shop = shop_in(spark, source)
+    return stack(profiling.duplicate_keys(feed, shop.records(feed)) for feed in FEEDS)
 
 
-def audit_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """List the customers, orders and products that silver rows name but silver lacks, with the money affected."""
-    shop = shop_in(spark, data_dir)
-    items, orders = shop.items(), shop.orders()
-    rejected_orders, rejected_products = shop.rejected(silver.ORDERS), shop.rejected(silver.PRODUCTS)
-    relations = [
-        audits.orphans("order_customer", orders, "customer_id", "order_total", shop.dim_customer()),
-        audits.orphans("item_order", items, "order_id", "line_total", orders, rejected_orders),
-        audits.orphans("item_product", items, "product_id", "line_total", shop.dim_product(), rejected_products),
-    ]
-    return money_as_double(stack(relations))
-
-
-def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return money_as_double(audits.orphan_references(shop_in(spark, source)))
+
+
+def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each order's header total with the sum of its items."""
-    shop = shop_in(spark, data_dir)
+    shop = shop_in(spark, source)
     return money_as_double(audits.reconcile_order_totals(shop.orders(), shop.items()))
 
 
-def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_resolution(spark: SparkSession, source: Source) -> DataFrame:
     """Show which quarantined order records the source later corrected and which still need attention."""
-    shop = shop_in(spark, data_dir)
+    shop = shop_in(spark, source)
     return audits.resolve_quarantine(shop.rejected(silver.ORDERS), shop.orders())
 
 
-def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every business column of the raw feeds: nulls, blanks, distinct values, skew and length."""
-    exports = Exports(spark, data_dir)
-    return stack(profiling.column_profile(feed, exports.records(feed)) for feed in FEEDS)
+    shop = shop_in(spark, source)
+    return stack(profiling.column_profile(feed, shop.records(feed)) for feed in FEEDS)
 
 
 def batch_health_monitor(
-    spark: SparkSession, data_dir: str, max_reject_rate: float = 0.15, max_growth: float = 1.5
+    spark: SparkSession, source: Source, max_reject_rate: float = 0.15, max_growth: float = 1.5
 ) -> DataFrame:
     """Watch each feed's deliveries for missing batches, bursts of rejects and jumps in volume."""
-    exports = Exports(spark, data_dir)
-    feeds = {cleaning: exports.records(cleaning.feed) for cleaning in silver.CLEANINGS}
+    shop = shop_in(spark, source)
+    feeds = {cleaning: shop.records(cleaning.feed) for cleaning in silver.CLEANINGS}
     return profiling.batch_health(feeds, max_reject_rate, max_growth)
 
 
+def order_mix_drift(spark: SparkSession, source: Source, max_distance: float = 0.15) -> DataFrame:
+    """Flag the order batches whose mix of statuses, payment methods or order sizes departs from all before."""
+    return profiling.order_mix_drift(shop_in(spark, source).records(ORDERS), max_distance)
+
+
+def normalize_flag(spark: SparkSession, source: Source) -> DataFrame:
+    """List every delivered spelling of the products' active flag and its meaning, to spot those that have none."""
+    return profiling.flag_spellings(shop_in(spark, source).records(PRODUCTS), "active")
+
+
 def sensitive_pattern_scan(spark: SparkSession, data_dir: str, allowlist: Allowlist = DEFAULT_ALLOWLIST) -> DataFrame:
     """Name the landed lines and documents that hold credentials or live resource ids, without quoting them."""
     return find_secrets(Exports(spark, data_dir), allowlist)
 
 
 def masked_customers(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, secret: str | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, secret: str | None = None
 ) -> DataFrame:
     """Publish the customer dimension for analysts, with names and email addresses masked.
 
@@ -92,4 +94,4 @@ def masked_customers(
         logger.warning("%s is not set; the tokens of this trial run can be guessed", MASKING_SECRET_SETTING)
         secret = _TRIAL_SECRET
     table = SnapshotTable(or_scratch(spark, warehouse), "masked_customers", "gold", "Customers without personal data.")
-    return table.replace(sensitive.mask_customers(shop_in(spark, data_dir).dim_customer(), secret))
+    return table.replace(sensitive.mask_customers(shop_in(spark, source).dim_customer(), secret))

@@ -1,13 +1,17 @@
 """Landing and ingesting raw files, and looking into what did not fit their schemas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.feeds import FEEDS, ORDERS
 from tillworks.jobs.medallion import land_feeds
+from tillworks.jobs.validation import reconcile_landing
 from tillworks.operators.frames import stack
 from tillworks.operators.rescue import RESCUE_COLUMNS
 from tillworks.plans import drift, profiling, silver
 from tillworks.queries.common import landing_beside, or_scratch
+from tillworks.session import concurrently
 from tillworks.sources.exports import Exports
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.layers import FeedTables
@@ -25,27 +29,39 @@ def _land_and_ingest(warehouse: Warehouse, cleaning: silver.Cleaning, data_dir:
     landing = landing_beside(warehouse, delivery_fields=False)
     landing.land_lines(feed, Exports(warehouse.spark, data_dir).lines_of(feed))
     bronze.append_stream(landing.stream(feed))
-    return bronze.read().select("batch_no", *feed.fields, *RESCUE_COLUMNS)
+    return bronze.read()
+
+
+def _bronze_rows(warehouse: Warehouse, cleaning: silver.Cleaning, data_dir: str) -> DataFrame:
+    return _land_and_ingest(warehouse, cleaning, data_dir).select("batch_no", *cleaning.feed.fields, *RESCUE_COLUMNS)
 
 
 def bronze_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ingest landed customer JSON with the fixed schema, keeping every version and rescuing what does not fit."""
-    return _land_and_ingest(or_scratch(spark, warehouse), silver.CUSTOMERS, data_dir)
+    return _bronze_rows(or_scratch(spark, warehouse), silver.CUSTOMERS, data_dir)
 
 
 def bronze_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ingest landed product JSON with the fixed schema, keeping every spelling of the active flag."""
-    return _land_and_ingest(or_scratch(spark, warehouse), silver.PRODUCTS, data_dir)
+    return _bronze_rows(or_scratch(spark, warehouse), silver.PRODUCTS, data_dir)
 
 
 def bronze_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ingest landed order JSON with the fixed schema, rescuing unknown fields, misfits and broken lines."""
-    return _land_and_ingest(or_scratch(spark, warehouse), silver.ORDERS, data_dir)
+    return _bronze_rows(or_scratch(spark, warehouse), silver.ORDERS, data_dir)
 
 
 def bronze_order_items(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ingest landed order-item JSON with the fixed schema, rescuing unknown fields, misfits and broken lines."""
-    return _land_and_ingest(or_scratch(spark, warehouse), silver.ORDER_ITEMS, data_dir)
+    return _bronze_rows(or_scratch(spark, warehouse), silver.ORDER_ITEMS, data_dir)
+
+
+def landing_reconciliation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Land and ingest the JSON lines of all feeds, then prove batch by batch that bronze holds each line once."""
+    warehouse = or_scratch(spark, warehouse)
+    ingestions = {each.feed: partial(_land_and_ingest, warehouse, each, data_dir) for each in silver.CLEANINGS}
+    bronze = zip(ingestions, concurrently(spark, ingestions.values()), strict=True)
+    return stack(reconcile_landing(landing_beside(warehouse), feed, rows) for feed, rows in bronze)
 
 
 def rescued_field_report(spark: SparkSession, data_dir: str) -> DataFrame:

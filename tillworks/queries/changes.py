@@ -1,101 +1,95 @@
 """Following change: merged dimensions, history, point-in-time joins, restatements and backfills."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from tillworks.functions.money import money_as_double, total
-from tillworks.jobs.backfill import MonthlyOrders
+from tillworks.functions.money import money_as_double
+from tillworks.jobs.backfill import MonthlyOrders, compare_months
+from tillworks.jobs.incremental import IncrementalJob
 from tillworks.jobs.item_facts import ItemFacts
 from tillworks.jobs.restatements import DailySalesLedger
 from tillworks.jobs.upserts import CurrentCustomers, CurrentOrders, CurrentProducts, CustomerHistory
-from tillworks.operators.frames import materialize, stack
+from tillworks.operators.diff import changes_between
+from tillworks.operators.frames import materialize
 from tillworks.plans import point_in_time, silver
-from tillworks.queries.common import shop_in
-from tillworks.sources.exports import Exports
-from tillworks.sources.replay import DEFAULT_LOADS, load_filters
+from tillworks.queries.common import Source, or_scratch, shop_in
+from tillworks.sources.replay import DEFAULT_LOADS
 from tillworks.storage.warehouse import Warehouse
 
 
-def _apply_in_loads(apply: Callable[[DataFrame, int], None], records: DataFrame, loads: int) -> None:
-    for load_id, in_load in enumerate(load_filters([records], loads)):
-        apply(records.where(in_load), load_id)
+def _caught_up(job: IncrementalJob, source: Source, loads: int) -> DataFrame:
+    job.catch_up(shop_in(job.table.spark, source).records, loads)
+    return job.read()
 
 
-def dim_customer_upsert(spark: SparkSession, data_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
+def dim_customer_upsert(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
+) -> DataFrame:
     """Merge the customer feed load by load into a current dimension that late old versions cannot overwrite."""
-    customers = CurrentCustomers(Warehouse.scratch(spark))
-    _apply_in_loads(customers.apply, Exports(spark, data_dir).records(CUSTOMERS), loads)
-    return customers.read()
+    return _caught_up(CurrentCustomers(or_scratch(spark, warehouse)), source, loads)
 
 
-def dim_product_upsert(spark: SparkSession, data_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
+def dim_product_upsert(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
+) -> DataFrame:
     """Merge the product feed load by load into a dimension that follows price and status changes."""
-    products = CurrentProducts(Warehouse.scratch(spark))
-    _apply_in_loads(products.apply, Exports(spark, data_dir).records(PRODUCTS), loads)
-    return products.read()
+    return _caught_up(CurrentProducts(or_scratch(spark, warehouse)), source, loads)
 
 
-def order_status_upsert(spark: SparkSession, data_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
+def order_status_upsert(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
+) -> DataFrame:
     """Merge order events load by load into each order's current status and total, ignoring replays."""
-    orders = CurrentOrders(Warehouse.scratch(spark))
-    _apply_in_loads(orders.apply, Exports(spark, data_dir).records(ORDERS), loads)
-    return money_as_double(orders.read())
+    return money_as_double(_caught_up(CurrentOrders(or_scratch(spark, warehouse)), source, loads))
 
 
-def customer_history(spark: SparkSession, data_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
+def customer_history(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
+) -> DataFrame:
     """Merge the customer feed load by load into a Type 2 history, slotting in versions that come out of order."""
-    history = CustomerHistory(Warehouse.scratch(spark))
-    _apply_in_loads(history.apply, Exports(spark, data_dir).records(CUSTOMERS), loads)
-    return history.read()
+    return _caught_up(CustomerHistory(or_scratch(spark, warehouse)), source, loads)
 
 
-def daily_sales_restatements(spark: SparkSession, data_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
+def daily_sales_restatements(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
+) -> DataFrame:
     """Maintain daily sales load by load and list each date's figures after every batch that changed them."""
-    ledger = DailySalesLedger(Warehouse.scratch(spark))
-    _apply_in_loads(ledger.apply, Exports(spark, data_dir).records(ORDERS), loads)
-    return money_as_double(ledger.read())
+    return money_as_double(_caught_up(DailySalesLedger(or_scratch(spark, warehouse)), source, loads))
+
 
+def customer_metrics_changes(spark: SparkSession, source: Source, since_batch: int = 52) -> DataFrame:
+    """List the customer KPI rows that are new or changed since a batch, for systems that keep a copy of them."""
+    shop = shop_in(spark, source)
+    before, after = shop.as_of(since_batch).customer_metrics(), shop.customer_metrics()
+    return money_as_double(changes_between(before, after, ["customer_id"]))
 
-def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def orders_with_customer_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Attribute each order to where its customer lived at order time, beside the current region."""
-    shop = shop_in(spark, data_dir)
+    shop = shop_in(spark, source)
     return point_in_time.orders_with_customer_as_of(shop.orders(), shop.customers())
 
 
-def sale_price_against_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_price_against_list(spark: SparkSession, source: Source) -> DataFrame:
     """Measure each sold item's discount against the list price in force when its order was placed."""
-    shop = shop_in(spark, data_dir)
+    shop = shop_in(spark, source)
     versions = shop.accepted(silver.PRODUCT_VERSIONS)
     return money_as_double(point_in_time.discounts_against_list(shop.items(), shop.orders(), versions))
 
 
-def order_partition_backfill(spark: SparkSession, data_dir: str, first_batches: int = 40) -> DataFrame:
+def order_partition_backfill(spark: SparkSession, source: Source, first_batches: int = 40) -> DataFrame:
     """Store the first batches' orders by month, backfill the rest and report what happened to each month."""
-    table, orders = MonthlyOrders(Warehouse.scratch(spark)), materialize(shop_in(spark, data_dir).orders())
+    table, orders = MonthlyOrders(Warehouse.scratch(spark)), materialize(shop_in(spark, source).orders())
     table.backfill(orders.where(F.col("batch_no") <= first_batches))
-    before = table.read().select("order_month", F.lit(True).alias("before"))
+    before = table.read()
     table.backfill(orders.where(F.col("batch_no") > first_batches))
-
-    months = stack([before, table.read().select("order_month", "order_total")]).groupBy("order_month").agg(
-        F.count("before").alias("rows_before"),
-        F.count_if(F.col("before").isNull()).alias("rows_after"),
-        total("order_total").alias("total_after"),
-    )
-    action = (
-        F.when(F.col("rows_before") == 0, "created")
-        .when(F.col("rows_before") == F.col("rows_after"), "untouched")
-        .otherwise("backfilled")
-    )
-    return money_as_double(months.withColumn("action", action))
+    return money_as_double(compare_months(before, table.read()))
 
 
-def fact_items_late_repair(spark: SparkSession, data_dir: str, first_batches: int = 26) -> DataFrame:
+def fact_items_late_repair(spark: SparkSession, source: Source, first_batches: int = 26) -> DataFrame:
     """Store the first batches' item facts, merge the rest and list the items whose order or product came late."""
-    facts, exports = ItemFacts(Warehouse.scratch(spark)), Exports(spark, data_dir)
+    facts, records = ItemFacts(Warehouse.scratch(spark)), shop_in(spark, source).records
     is_first = F.col("batch_no") <= first_batches
     for load_id, in_load in enumerate([is_first, ~is_first]):
-        facts.apply(*(exports.records(feed).where(in_load) for feed in (ORDER_ITEMS, ORDERS, PRODUCTS)), load_id)
+        facts.apply(*(records(feed).where(in_load) for feed in facts.feeds), load_id=load_id)
     return facts.repairs(load_id=1)

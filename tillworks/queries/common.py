@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from tillworks.jobs.medallion import Medallion
 from tillworks.plans.shop import Shop
 from tillworks.plans.silver import Cleaning
 from tillworks.sources.exports import Exports
@@ -10,9 +11,12 @@ from tillworks.storage.keyed import FirstArrivalTable
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.layers import FeedTables
 
+# A folder of exports, or a warehouse that a refresh has filled.
+Source = str | Warehouse
 
-def shop_in(spark: SparkSession, data_dir: str) -> Shop:
-    return Shop(Exports(spark, data_dir).records)
+
+def shop_in(spark: SparkSession, source: Source) -> Shop:
+    return Medallion(source).shop() if isinstance(source, Warehouse) else Shop(Exports(spark, source).records)
 
 
 def or_scratch(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
@@ -23,8 +27,10 @@ def landing_beside(warehouse: Warehouse, delivery_fields: bool = True) -> Landin
     return LandingZone(warehouse.spark, f"{warehouse.root}_landing", delivery_fields)
 
 
-def export_to_silver(warehouse: Warehouse, cleaning: Cleaning, data_dir: str) -> FirstArrivalTable:
-    """Bring one silver table up to date with its feed's export, read as a stream."""
+def silver_table(source: Source, cleaning: Cleaning, warehouse: Warehouse) -> FirstArrivalTable:
+    """The source's own silver table, or one in ``warehouse`` brought up to date by streaming the export."""
+    if isinstance(source, Warehouse):
+        return FeedTables(source, cleaning).silver
     tables = FeedTables(warehouse, cleaning)
-    tables.fill_silver(Exports(warehouse.spark, data_dir).stream_records(cleaning.feed))
+    tables.fill_silver(Exports(warehouse.spark, source).stream_records(cleaning.feed))
     return tables.silver

@@ -11,31 +11,31 @@ from tillworks.models.forecast import forecast_revenue
 from tillworks.models.recommendations import recommend
 from tillworks.models.repeat_purchase import predict_repeat_purchases
 from tillworks.models.segments import segment_customers
-from tillworks.queries.common import shop_in
+from tillworks.queries.common import Source, shop_in
 
 
-def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
     """Learn customer segments from recency, order count and lifetime value."""
-    return money_as_double(segment_customers(shop_in(spark, data_dir).customer_metrics(), segments))
+    return money_as_double(segment_customers(shop_in(spark, source).customer_metrics(), segments))
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 10, 1)) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, source: Source, cutoff: date = date(2025, 10, 1)) -> DataFrame:
     """Learn from the sales before a cutoff how likely each customer is to order again within 90 days of it."""
-    return money_as_double(predict_repeat_purchases(shop_in(spark, data_dir).orders(), cutoff))
+    return money_as_double(predict_repeat_purchases(shop_in(spark, source).orders(), cutoff))
 
 
-def category_revenue_forecast(spark: SparkSession, data_dir: str, days_ahead: int = 28) -> DataFrame:
+def category_revenue_forecast(spark: SparkSession, source: Source, days_ahead: int = 28) -> DataFrame:
     """Fit a trend with weekday effects to each category's daily revenue and forecast the next days."""
-    return forecast_revenue(shop_in(spark, data_dir).fact_order_items(), days_ahead)
+    return forecast_revenue(shop_in(spark, source).fact_order_items(), days_ahead)
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 11, 1), places: int = 10
+    spark: SparkSession, source: Source, cutoff: date = date(2025, 11, 1), places: int = 10
 ) -> DataFrame:
     """Learn from the purchases before a cutoff which new products to recommend to each customer."""
-    return recommend(shop_in(spark, data_dir).sold_items().where(F.col("order_date") < cutoff), places)
+    return recommend(shop_in(spark, source).sold_items().where(F.col("order_date") < cutoff), places)
 
 
-def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_category_model(spark: SparkSession, source: Source) -> DataFrame:
     """Learn product categories from product names, to fill missing categories and flag doubtful ones."""
-    return predict_categories(shop_in(spark, data_dir).dim_product())
+    return predict_categories(shop_in(spark, source).dim_product())

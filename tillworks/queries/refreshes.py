@@ -1,24 +1,27 @@
 """Whole refreshes from source to gold: the routine job, incremental runs, a rebuild and a recovery drill."""
 
 import logging
+from contextlib import suppress
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.feeds import ORDERS
 from tillworks.functions.money import money_as_double, total_or_zero
 from tillworks.jobs.medallion import Medallion, land_feeds, run_job
-from tillworks.jobs.run_log import read_run_log
+from tillworks.jobs.run_log import run_log_table
 from tillworks.jobs.validation import REQUIRED_TABLES, ChecksFailed, check_outputs
 from tillworks.operators.frames import stack
 from tillworks.plans import silver
-from tillworks.queries.common import landing_beside, or_scratch
+from tillworks.queries.common import Source, landing_beside, or_scratch
 from tillworks.session import concurrently
 from tillworks.sources.exports import Exports
-from tillworks.sources.replay import Replay, load_filters
+from tillworks.sources.replay import Replay, load_ends
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.layers import FeedTables
+from tillworks.streaming.triggers import catch_up
 
 logger = logging.getLogger(__name__)
 
@@ -40,11 +43,23 @@ def medallion_job_run(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     )
 
 
-def validate_outputs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Refresh all layers from the exports and report every output check, passed or failed."""
-    warehouse = or_scratch(spark, warehouse)
-    Medallion(warehouse).refresh(Exports(spark, data_dir).stream_records)
-    return check_outputs(spark, warehouse.schema)
+def _refreshed(spark: SparkSession, source: Source) -> Warehouse:
+    """The source itself if it is a warehouse, or else a new one with all layers refreshed from the exports."""
+    if isinstance(source, Warehouse):
+        return source
+    warehouse = Warehouse.scratch(spark)
+    Medallion(warehouse).refresh(Exports(spark, source).stream_records)
+    return warehouse
+
+
+def validate_outputs(spark: SparkSession, source: Source) -> DataFrame:
+    """Check that a refresh left all tables, rows in the key ones, rejects in quarantine and unique order ids."""
+    return check_outputs(spark, _refreshed(spark, source).schema)
+
+
+def refresh_run_log(spark: SparkSession, source: Source) -> DataFrame:
+    """Show what each refresh did to each table: rows read, written and dropped, time, state and failures."""
+    return run_log_table(_refreshed(spark, source)).read().drop("location")
 
 
 def refresh_from_json_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -76,19 +91,12 @@ def incremental_refresh(spark: SparkSession, data_dir: str, first_batches: int =
     _land_and_refresh(warehouse, data_dir, F.col("batch_no") > first_batches)
     Medallion(warehouse).refresh(landing_beside(warehouse).stream)
 
-    counts = read_run_log(warehouse).where(F.col("table_name").isin(*REQUIRED_TABLES))
+    counts = run_log_table(warehouse).read().where(F.col("table_name").isin(*REQUIRED_TABLES))
     previous = F.lag("table_rows", default=0).over(Window.partitionBy("table_name").orderBy("run_no"))
     rows = F.col("table_rows")
     return counts.select("run_no", "table_name", rows.alias("row_count"), (rows - previous).alias("row_change"))
 
 
-def refresh_run_log(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Refresh all layers and show the log of all runs: rows read, written and dropped, time, state and failures."""
-    warehouse = or_scratch(spark, warehouse)
-    Medallion(warehouse).refresh(Exports(spark, data_dir).stream_records)
-    return read_run_log(warehouse).drop("location")
-
-
 def full_refresh(spark: SparkSession, data_dir: str, withdrawn_batch: int = 31) -> DataFrame:
     """Withdraw a faulty batch of orders, rebuild the order tables and compare daily sales before and after."""
     warehouse = Warehouse.scratch(spark)
@@ -99,7 +107,7 @@ def full_refresh(spark: SparkSession, data_dir: str, withdrawn_batch: int = 31)
         return days.toDF("order_date", f"orders_{side}", f"revenue_{side}")
 
     landing.land(ORDERS, Exports(spark, data_dir).records(ORDERS))
-    medallion.refresh(landing.stream)
+    medallion.refresh(landing.stream, only=[ORDERS])
     before = daily_sales("before")
     landing.withdraw(ORDERS, withdrawn_batch)
     medallion.refresh(landing.stream, full_refresh=True, only=[ORDERS])
@@ -112,19 +120,25 @@ def full_refresh(spark: SparkSession, data_dir: str, withdrawn_batch: int = 31)
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop order ingestion with work unfinished, restart it and count each batch's rows.
 
-    The first attempt gets half of the batches and stops when bronze and silver are written but the
-    quarantine is not. The second knows only what is stored, and gets the other half as well.
+    The first attempt gets half of the batches. It dies at the worst moment: silver is written but its
+    stream has not recorded that, and the quarantine has not begun. The second attempt knows only what
+    is stored, and gets the other half as well.
     """
-    warehouse = Warehouse.scratch(spark)
-    records, replay = Exports(spark, data_dir).records(ORDERS), Replay(warehouse, ORDERS)
-    first_half = load_filters([records], loads=2)[0]
-
+    warehouse, records = Warehouse.scratch(spark), Exports(spark, data_dir).records(ORDERS)
+    replay, ends = Replay(warehouse, ORDERS.name, records), load_ends([records], loads=2)
     stopped = FeedTables(warehouse, silver.ORDERS)
-    stopped.bronze.append_stream(replay.deliver(records.where(first_half), 0))
-    stopped.fill_silver(stopped.bronze.stream())
+
+    def write_and_stop(orders: DataFrame, load_id: int) -> None:
+        stopped.silver.admit(orders, load_id)
+        raise InterruptedError("The recovery drill stops here on purpose")
+
+    stopped.bronze.append_stream(replay.stream_up_to(ends[0]))
+    # Any other failure comes back in the second attempt, which repeats this load.
+    with suppress(StreamingQueryException, InterruptedError):
+        catch_up([silver.ORDERS.valid(stopped.bronze.stream())], stopped.silver, write_and_stop)
 
     tables = FeedTables(warehouse, silver.ORDERS)
-    tables.bronze.append_stream(replay.deliver(records.where(~first_half), 1))
+    tables.bronze.append_stream(replay.stream_up_to(ends[-1]))
     bronze = tables.bronze.stream()
     concurrently(spark, [partial(tables.fill_silver, bronze), partial(tables.fill_quarantine, bronze)])
 

@@ -8,110 +8,126 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.feeds import ORDER_ITEMS, ORDERS
 from tillworks.functions.money import money_as_double
 from tillworks.plans import baskets, customers, products, sales, sketches
-from tillworks.queries.common import or_scratch, shop_in
-from tillworks.sources.exports import Exports
+from tillworks.queries.common import Source, or_scratch, shop_in
 from tillworks.storage.tables import SnapshotTable
 from tillworks.storage.warehouse import Warehouse
 
 
-def daily_sales_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_sorted(spark: SparkSession, source: Source) -> DataFrame:
     """List daily sales from newest to oldest, numbered in both directions."""
-    return money_as_double(sales.days_in_order(shop_in(spark, data_dir).daily_sales()))
+    return money_as_double(sales.days_in_order(shop_in(spark, source).daily_sales()))
 
 
-def products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_by_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """List all sold products from the highest revenue to the lowest."""
-    performance = shop_in(spark, data_dir).product_performance().drop("order_count")
+    performance = shop_in(spark, source).product_performance().drop("order_count")
     return money_as_double(sales.league_table(performance, "revenue", "product_id"))
 
 
-def customers_by_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_by_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
     """List all customers from the highest lifetime value to the lowest."""
-    metrics = shop_in(spark, data_dir).customer_metrics().drop("region", "most_recent_order_date")
+    metrics = shop_in(spark, source).customer_metrics().drop("region", "most_recent_order_date")
     return money_as_double(sales.league_table(metrics, "lifetime_value", "customer_id"))
 
 
-def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, source: Source, count: int = 100) -> DataFrame:
+    """Name the products with the highest revenue."""
+    return money_as_double(sales.leaders(shop_in(spark, source).product_performance(), "revenue", "product_id", count))
+
+
+def top_customers(spark: SparkSession, source: Source, count: int = 100) -> DataFrame:
+    """Name the customers with the highest lifetime value."""
+    metrics = shop_in(spark, source).customer_metrics()
+    return money_as_double(sales.leaders(metrics, "lifetime_value", "customer_id", count))
+
+
+def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """Explain each category's monthly change in revenue by volume, price, new products and lost products."""
+    shop = shop_in(spark, source)
+    return money_as_double(products.revenue_bridge(shop.sold_items(), shop.dim_product()))
+
+
+def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Report item sales by month, customer region and product category, with subtotals and a grand total."""
-    shop = shop_in(spark, data_dir)
+    shop = shop_in(spark, source)
     return money_as_double(sales.rollup(shop.items(), shop.fact_orders(), shop.dim_product()))
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
+def top_products_per_category(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:
     """Name each month's best-selling products in every category."""
-    shop = shop_in(spark, data_dir)
+    shop = shop_in(spark, source)
     return money_as_double(products.monthly_best_sellers(shop.sold_items(), shop.dim_product(), places))
 
 
-def payment_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_status_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Tabulate orders by month and payment method against status, with the cancellation rate."""
-    return money_as_double(sales.payment_status_mix(shop_in(spark, data_dir).orders()))
+    return money_as_double(sales.payment_status_mix(shop_in(spark, source).orders()))
 
 
-def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Give daily revenue on a gapless calendar with month-to-date total, seven-day mean and weekly change."""
-    return money_as_double(sales.daily_trend(shop_in(spark, data_dir).daily_sales()))
+    return money_as_double(sales.daily_trend(shop_in(spark, source).daily_sales()))
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Follow monthly customer cohorts: how many buy again in each later month, and for how much."""
-    return money_as_double(customers.cohort_retention(shop_in(spark, data_dir).orders()))
+    return money_as_double(customers.cohort_retention(shop_in(spark, source).orders()))
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score every buying customer from 1 to 5 on recency, frequency and money spent."""
-    return money_as_double(customers.rfm_scores(shop_in(spark, data_dir).customer_metrics()))
+    return money_as_double(customers.rfm_scores(shop_in(spark, source).customer_metrics()))
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Group the accounts connected through shared email addresses, with each group's combined lifetime value."""
-    shop = shop_in(spark, data_dir)
+    shop = shop_in(spark, source)
     return money_as_double(customers.identity_clusters(shop.customers(), shop.customer_metrics()))
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Class products as A, B or C by their cumulative share of revenue."""
-    return money_as_double(products.abc_classes(shop_in(spark, data_dir).product_performance()))
+    return money_as_double(products.abc_classes(shop_in(spark, source).product_performance()))
 
 
 def unsold_active_products(
-    spark: SparkSession, data_dir: str, report_date: date = date(2025, 12, 31), min_idle_days: int = 90
+    spark: SparkSession, source: Source, report_date: date = date(2025, 12, 31), min_idle_days: int = 90
 ) -> DataFrame:
     """List the active products that have not sold lately, or ever."""
-    shop = shop_in(spark, data_dir)
+    shop = shop_in(spark, source)
     return products.idle_products(shop.sold_items(), shop.dim_product(), report_date, min_idle_days)
 
 
-def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
+def products_bought_together(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
     """Find the pairs of products that share orders, with confidence and lift."""
-    shop = shop_in(spark, data_dir)
+    shop = shop_in(spark, source)
     return baskets.product_pairs(shop.items(), shop.orders(), min_orders)
 
 
 def frequent_product_sets(
-    spark: SparkSession, data_dir: str, min_orders: int = 10, min_support: float = 0.001
+    spark: SparkSession, source: Source, min_orders: int = 10, min_support: float = 0.001
 ) -> DataFrame:
     """Find all sets of products, of any size, that are often ordered together, as candidates for bundles."""
-    shop = shop_in(spark, data_dir)
+    shop = shop_in(spark, source)
     return baskets.product_sets(shop.items(), shop.orders(), min_orders, min_support)
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def approx_active_customers(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Estimate distinct buyers per day, week, month and overall from small stored daily summaries."""
-    table = SnapshotTable(or_scratch(spark, warehouse), "daily_buyer_sketches", "gold", "A sketch of each day's buyers.")
-    return sketches.active_customers(table.replace(sketches.daily_buyer_sketches(shop_in(spark, data_dir).orders())))
+    table = SnapshotTable(or_scratch(spark, warehouse), "daily_buyer_sketches", "gold", "Sketches of daily buyers.")
+    return sketches.active_customers(table.replace(sketches.daily_buyer_sketches(shop_in(spark, source).orders())))
 
 
 def approx_order_value_quantiles(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 95, 99)
+    spark: SparkSession, source: Source, percents: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
     """Estimate the median and upper percentiles of order value per customer region."""
-    return sketches.order_value_quantiles(shop_in(spark, data_dir).fact_orders(), percents)
+    return sketches.order_value_quantiles(shop_in(spark, source).fact_orders(), percents)
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, source: Source, min_share: float = 0.01) -> DataFrame:
     """Find the products and customers that dominate the raw feeds, with approximate counts."""
-    exports = Exports(spark, data_dir)
-    return sketches.hot_keys(exports.records(ORDER_ITEMS), "product_id", min_share).unionByName(
-        sketches.hot_keys(exports.records(ORDERS), "customer_id", min_share)
+    shop = shop_in(spark, source)
+    return sketches.hot_keys(shop.records(ORDER_ITEMS), "product_id", min_share).unionByName(
+        sketches.hot_keys(shop.records(ORDERS), "customer_id", min_share)
     )

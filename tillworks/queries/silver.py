@@ -12,7 +12,7 @@ from tillworks.jobs.medallion import Medallion
 from tillworks.operators.frames import stack
 from tillworks.operators.quality import VALIDATION_ERROR, Expectation
 from tillworks.plans import silver
-from tillworks.queries.common import export_to_silver, or_scratch
+from tillworks.queries.common import or_scratch, silver_table
 from tillworks.session import concurrently
 from tillworks.sources.exports import Exports
 from tillworks.storage.tables import StreamTable
@@ -31,7 +31,7 @@ def standardize_products(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 def silver_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each valid customer version once, so that repeats go but no update is lost."""
-    table = export_to_silver(or_scratch(spark, warehouse), silver.CUSTOMERS, data_dir)
+    table = silver_table(data_dir, silver.CUSTOMERS, or_scratch(spark, warehouse))
     return table.read().select("record_id", *CUSTOMERS.fields)
 
 
@@ -45,13 +45,13 @@ def silver_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 def silver_product_versions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each valid product version once, so that price and status changes survive deduplication."""
-    table = export_to_silver(or_scratch(spark, warehouse), silver.PRODUCT_VERSIONS, data_dir)
+    table = silver_table(data_dir, silver.PRODUCT_VERSIONS, or_scratch(spark, warehouse))
     return table.read().select("record_id", *PRODUCTS.fields)
 
 
 def silver_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the first valid record of each order, however late it arrives."""
-    orders = export_to_silver(or_scratch(spark, warehouse), silver.ORDERS, data_dir).read()
+    orders = silver_table(data_dir, silver.ORDERS, or_scratch(spark, warehouse)).read()
     identity = ("record_id", "batch_no", "order_id", "customer_id")
     return money_as_double(
         orders.select(*identity, "order_timestamp", "order_date", "status", "payment_method", "order_total")
@@ -60,7 +60,7 @@ def silver_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 
 def silver_order_items(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the first valid record of each order item, with the line total that the source stated."""
-    items = export_to_silver(or_scratch(spark, warehouse), silver.ORDER_ITEMS, data_dir).read()
+    items = silver_table(data_dir, silver.ORDER_ITEMS, or_scratch(spark, warehouse)).read()
     return money_as_double(items.select("record_id", "batch_no", *ORDER_ITEMS.fields))
 
 

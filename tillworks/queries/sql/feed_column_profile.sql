@@ -1,50 +1,35 @@
-WITH cells (entity, cell) AS (
-    SELECT 'customers', unnest([
-        ('customer_id', true, customer_id),
-        ('first_name', true, first_name),
-        ('last_name', true, last_name),
-        ('email', true, email),
-        ('city', true, city),
-        ('state', true, state),
-        ('region', true, region),
-        ('created_at', false, CAST(created_at AS VARCHAR)),
-        ('updated_at', false, CAST(updated_at AS VARCHAR))])
-    FROM raw_customers
+-- Joining a feed to one blank row keeps its columns in the result when it has no records.
+WITH cells AS (
+    SELECT 'customers' AS entity, *
+    FROM (SELECT record_id, COLUMNS(r.* EXCLUDE (record_id, batch_no, landed_at))::VARCHAR
+          FROM (SELECT 1) LEFT JOIN raw_customers r ON true)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE record_id)))
     UNION ALL
-    SELECT 'products', unnest([
-        ('product_id', true, product_id),
-        ('product_name', true, product_name),
-        ('category', true, category),
-        ('subcategory', true, subcategory),
-        ('unit_price', false, CAST(unit_price + 0 AS VARCHAR)),
-        ('active', true, active),
-        ('created_at', false, CAST(created_at AS VARCHAR)),
-        ('updated_at', false, CAST(updated_at AS VARCHAR))])
-    FROM raw_products
+    SELECT 'products', *
+    FROM (SELECT record_id, COLUMNS(r.* EXCLUDE (record_id, batch_no, landed_at))::VARCHAR
+          FROM (SELECT 1) LEFT JOIN raw_products r ON true)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE record_id)))
     UNION ALL
-    SELECT 'orders', unnest([
-        ('order_id', true, order_id),
-        ('customer_id', true, customer_id),
-        ('order_timestamp', false, CAST(order_timestamp AS VARCHAR)),
-        ('status', true, status),
-        ('payment_method', true, payment_method),
-        ('order_total', false, CAST(order_total + 0 AS VARCHAR))])
-    FROM raw_orders
+    SELECT 'orders', *
+    FROM (SELECT record_id, COLUMNS(r.* EXCLUDE (record_id, batch_no, landed_at))::VARCHAR
+          FROM (SELECT 1) LEFT JOIN raw_orders r ON true)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE record_id)))
     UNION ALL
-    SELECT 'order_items', unnest([
-        ('order_item_id', true, order_item_id),
-        ('order_id', true, order_id),
-        ('product_id', true, product_id),
-        ('quantity', false, CAST(quantity AS VARCHAR)),
-        ('unit_price', false, CAST(unit_price + 0 AS VARCHAR)),
-        ('line_total', false, CAST(line_total + 0 AS VARCHAR))])
-    FROM raw_order_items),
+    SELECT 'order_items', *
+    FROM (SELECT record_id, COLUMNS(r.* EXCLUDE (record_id, batch_no, landed_at))::VARCHAR
+          FROM (SELECT 1) LEFT JOIN raw_order_items r ON true)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE record_id)))),
 counted AS (
-    SELECT entity, cell[1] AS column_name, cell[2] AS is_text, cell[3] AS value, count(*) AS n FROM cells GROUP BY ALL)
+    SELECT entity, column_name,
+           column_name NOT IN ('created_at', 'updated_at', 'order_timestamp', 'unit_price', 'order_total', 'quantity',
+                               'line_total') AS is_text,
+           CASE WHEN NOT is_text AND value = '-0.0' THEN '0.0' ELSE value END AS content, count(record_id) AS n
+    FROM cells
+    GROUP BY ALL)
 SELECT entity, column_name, CAST(sum(n) AS BIGINT) AS row_count,
-       CAST(coalesce(sum(n) FILTER (value IS NULL), 0) AS BIGINT) AS null_count, count(value) AS distinct_count,
-       coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_count,
-       CASE WHEN is_text THEN CAST(coalesce(sum(n) FILTER (trim(value, ' ') = ''), 0) AS BIGINT) END AS blank_count,
-       CASE WHEN is_text THEN CAST(max(length(value)) AS INTEGER) END AS max_length
+       CAST(coalesce(sum(n) FILTER (content IS NULL), 0) AS BIGINT) AS null_count, count(content) AS distinct_count,
+       coalesce(max(n) FILTER (content IS NOT NULL), 0) AS top_count,
+       CASE WHEN is_text THEN CAST(coalesce(sum(n) FILTER (trim(content, ' ') = ''), 0) AS BIGINT) END AS blank_count,
+       CASE WHEN is_text THEN CAST(max(length(content)) AS INTEGER) END AS max_length
 FROM counted
 GROUP BY entity, column_name, is_text

@@ -1,140 +1,148 @@
-"""Streaming jobs, run until they have caught up. Each reads raw feeds into silver and follows silver from there."""
+"""Streaming jobs, run until they have caught up. Exports are first streamed into silver, which the jobs follow."""
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feeds import ORDERS
 from tillworks.functions.money import money_as_double
-from tillworks.jobs.medallion import gold_table
 from tillworks.operators.frames import stack
 from tillworks.plans import silver
-from tillworks.queries.common import export_to_silver, or_scratch, shop_in
+from tillworks.queries.common import Source, or_scratch, shop_in, silver_table
 from tillworks.session import concurrently
 from tillworks.sources.exports import Exports
-from tillworks.sources.replay import DEFAULT_LOADS, Replay, load_filters
+from tillworks.sources.replay import DEFAULT_LOADS, Replay, load_ends
 from tillworks.storage.tables import StreamTable
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.bounded_dedup import drop_recent_repeats, large_state
+from tillworks.streaming.customer_kpis import CustomerKpis
 from tillworks.streaming.item_match import ItemOrderMatch
-from tillworks.streaming.kpis import CustomerKpis, ProductKpis
 from tillworks.streaming.layers import FeedTables
 from tillworks.streaming.milestones import DEFAULT_MILESTONES, CustomerMilestones
 from tillworks.streaming.order_totals import HourlyRegionSales, OrderLateness, SlidingSales
+from tillworks.streaming.product_kpis import ProductKpis
 from tillworks.streaming.sessions import OrderSessions
 
+_LANDING_TIME = "unix_micros(landed_at)"
+
 
 def stream_dedup_bounded(
-    spark: SparkSession, data_dir: str, memory: str = "21 days", loads: int = DEFAULT_LOADS
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    memory: str = "21 days",
+    loads: int = DEFAULT_LOADS,
 ) -> DataFrame:
     """Drop repeated order events while remembering each id for a limited time; count what came and what passed."""
-    warehouse = Warehouse.scratch(spark)
-    records, replay = Exports(spark, data_dir).records(ORDERS), Replay(warehouse, ORDERS)
+    warehouse, records = or_scratch(spark, warehouse), shop_in(spark, source).records(ORDERS)
+    replay = Replay(warehouse, "order_events", records, by=_LANDING_TIME)
     passed = StreamTable(warehouse, "fresh_order_events", "silver", "Valid order events that repeat no recent one.")
     with large_state(spark):
-        for load_id, in_load in enumerate(load_filters([records], loads, by=F.unix_seconds("landed_at"))):
-            events = silver.ORDERS.valid(replay.deliver(records.where(in_load), load_id))
+        for end in load_ends([records], loads, by=_LANDING_TIME):
+            events = silver.ORDERS.valid(replay.stream_up_to(end))
             passed.append_stream(drop_recent_repeats(events, ["order_id"], memory))
 
     received = silver.ORDERS.valid(records).select("order_id", "landed_at")
-    return stack([received, passed.read().select("order_id", F.lit(True).alias("passed"))]).groupBy("order_id").agg(
+    both = stack([received, passed.read().select("order_id", F.lit(True).alias("passed"))])
+    return both.groupBy("order_id").agg(
         F.count("landed_at").alias("received"),
         F.min("landed_at").alias("first_landed_at"),
         F.count("passed").alias("emitted"),
     )
 
 
-def stream_late_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_late_orders(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Measure how late the accepted orders of each batch arrived, dropping none."""
     warehouse = or_scratch(spark, warehouse)
     lateness = OrderLateness(warehouse)
-    lateness.follow(export_to_silver(warehouse, silver.ORDERS, data_dir).stream())
+    lateness.follow(silver_table(source, silver.ORDERS, warehouse).stream())
     return money_as_double(lateness.table.read())
 
 
-def stream_hourly_region_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_hourly_region_sales(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Enrich the order stream with the customer dimension and keep hourly sales per region."""
     warehouse = or_scratch(spark, warehouse)
-    customers, orders = concurrently(
-        spark,
-        [
-            lambda: gold_table(warehouse, "dim_customer").replace(shop_in(spark, data_dir).dim_customer()),
-            lambda: export_to_silver(warehouse, silver.ORDERS, data_dir),
-        ],
-    )
-    hourly = HourlyRegionSales(warehouse, customers)
-    hourly.follow(orders.stream())
+    hourly = HourlyRegionSales(warehouse, shop_in(spark, source).dim_customer())
+    hourly.follow(silver_table(source, silver.ORDERS, warehouse).stream())
     return money_as_double(hourly.table.read())
 
 
-def stream_sliding_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_sliding_sales(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, days: int = 7
+) -> DataFrame:
     """Keep seven-day orders, distinct buyers and revenue, advancing daily, over the order stream."""
     warehouse = or_scratch(spark, warehouse)
-    sliding = SlidingSales(warehouse)
-    sliding.follow(export_to_silver(warehouse, silver.ORDERS, data_dir).stream())
+    sliding = SlidingSales(warehouse, days)
+    sliding.follow(silver_table(source, silver.ORDERS, warehouse).stream())
     return money_as_double(sliding.table.read())
 
 
-def stream_order_item_match(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_order_item_match(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Match the item stream with the order stream, waiting up to 14 days for whichever side comes later."""
     warehouse = or_scratch(spark, warehouse)
-    fills = [partial(export_to_silver, warehouse, each, data_dir) for each in (silver.ORDER_ITEMS, silver.ORDERS)]
-    matches = ItemOrderMatch(warehouse, *concurrently(spark, fills))
-    matches.follow()
-    return money_as_double(matches.table.read().drop("landed_at"))
+    fills = [partial(silver_table, source, cleaning, warehouse) for cleaning in (silver.ORDER_ITEMS, silver.ORDERS)]
+    matches = ItemOrderMatch(warehouse)
+    matches.follow(*concurrently(spark, fills))
+    return money_as_double(matches.read())
 
 
-def stream_order_sessions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_order_sessions(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Group each customer's orders that are at most 30 minutes apart, to find split or doubled checkouts."""
     warehouse = or_scratch(spark, warehouse)
     sessions = OrderSessions(warehouse)
-    sessions.follow(export_to_silver(warehouse, silver.ORDERS, data_dir).stream())
+    sessions.follow(silver_table(source, silver.ORDERS, warehouse).stream())
     return money_as_double(sessions.table.read())
 
 
 def stream_customer_milestones(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     milestones: Sequence[int] = DEFAULT_MILESTONES,
 ) -> DataFrame:
     """Keep each customer's running lifetime value and emit an event when it reaches a milestone."""
     warehouse = or_scratch(spark, warehouse)
     tracker = CustomerMilestones(warehouse, milestones)
-    tracker.follow(export_to_silver(warehouse, silver.ORDERS, data_dir).stream())
+    tracker.follow(silver_table(source, silver.ORDERS, warehouse).stream())
     return money_as_double(tracker.events.read())
 
 
-def _replay_through_silver(
-    warehouse: Warehouse, data_dir: str, feeds: Sequence[FeedTables], loads: int, follow: Callable[[], None]
+def _follow_in_loads(
+    follow: Callable[..., None], cleanings: Sequence[silver.Cleaning], source: Source, warehouse: Warehouse, loads: int
 ) -> None:
-    """Deliver the feeds load by load. After each, restart their silver streams and then the follower."""
-    exports = Exports(warehouse.spark, data_dir)
+    """Follow a warehouse's silver tables, or replay exports through silver and restart the follower after each load."""
+    if isinstance(source, Warehouse):
+        follow(*(silver_table(source, cleaning, warehouse) for cleaning in cleanings))
+        return
 
-    def advance(tables: FeedTables, in_load: Column, load_id: int) -> None:
-        records = exports.records(tables.feed).where(in_load)
-        tables.fill_silver(Replay(warehouse, tables.feed).deliver(records, load_id))
+    exports = Exports(warehouse.spark, source)
+    feeds = {FeedTables(warehouse, cleaning): exports.records(cleaning.feed) for cleaning in cleanings}
 
-    for load_id, in_load in enumerate(load_filters([exports.records(tables.feed) for tables in feeds], loads)):
-        concurrently(warehouse.spark, [partial(advance, tables, in_load, load_id) for tables in feeds])
-        follow()
+    def advance(tables: FeedTables, end: int) -> None:
+        tables.fill_silver(Replay(warehouse, tables.feed.name, feeds[tables]).stream_up_to(end))
 
+    for end in load_ends(feeds.values(), loads):
+        concurrently(warehouse.spark, [partial(advance, tables, end) for tables in feeds])
+        follow(*(tables.silver for tables in feeds))
 
-def stream_customer_metrics(spark: SparkSession, data_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
+
+def stream_customer_metrics(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
+) -> DataFrame:
     """Maintain the customer KPIs load by load as customers and orders arrive, in either order."""
-    warehouse = Warehouse.scratch(spark)
-    feeds = [FeedTables(warehouse, cleaning) for cleaning in (silver.CUSTOMERS, silver.ORDERS)]
-    kpis = CustomerKpis(warehouse, *(tables.silver for tables in feeds))
-    _replay_through_silver(warehouse, data_dir, feeds, loads, kpis.follow)
+    warehouse = or_scratch(spark, warehouse)
+    kpis = CustomerKpis(warehouse)
+    _follow_in_loads(kpis.follow, (silver.CUSTOMERS, silver.ORDERS), source, warehouse, loads)
     return money_as_double(kpis.read())
 
 
-def stream_product_performance(spark: SparkSession, data_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
+def stream_product_performance(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
+) -> DataFrame:
     """Maintain the product KPIs load by load as items, orders and products arrive, in any order."""
-    warehouse = Warehouse.scratch(spark)
-    feeds = [FeedTables(warehouse, cleaning) for cleaning in (silver.ORDER_ITEMS, silver.ORDERS, silver.PRODUCTS)]
-    kpis = ProductKpis(warehouse, *(tables.silver for tables in feeds))
-    _replay_through_silver(warehouse, data_dir, feeds, loads, kpis.follow)
+    warehouse = or_scratch(spark, warehouse)
+    kpis = ProductKpis(warehouse)
+    _follow_in_loads(kpis.follow, (silver.ORDER_ITEMS, silver.ORDERS, silver.PRODUCTS), source, warehouse, loads)
     return money_as_double(kpis.read())

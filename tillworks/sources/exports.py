@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.feeds import DELIVERY_FIELDS, Feed, ddl
 from tillworks.operators.rescue import parse_lines
+from tillworks.sources.landing import ANY_FILE_AGE
 from tillworks.sources.provenance import with_provenance
 from tillworks.storage.folders import Folder
 
@@ -53,7 +54,7 @@ class Exports:
             # nothing without complaint, a batch read checks for the file first.
             self.spark.read.schema(schema).parquet(path)
             path = f"{self.location}/{{{name}.parquet}}"
-        return with_provenance(self.spark.readStream.schema(schema).parquet(path))
+        return with_provenance(self.spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE).parquet(path))
 
 
 def _of_feed(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feeds import Feed, ddl
-from tillworks.operators.rescue import RESCUE_COLUMNS, parse_lines
+from tillworks.operators.rescue import RESCUE_COLUMNS, has_content, parse_lines
 from tillworks.sources.provenance import INGESTED_AT, SOURCE_FILE, with_provenance
 from tillworks.storage.folders import Folder
 
@@ -15,7 +15,7 @@ _WITHDRAWN = "_withdrawn"
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # By default a file stream ignores a file that is a week older than the newest one. No delivery is too old.
-_ANY_FILE_AGE = "36500d"
+ANY_FILE_AGE = "36500d"
 
 
 class LandingZone:
@@ -54,14 +54,20 @@ class LandingZone:
         reader = self.spark.read.schema(ddl(feed.record_fields)).options(timeZone="UTC", recursiveFileLookup=True)
         return self._not_withdrawn(feed, reader.json(str(self._folder(feed))))
 
+    def line_counts(self, feed: Feed) -> DataFrame:
+        """The number of records in each landed file that has any, counted without parsing them."""
+        files = self.spark.read.text(str(self._folder(feed)), lineSep="\n", recursiveFileLookup=True)
+        lines = with_provenance(self._not_withdrawn(feed, files)).where(has_content(F.col("value")))
+        return lines.groupBy(SOURCE_FILE).agg(F.count("*").alias("lines"))
+
     def stream(self, feed: Feed) -> DataFrame:
         """Every landed line as a bronze record: typed fields, rescued data and provenance."""
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         files = self._not_withdrawn(feed, reader.text(str(self._folder(feed)), lineSep="\n"))
         lines = with_provenance(files).withColumns({"line": F.col("value"), "_file": F.col("_metadata")})
         from_file = {
             "record_id": F.xxhash64("value"),
-            "batch_no": F.zeroifnull(_batch_in_path(F.col(SOURCE_FILE), feed)),
+            "batch_no": batch_in_path(F.col(SOURCE_FILE), feed),
             "landed_at": F.col("_file.file_modification_time"),
         }
         if self.delivery_fields:
@@ -88,10 +94,11 @@ class LandingZone:
 
     def _not_withdrawn(self, feed: Feed, rows: DataFrame) -> DataFrame:
         withdrawn = (self._folder(feed) / _WITHDRAWN).numbers(_BATCH)
-        batch_no = F.zeroifnull(_batch_in_path(F.col("_metadata.file_path"), feed))
+        batch_no = batch_in_path(F.col("_metadata.file_path"), feed)
         return rows.where(~batch_no.isin(withdrawn)) if withdrawn else rows
 
 
-def _batch_in_path(path: Column, feed: Feed) -> Column:
+def batch_in_path(path: Column, feed: Feed) -> Column:
+    """The batch that a landed file's path names, or 0 if it names none."""
     below_feed = F.substring_index(path, f"/{feed.name}/", -1)
-    return F.regexp_extract(below_feed, rf"^{_BATCH}[=_](-?\d+)", 1).try_cast("int")
+    return F.zeroifnull(F.regexp_extract(below_feed, rf"^{_BATCH}[=_](-?\d+)", 1).try_cast("int"))

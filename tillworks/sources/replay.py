@@ -1,46 +1,56 @@
-"""Cutting a feed's history into ordered loads, to backfill an incremental job in bounded steps."""
+"""Cutting a feed's history into ordered loads, to backfill an incremental job in bounded steps.
+
+A load is a range of ``batch_no``, or of another whole number that rises with time. It is numbered
+after the end of its range, so the last load that a table holds tells how far the table has got.
+"""
 
 from collections.abc import Iterable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.feeds import Feed
 from tillworks.operators.frames import stack
 from tillworks.sources.provenance import with_provenance
-from tillworks.storage.loads import LoadTable
+from tillworks.storage.loads import EMPTY_LOAD, LoadTable
 from tillworks.storage.warehouse import Warehouse
 
 DEFAULT_LOADS = 3
 
 
-def load_filters(feeds: Iterable[DataFrame], loads: int = DEFAULT_LOADS, by: Column | None = None) -> list[Column]:
-    """Conditions that split records into at most ``loads`` ascending ranges of a whole number.
+def load_ends(feeds: Iterable[DataFrame], loads: int, after: int | None = None, by: str = "batch_no") -> list[int]:
+    """The ends of at most ``loads`` equally wide ranges of the SQL expression ``by`` beyond ``after``.
 
-    The number is ``batch_no`` unless ``by`` says otherwise, so a batch is never split. Every record
-    meets exactly one condition.
+    A first run over feeds without records gets one empty load, which creates its tables.
     """
     if loads < 1:
         raise ValueError("There must be at least one load")
-    if loads == 1:
-        return [F.lit(True)]
-    by = F.col("batch_no") if by is None else by
-    values = stack(records.select(by.alias("value")) for records in feeds).distinct()
-    quantiles = values.agg(F.percentile_approx("value", [step / loads for step in range(1, loads)])).first()[0]
-    cuts = sorted(set(quantiles or []))
-    if not cuts:
-        return [F.lit(True)]
-    return [by <= cuts[0], *((by > low) & (by <= high) for low, high in pairwise(cuts)), by > cuts[-1]]
+    positions = stack(records.where(_beyond(after, by)).select(F.expr(by).alias("position")) for records in feeds)
+    low, high = positions.agg(F.min("position"), F.max("position")).first()
+    if low is None:
+        return [EMPTY_LOAD] if after is None else []
+    return sorted({low + (high - low) * step // loads for step in range(1, loads + 1)})
 
 
-class Replay:
-    """Feeds a stream load by load. An export's own files are in no useful order, so they cannot."""
+def load_of(records: DataFrame, after: int | None, end: int, by: str = "batch_no") -> DataFrame:
+    """The records beyond the end of the previous load, if there was one, up to and including ``end``."""
+    return records.where(_beyond(after, by) & (F.expr(by) <= end))
+
 
-    def __init__(self, warehouse: Warehouse, feed: Feed):
-        self._delivered = LoadTable(warehouse, f"replayed_{feed.name}", "bronze", f"History of the {feed.name} feed.")
+def _beyond(after: int | None, by: str) -> Column:
+    return F.lit(True) if after is None else F.expr(by) > after
 
-    def deliver(self, records: DataFrame, load_id: int) -> DataFrame:
-        """Add a load and return the stream of all records delivered so far."""
-        self._delivered.append(records, load_id)
+
+class Replay:
+    """Hands history to a stream load by load. An export's own files are in no useful order, so they cannot."""
+
+    def __init__(self, warehouse: Warehouse, name: str, records: DataFrame, by: str = "batch_no"):
+        self.records = records
+        self.by = by
+        self._delivered = LoadTable(warehouse, f"replayed_{name}", "bronze", "History in the order of its delivery.")
+
+    def stream_up_to(self, end: int) -> DataFrame:
+        """Deliver what is missing up to ``end``, and return the stream of all records delivered so far."""
+        after = self._delivered.last_load()
+        if after is None or after < end:
+            self._delivered.append(load_of(self.records, after, end, self.by), end)
         return with_provenance(self._delivered.stream())

@@ -14,13 +14,16 @@ from tillworks.operators.dedup import first_per_key
 from tillworks.operators.frames import cached, stack
 from tillworks.operators.joins import with_keys_in, with_keys_not_in
 from tillworks.storage.folders import Folder
-from tillworks.storage.loads import LOAD, LoadTable, live_parts
+from tillworks.storage.loads import LOAD, LoadTable
 from tillworks.storage.tables import Table
 from tillworks.storage.warehouse import Warehouse, quote_name
 
 DELETED = "_deleted"
 STORED = "_stored"
 
+# A change log with more loads than this is folded, which bounds the images that a read must sift per key.
+_MOST_UNFOLDED_LOADS = 30
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -46,14 +49,14 @@ class FirstArrivalTable(LoadTable):
         self.key = list(key)
         self.nullable_key = nullable_key
 
-    def admit(self, records: DataFrame, load_id: int) -> DataFrame:
-        """Store the first record of each key not seen before, and read those back."""
+    def admit(self, records: DataFrame, load_id: int) -> None:
+        """Store the first record of each key not seen before."""
         new = first_per_key(records, self.key, ARRIVAL_ORDER)
         earlier = self.before(load_id)
         if earlier is not None:
             seen = with_keys_in(earlier.select(self.key), records.select(self.key), self.nullable_key)
             new = with_keys_not_in(new, seen, self.nullable_key)
-        return self.append(new, load_id)
+        self.append(new, load_id)
 
 
 class MergeTable(Table):
@@ -79,6 +82,8 @@ class MergeTable(Table):
         self.changes.append(rows, load_id)
         if not self.warehouse.has(self.name):
             self._publish_latest()
+        if len(self.changes.parts()) > _MOST_UNFOLDED_LOADS:
+            self.fold()
 
     def merge(self, rows: DataFrame, load_id: int, combine: Transform, finish: Transform = lambda rows: rows) -> None:
         """Upsert ``finish(combine(rows and the stored rows of their keys))``.
@@ -111,18 +116,18 @@ class MergeTable(Table):
 
     def fold(self) -> None:
         """Drop superseded row images from all loads but the last, which a restarted job may apply again."""
-        parts = live_parts(self.changes.folder)
-        if len(parts) > 2:
-            self.changes.pack(self._latest(self.changes.before(parts[-1].first)), parts[0].first, parts[-2].last)
+        settled = self.changes.parts()[:-1]
+        if len(settled) > 1:
+            self.changes.replace_parts(settled, self._latest(self.changes.read_parts(settled)))
 
     def exists(self) -> bool:
         return self.changes.exists()
 
     def read(self) -> DataFrame:
-        parts = live_parts(self.changes.folder)
+        parts = self.changes.parts()
         if not parts or parts[0].first == parts[-1].last:
             return _without_deleted(self.changes.read()).drop(DELETED)
-        return self._latest(self.changes.before(parts[-1].last + 1)).drop(LOAD, DELETED)
+        return self._latest(self.changes.read_parts(parts)).drop(LOAD, DELETED)
 
     def publish(self) -> None:
         self.changes.publish()

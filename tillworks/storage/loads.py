@@ -5,9 +5,7 @@ load number that is already there is skipped. That makes every write safe to rep
 which is what ``foreachBatch`` needs to write each row exactly once.
 """
 
-import math
 from collections.abc import Sequence
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,31 +16,38 @@ from tillworks.storage.tables import Table
 from tillworks.storage.warehouse import quote_name
 
 LOAD = "_load"
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+# The load that creates a table before any row has arrived. It is lower than any batch or micro-batch number.
+EMPTY_LOAD = -(2**62)
 
 
 class Part(NamedTuple):
-    """A subfolder that holds the loads ``first`` to ``last``. Packs are numbered from 1; a plain load has 0."""
+    """A subfolder that holds the loads ``first`` to ``last``: one load as written, or several compacted.
+
+    A table's compactions are numbered from 1.
+    """
 
     first: int
     last: int
-    pack_no: int = 0
+    compaction: int = 0
 
     @property
     def path(self) -> str:
-        return f"packs/{self.first}_{self.last}_{self.pack_no}" if self.pack_no else f"loads/load={self.first}"
+        if self.compaction:
+            return f"compacted/{self.first}_{self.last}_{self.compaction}"
+        return f"loads/load={self.first}"
 
 
 def stored_parts(folder: Folder) -> list[Part]:
     """All parts in a table's folder, superseded ones too."""
-    packs = [Part(*map(int, name.split("_"))) for name in (folder / "packs").names()]
-    return packs + [Part(number, number) for number in (folder / "loads").numbers("load")]
+    compacted = [Part(*map(int, name.split("_"))) for name in (folder / "compacted").names()]
+    return compacted + [Part(number, number) for number in (folder / "loads").numbers("load")]
 
 
 def live_parts(folder: Folder) -> list[Part]:
-    """The parts that make up a table, in load order. A pack supersedes everything within its range."""
+    """The parts that make up a table, in load order. A compaction supersedes everything within its range."""
     live: list[Part] = []
-    for part in sorted(stored_parts(folder), key=lambda part: (part.first, -part.last, -part.pack_no)):
+    for part in sorted(stored_parts(folder), key=lambda part: (part.first, -part.last, -part.compaction)):
         if not live or part.first > live[-1].last:
             live.append(part)
     return live
@@ -53,42 +58,40 @@ class LoadTable(Table):
 
     def holds(self, load_id: int) -> bool:
         """Whether this load is stored. Loads come in ascending order, so a skipped number is an error."""
-        parts = live_parts(self.folder)
+        parts = self.parts()
         if any(part.first <= load_id <= part.last for part in parts):
             return True
         if parts and load_id < parts[-1].last:
             raise ValueError(f"{self.name} already holds load {parts[-1].last}, so load {load_id} comes too late")
         return False
 
-    def append(self, rows: DataFrame, load_id: int) -> DataFrame:
-        """Store rows as this load unless it is stored already. Either way, read the stored load back."""
+    def append(self, rows: DataFrame, load_id: int) -> None:
+        """Store rows as this load, unless it is stored already."""
         if not self.holds(load_id):
-            self._write_draft(rows.withColumn(LOAD, F.lit(load_id).cast("long"))).commit_as(
-                self.folder / Part(load_id, load_id).path
-            )
+            draft = self._write_draft(rows.withColumn(LOAD, F.lit(load_id).cast("long")))
+            draft.commit_as(self.folder / Part(load_id, load_id).path)
         self.publish()
-        return self.load(load_id)
 
     def load(self, load_id: int) -> DataFrame:
         """The rows of one load."""
-        parts = [part for part in live_parts(self.folder) if part.first <= load_id <= part.last]
-        return self._scan_parts(parts).where(F.col(LOAD) == load_id).drop(LOAD)
+        parts = [part for part in self.parts() if part.first <= load_id <= part.last]
+        return self.read_parts(parts).where(F.col(LOAD) == load_id).drop(LOAD)
 
     def before(self, load_id: int) -> DataFrame | None:
         """The rows of all earlier loads, with ``_load``; None if there is no earlier load.
 
         Jobs read their state through this, so a repeated load sees what its first attempt saw.
         """
-        parts = [part for part in live_parts(self.folder) if part.first < load_id]
-        return self._scan_parts(parts).where(F.col(LOAD) < load_id) if parts else None
+        parts = [part for part in self.parts() if part.first < load_id]
+        return self.read_parts(parts).where(F.col(LOAD) < load_id) if parts else None
 
     def previous(self, load_id: int) -> DataFrame | None:
         """The rows of the load just before this one; None if there is no earlier load."""
-        earlier = [min(part.last, load_id - 1) for part in live_parts(self.folder) if part.first < load_id]
+        earlier = [min(part.last, load_id - 1) for part in self.parts() if part.first < load_id]
         return self.load(earlier[-1]) if earlier else None
 
     def last_load(self) -> int | None:
-        return max((part.last for part in live_parts(self.folder)), default=None)
+        return max((part.last for part in self.parts()), default=None)
 
     def revision(self) -> str:
         """Text that changes whenever the rows may have."""
@@ -98,45 +101,32 @@ class LoadTable(Table):
         return self.last_load() is not None
 
     def read(self) -> DataFrame:
-        return self._scan_parts(live_parts(self.folder)).drop(LOAD)
+        return self.read_parts(self.parts()).drop(LOAD)
 
     def stream(self) -> DataFrame:
-        """The table as a stream of whole loads. Packs are left out, so compaction replays nothing."""
+        """The table as a stream of whole loads as they were written, so a compaction replays nothing."""
         reader = self.spark.readStream.schema(self.read().schema).option("recursiveFileLookup", "true")
         return reader.parquet(str(self.folder / "loads"))
 
     def publish(self) -> None:
-        parts = live_parts(self.folder)
-        if not any(part.pack_no for part in parts):
+        parts = self.parts()
+        if not any(part.compaction for part in parts):
             self._publish_files(self.folder / "loads")
             return
         files = quote_name("parquet", f"{self.folder}/{{{','.join(part.path for part in parts)}}}")
         self.warehouse.publish_view(self.name, f"SELECT * FROM {files}", self.comment, self.properties)
 
-    def file_count(self) -> int:
-        return sum((self.folder / part.path).parquet_file_count() for part in live_parts(self.folder))
-
-    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite each run of parts with small files into files near the target size, without a shuffle.
-
-        Parts whose files average at least half the target are left alone.
-        """
-        parts = live_parts(self.folder)
-        size = {part: (self.folder / part.path).size() for part in parts}
-        files = {part: (self.folder / part.path).parquet_file_count() for part in parts}
-        for is_small, neighbours in groupby(parts, lambda part: 2 * size[part] < files[part] * target_file_bytes):
-            run = list(neighbours)
-            files_needed = math.ceil(sum(size[part] for part in run) / target_file_bytes)
-            if is_small and files_needed < sum(files[part] for part in run):
-                self.pack(self._scan_parts(run).coalesce(files_needed), run[0].first, run[-1].last)
-
-    def pack(self, rows: DataFrame, first: int, last: int) -> None:
-        """Let rows, which carry ``_load``, stand in for the whole parts from ``first`` to ``last``."""
-        pack_no = max(part.pack_no for part in stored_parts(self.folder)) + 1
-        self._write_draft(rows).commit_as(self.folder / Part(first, last, pack_no).path)
-        self.publish()
+    def parts(self) -> list[Part]:
+        return live_parts(self.folder)
 
-    def _scan_parts(self, parts: Sequence[Part]) -> DataFrame:
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of these parts, with ``_load``."""
         if not parts:
             raise LookupError(f"{self.name} has no such load in {self.folder}")
         return self._scan(*(self.folder / part.path for part in parts))
+
+    def replace_parts(self, parts: Sequence[Part], rows: DataFrame) -> None:
+        """Let rows, which carry ``_load``, stand in for a run of neighbouring parts. The old files stay."""
+        compaction = max(part.compaction for part in stored_parts(self.folder)) + 1
+        self._write_draft(rows).commit_as(self.folder / Part(parts[0].first, parts[-1].last, compaction).path)
+        self.publish()

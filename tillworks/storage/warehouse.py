@@ -9,6 +9,8 @@ from tillworks.feeds import ddl
 from tillworks.session import scratch_path, unique_name
 from tillworks.storage.folders import Folder
 
+_ALL_FILES_BELOW = "OPTIONS (recursiveFileLookup true)"
+
 
 def quote_name(*parts: str) -> str:
     """A multi-part SQL identifier."""
@@ -77,7 +79,7 @@ class Warehouse:
         else:
             if kind:
                 self.spark.sql(f"DROP {kind} {name}")
-            layout = f"PARTITIONED BY ({partition_column})" if partition_column else "OPTIONS (recursiveFileLookup true)"
+            layout = f"PARTITIONED BY ({partition_column})" if partition_column else _ALL_FILES_BELOW
             self.spark.sql(
                 f"CREATE TABLE {name} ({ddl(types)}) USING parquet {layout} "
                 f"LOCATION {_quote_text(location)} {_description(comment, properties)}"

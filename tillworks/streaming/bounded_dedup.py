@@ -22,7 +22,8 @@ def drop_recent_repeats(records: DataFrame, key: Sequence[str], memory: str, sal
     partial step, so all copies of a hot key would meet in one task. A first, salted step spreads them
     out and lets at most ``salts`` of them through to the second.
     """
-    salted = records.withWatermark("landed_at", memory).withColumn("_salt", F.pmod(F.xxhash64("record_id"), F.lit(salts)))
+    salt = F.pmod(F.xxhash64("record_id"), F.lit(salts))
+    salted = records.withWatermark("landed_at", memory).withColumn("_salt", salt)
     return salted.dropDuplicatesWithinWatermark([*key, "_salt"]).drop("_salt").dropDuplicatesWithinWatermark(list(key))
 
 

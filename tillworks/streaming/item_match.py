@@ -1,6 +1,7 @@
 """Matching the item stream with the order stream, whichever side comes first."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,26 +25,26 @@ class ItemOrderMatch:
     and the stored unmatched items are the ones that wait: an order that comes in time updates them.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, items: LoadTable, orders: LoadTable, patience: timedelta = timedelta(days=14)
-    ):
-        self.items = items
-        self.orders = orders
+    def __init__(self, warehouse: Warehouse, patience: timedelta = timedelta(days=14)):
         self.patience = microseconds(patience)
         self.table = MergeTable(
-            warehouse, "item_order_matches", "gold", "Items and the orders that landed near them.", key=["order_item_id"]
+            warehouse, "item_order_matches", "gold", "Items and the orders that came in time.", key=["order_item_id"]
         )
 
-    def follow(self) -> None:
-        streams = [self.items.stream().select(*_ITEM_COLUMNS), self.orders.stream().select(*_ORDER_COLUMNS)]
-        catch_up(streams, self.table, self._add)
+    def follow(self, items: LoadTable, orders: LoadTable) -> None:
+        """Match what the two silver tables have gained since the last call."""
+        streams = [items.stream().select(*_ITEM_COLUMNS), orders.stream().select(*_ORDER_COLUMNS)]
+        catch_up(streams, self.table, partial(self._add, orders))
 
-    def _add(self, new_items: DataFrame, new_orders: DataFrame, load_id: int) -> None:
+    def read(self) -> DataFrame:
+        return self.table.read().drop("landed_at")
+
+    def _add(self, orders: LoadTable, new_items: DataFrame, new_orders: DataFrame, load_id: int) -> None:
         stored = self.table.changes.before(load_id)
         if stored is None:
-            matches = self._match(new_items, self.orders.read(), "left")
+            matches = self._match(new_items, orders.read(), "left")
         else:
-            recent_orders = self.orders.read().where(self._lands_near(new_items))
+            recent_orders = orders.read().where(self._lands_near(new_items))
             waiting = stored.where(~F.col("matched") & self._lands_near(new_orders))
             matches = self._match(new_items, recent_orders, "left").union(self._match(waiting, new_orders, "inner"))
         self.table.upsert(matches, load_id)

@@ -56,7 +56,8 @@ class FeedTables:
         catch_up([self.cleaning.valid(bronze)], self.silver, self.silver.admit)
 
     def fill_quarantine(self, bronze: DataFrame) -> None:
-        rejects = self.cleaning.rejected(bronze)
+        # Rejects are rare. Without rebalancing, every input task would write a tiny file of them.
+        rejects = self.cleaning.rejected(bronze).hint("rebalance")
         self.quarantine.append_stream(rejects.withColumn("_quarantined_at", F.current_timestamp()))
 
     def fill_rule_counts(self, bronze: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """Events for customers whose lifetime value reaches a milestone."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,30 +25,36 @@ class CustomerMilestones:
     """Adds up each customer's sales in arrival order and stores one event per milestone reached.
 
     Sums per customer and batch show in which batch a milestone falls. Only those orders are then put in
-    order, over as many tasks as they need, so no task walks through all orders of a hot customer.
+    order. If a customer has more than ``busy_batch`` orders in one batch, several tasks share that work.
     """
 
-    def __init__(self, warehouse: Warehouse, milestones: Collection[int] = DEFAULT_MILESTONES):
+    def __init__(
+        self, warehouse: Warehouse, milestones: Collection[int] = DEFAULT_MILESTONES, busy_batch: int = 10_000
+    ):
         if not milestones or min(milestones) <= 0:
             raise ValueError("Milestones must be one or more positive amounts")
         self.milestones = sorted(set(milestones))
+        self.busy_batch = busy_batch
         self.events = LoadTable(warehouse, "customer_milestones", "gold", "The order that reached each milestone.")
-        self.totals = MergeTable(
+        self.table = MergeTable(
             warehouse, "customer_running_totals", "gold", "Orders and spending so far.", key=["customer_id"]
         )
 
     def follow(self, orders: DataFrame) -> None:
+        """Add what a stream of silver orders, which must come in batch order, has gained since the last call."""
         sales = gold.sales(orders).select("customer_id", "order_id", "order_total", *ARRIVAL_ORDER)
-        catch_up([sales], self.totals, self._add)
+        catch_up([sales], self.table, self._add)
 
     def _add(self, sales: DataFrame, load_id: int) -> None:
         batches = sales.groupBy(_CUSTOMER_BATCH).agg(
             F.count("*").alias("order_count"), total("order_total").alias("lifetime_value")
         )
         with cached(batches):
-            decisive = self._decisive_batches(self.totals.with_stored(batches, load_id))
-            self.events.append(self._events(lookup(sales, decisive, _CUSTOMER_BATCH, "inner")), load_id)
-            self.totals.accumulate(batches, load_id, {"order_count": F.sum, "lifetime_value": total})
+            decisive = self._decisive_batches(self.table.with_stored(batches, load_id))
+            is_calm = batches.where(F.col("order_count") > self.busy_batch).isEmpty()
+            running = running_in_window if is_calm else running_in_ranges
+            self.events.append(self._events(lookup(sales, decisive, _CUSTOMER_BATCH, "inner"), running), load_id)
+            self.table.accumulate(batches, load_id, {"order_count": F.sum, "lifetime_value": total})
 
     def _decisive_batches(self, totals_and_batches: DataFrame) -> DataFrame:
         """The batches in which a customer reaches a milestone, with the customer's totals before them."""
@@ -63,13 +69,13 @@ class CustomerMilestones:
         decisive = running.where(~F.col(STORED) & (F.size(reached) > 0))
         return decisive.select(*_CUSTOMER_BATCH, "orders_before", "value_before")
 
-    def _events(self, sales: DataFrame) -> DataFrame:
+    def _events(self, sales: DataFrame, running: Callable[..., DataFrame]) -> DataFrame:
         amount = F.col("order_total")
-        running = running_in_ranges(
+        in_order = running(
             sales, _CUSTOMER_BATCH, ["record_id"], batch_orders=Earlier.count(), batch_value=Earlier.sum(amount)
         )
         value_before = F.zeroifnull("value_before") + F.zeroifnull("batch_value")
-        return running.select(
+        return in_order.select(
             "customer_id",
             F.explode(self._reached(value_before, amount)).alias("milestone"),
             "order_id",

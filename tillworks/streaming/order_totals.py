@@ -88,7 +88,7 @@ class SlidingSales:
             key=["customer_id", "order_date"],
         )
         self.table = MergeTable(
-            warehouse, f"sales_{days}_days", "gold", f"Sales in each period of {days} days.", key=["first_day", "last_day"]
+            warehouse, f"sales_{days}_days", "gold", f"Sales per {days}-day period.", key=["first_day", "last_day"]
         )
 
     def follow(self, orders: DataFrame) -> None:
@@ -113,7 +113,8 @@ class SlidingSales:
         A new day makes its customer new to the periods that hold the day but neither an earlier day of
         theirs nor a later one that was already counted.
         """
-        timeline = self.buyer_days.admit(sales.drop("order_total"), load_id).withColumn(LOAD, F.lit(load_id))
+        self.buyer_days.admit(sales.drop("order_total"), load_id)
+        timeline = self.buyer_days.load(load_id).withColumn(LOAD, F.lit(load_id))
         earlier = self.buyer_days.before(load_id)
         if earlier is not None:
             timeline = stack([timeline, with_keys_in(earlier, timeline.select("customer_id"))])

@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import small_frame, stack
+from tillworks.storage.loads import EMPTY_LOAD
 from tillworks.storage.tables import Table
 
 # The first foreachBatch of a process sets up Python's callback channel, which is not thread-safe.
 _SET_UP = threading.Lock()
 
-# Micro-batches count from 0, so this number is free for the empty load that creates a table.
-_EMPTY_LOAD = -1
-
 
 def catch_up(
     streams: Sequence[DataFrame], target: Table, apply: Callable[..., object], output_mode: str = "append"
@@ -38,6 +36,6 @@ def catch_up(
     writer.option("checkpointLocation", str(target.checkpoint)).trigger(availableNow=True).start().awaitTermination()
 
     if not target.exists():
-        apply(*(small_frame(target.spark, [], stream.schema.toDDL()) for stream in streams), _EMPTY_LOAD)
+        apply(*(small_frame(target.spark, [], stream.schema.toDDL()) for stream in streams), EMPTY_LOAD)
     elif not target.warehouse.has(target.name):
         target.publish()
