@@ -160,6 +160,15 @@ def test_a_full_refresh_forgets_a_withdrawn_batch_and_later_runs_continue_from_i
     assert rows_of(warehouse.read("silver_orders"), "order_id", "batch_no") == [("o1", 2), ("o2", 3)]
 
 
+def test_gold_catches_up_with_runs_that_skipped_it(spark, warehouse, tmp_path):
+    landing = LandingZone(spark, str(tmp_path))
+    drop_files(tmp_path, "orders", [order("o1")])
+    Medallion(warehouse).refresh(landing.stream, only=[ORDERS], skip_gold=True)
+    assert not warehouse.has("gold_daily_sales")
+    Medallion(warehouse).refresh_gold()
+    assert rows_of(warehouse.read("gold_daily_sales"), "order_count") == [(1,)]
+
+
 def test_a_failed_landing_keeps_the_refresh_from_running(spark, warehouse, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run_job(Exports(spark, str(tmp_path / "absent")).records, LandingZone(spark, str(tmp_path)), warehouse)

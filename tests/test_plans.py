@@ -38,12 +38,11 @@ def facts_with_a_hot_key(spark) -> DataFrame:
     return spark.range(60_000).select(key.alias("key"), F.md5(F.col("id").cast("string")).alias("payload"))
 
 
-def executed_lookup(facts: DataFrame) -> str:
-    """The plan of a join that has a window before it and an aggregate after it, both on its key."""
-    versions = facts.sparkSession.range(10_000).withColumn("key", F.col("id") % 5000)
-    totals = lookup(facts, first_per_key(versions, ["key"], ["id"]), ["key"]).groupBy("key").agg(
-        F.max("payload"), F.sum("id")
-    )
+def executed_lookups(facts: DataFrame) -> str:
+    """The plan of two joins in a row, with a window before and an aggregate after them, all on one key."""
+    firsts = first_per_key(facts.sparkSession.range(10_000).withColumn("key", F.col("id") % 5000), ["key"], ["id"])
+    joined = lookup(lookup(facts, firsts, ["key"]), firsts.withColumnRenamed("id", "other_id"), ["key"])
+    totals = joined.groupBy("key").agg(F.max("payload"), F.sum("id"), F.sum("other_id"))
     totals.collect()
     return plan_of(totals, "simple")
 
@@ -68,15 +67,15 @@ def test_gold_forces_no_broadcast_and_stays_in_the_jvm(shop, settings):
 
 def test_a_hot_key_is_split_over_several_join_tasks(spark, settings):
     settings(AS_IF_HUGE)
-    assert "SortMergeJoin(skew=true)" in executed_lookup(facts_with_a_hot_key(spark))
+    assert executed_lookups(facts_with_a_hot_key(spark)).count("SortMergeJoin(skew=true)") == 2
 
 
 def test_a_hot_key_is_also_split_inside_a_stream(spark, warehouse, settings):
     settings(AS_IF_HUGE)
     facts, plans = LoadTable(warehouse, "facts", "silver", "Facts."), []
     facts.append(facts_with_a_hot_key(spark), 0)
-    catch_up([facts.stream()], facts, lambda rows, load_id: plans.append(executed_lookup(rows)))
-    assert "SortMergeJoin(skew=true)" in plans[0]
+    catch_up([facts.stream()], facts, lambda rows, load_id: plans.append(executed_lookups(rows)))
+    assert plans[0].count("SortMergeJoin(skew=true)") == 2
 
 
 def test_top_reports_do_not_sort_whole_tables(spark, sample_dir):

@@ -42,7 +42,7 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take newly landed files through bronze, silver and gold."""
     feeds = [_FEEDS[name] for name in dict.fromkeys(args.feeds)]
-    Medallion(_warehouse(spark, args)).refresh(_landing(spark, args).stream, args.full_refresh, feeds)
+    Medallion(_warehouse(spark, args)).refresh(_landing(spark, args).stream, args.full_refresh, feeds, args.skip_gold)
 
 
 def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     command("land", _land, "--exports", "--landing")
     refresh = command("refresh", _refresh, "--landing", "--schema")
     refresh.add_argument("--feeds", nargs="+", choices=_FEEDS, default=list(_FEEDS), help="refresh only these feeds")
+    refresh.add_argument("--skip-gold", action="store_true", help="stop after silver")
     for options in (run, refresh):
         options.add_argument("--full-refresh", action="store_true", help="first forget all rows, files and keys")
 

@@ -30,18 +30,22 @@ class Medallion:
         self.feeds = {cleaning.feed: FeedTables(warehouse, cleaning) for cleaning in CLEANINGS}
         self.gold = {name: gold_table(warehouse, name) for name in gold.VIEWS}
 
-    def refresh(self, stream: FeedReader, full_refresh: bool = False, only: Collection[Feed] = FEEDS) -> None:
+    def refresh(
+        self, stream: FeedReader, full_refresh: bool = False, only: Collection[Feed] = FEEDS, skip_gold: bool = False
+    ) -> None:
         """Take what is new in each feed's stream through bronze and silver, then bring gold up to date.
 
         A full refresh first forgets all rows, ingested files and seen keys of the feeds in ``only``.
         Other feeds stay as they are, and a gold table waits until each feed it needs has been refreshed once.
+        Gold is recomputed from all of silver; ``skip_gold`` leaves that to a less frequent run.
         """
         if full_refresh:
             for feed in only:
                 self.feeds[feed] = FeedTables(self.warehouse, self.feeds[feed].cleaning, start_over=True)
         with RunLog(self.warehouse) as log:
             self._each(partial(self._ingest, log, stream), only)
-            self._publish_gold(log)
+            if not skip_gold:
+                self._publish_gold(log)
 
     def refresh_silver(self, bronze: FeedReader) -> None:
         """Refresh only the silver layer, from streams of bronze records that are stored elsewhere."""

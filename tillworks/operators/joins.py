@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,12 @@ def lookup(
     """Join facts, in which any key may be hot, to a dimension with few rows per key.
 
     Spark broadcasts the dimension if it measures it as small. Otherwise adaptive execution splits the
-    hot partitions, but only when the join has both shuffles to itself: a neighbouring window or
-    aggregate on the same key silently switches that off. Joining on the key's hash as well as on the
-    key gives the join a partitioning that no neighbour shares.
+    hot partitions, but only when the join has both shuffles to itself: a neighbouring window, aggregate
+    or join on the same key silently switches that off. Joining on a hash of the key as well, seeded by
+    the dimension's column names, gives the join a partitioning that no neighbour shares.
     """
-    other = _other_names(key)
-    terms = [F.xxhash64(*other) == F.xxhash64(*other.values())]
+    other, seed = _other_names(key), F.lit(zlib.crc32(",".join(dimension.columns).encode()))
+    terms = [F.xxhash64(seed, *other) == F.xxhash64(seed, *other.values())]
     terms += [F.col(name) == F.col(renamed) for name, renamed in other.items()]
     if condition is not None:
         terms.append(condition)

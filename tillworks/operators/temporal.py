@@ -1,13 +1,13 @@
 """Versioned data: the version in force at a point in time, and periods of validity."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import materialize, stack
 from tillworks.operators.joins import lookup
-from tillworks.operators.running import Earlier, crowded_keys, running_in_ranges, running_in_window
+from tillworks.operators.running import Earlier, crowded_keys, running_in_ranges
 
 
 def as_of_join(
@@ -72,22 +72,35 @@ def validity_periods(
     )
     long_histories = crowded_keys(versions, key, short_history)
     if long_histories is None:
-        return _periods(versions, key, running_in_window)
-    return _periods(lookup(versions, long_histories, key, "left_anti"), key, running_in_window).unionByName(
-        _periods(lookup(versions, long_histories, key, "left_semi"), key, running_in_ranges)
+        periods = _periods_in_window(versions, key)
+    else:
+        versions = materialize(versions)
+        short, long = (lookup(versions, long_histories, key, how) for how in ("left_anti", "left_semi"))
+        periods = stack([_periods_in_window(short, key), _periods_in_ranges(long, long_histories)])
+    is_current = F.col("valid_to").isNull().alias("is_current")
+    return periods.select(*key, F.col("version_no").cast("int"), "_values.*", "valid_from", "valid_to", is_current)
+
+
+def _periods_in_window(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*key).orderBy("valid_from")
+    compared = versions.withColumn("_previous", F.lag("_values").over(in_order))
+    openings = compared.where(~F.col("_previous").eqNullSafe(F.col("_values"))).drop("_previous")
+    return openings.withColumns(
+        {"version_no": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)}
     )
 
 
-def _periods(versions: DataFrame, key: Sequence[str], running: Callable[..., DataFrame]) -> DataFrame:
-    compared = running(versions, key, ["valid_from"], _previous=Earlier.max(F.struct("valid_from", "_values")))
+def _periods_in_ranges(versions: DataFrame, keys: DataFrame) -> DataFrame:
+    """Running aggregates only look back, so each opening reports the period that it closes.
+
+    One more row per key, which has no time and sorts last, closes the current period.
+    """
+    key, previous = keys.columns, Earlier.max(F.struct("valid_from", "_values"))
+    compared = running_in_ranges(versions, key, ["valid_from"], _previous=previous)
     openings = compared.where(~F.col("_previous._values").eqNullSafe(F.col("_values"))).drop("_previous")
-    numbered = running(openings, key, ["valid_from"], _earlier=Earlier.count())
-    closed = running(numbered, key, [F.desc("valid_from")], valid_to=Earlier.min(F.col("valid_from")))
-    return closed.select(
-        *key,
-        (F.zeroifnull("_earlier") + 1).cast("int").alias("version_no"),
-        "_values.*",
-        "valid_from",
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+    closings = running_in_ranges(
+        stack([openings, keys]), key, [F.asc_nulls_last("valid_from")], _closed=previous, version_no=Earlier.count()
+    )
+    return closings.where(F.col("version_no") > 0).select(
+        *key, "_closed.*", "version_no", F.col("valid_from").alias("valid_to")
     )

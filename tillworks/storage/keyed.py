@@ -1,7 +1,6 @@
 """Tables with one row per key: the first to arrive, or the latest to be merged.
 
-Neither rewrites stored rows. A load writes only the keys that it touches, and looks them up through a
-semi-join that Spark turns into a plain filtered scan of the table when the load is small.
+Neither rewrites stored rows: a load writes only the keys that it touches.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -54,8 +53,7 @@ class FirstArrivalTable(LoadTable):
         new = first_per_key(records, self.key, ARRIVAL_ORDER)
         earlier = self.before(load_id)
         if earlier is not None:
-            seen = with_keys_in(earlier.select(self.key), records.select(self.key), self.nullable_key)
-            new = with_keys_not_in(new, seen, self.nullable_key)
+            new = with_keys_not_in(new, earlier.select(self.key), self.nullable_key)
         self.append(new, load_id)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
 from tillworks.operators.frames import stack
-from tillworks.operators.joins import lookup, with_keys_in, with_keys_not_in
+from tillworks.operators.joins import lookup, with_keys_not_in
 from tillworks.plans import gold
 from tillworks.storage.keyed import MergeTable
 from tillworks.storage.loads import LoadTable
@@ -70,7 +70,7 @@ class ProductKpis:
         new_lines = sold.select(_LINE).distinct()
         earlier = self.lines.before(load_id)
         if earlier is not None:
-            new_lines = with_keys_not_in(new_lines, with_keys_in(gold.sales(earlier).select(_LINE), new_lines))
+            new_lines = with_keys_not_in(new_lines, gold.sales(earlier).select(_LINE))
         amounts = sold.withColumn("last_batch", F.greatest("batch_no", "order_batch"))
         return stack([amounts, new_lines.withColumn("order_count", F.lit(1))])
 
