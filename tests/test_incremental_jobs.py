@@ -10,6 +10,7 @@ from tillworks.feeds import CUSTOMERS, ORDERS, FeedReader
 from tillworks.functions.money import money_as_double
 from tillworks.jobs.backfill import MonthlyOrders
 from tillworks.jobs.item_facts import ItemFacts
+from tillworks.jobs.order_facts import OrderFacts
 from tillworks.jobs.restatements import DailySalesLedger
 from tillworks.jobs.upserts import CurrentCustomers, CurrentOrders, CurrentProducts, CustomerHistory
 from tillworks.plans import silver
@@ -20,7 +21,8 @@ from tillworks.storage.loads import EMPTY_LOAD
 from tillworks.storage.warehouse import Warehouse
 
 JOBS = {
-    "fact_order_items": ItemFacts,
+    "fact_order_items_upsert": ItemFacts,
+    "fact_orders_upsert": OrderFacts,
     "daily_sales_restatements": DailySalesLedger,
     "customer_history": CustomerHistory,
     "order_status_upsert": CurrentOrders,
@@ -36,18 +38,18 @@ def test_an_interrupted_job_resumes_although_its_source_has_grown(spark, awkward
 
     def run(name: str) -> None:
         warehouse = Warehouse.scratch(spark)
-        JOBS[name](warehouse).catch_up(batches_up_to(1))
+        JOBS[name](warehouse).merge_new_batches(batches_up_to(1))
 
         interrupted = JOBS[name](warehouse)
         before = rows_of(warehouse.read(interrupted.table.name), *interrupted.table.key)
         fail_at(interrupted.table.changes, after_writing=False)
         with pytest.raises(PowerCut):
-            interrupted.catch_up(batches_up_to(27))
+            interrupted.merge_new_batches(batches_up_to(27))
         assert rows_of(warehouse.read(interrupted.table.name), *interrupted.table.key) == before
 
         job = JOBS[name](warehouse)
-        job.catch_up(batches_up_to(900))
-        job.catch_up(batches_up_to(900))
+        job.merge_new_batches(batches_up_to(900))
+        job.merge_new_batches(batches_up_to(900))
         # Without state tables, the interrupted load had stored nothing and so left nothing to finish.
         assert [part.last for part in job.table.changes.parts()] == ([1, 27, 900] if job.state else [1, 900])
         # Old records change nothing even when they come again as a new load.
@@ -77,6 +79,16 @@ def test_a_late_version_splits_a_stored_period(spark, warehouse):
     ]
 
 
+def test_stored_orders_are_rewritten_only_if_their_customer_looks_different(spark, warehouse):
+    facts = OrderFacts(warehouse)
+    orders = frame(spark, ORDERS, [order(f"o{number}", customer_id=f"c{number}") for number in (1, 2, 3)])
+    facts.apply(orders, frame(spark, CUSTOMERS, [customer("c1"), customer("c2")]), 1)
+    later = {"batch_no": 2, "updated_at": at(days=1)}
+    versions = [customer("c1", city="Oakby", **later), customer("c2", region=None, **later), customer("c3", **later)]
+    facts.apply(orders.limit(0), frame(spark, CUSTOMERS, versions), 2)
+    assert rows_of(facts.table.changes.load(2), "order_id", "customer_region") == [("o2", None), ("o3", "North")]
+
+
 def test_the_ledger_restates_only_the_dates_that_a_load_touches(spark, warehouse):
     ledger = DailySalesLedger(warehouse)
     ledger.apply(frame(spark, ORDERS, [order("o1"), order("o2", order_timestamp=None)]), 1)

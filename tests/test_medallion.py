@@ -13,6 +13,8 @@ from tests.records import at, customer, frame, item, order, product, rows_of
 from tillworks.feeds import ORDERS
 from tillworks.jobs.medallion import Medallion, run_job
 from tillworks.jobs.validation import REQUIRED_TABLES, ChecksFailed, validate
+from tillworks.queries.changes import order_status_upsert
+from tillworks.queries.streams import stream_order_sessions
 from tillworks.sources.exports import Exports
 from tillworks.sources.landing import LandingZone
 from tillworks.storage.tables import SnapshotTable
@@ -160,6 +162,18 @@ def test_a_full_refresh_forgets_a_withdrawn_batch_and_later_runs_continue_from_i
     assert rows_of(warehouse.read("silver_orders"), "order_id", "batch_no") == [("o1", 2), ("o2", 3)]
 
 
+def test_followers_start_over_after_a_full_refresh(spark, warehouse, tmp_path):
+    landing = LandingZone(spark, str(tmp_path))
+    drop_files(tmp_path, "orders", [order("o1"), order("o2", 2)])
+    for full_refresh, orders in [(False, 2), (True, 1)]:
+        Medallion(warehouse).refresh(landing.stream, full_refresh, only=[ORDERS], skip_gold=True)
+        stream_order_sessions(spark, warehouse, warehouse)
+        order_status_upsert(spark, warehouse, warehouse)
+        assert rows_of(warehouse.read("order_sessions"), "order_count") == [(orders,)]
+        assert warehouse.read("current_orders").count() == orders
+        landing.withdraw(ORDERS, 1)
+
+
 def test_gold_catches_up_with_runs_that_skipped_it(spark, warehouse, tmp_path):
     landing = LandingZone(spark, str(tmp_path))
     drop_files(tmp_path, "orders", [order("o1")])

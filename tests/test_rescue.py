@@ -1,6 +1,7 @@
 """Parsing JSON lines with rescue. The corrupted lines are made up for the tests."""
 
 import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -68,6 +69,36 @@ def test_anything_but_one_object_is_kept_whole_as_malformed(spark):
     assert parsed(spark, lines) == expected
 
 
+def test_lines_beyond_the_parsers_limits_are_kept_instead_of_failing_the_run(spark):
+    lines = ["[" * 100_000, '{"x":' + "[" * 5000 + "]" * 5000 + "}", '{"x":' + "9" * 2000 + "}"]
+    assert [row[RESCUED_DATA] for row in parsed(spark, lines)] == lines
+
+
+def test_randomly_damaged_lines_are_judged_as_by_pythons_parser(spark):
+    pick = random.Random(1)
+    wholes = ['{"id":"a\\n","units":10,"price":1.5}', '{"units":{"id":"b"},"x":[1,"]"],"id":"c"}', '{"id":"d"}']
+
+    def damaged(line: str) -> str:
+        for _ in range(pick.randint(1, 3)):
+            place = pick.randrange(len(line))
+            line = line[:place] + pick.choice(["", *'{}[]",:\\\t .-e0', "null"]) + line[place + pick.randint(0, 2) :]
+        return line
+
+    def judged(line: str) -> tuple:
+        try:
+            fields = dict(json.loads(line).items())
+        except (ValueError, AttributeError):
+            return True, None, None, None
+        kinds = {"id": object, "units": int, "price": (int, float)}
+        fitting = {name: value for name, value in fields.items() if isinstance(value, kinds.get(name, ()))}
+        misfits = sorted(name for name, value in fields.items() if value is not None and name not in fitting)
+        return False, ",".join(misfits) if misfits else None, fitting.get("units"), fitting.get("price")
+
+    lines = sorted({damaged(pick.choice(wholes)) for _ in range(20_000)})
+    for line, row in zip(lines, parsed(spark, lines), strict=True):
+        assert (row["malformed"], row["rescued_fields"], row["units"], row["price"]) == judged(line), line
+
+
 def test_blank_lines_give_no_row_but_an_empty_object_does(spark):
     assert [row["malformed"] for row in parsed(spark, ["", " \t ", " {} "])] == [False]
 

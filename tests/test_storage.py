@@ -69,7 +69,7 @@ def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, warehouse):
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     spark.range(3).write.saveAsTable(warehouse.sql_name("taken"))
     with pytest.raises(ValueError, match="managed table"):
-        SnapshotTable(warehouse, "taken", "gold", "Numbers.", warehouse.root / "elsewhere").replace(spark.range(1))
+        SnapshotTable(warehouse.within(warehouse.root / "other"), "taken", "gold", "Numbers.").replace(spark.range(1))
     assert ids(warehouse.read("taken")) == [0, 1, 2]
 
 

@@ -22,7 +22,7 @@ from tillworks.sources.replay import Replay, load_of
 from tillworks.storage.keyed import MergeTable
 from tillworks.storage.tables import StreamTable
 from tillworks.storage.warehouse import Warehouse
-from tillworks.streaming.bounded_dedup import drop_recent_repeats, large_state
+from tillworks.streaming.bounded_dedup import drop_recent_repeats
 from tillworks.streaming.customer_kpis import CustomerKpis
 from tillworks.streaming.item_match import ItemOrderMatch
 from tillworks.streaming.layers import FeedTables
@@ -30,6 +30,7 @@ from tillworks.streaming.milestones import CustomerMilestones
 from tillworks.streaming.order_totals import HourlyRegionSales, OrderLateness, SlidingSales
 from tillworks.streaming.product_kpis import ProductKpis
 from tillworks.streaming.sessions import OrderSessions
+from tillworks.streaming.state import state_store_defaults
 
 # The last batch of each feed in each of three loads. The feeds overtake one another on purpose.
 LOAD_ENDS = {
@@ -117,7 +118,7 @@ def test_ids_are_remembered_across_restarts_and_then_forgotten(spark, warehouse)
     replay = Replay(warehouse, "events", frame(spark, ORDERS, records))
     for end in (1, 20, 21):
         passed = StreamTable(warehouse, "passed", "silver", "Fresh events.")
-        with large_state(spark):
+        with state_store_defaults(spark):
             passed.append_stream(drop_recent_repeats(replay.stream_up_to(end), ["order_id"], "21 days"))
 
     assert rows_of(passed.read(), "batch_no", "order_id") == [(1, "hot"), (1, "old"), (20, "new"), (21, "hot")]

@@ -9,13 +9,13 @@ from tillworks.feeds import Feed, FeedReader
 from tillworks.sources.replay import load_ends, load_of
 from tillworks.storage.keyed import MergeTable
 from tillworks.storage.loads import LoadTable
+from tillworks.streaming.triggers import catch_up
 
 
 class IncrementalJob(ABC):
     """Keeps ``table`` up to date with some ``feeds``. Where the loads are cut makes no difference.
 
-    ``apply`` writes ``table`` last, so a load that it holds is finished. A load that only the ``state``
-    tables hold was interrupted, and is the first one that the next run applies.
+    Drive one job's tables either by ``merge_new_batches`` or by ``follow``, since they number loads differently.
     """
 
     feeds: Sequence[Feed]
@@ -26,10 +26,16 @@ class IncrementalJob(ABC):
     def apply(self, *records: DataFrame, load_id: int) -> None:
         """Merge one load of each feed's raw records. Applying the same load again changes nothing."""
 
-    def catch_up(self, source: FeedReader, loads: int = 1) -> None:
+    def follow(self, stream: FeedReader) -> None:
+        """Merge what the streams of raw records have gained since the last call."""
+        catch_up([stream(feed) for feed in self.feeds], self.table, self.apply)
+
+    def merge_new_batches(self, source: FeedReader, loads: int = 1) -> None:
         """Merge the batches beyond the last merged one, in at most this many loads.
 
         The source must gain whole batches in ascending order, and each batch in all feeds at once.
+        ``apply`` writes ``table`` last, so a load that only the ``state`` tables hold was interrupted.
+        It is finished first, with the same batches as before.
         """
         feeds = [source(feed) for feed in self.feeds]
         finished = self.table.changes.last_load()
@@ -38,6 +44,7 @@ class IncrementalJob(ABC):
         for end in interrupted + load_ends(feeds, loads, after=begun):
             self.apply(*(load_of(records, finished, end) for records in feeds), load_id=end)
             finished = end
+        self.table.attach()
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Collection, Iterable
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tillworks.feeds import FEEDS, Feed, FeedReader
 from tillworks.jobs.maintenance import TARGET_FILE_BYTES, compact
 from tillworks.jobs.run_log import RunLog, run_log_table
@@ -64,15 +66,18 @@ class Medallion:
         return {table.name: table for table in tables if table.exists()}
 
     def attach(self) -> None:
-        """Register the stored tables that the catalog lacks, as one without a metastore does in each new session."""
-        missing = [table for name, table in self.stored_tables().items() if not self.warehouse.has(name)]
-        self._each(lambda table: table.publish(), missing)
+        """Register the stored tables that the catalog lacks."""
+        self._each(Table.attach, self.stored_tables().values())
 
     def shop(self) -> Shop:
         """The stored tables as input for reports, which then need not clean the feeds again."""
         stored = {name: table.read for name, table in self.stored_tables().items()}
         return Shop(lambda feed: self.feeds[feed].bronze.read(), stored)
 
+    def bronze_stream(self, feed: Feed) -> DataFrame:
+        """A feed's stored raw records as a stream, for jobs that apply rules of their own to them."""
+        return self.feeds[feed].bronze.stream()
+
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         """Merge the small files that frequent refreshes leave in the silver and metrics tables."""
         appended = [table for table in self.stored_tables().values() if isinstance(table, LoadTable)]

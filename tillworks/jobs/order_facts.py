@@ -1,0 +1,48 @@
+"""The order fact maintained load by load, restating the orders of customers whose name or region changes."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.feeds import CUSTOMERS, ORDERS
+from tillworks.jobs.incremental import IncrementalJob
+from tillworks.jobs.upserts import CurrentCustomers
+from tillworks.operators.joins import lookup
+from tillworks.plans import gold, silver
+from tillworks.session import concurrently
+from tillworks.storage.keyed import STORED, FirstArrivalTable, MergeTable
+from tillworks.storage.warehouse import Warehouse
+
+
+class OrderFacts(IncrementalJob):
+    """After each load the table equals ``fact_orders`` over all records so far."""
+
+    feeds = (ORDERS, CUSTOMERS)
+
+    def __init__(self, warehouse: Warehouse):
+        key = silver.ORDERS.key
+        self.orders = FirstArrivalTable(warehouse, "order_facts_orders", "silver", silver.ORDERS.comment, key=key)
+        self.customers = CurrentCustomers(warehouse, "order_facts_customers")
+        self.table = MergeTable(warehouse, "order_facts", "gold", gold.VIEWS["fact_orders"].comment, key=key)
+        self.state = (self.orders, self.customers.table.changes)
+
+    def apply(self, raw_orders: DataFrame, raw_customers: DataFrame, load_id: int) -> None:
+        """Insert this load's orders, and update the stored ones whose customer it brings, renames or moves."""
+        concurrently(
+            self.table.spark,
+            [
+                lambda: self.orders.admit(silver.ORDERS.valid(raw_orders), load_id),
+                lambda: self.customers.apply(raw_customers, load_id),
+            ],
+        )
+        orders, earlier = self.orders.load(load_id), self.orders.before(load_id)
+        if earlier is not None:
+            outdated = lookup(earlier, self._changed_customers(load_id), ["customer_id"], "left_semi")
+            orders = orders.union(outdated.select(orders.columns))
+        self.table.upsert(gold.fact_orders(orders, self.customers.read()), load_id)
+
+    def _changed_customers(self, load_id: int) -> DataFrame:
+        """The customers whose name and region after this load are not the ones stored before it."""
+        customers = self.customers.table
+        images = customers.with_stored(customers.changes.load(load_id), load_id)
+        shown = images.groupBy("customer_id", "full_name", "region").agg(F.bool_or(STORED).alias(STORED))
+        return shown.where(~F.col(STORED)).select("customer_id")

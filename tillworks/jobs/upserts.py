@@ -23,10 +23,8 @@ class CurrentCustomers(IncrementalJob):
 
     feeds = (CUSTOMERS,)
 
-    def __init__(self, warehouse: Warehouse):
-        self.table = MergeTable(
-            warehouse, "current_customers", "gold", "The latest version of each customer.", key=["customer_id"]
-        )
+    def __init__(self, warehouse: Warehouse, name: str = "current_customers"):
+        self.table = MergeTable(warehouse, name, "gold", "The latest version of each customer.", key=["customer_id"])
 
     def apply(self, records: DataFrame, load_id: int) -> None:
         versions = gold.with_full_name(silver.CUSTOMERS.valid(records)).withColumn("first_batch", F.col("batch_no"))

@@ -18,8 +18,6 @@ RESCUE_COLUMNS = ("rescued_fields", "malformed", RESCUED_DATA)
 _ISO_DATE_TIME = r"(?:\d{4}|[+-]\d{4,6})-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
-_END_MARK = "end of line"
-
 
 def parse_lines(lines: DataFrame, fields: Mapping[str, str], allow_non_finite: bool = False) -> DataFrame:
     """Replace the column ``line`` by typed ``fields`` and three columns that tell what did not fit.
@@ -110,17 +108,18 @@ def _all_fields(line: Column, options: dict[str, str]) -> Column:
     """Every top-level field as a map from name to variant; null unless the line is exactly one object.
 
     Spark ignores text after the first JSON value, so the line is parsed inside an array that must
-    continue with a known mark. Variants refuse nested objects that repeat a name; such lines keep
-    their values as text.
+    continue with a mark. The mark is the line's hash, which the line cannot imitate. Variants refuse
+    nested objects that repeat a name; such lines keep their values as text.
     """
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":0}}]'))
+    mark = F.xxhash64(line).cast("string")
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"'), mark, F.lit('":0}]'))
     objects = F.coalesce(
         F.from_json(wrapped, "array<map<string, variant>>", options),
         F.from_json(wrapped, "array<map<string, string>>", options).cast("array<map<string, variant>>"),
     )
 
     def sole_object(found: Column) -> Column:
-        return F.when((F.size(found) == 2) & F.map_contains_key(F.get(found, 1), _END_MARK), F.get(found, 0))
+        return F.when((F.size(found) == 2) & F.map_contains_key(F.get(found, 1), mark), F.get(found, 0))
 
     # Passing the parse through a lambda evaluates it once, however often the lambda uses it.
     return F.transform(F.array(objects), sole_object)[0]

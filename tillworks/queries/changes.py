@@ -7,18 +7,28 @@ from tillworks.functions.money import money_as_double
 from tillworks.jobs.backfill import MonthlyOrders, compare_months
 from tillworks.jobs.incremental import IncrementalJob
 from tillworks.jobs.item_facts import ItemFacts
+from tillworks.jobs.medallion import Medallion
+from tillworks.jobs.order_facts import OrderFacts
 from tillworks.jobs.restatements import DailySalesLedger
 from tillworks.jobs.upserts import CurrentCustomers, CurrentOrders, CurrentProducts, CustomerHistory
 from tillworks.operators.diff import changes_between
 from tillworks.operators.frames import materialize
 from tillworks.plans import point_in_time, silver
-from tillworks.queries.common import Source, or_scratch, shop_in
+from tillworks.queries.common import Source, follower_home, shop_in
+from tillworks.sources.exports import Exports
 from tillworks.sources.replay import DEFAULT_LOADS
 from tillworks.storage.warehouse import Warehouse
 
 
-def _caught_up(job: IncrementalJob, source: Source, loads: int) -> DataFrame:
-    job.catch_up(shop_in(job.table.spark, source).records, loads)
+def _merged(
+    kind: type[IncrementalJob], spark: SparkSession, source: Source, warehouse: Warehouse | None, loads: int
+) -> DataFrame:
+    """Follow a warehouse's bronze tables, or merge the new batches of exports in this many loads."""
+    job = kind(follower_home(spark, source, warehouse, *kind.feeds))
+    if isinstance(source, Warehouse):
+        job.follow(Medallion(source).bronze_stream)
+    else:
+        job.merge_new_batches(Exports(spark, source).records, loads)
     return job.read()
 
 
@@ -26,35 +36,49 @@ def dim_customer_upsert(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
     """Merge the customer feed load by load into a current dimension that late old versions cannot overwrite."""
-    return _caught_up(CurrentCustomers(or_scratch(spark, warehouse)), source, loads)
+    return _merged(CurrentCustomers, spark, source, warehouse, loads)
 
 
 def dim_product_upsert(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
     """Merge the product feed load by load into a dimension that follows price and status changes."""
-    return _caught_up(CurrentProducts(or_scratch(spark, warehouse)), source, loads)
+    return _merged(CurrentProducts, spark, source, warehouse, loads)
 
 
 def order_status_upsert(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
     """Merge order events load by load into each order's current status and total, ignoring replays."""
-    return money_as_double(_caught_up(CurrentOrders(or_scratch(spark, warehouse)), source, loads))
+    return money_as_double(_merged(CurrentOrders, spark, source, warehouse, loads))
+
+
+def fact_orders_upsert(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
+) -> DataFrame:
+    """Maintain the order fact load by load, writing only new orders and those whose customer changed."""
+    return money_as_double(_merged(OrderFacts, spark, source, warehouse, loads))
+
+
+def fact_order_items_upsert(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
+) -> DataFrame:
+    """Maintain the item fact load by load, writing only new items and those whose order or product arrived."""
+    return money_as_double(_merged(ItemFacts, spark, source, warehouse, loads))
 
 
 def customer_history(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
     """Merge the customer feed load by load into a Type 2 history, slotting in versions that come out of order."""
-    return _caught_up(CustomerHistory(or_scratch(spark, warehouse)), source, loads)
+    return _merged(CustomerHistory, spark, source, warehouse, loads)
 
 
 def daily_sales_restatements(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
     """Maintain daily sales load by load and list each date's figures after every batch that changed them."""
-    return money_as_double(_caught_up(DailySalesLedger(or_scratch(spark, warehouse)), source, loads))
+    return money_as_double(_merged(DailySalesLedger, spark, source, warehouse, loads))
 
 
 def customer_metrics_changes(spark: SparkSession, source: Source, since_batch: int = 52) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from tillworks.feeds import Feed
 from tillworks.jobs.medallion import Medallion
 from tillworks.plans.shop import Shop
 from tillworks.plans.silver import Cleaning
@@ -23,6 +24,20 @@ def or_scratch(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     return warehouse or Warehouse.scratch(spark)
 
 
+def follower_home(spark: SparkSession, source: Source, warehouse: Warehouse | None, *feeds: Feed) -> Warehouse:
+    """Where a job that follows these feeds keeps its tables.
+
+    A full refresh of any of the feeds moves the job to new, empty tables. Otherwise it would count the
+    rebuilt rows on top of the old ones.
+    """
+    warehouse = or_scratch(spark, warehouse)
+    if not isinstance(source, Warehouse):
+        return warehouse
+    generation = sum(Medallion(source).feeds[feed].generation for feed in feeds)
+    names = "-".join(feed.name for feed in feeds)
+    return warehouse.within(warehouse.root / "followers" / names / f"generation={generation}")
+
+
 def landing_beside(warehouse: Warehouse, delivery_fields: bool = True) -> LandingZone:
     return LandingZone(warehouse.spark, f"{warehouse.root}_landing", delivery_fields)
 

@@ -6,17 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feeds import ORDERS
+from tillworks.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillworks.functions.money import money_as_double
 from tillworks.operators.frames import stack
 from tillworks.plans import silver
-from tillworks.queries.common import Source, or_scratch, shop_in, silver_table
+from tillworks.queries.common import Source, follower_home, shop_in, silver_table
 from tillworks.session import concurrently
 from tillworks.sources.exports import Exports
 from tillworks.sources.replay import DEFAULT_LOADS, Replay, load_ends
 from tillworks.storage.tables import StreamTable
 from tillworks.storage.warehouse import Warehouse
-from tillworks.streaming.bounded_dedup import drop_recent_repeats, large_state
+from tillworks.streaming.bounded_dedup import drop_recent_repeats
 from tillworks.streaming.customer_kpis import CustomerKpis
 from tillworks.streaming.item_match import ItemOrderMatch
 from tillworks.streaming.layers import FeedTables
@@ -24,6 +24,7 @@ from tillworks.streaming.milestones import DEFAULT_MILESTONES, CustomerMilestone
 from tillworks.streaming.order_totals import HourlyRegionSales, OrderLateness, SlidingSales
 from tillworks.streaming.product_kpis import ProductKpis
 from tillworks.streaming.sessions import OrderSessions
+from tillworks.streaming.state import state_store_defaults
 
 _LANDING_TIME = "unix_micros(landed_at)"
 
@@ -36,10 +37,10 @@ def stream_dedup_bounded(
     loads: int = DEFAULT_LOADS,
 ) -> DataFrame:
     """Drop repeated order events while remembering each id for a limited time; count what came and what passed."""
-    warehouse, records = or_scratch(spark, warehouse), shop_in(spark, source).records(ORDERS)
+    warehouse, records = follower_home(spark, source, warehouse, ORDERS), shop_in(spark, source).records(ORDERS)
     replay = Replay(warehouse, "order_events", records, by=_LANDING_TIME)
     passed = StreamTable(warehouse, "fresh_order_events", "silver", "Valid order events that repeat no recent one.")
-    with large_state(spark):
+    with state_store_defaults(spark):
         for end in load_ends([records], loads, by=_LANDING_TIME):
             events = silver.ORDERS.valid(replay.stream_up_to(end))
             passed.append_stream(drop_recent_repeats(events, ["order_id"], memory))
@@ -55,7 +56,7 @@ def stream_dedup_bounded(
 
 def stream_late_orders(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Measure how late the accepted orders of each batch arrived, dropping none."""
-    warehouse = or_scratch(spark, warehouse)
+    warehouse = follower_home(spark, source, warehouse, ORDERS)
     lateness = OrderLateness(warehouse)
     lateness.follow(silver_table(source, silver.ORDERS, warehouse).stream())
     return money_as_double(lateness.table.read())
@@ -63,7 +64,7 @@ def stream_late_orders(spark: SparkSession, source: Source, warehouse: Warehouse
 
 def stream_hourly_region_sales(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Enrich the order stream with the customer dimension and keep hourly sales per region."""
-    warehouse = or_scratch(spark, warehouse)
+    warehouse = follower_home(spark, source, warehouse, ORDERS)
     hourly = HourlyRegionSales(warehouse, shop_in(spark, source).dim_customer())
     hourly.follow(silver_table(source, silver.ORDERS, warehouse).stream())
     return money_as_double(hourly.table.read())
@@ -73,7 +74,7 @@ def stream_sliding_sales(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, days: int = 7
 ) -> DataFrame:
     """Keep seven-day orders, distinct buyers and revenue, advancing daily, over the order stream."""
-    warehouse = or_scratch(spark, warehouse)
+    warehouse = follower_home(spark, source, warehouse, ORDERS)
     sliding = SlidingSales(warehouse, days)
     sliding.follow(silver_table(source, silver.ORDERS, warehouse).stream())
     return money_as_double(sliding.table.read())
@@ -81,7 +82,7 @@ def stream_sliding_sales(
 
 def stream_order_item_match(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Match the item stream with the order stream, waiting up to 14 days for whichever side comes later."""
-    warehouse = or_scratch(spark, warehouse)
+    warehouse = follower_home(spark, source, warehouse, ORDER_ITEMS, ORDERS)
     fills = [partial(silver_table, source, cleaning, warehouse) for cleaning in (silver.ORDER_ITEMS, silver.ORDERS)]
     matches = ItemOrderMatch(warehouse)
     matches.follow(*concurrently(spark, fills))
@@ -90,7 +91,7 @@ def stream_order_item_match(spark: SparkSession, source: Source, warehouse: Ware
 
 def stream_order_sessions(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Group each customer's orders that are at most 30 minutes apart, to find split or doubled checkouts."""
-    warehouse = or_scratch(spark, warehouse)
+    warehouse = follower_home(spark, source, warehouse, ORDERS)
     sessions = OrderSessions(warehouse)
     sessions.follow(silver_table(source, silver.ORDERS, warehouse).stream())
     return money_as_double(sessions.table.read())
@@ -103,7 +104,7 @@ def stream_customer_milestones(
     milestones: Sequence[int] = DEFAULT_MILESTONES,
 ) -> DataFrame:
     """Keep each customer's running lifetime value and emit an event when it reaches a milestone."""
-    warehouse = or_scratch(spark, warehouse)
+    warehouse = follower_home(spark, source, warehouse, ORDERS)
     tracker = CustomerMilestones(warehouse, milestones)
     tracker.follow(silver_table(source, silver.ORDERS, warehouse).stream())
     return money_as_double(tracker.events.read())
@@ -132,7 +133,7 @@ def stream_customer_metrics(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
     """Maintain the customer KPIs load by load as customers and orders arrive, in either order."""
-    warehouse = or_scratch(spark, warehouse)
+    warehouse = follower_home(spark, source, warehouse, CUSTOMERS, ORDERS)
     kpis = CustomerKpis(warehouse)
     _follow_in_loads(kpis.follow, (silver.CUSTOMERS, silver.ORDERS), source, warehouse, loads)
     return money_as_double(kpis.read())
@@ -142,7 +143,7 @@ def stream_product_performance(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
     """Maintain the product KPIs load by load as items, orders and products arrive, in any order."""
-    warehouse = or_scratch(spark, warehouse)
+    warehouse = follower_home(spark, source, warehouse, ORDER_ITEMS, ORDERS, PRODUCTS)
     kpis = ProductKpis(warehouse)
     _follow_in_loads(kpis.follow, (silver.ORDER_ITEMS, silver.ORDERS, silver.PRODUCTS), source, warehouse, loads)
     return money_as_double(kpis.read())

@@ -17,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 RECOMMENDED_SETTINGS = {
     # Split the hot partitions of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merge the small partitions of a cached result too, so that a small load writes few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default INT96, this type has the statistics that let a scan skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A refresh runs many streams with like plans. These two let them share compiled code.

@@ -39,12 +39,11 @@ class FirstArrivalTable(LoadTable):
         name: str,
         quality: str,
         comment: str,
-        parent: Folder | None = None,
         *,
         key: Sequence[str],
         nullable_key: bool = False,
     ):
-        super().__init__(warehouse, name, quality, comment, parent)
+        super().__init__(warehouse, name, quality, comment)
         self.key = list(key)
         self.nullable_key = nullable_key
 
@@ -73,7 +72,11 @@ class MergeTable(Table):
         super().__init__(warehouse, name, quality, comment)
         self.key = list(key)
         self.nullable_key = nullable_key
-        self.changes = LoadTable(warehouse, f"{name}_changes", quality, f"Row images behind {name}.", self.folder)
+        self.changes = LoadTable(warehouse, f"{name}_changes", quality, f"Row images behind {name}.")
+
+    @property
+    def checkpoint(self) -> Folder:
+        return self.changes.checkpoint
 
     def upsert(self, rows: DataFrame, load_id: int) -> None:
         """Insert or replace rows, which must be unique per key. A true ``_deleted`` column removes the key."""

@@ -13,13 +13,13 @@ from tillworks.storage.warehouse import Warehouse
 class Table(ABC):
     """A named, described table with a folder of its own. The files are the truth; the catalog shows them."""
 
-    def __init__(self, warehouse: Warehouse, name: str, quality: str, comment: str, parent: Folder | None = None):
+    def __init__(self, warehouse: Warehouse, name: str, quality: str, comment: str):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.name = name
         self.comment = comment
         self.properties = {"quality": quality, "layer": "silver" if quality == "quarantine" else quality}
-        self.folder = (parent or warehouse.root) / name
+        self.folder = warehouse.root / name
         self._columns: StructType | None = None
 
     @property
@@ -39,6 +39,11 @@ class Table(ABC):
     def publish(self) -> None:
         """Show the stored rows in the catalog under the table's name."""
 
+    def attach(self) -> None:
+        """Publish the table if the catalog lacks it, as one without a metastore does in each new session."""
+        if not self.warehouse.has(self.name):
+            self.publish()
+
     def _scan(self, *folders: Folder) -> DataFrame:
         reader = self.spark.read.schema(self._columns) if self._columns else self.spark.read
         rows = reader.parquet(*map(str, folders))

@@ -1,5 +1,6 @@
 """A catalog schema together with the folder that holds its tables."""
 
+import copy
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,12 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, unique_name("tillworks"), scratch_path(spark, "warehouse"))
 
+    def within(self, folder: Folder) -> "Warehouse":
+        """The same schema with its files in another folder. A table written there takes over its name."""
+        moved = copy.copy(self)
+        moved.root = folder
+        return moved
+
     def sql_name(self, table: str) -> str:
         return qualified_name(self.schema, table)
 

@@ -26,26 +26,17 @@ class FeedTables:
         self.feed = cleaning.feed
         name = self.feed.name
         generations = warehouse.root / "feeds" / name
-        latest = max(generations.numbers("generation"), default=0)
-        self.generation = latest + 1 if start_over or not latest else latest
-        folder = (generations / f"generation={self.generation}").create()
+        self.generation = max(generations.numbers("generation"), default=1) + start_over
+        home = warehouse.within(generations / f"generation={self.generation}")
+        if start_over:
+            home.root.create()
 
-        self.bronze = StreamTable(warehouse, f"bronze_{name}", "bronze", f"The {name} feed as delivered.", folder)
+        self.bronze = StreamTable(home, f"bronze_{name}", "bronze", f"The {name} feed as delivered.")
         self.silver = FirstArrivalTable(
-            warehouse,
-            cleaning.table,
-            "silver",
-            cleaning.comment,
-            folder,
-            key=cleaning.key,
-            nullable_key=cleaning.keeps_versions,
-        )
-        self.quarantine = StreamTable(
-            warehouse, f"quarantine_{name}", "quarantine", f"Rejects of the {name} feed, with the reason.", folder
-        )
-        self.rule_counts = LoadTable(
-            warehouse, f"rule_counts_{name}", "metrics", f"Outcomes of the {name} feed's rules per load.", folder
+            home, cleaning.table, "silver", cleaning.comment, key=cleaning.key, nullable_key=cleaning.keeps_versions
         )
+        self.quarantine = StreamTable(home, f"quarantine_{name}", "quarantine", f"Rejected {name}, with the reason.")
+        self.rule_counts = LoadTable(home, f"rule_counts_{name}", "metrics", f"Outcomes of the rules for {name}.")
 
     def silver_flows(self) -> dict[Table, Callable[[DataFrame], None]]:
         """The tables that are fed from bronze, each with the function that fills it from a bronze stream."""

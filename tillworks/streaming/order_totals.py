@@ -13,6 +13,7 @@ from tillworks.plans import gold
 from tillworks.storage.keyed import FirstArrivalTable, MergeTable
 from tillworks.storage.loads import LOAD
 from tillworks.storage.warehouse import Warehouse
+from tillworks.streaming.state import state_store_defaults
 from tillworks.streaming.triggers import catch_up
 
 
@@ -35,12 +36,13 @@ class OrderLateness:
             F.count_if(delay.isNull()).alias("undated_count"),
             F.max(delay).alias("max_delay_days"),
         )
-        catch_up([batches], self.table, self._store, output_mode="update")
+        with state_store_defaults(self.table.spark):
+            catch_up([batches], self.table, self._store, output_mode="update")
 
     def _store(self, updates: DataFrame, load_id: int) -> None:
         # Spark only advances the aggregate's state if the updates are computed, also for a load already stored.
         with cached(updates):
-            self.table.upsert(updates.coalesce(1), load_id)
+            self.table.upsert(updates.hint("rebalance"), load_id)
 
 
 class HourlyRegionSales:

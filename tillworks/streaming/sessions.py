@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import microseconds, slot_number
 from tillworks.functions.money import total
-from tillworks.operators.frames import cached, stack
 from tillworks.storage.keyed import DELETED, STORED, MergeTable
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.triggers import catch_up
@@ -39,8 +38,8 @@ class OrderSessions:
             )
             .drop("slot")
         )
-        with cached(self._chain(self.table.with_stored(spans, load_id, on=["customer_id"]))) as chained:
-            self.table.upsert(stack([_changed_sessions(chained), _absorbed_sessions(chained)]), load_id)
+        chained = self._chain(self.table.with_stored(spans, load_id, on=["customer_id"]))
+        self.table.upsert(_changes(chained), load_id)
 
     def _chain(self, spans: DataFrame) -> DataFrame:
         """Give every span, new or stored, the start of the session that it now belongs to."""
@@ -51,16 +50,16 @@ class OrderSessions:
         return openings.withColumn("chain_start", F.max("opening").over(in_order))
 
 
-def _changed_sessions(chained: DataFrame) -> DataFrame:
-    sessions = chained.groupBy("customer_id", F.col("chain_start").alias("session_start")).agg(
+def _changes(chained: DataFrame) -> DataFrame:
+    """The sessions that gained an order, and a deletion for each stored session whose start no longer is one."""
+    start = F.col("session_start")
+    is_absorbed = F.col(STORED) & (start != F.col("chain_start"))
+    rows = chained.withColumn(DELETED, F.explode(F.when(is_absorbed, F.lit([False, True])).otherwise(F.lit([False]))))
+    start = F.when(F.col(DELETED), start).otherwise(F.col("chain_start")).alias("session_start")
+    sessions = rows.groupBy("customer_id", start, DELETED).agg(
         F.max("session_end").alias("session_end"),
         F.sum("order_count").alias("order_count"),
         total("session_total").alias("session_total"),
-        F.bool_and(STORED).alias("unchanged"),
+        F.bool_and(STORED).alias(STORED),
     )
-    return sessions.where(~F.col("unchanged")).drop("unchanged").withColumn(DELETED, F.lit(False))
-
-
-def _absorbed_sessions(chained: DataFrame) -> DataFrame:
-    absorbed = chained.where(F.col(STORED) & (F.col("session_start") != F.col("chain_start")))
-    return absorbed.select("customer_id", "session_start", F.lit(True).alias(DELETED))
+    return sessions.where(F.col(DELETED) | ~F.col(STORED)).drop(STORED)

@@ -17,25 +17,27 @@ _SET_UP = threading.Lock()
 def catch_up(
     streams: Sequence[DataFrame], target: Table, apply: Callable[..., object], output_mode: str = "append"
 ) -> None:
-    """Call ``apply(*new rows of each stream, load_id)`` for what has arrived since the last run, then stop.
+    """Call ``apply`` with each stream's new rows and a ``load_id`` until nothing new is left, then stop.
 
     After a failure, Spark repeats the unfinished load with the same rows and number. If the streams have
     never delivered anything, an empty load makes sure that the target exists.
     """
     if len(streams) == 1:
-        combined, handle = streams[0], apply
+        combined = streams[0]
     else:
         # One query over all streams gives them a common checkpoint.
         combined = stack(stream.withColumn("_stream", F.lit(number)) for number, stream in enumerate(streams))
 
-        def handle(rows: DataFrame, load_id: int) -> None:
-            apply(*(rows.where(F.col("_stream") == n).select(s.columns) for n, s in enumerate(streams)), load_id)
+    def rows_from(number: int, rows: DataFrame) -> DataFrame:
+        return rows if len(streams) == 1 else rows.where(F.col("_stream") == number).select(streams[number].columns)
+
+    def handle(rows: DataFrame, load_id: int) -> None:
+        apply(*(rows_from(number, rows) for number in range(len(streams))), load_id=load_id)
 
     with _SET_UP:
         writer = combined.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer.option("checkpointLocation", str(target.checkpoint)).trigger(availableNow=True).start().awaitTermination()
 
     if not target.exists():
-        apply(*(small_frame(target.spark, [], stream.schema.toDDL()) for stream in streams), EMPTY_LOAD)
-    elif not target.warehouse.has(target.name):
-        target.publish()
+        apply(*(small_frame(target.spark, [], stream.schema.toDDL()) for stream in streams), load_id=EMPTY_LOAD)
+    target.attach()
