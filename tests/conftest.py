@@ -15,7 +15,8 @@ from tillworks.storage.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     return build_session(
-        "local[*]",
+        # Each task gets a second attempt, as it would after the loss of its executor.
+        "local[*,2]",
         {
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

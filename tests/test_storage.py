@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,18 @@ def test_a_failed_load_leaves_no_rows(spark, warehouse, loads):
     assert ids(loads.read()) == [0, 1]
 
 
+def test_tasks_that_die_in_mid_write_and_are_retried_double_no_row(spark, warehouse, loads):
+    def die_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    loads.append(spark.range(0, 50_000, 1, 2).mapInArrow(die_after_first_attempt, "id long"), 0)
+    follower = StreamTable(warehouse, "copy", "gold", "A copy.")
+    follower.append_stream(loads.stream().mapInArrow(die_after_first_attempt, "id long"))
+    assert ids(warehouse.read("numbers")) == ids(warehouse.read("copy")) == list(range(50_000))
+
+
 def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, warehouse):
     table = SnapshotTable(warehouse, "numbers", "gold", "It's a \\ comment.")
     first = table.replace(spark.range(2))

@@ -1,10 +1,11 @@
 """Settings for the streams that keep state in Spark's state store."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from tillworks.session import defaults
+
 # Keeps state on the executors' disks instead of their heaps, and checkpoints only what changed.
 _ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -14,18 +15,10 @@ _ROCKSDB_SETTINGS = {
 }
 
 
-@contextmanager
-def state_store_defaults(spark: SparkSession) -> Iterator[None]:
+def state_store_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """Give the streams started in this block one RocksDB store per core, unless the session says otherwise.
 
     Spark never merges the partitions of a stateful stream, so its default of 200 suits few clusters.
     """
-    defaults = _ROCKSDB_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    cores = spark.sparkContext.defaultParallelism
+    return defaults(spark, _ROCKSDB_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)})
