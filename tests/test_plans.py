@@ -2,12 +2,14 @@
 
 import re
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
+from tests.records import rows_of
 from tillworks.operators.dedup import first_per_key
 from tillworks.operators.frames import materialize
 from tillworks.operators.joins import lookup
@@ -15,6 +17,8 @@ from tillworks.plans.shop import Shop
 from tillworks.queries import reports
 from tillworks.session import SHARED_FOLDER_SETTING, shared_folder
 from tillworks.sources.exports import Exports
+from tillworks.storage.buckets import BUCKETS_SETTING
+from tillworks.storage.keyed import FirstArrivalTable, MergeTable
 from tillworks.storage.loads import LoadTable
 from tillworks.streaming.triggers import catch_up
 
@@ -78,6 +82,43 @@ def test_a_hot_key_is_also_split_inside_a_stream(spark, warehouse, settings):
     assert plans[0].count("SortMergeJoin(skew=true)") == 2
 
 
+def uses_buckets(rows: DataFrame) -> bool:
+    """Spark scans a table by its buckets only if that spares the table a shuffle."""
+    return "Bucketed: true" in plan_of(rows, "formatted")
+
+
+@pytest.mark.parametrize("buckets", ["", "4", "40"])
+def test_bucketed_history_is_not_shuffled_to_find_repeats(spark, warehouse, settings, buckets):
+    def table() -> FirstArrivalTable:
+        return FirstArrivalTable(warehouse, "firsts", "silver", "Firsts.", key=["id"])
+
+    def records(count: int, batch_no: int) -> DataFrame:
+        return spark.range(count).withColumns({"batch_no": F.lit(batch_no), "record_id": F.col("id")})
+
+    settings(AS_IF_HUGE | {f"{BUCKETS_SETTING}.firsts": buckets})
+    table().admit(records(30, 1), 1)
+    # A later change of the setting must not change how the stored files are read.
+    settings({f"{BUCKETS_SETTING}.firsts": "7"})
+    firsts = table()
+    firsts.append = Mock(wraps=firsts.append)
+    firsts.admit(records(50, 2), 2)
+
+    assert uses_buckets(firsts.append.call_args.args[0]) == bool(buckets)
+    assert rows_of(warehouse.read("firsts").groupBy("batch_no").count()) == [(1, 30), (2, 20)]
+
+
+def test_bucketed_upserts_are_merged_and_read_without_shuffling_the_table(spark, warehouse, settings):
+    settings(AS_IF_HUGE | {f"{BUCKETS_SETTING}.totals_changes": "4"})
+    totals = MergeTable(warehouse, "totals", "gold", "Totals.", key=["id"])
+    for load_id in range(3):
+        totals.accumulate(spark.range(10 * load_id, 30).withColumn("hits", F.lit(1)), load_id, {"hits": F.sum})
+    totals.fold()
+
+    assert uses_buckets(totals.with_stored(spark.range(5), 3))
+    assert "Exchange" not in plan_of(totals.read(), "simple")
+    assert rows_of(totals.read()) == [(number, number // 10 + 1) for number in range(30)]
+
+
 def test_top_reports_do_not_sort_whole_tables(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan_of(reports.top_products(spark, sample_dir), "simple")
 

@@ -39,8 +39,8 @@ def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, null_safe: bool)
 
 
 def with_keys_in(rows: DataFrame, keys: DataFrame, null_safe: bool = False) -> DataFrame:
-    """The rows that agree with some row of ``keys`` on all of its columns."""
-    return _filter_by_keys(rows, keys.distinct(), "left_semi", null_safe)
+    """The rows that agree with some row of ``keys`` on all of its columns. Neither side should repeat a key often."""
+    return _filter_by_keys(rows, keys, "left_semi", null_safe)
 
 
 def with_keys_not_in(rows: DataFrame, keys: DataFrame, null_safe: bool = False) -> DataFrame:

@@ -12,8 +12,9 @@ from tillworks.feeds import ARRIVAL_ORDER
 from tillworks.operators.dedup import first_per_key
 from tillworks.operators.frames import cached, stack
 from tillworks.operators.joins import with_keys_in, with_keys_not_in
+from tillworks.storage.buckets import BucketableTable
 from tillworks.storage.folders import Folder
-from tillworks.storage.loads import LOAD, LoadTable
+from tillworks.storage.loads import LOAD
 from tillworks.storage.tables import Table
 from tillworks.storage.warehouse import Warehouse, quote_name
 
@@ -26,7 +27,7 @@ _MOST_UNFOLDED_LOADS = 30
 Transform = Callable[[DataFrame], DataFrame]
 
 
-class FirstArrivalTable(LoadTable):
+class FirstArrivalTable(BucketableTable):
     """An append-only table that keeps the first record of each key, for ever.
 
     ``dropDuplicates`` on a stream would keep an arbitrary record of a micro-batch and hold every key in
@@ -43,8 +44,7 @@ class FirstArrivalTable(LoadTable):
         key: Sequence[str],
         nullable_key: bool = False,
     ):
-        super().__init__(warehouse, name, quality, comment)
-        self.key = list(key)
+        super().__init__(warehouse, name, quality, comment, key=key)
         self.nullable_key = nullable_key
 
     def admit(self, records: DataFrame, load_id: int) -> None:
@@ -52,7 +52,7 @@ class FirstArrivalTable(LoadTable):
         new = first_per_key(records, self.key, ARRIVAL_ORDER)
         earlier = self.before(load_id)
         if earlier is not None:
-            new = with_keys_not_in(new, earlier.select(self.key), self.nullable_key)
+            new = with_keys_not_in(self.aligned(new), earlier.select(self.key), self.nullable_key)
         self.append(new, load_id)
 
 
@@ -72,7 +72,7 @@ class MergeTable(Table):
         super().__init__(warehouse, name, quality, comment)
         self.key = list(key)
         self.nullable_key = nullable_key
-        self.changes = LoadTable(warehouse, f"{name}_changes", quality, f"Row images behind {name}.")
+        self.changes = BucketableTable(warehouse, f"{name}_changes", quality, f"Row images behind {name}.", key=key)
 
     @property
     def checkpoint(self) -> Folder:
@@ -111,7 +111,8 @@ class MergeTable(Table):
         frames = [rows.withColumn(STORED, F.lit(False))]
         earlier = self.changes.before(load_id)
         if earlier is not None:
-            touched = with_keys_in(earlier, rows.select(*(on or self.key)), self.nullable_key)
+            keys = rows.select(*on).distinct() if on else self.changes.aligned(rows.select(self.key).distinct())
+            touched = with_keys_in(earlier, keys, self.nullable_key)
             frames.append(self._latest(touched).withColumn(STORED, F.lit(True)))
         return stack(frames).drop(LOAD, DELETED)
 

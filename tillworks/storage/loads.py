@@ -113,7 +113,7 @@ class LoadTable(Table):
         if not any(part.compaction for part in parts):
             self._publish_files(self.folder / "loads")
             return
-        files = quote_name("parquet", f"{self.folder}/{{{','.join(part.path for part in parts)}}}")
+        files = quote_name("parquet", self._pattern(parts))
         self.warehouse.publish_view(self.name, f"SELECT * FROM {files}", self.comment, self.properties)
 
     def parts(self) -> list[Part]:
@@ -130,3 +130,7 @@ class LoadTable(Table):
         compaction = max(part.compaction for part in stored_parts(self.folder)) + 1
         self._write_draft(rows).commit_as(self.folder / Part(parts[0].first, parts[-1].last, compaction).path)
         self.publish()
+
+    def _pattern(self, parts: Sequence[Part]) -> str:
+        """One path that matches the folders of these parts."""
+        return f"{self.folder}/{{{','.join(part.path for part in parts)}}}"

@@ -50,9 +50,12 @@ class Table(ABC):
         self._columns = rows.schema
         return rows
 
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        rows.write.parquet(str(folder))
+
     def _write_draft(self, rows: DataFrame) -> Folder:
         draft = self.folder.new_draft()
-        rows.write.parquet(str(draft))
+        self._write(rows, draft)
         self._columns = rows.schema
         return draft
 

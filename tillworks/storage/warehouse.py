@@ -1,7 +1,8 @@
 """A catalog schema together with the folder that holds its tables."""
 
 import copy
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,13 +24,14 @@ def qualified_name(schema: str, table: str) -> str:
     return quote_name(*schema.split("."), table)
 
 
-def _quote_text(text: object) -> str:
+def quote_text(text: object) -> str:
+    """A SQL string literal."""
     return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _description(comment: str, properties: Mapping[str, str]) -> str:
-    pairs = ", ".join(f"{_quote_text(key)} = {_quote_text(value)}" for key, value in properties.items())
-    return f"COMMENT {_quote_text(comment)} TBLPROPERTIES ({pairs})"
+    pairs = ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in properties.items())
+    return f"COMMENT {quote_text(comment)} TBLPROPERTIES ({pairs})"
 
 
 class Warehouse:
@@ -42,7 +44,7 @@ class Warehouse:
         self.spark = spark
         self.schema = schema
         name = quote_name(*schema.split("."))
-        placement = f"LOCATION {_quote_text(Folder.at(spark, location))}" if location else ""
+        placement = f"LOCATION {quote_text(Folder.at(spark, location))}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {placement}")
         self.root = Folder.at(spark, location or spark.catalog.getDatabase(name).locationUri)
 
@@ -69,6 +71,15 @@ class Warehouse:
     def properties(self, table: str) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(table)}").collect())
 
+    @contextmanager
+    def passing_table(self) -> Iterator[str]:
+        """A new name for an external table that lasts for one block. Spark knows buckets only through tables."""
+        name = self.sql_name(unique_name("passing"))
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def publish_table(
         self,
         table: str,
@@ -82,14 +93,14 @@ class Warehouse:
         name, kind = self.sql_name(table), self._replaceable_kind(table)
         types = {field.name: field.dataType.simpleString() for field in columns}
         if kind == "TABLE" and self.read(table).dtypes == list(types.items()):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote_text(location)}")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quote_text(location)}")
         else:
             if kind:
                 self.spark.sql(f"DROP {kind} {name}")
             layout = f"PARTITIONED BY ({partition_column})" if partition_column else _ALL_FILES_BELOW
             self.spark.sql(
                 f"CREATE TABLE {name} ({ddl(types)}) USING parquet {layout} "
-                f"LOCATION {_quote_text(location)} {_description(comment, properties)}"
+                f"LOCATION {quote_text(location)} {_description(comment, properties)}"
             )
         if partition_column:
             self.spark.catalog.recoverPartitions(name)

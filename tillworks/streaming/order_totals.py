@@ -119,7 +119,7 @@ class SlidingSales:
         timeline = self.buyer_days.load(load_id).withColumn(LOAD, F.lit(load_id))
         earlier = self.buyer_days.before(load_id)
         if earlier is not None:
-            timeline = stack([timeline, with_keys_in(earlier, timeline.select("customer_id"))])
+            timeline = stack([timeline, with_keys_in(earlier, timeline.select("customer_id").distinct())])
 
         day, is_new = F.unix_date("order_date"), F.col(LOAD) == load_id
         # Even the busiest customer has only one row per date in this window.
