@@ -77,6 +77,7 @@ def test_lines_beyond_the_parsers_limits_are_kept_instead_of_failing_the_run(spa
 def test_randomly_damaged_lines_are_judged_as_by_pythons_parser(spark):
     pick = random.Random(1)
     wholes = ['{"id":"a\\n","units":10,"price":1.5}', '{"units":{"id":"b"},"x":[1,"]"],"id":"c"}', '{"id":"d"}']
+    wholes += ['{"units":null,"id":"e","x":null}', '{"id":"null,","price":[null,2],"units":null}']
 
     def damaged(line: str) -> str:
         for _ in range(pick.randint(1, 3)):

@@ -31,10 +31,10 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str], allow_non_finite: b
     """
     line, options = F.col("line"), _parser_options(allow_non_finite)
     values = {name: F.col("_values")[name] for name in fields}
-    fitted_names = F.array(*(F.when(value.isNotNull(), name) for name, value in values.items()))
 
     def is_misfit(name: Column, value: Column) -> Column:
-        return value.isNotNull() & ~F.is_variant_null(value) & (F.array_position(fitted_names, name) == 0)
+        was_taken = F.coalesce(*(F.when(name == own, taken.isNotNull()) for own, taken in values.items()), F.lit(False))
+        return ~was_taken & value.isNotNull() & ~F.is_variant_null(value)
 
     # Most lines are fully explained by the typed parse; only the others are parsed a second time.
     parsed = (
@@ -58,7 +58,7 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str], allow_non_finite: b
 
 def has_content(line: Column) -> Column:
     """Whether a line holds more than spaces and tabs, and so counts as a record."""
-    return F.btrim(line, F.lit(" \t")) != ""
+    return F.ltrim(line, F.lit(" \t")) != ""
 
 
 def rescued_values() -> Column:
@@ -97,11 +97,15 @@ def _iso_timestamp(text: Column) -> Column:
     return F.coalesce(zoned.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
 
 
-def _has_no_more_than(line: Column, field_count: Column) -> Column:
-    """A cheap proof that a line holds just this many fields: it has no spare comma and ends at its first '}'."""
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+def _has_no_more_than(line: Column, value_count: Column) -> Column:
+    """A cheap proof that a line holds just this many values besides nulls.
+
+    Every value is followed by a comma or the closing brace, so a line without a spare one has no other.
+    """
     ends_at_first_brace = F.octet_length(F.substring_index(line, "}", 1)) == F.octet_length(line) - 1
-    return (commas + 1 == field_count) & ends_at_first_brace
+    all_ends = F.size(F.split(line, ","))
+    ends_of_values = F.regexp_count(line, F.lit("[,}](?<!null.)"))
+    return ends_at_first_brace & ((all_ends == value_count) | (ends_of_values == value_count) & (value_count > 0))
 
 
 def _all_fields(line: Column, options: dict[str, str]) -> Column:

@@ -13,6 +13,7 @@ from tillworks.plans import gold
 from tillworks.plans.silver import ORDER_STATUSES
 
 _WEEK = 7
+_ROLLUP_COLUMNS = ("order_month", "region", "category")
 
 
 def days_in_order(daily_sales: DataFrame) -> DataFrame:
@@ -35,44 +36,30 @@ def leaders(rows: DataFrame, amount: str, key: str, count: int) -> DataFrame:
 def rollup(items: DataFrame, order_facts: DataFrame, products: DataFrame) -> DataFrame:
     """Units, orders and revenue by month, region and category (level 3), with subtotals down to level 0.
 
-    An order has one month and one region. Once items are summed per order, with and without their
-    category, every distinct order count is therefore a plain count that adds up across the levels.
+    An order has one month and one region. Once its items are summed per category, and one of those rows
+    is marked to stand for the order, every distinct order count is a plain count that adds up.
     """
-    categories = products.select("product_id", "category")
+    sums = [F.sum("units_sold").alias("units_sold"), total_or_zero("revenue").alias("revenue")]
     per_order = (
-        lookup(items, categories, ["product_id"])
-        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
-        .agg(
-            (F.grouping("category") == 0).alias("by_category"),
-            F.sum("quantity").alias("units_sold"),
-            total("line_total").alias("revenue"),
-        )
+        lookup(items, products.select("product_id", "category"), ["product_id"])
+        .withColumnsRenamed({"quantity": "units_sold", "line_total": "revenue"})
+        .groupBy("order_id", "category")
+        .agg(*sums)
+        # Even the largest order now has one row per category, so the window and the join share one shuffle.
+        .withColumn("stands_for_order", F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1)
     )
     headers = gold.sales(order_facts).select(
         "order_id", month_start("order_date").alias("order_month"), F.col("customer_region").alias("region")
     )
-    sums = [
-        F.sum("units_sold").alias("units_sold"),
-        F.sum("order_count").alias("order_count"),
-        total_or_zero("revenue").alias("revenue"),
-    ]
     cells = (
-        lookup(per_order, headers, ["order_id"], "inner")
-        .withColumn("order_count", F.lit(1))
-        .groupBy("order_month", "region", "category", "by_category")
-        .agg(*sums)
-    )
-    level = F.col("level")
-    return (
-        cells.withColumn("level", F.explode(F.when(F.col("by_category"), F.lit([3])).otherwise(F.lit([2, 1, 0]))))
-        .groupBy(
-            level,
-            F.when(level >= 1, F.col("order_month")).alias("order_month"),
-            F.when(level >= 2, F.col("region")).alias("region"),
-            "category",
-        )
-        .agg(*sums)
+        per_order.join(headers, "order_id")
+        .groupBy(*_ROLLUP_COLUMNS)
+        .agg(*sums, F.count("*").alias("orders_in_category"), F.count_if("stands_for_order").alias("orders"))
     )
+    level = sum(1 - F.grouping(name) for name in _ROLLUP_COLUMNS)
+    order_count = F.when(level == 3, F.sum("orders_in_category")).otherwise(F.sum("orders"))
+    levels = cells.rollup(*_ROLLUP_COLUMNS).agg(level.alias("level"), order_count.alias("order_count"), *sums)
+    return levels.select("level", *_ROLLUP_COLUMNS, "units_sold", "order_count", "revenue")
 
 
 def payment_status_mix(orders: DataFrame) -> DataFrame:
