@@ -174,13 +174,16 @@ def test_followers_start_over_after_a_full_refresh(spark, warehouse, tmp_path):
         landing.withdraw(ORDERS, 1)
 
 
-def test_gold_catches_up_with_runs_that_skipped_it(spark, warehouse, tmp_path):
-    landing = LandingZone(spark, str(tmp_path))
-    drop_files(tmp_path, "orders", [order("o1")])
-    Medallion(warehouse).refresh(landing.stream, only=[ORDERS], skip_gold=True)
-    assert not warehouse.has("gold_daily_sales")
-    Medallion(warehouse).refresh_gold()
+def test_reports_bypass_gold_until_it_has_caught_up_with_runs_that_skipped_it(spark, warehouse, tmp_path):
+    for batch_no, skip_gold in [(1, False), (2, True)]:
+        drop_files(tmp_path, "orders", [order(f"o{batch_no}", batch_no)])
+        Medallion(warehouse).refresh(LandingZone(spark, str(tmp_path)).stream, only=[ORDERS], skip_gold=skip_gold)
     assert rows_of(warehouse.read("gold_daily_sales"), "order_count") == [(1,)]
+    assert rows_of(Medallion(warehouse).shop().daily_sales(), "order_count") == [(2,)]
+
+    Medallion(warehouse).refresh_gold()
+    assert Medallion(warehouse).shop().daily_sales().inputFiles() == warehouse.read("gold_daily_sales").inputFiles()
+    assert rows_of(warehouse.read("gold_daily_sales"), "order_count") == [(2,)]
 
 
 def test_a_failed_landing_keeps_the_refresh_from_running(spark, warehouse, tmp_path):

@@ -76,9 +76,15 @@ def test_a_hot_key_is_split_over_several_join_tasks(spark, settings):
 
 def test_a_hot_key_is_also_split_inside_a_stream(spark, warehouse, settings):
     settings(AS_IF_HUGE)
-    facts, plans = LoadTable(warehouse, "facts", "silver", "Facts."), []
+    facts, target = (LoadTable(warehouse, name, "silver", "Facts.") for name in ("facts", "target"))
+    plans = []
+
+    def apply(rows: DataFrame, load_id: int) -> None:
+        plans.append(executed_lookups(rows))
+        target.append(rows.limit(0), load_id)
+
     facts.append(facts_with_a_hot_key(spark), 0)
-    catch_up([facts.stream()], facts, lambda rows, load_id: plans.append(executed_lookups(rows)))
+    catch_up([facts.stream()], target, apply)
     assert plans[0].count("SortMergeJoin(skew=true)") == 2
 
 

@@ -17,6 +17,7 @@ from tillworks.storage.keyed import FirstArrivalTable, MergeTable
 from tillworks.storage.loads import LoadTable
 from tillworks.storage.tables import SnapshotTable, StreamTable
 from tillworks.storage.warehouse import Warehouse
+from tillworks.streaming.triggers import catch_up
 
 
 def ids(rows: DataFrame) -> list[int]:
@@ -65,6 +66,12 @@ def test_tasks_that_die_in_mid_write_and_are_retried_double_no_row(spark, wareho
     assert ids(warehouse.read("numbers")) == ids(warehouse.read("copy")) == list(range(50_000))
 
 
+def test_a_stream_refuses_a_table_whose_checkpoint_is_missing(spark, loads):
+    loads.append(spark.range(1), 0)
+    with pytest.raises(ValueError, match="no checkpoint"):
+        catch_up([loads.stream()], loads, loads.append)
+
+
 def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, warehouse):
     table = SnapshotTable(warehouse, "numbers", "gold", "It's a \\ comment.")
     first = table.replace(spark.range(2))

@@ -114,7 +114,8 @@ def test_a_late_order_joins_two_stored_sessions(spark, warehouse):
 
 
 def test_ids_are_remembered_across_restarts_and_then_forgotten(spark, warehouse):
-    records = [*[order("hot", 1)] * 50, order("old", 1), order("hot", 3), order("new", 20), order("hot", 21)]
+    records = [*[order("hot", 1)] * 50, order("old", 1, landed_at=at(weeks=-4000))]
+    records += [order("hot", 3), order("new", 20), order("hot", 21)]
     replay = Replay(warehouse, "events", frame(spark, ORDERS, records))
     for end in (1, 20, 21):
         passed = StreamTable(warehouse, "passed", "silver", "Fresh events.")

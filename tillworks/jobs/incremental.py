@@ -37,6 +37,8 @@ class IncrementalJob(ABC):
         ``apply`` writes ``table`` last, so a load that only the ``state`` tables hold was interrupted.
         It is finished first, with the same batches as before.
         """
+        if self.table.checkpoint.exists():
+            raise ValueError(f"{self.table.name} follows a stream, so its loads are not numbered by batch")
         feeds = [source(feed) for feed in self.feeds]
         finished = self.table.changes.last_load()
         begun = max((table.last_load() for table in self.state if table.exists()), default=finished)

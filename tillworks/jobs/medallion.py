@@ -70,8 +70,8 @@ class Medallion:
         self._each(Table.attach, self.stored_tables().values())
 
     def shop(self) -> Shop:
-        """The stored tables as input for reports, which then need not clean the feeds again."""
-        stored = {name: table.read for name, table in self.stored_tables().items()}
+        """The stored tables as input for reports. Gold tables that lag behind silver are derived instead."""
+        stored = {name: table.read for name, table in self.stored_tables().items() if not self._is_stale(name)}
         return Shop(lambda feed: self.feeds[feed].bronze.read(), stored)
 
     def bronze_stream(self, feed: Feed) -> DataFrame:
@@ -95,21 +95,35 @@ class Medallion:
 
     def _publish_view(self, log: RunLog, view: gold.GoldView) -> None:
         """Recompute a gold table, unless it was built from exactly what its inputs hold now."""
-        known = {tables.silver.name: tables.silver for tables in self.feeds.values()} | self.gold
-        table, sources = known[view.table], [known[name] for name in view.inputs]
+        table, sources = self.gold[view.table], self._sources(view)
         if not all(source.exists() for source in sources):
             return
-        inputs = " ".join(source.revision() for source in sources)
+        inputs = _revisions(sources)
         if table.is_built_from(inputs):
             table.publish()
             log.step(table, sources, None)
         else:
             log.step(table, sources, lambda: table.replace(view.build(*(s.read() for s in sources)), inputs))
 
+    def _sources(self, view: gold.GoldView) -> list[LoadTable | SnapshotTable]:
+        known = {tables.silver.name: tables.silver for tables in self.feeds.values()} | self.gold
+        return [known[name] for name in view.inputs]
+
+    def _is_stale(self, name: str) -> bool:
+        view = gold.VIEWS.get(name)
+        if view is None:
+            return False
+        inputs_changed = not self.gold[name].is_built_from(_revisions(self._sources(view)))
+        return inputs_changed or any(map(self._is_stale, view.inputs))
+
     def _each(self, action: Callable, subjects: Iterable) -> None:
         concurrently(self.warehouse.spark, [partial(action, subject) for subject in subjects])
 
 
+def _revisions(tables: Iterable[LoadTable | SnapshotTable]) -> str:
+    return " ".join(table.revision() for table in tables)
+
+
 def land_feeds(landing: LandingZone, records: FeedReader) -> None:
     """Land every batch of the four feeds that has not landed yet."""
     concurrently(landing.spark, [partial(landing.land, feed, records(feed)) for feed in FEEDS])

@@ -103,9 +103,10 @@ def _has_no_more_than(line: Column, value_count: Column) -> Column:
     Every value is followed by a comma or the closing brace, so a line without a spare one has no other.
     """
     ends_at_first_brace = F.octet_length(F.substring_index(line, "}", 1)) == F.octet_length(line) - 1
-    all_ends = F.size(F.split(line, ","))
-    ends_of_values = F.regexp_count(line, F.lit("[,}](?<!null.)"))
-    return ends_at_first_brace & ((all_ends == value_count) | (ends_of_values == value_count) & (value_count > 0))
+    # Splitting is faster than the pattern, and settles every line without nulls.
+    has_no_spare_end = F.size(F.split(line, ",")) == value_count
+    spare_ends_follow_nulls = F.regexp_count(line, F.lit("[,}](?<!null.)")) == value_count
+    return (value_count > 0) & ends_at_first_brace & (has_no_spare_end | spare_ends_follow_nulls)
 
 
 def _all_fields(line: Column, options: dict[str, str]) -> Column:

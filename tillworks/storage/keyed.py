@@ -69,6 +69,7 @@ class MergeTable(Table):
         key: Sequence[str],
         nullable_key: bool = False,
     ):
+        """With ``nullable_key``, null matches null. That costs a shuffle, so it is not the default."""
         super().__init__(warehouse, name, quality, comment)
         self.key = list(key)
         self.nullable_key = nullable_key

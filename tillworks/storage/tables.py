@@ -4,6 +4,7 @@ import hashlib
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillworks.storage.folders import Folder
@@ -39,6 +40,13 @@ class Table(ABC):
     def publish(self) -> None:
         """Show the stored rows in the catalog under the table's name."""
 
+    def run_stream(self, writer: DataStreamWriter) -> None:
+        """Run the stream that fills the table until it has taken all that has arrived."""
+        if self.exists() and not self.checkpoint.exists():
+            # A new stream counts its loads from 0 again, and they would be skipped as already stored.
+            raise ValueError(f"{self.name} has rows but no checkpoint in {self.checkpoint}; rebuild the table")
+        writer.option("checkpointLocation", str(self.checkpoint)).trigger(availableNow=True).start().awaitTermination()
+
     def attach(self) -> None:
         """Publish the table if the catalog lacks it, as one without a metastore does in each new session."""
         if not self.warehouse.has(self.name):
@@ -74,8 +82,7 @@ class StreamTable(Table):
 
     def append_stream(self, rows: DataFrame) -> None:
         """Append what the stream has gained since the last call, then stop."""
-        writer = rows.writeStream.format("parquet").option("checkpointLocation", str(self.checkpoint))
-        writer.trigger(availableNow=True).start(str(self._data)).awaitTermination()
+        self.run_stream(rows.writeStream.format("parquet").option("path", str(self._data)))
         self._columns = rows.schema
         self.publish()
 

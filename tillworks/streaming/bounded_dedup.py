@@ -13,6 +13,13 @@ def drop_recent_repeats(records: DataFrame, key: Sequence[str], memory: str, sal
     partial step, so all copies of a hot key would meet in one task. A first, salted step spreads them
     out and lets at most ``salts`` of them through to the second.
     """
+    # Spark's first watermark is the start of 1970, and would drop anything stamped before it.
+    clock = F.greatest("landed_at", F.timestamp_seconds(F.lit(1)))
     salt = F.pmod(F.xxhash64("record_id"), F.lit(salts))
-    salted = records.withWatermark("landed_at", memory).withColumn("_salt", salt)
-    return salted.dropDuplicatesWithinWatermark([*key, "_salt"]).drop("_salt").dropDuplicatesWithinWatermark(list(key))
+    return (
+        records.withColumns({"_clock": clock, "_salt": salt})
+        .withWatermark("_clock", memory)
+        .dropDuplicatesWithinWatermark([*key, "_salt"])
+        .dropDuplicatesWithinWatermark(list(key))
+        .drop("_clock", "_salt")
+    )

@@ -36,7 +36,7 @@ def catch_up(
 
     with _SET_UP:
         writer = combined.writeStream.outputMode(output_mode).foreachBatch(handle)
-    writer.option("checkpointLocation", str(target.checkpoint)).trigger(availableNow=True).start().awaitTermination()
+    target.run_stream(writer)
 
     if not target.exists():
         apply(*(small_frame(target.spark, [], stream.schema.toDDL()) for stream in streams), load_id=EMPTY_LOAD)
