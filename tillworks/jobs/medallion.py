@@ -21,7 +21,9 @@ from tillworks.streaming.layers import FeedTables
 
 
 def gold_table(warehouse: Warehouse, name: str) -> SnapshotTable:
-    return SnapshotTable(warehouse, name, "gold", gold.VIEWS[name].comment)
+    """The stored form of one of the gold views."""
+    view = gold.VIEWS[name]
+    return SnapshotTable(warehouse, name, "gold", view.comment, view.sort_by)
 
 
 class Medallion:

@@ -51,6 +51,7 @@ class RunLog:
         return self
 
     def __exit__(self, *failure: object) -> None:
+        # A run logs one row per table, which belong in one file.
         self._table.append(small_frame(self._table.spark, self._entries, _SCHEMA).coalesce(1), self.run_no)
 
     def step(self, table: Table, sources: Sequence[Table], action: Callable[[], object] | None) -> None:

@@ -58,6 +58,10 @@ def running_in_ranges(
     # Range bounds come from a sample, so the ranges are stored before they are read twice.
     ranged = materialize(keyed.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     piece = ["_group", "_range"]
+    within_ranges = running_in_window(ranged, piece, order, **measures)
+    if len(ranged.inputFiles()) <= 1:
+        # Spark found the rows few enough for a single range, so there is nothing to carry over.
+        return within_ranges.drop(*piece)
 
     totals = ranged.groupBy(*piece).agg(*(each.aggregate(each.value).alias(name) for name, each in measures.items()))
     carries = {f"_carried_{name}": replace(each, value=F.col(name)) for name, each in measures.items()}
@@ -68,8 +72,7 @@ def running_in_ranges(
     )
     # Only the first group of a range can continue an earlier one: at most one row per range is broadcast.
     return (
-        running_in_window(ranged, piece, order, **measures)
-        .join(F.broadcast(carried), piece, "left")
+        within_ranges.join(F.broadcast(carried), piece, "left")
         .withColumns({name: each.merge(F.col(name), F.col(f"_carried_{name}")) for name, each in measures.items()})
         .select(*rows.columns, *measures)
     )

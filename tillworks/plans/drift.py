@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.feeds import ORDERS, Feed
-from tillworks.operators.frames import stack
+from tillworks.operators.frames import materialize, stack
+from tillworks.operators.joins import lookup
 from tillworks.operators.quality import VALIDATION_ERROR
 from tillworks.operators.rescue import fit, rescued_values
 from tillworks.plans import silver
@@ -17,10 +18,12 @@ _QUOTED_AMOUNT = r"\A\$?(-?[0-9]+(?:\.[0-9]+)?)\z"
 
 def field_report(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per feed, field and problem: the affected lines, their first and last batch and their share of the feed."""
-    counted = stack(_findings(feed, rows) for feed, rows in bronze.items())
+    counted = materialize(stack(_findings(feed, rows) for feed, rows in bronze.items()))
     is_total = F.col("field_name").isNull()
-    all_lines = F.max(F.when(is_total, F.col("line_count"))).over(Window.partitionBy("entity"))
-    return counted.withColumn("line_share", F.col("line_count") / all_lines).where(~is_total)
+    # A source that puts ids into field names has as many findings as lines, which rules out a window per feed.
+    totals = counted.where(is_total).select("entity", F.col("line_count").alias("all_lines"))
+    findings = lookup(counted.where(~is_total), totals, ["entity"])
+    return findings.withColumn("line_share", F.col("line_count") / F.col("all_lines")).drop("all_lines")
 
 
 def _findings(feed: Feed, bronze: DataFrame) -> DataFrame:

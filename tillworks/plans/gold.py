@@ -130,12 +130,13 @@ def product_performance(item_facts: DataFrame, products: DataFrame) -> DataFrame
 
 @dataclass(frozen=True)
 class GoldView:
-    """A gold table: the function that computes it and the tables that it takes as arguments."""
+    """A gold table: the function that computes it, the tables that it takes and the order of its files."""
 
     table: str
     comment: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    sort_by: tuple[str, ...] = ()
 
 
 DIMENSIONS = (
@@ -148,12 +149,14 @@ FACTS = (
         "Every order, with its customer's current name and region.",
         fact_orders,
         ("silver_orders", "dim_customer"),
+        sort_by=("order_date",),
     ),
     GoldView(
         "fact_order_items",
         "Every order item, with its product and its order's customer, date and status.",
         fact_order_items,
         ("silver_order_items", "silver_orders", "dim_product"),
+        sort_by=("order_date",),
     ),
 )
 KPIS = (

@@ -1,29 +1,43 @@
 """Keeping secrets and personal data out of places where they do not belong."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.pseudonyms import hmac_sha256
 from tillworks.functions.text import is_email
 
-# Shapes of credentials and of live cloud resource ids, by label. The lookarounds are ASCII word
-# boundaries; Java's \b would also treat letters of other alphabets as word characters.
-SENSITIVE_PATTERNS = {
-    "subscription_id": r"/subscriptions/[0-9a-fA-F-]{20,}",
-    "access_token": r"(?<!\w)dapi[a-zA-Z0-9]{20,}(?!\w)",
-    "storage_signature": r"""(?i)[?&]sig=[^\s'"]+""",
-    "client_secret": r"(?i)AZURE_CLIENT_SECRET\s*=\s*[^<\s]",
-    "token_assignment": r'(?i)token\s*=\s*"[0-9a-f]{16,}',
-}
+
+@dataclass(frozen=True)
+class Pattern:
+    """A labelled regular expression. ``clue`` is text that every match contains, which is far cheaper to look for."""
+
+    label: str
+    regex: str
+    clue: str = ""
+
+    def occurs_in(self, text: Column) -> Column:
+        return text.contains(self.clue) & text.rlike(self.regex)
+
+
+# Shapes of credentials and of live cloud resource ids. The lookarounds are ASCII word boundaries;
+# Java's \b would also treat letters of other alphabets as word characters.
+SENSITIVE_PATTERNS = (
+    Pattern("subscription_id", r"/subscriptions/[0-9a-fA-F-]{20,}", clue="/subscriptions/"),
+    Pattern("access_token", r"(?<!\w)dapi[a-zA-Z0-9]{20,}(?!\w)", clue="dapi"),
+    Pattern("storage_signature", r"""(?i)[?&]sig=[^\s'"]+""", clue="="),
+    Pattern("client_secret", r"(?i)AZURE_CLIENT_SECRET\s*=\s*[^<\s]", clue="="),
+    Pattern("token_assignment", r'(?i)token\s*=\s*"[0-9a-f]{16,}', clue="="),
+)
 
 
 def scan_text(
-    rows: DataFrame, source_table: str, row_id: str, text: str, patterns: Mapping[str, str] = SENSITIVE_PATTERNS
+    rows: DataFrame, source_table: str, row_id: str, text: str, patterns: Sequence[Pattern] = SENSITIVE_PATTERNS
 ) -> DataFrame:
     """One finding per row and pattern that matches anywhere in its text. The matched text is never returned."""
-    labels = F.array(*(F.when(F.col(text).rlike(pattern), label) for label, pattern in patterns.items()))
+    labels = F.array(*(F.when(pattern.occurs_in(F.col(text)), pattern.label) for pattern in patterns))
     return rows.select(
         F.lit(source_table).alias("source_table"), F.col(row_id).alias("row_id"), F.explode(labels).alias("label")
     ).where(F.col("label").isNotNull())

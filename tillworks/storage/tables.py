@@ -2,6 +2,7 @@
 
 import hashlib
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -100,11 +101,18 @@ class StreamTable(Table):
 
 
 class SnapshotTable(Table):
-    """A table that is replaced whole. Readers see the old version until the new one is complete."""
+    """A table that is replaced whole. Readers see the old version until the new one is complete.
+
+    Each file is sorted by ``sort_by``. That needs no shuffle, and lets a filter on those columns skip most pages.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, quality: str, comment: str, sort_by: Sequence[str] = ()):
+        super().__init__(warehouse, name, quality, comment)
+        self.sort_by = sort_by
 
     def replace(self, rows: DataFrame, inputs: str | None = None) -> DataFrame:
         """Store rows as the next version and read them back. ``inputs`` identifies what they came from."""
-        draft = self._write_draft(rows)
+        draft = self._write_draft(rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows)
         if inputs is not None:
             (draft / _inputs_mark(inputs)).create()
         draft.commit_as(self.folder / f"version={self._version() + 1}")
