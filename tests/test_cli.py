@@ -64,6 +64,18 @@ def test_senseless_arguments_are_explained(spark, capsys, arguments, complaint):
     assert complaint in capsys.readouterr().err
 
 
+def test_a_refreshed_warehouse_takes_no_second_source(spark, folder, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "quarantine_orders", f"--exports={folder}/exports", *tables(folder)], spark)
+    assert "omit --exports" in capsys.readouterr().err
+
+
+def test_a_streaming_job_follows_the_stored_tables_and_resumes_from_its_files(spark, folder, tmp_path):
+    for run in ("first", "second"):
+        main(["query", "stream_dedup_bounded", *tables(folder), f"--output={tmp_path / run}"], spark)
+        assert rows_of(spark.read.parquet(str(tmp_path / run)), "order_id", "emitted") == [("o1", 1), ("o2", 1)]
+
+
 def test_a_withdrawn_batch_leaves_with_the_next_full_refresh(spark, folder, tmp_path, capsys):
     landing = f"--landing={tmp_path}/landing"
     main(["land", f"--exports={folder}/exports", landing], spark)

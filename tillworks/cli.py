@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.feeds import FEEDS
 from tillworks.jobs.maintenance import TARGET_FILE_BYTES, obsolete_folders
 from tillworks.jobs.medallion import Medallion, land_feeds, run_job
+from tillworks.jobs.run_log import run_log_table
 from tillworks.jobs.secret_scan import DEFAULT_ALLOWLIST, find_secrets, forbid_secrets
 from tillworks.jobs.validation import ChecksFailed, validate
 from tillworks.queries.catalog import QUERIES, Query
@@ -79,6 +80,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         raise UsageError(f"{args.name} needs --exports" + (" or --schema" if "source" in parameters else ""))
     options = dict(_query_option(query, text) for text in args.set)
     warehouse = _warehouse(spark, args) if args.schema else None
+    if args.exports and warehouse and run_log_table(warehouse).exists():
+        raise UsageError(f"refreshes fill {args.schema}, and a second source would double its rows; omit --exports")
     if "warehouse" in parameters:
         options["warehouse"] = warehouse
     _deliver(query(spark, args.exports or warehouse, **options), args)

@@ -49,4 +49,5 @@ class IncrementalJob(ABC):
         self.table.attach()
 
     def read(self) -> DataFrame:
+        """The job's result over all loads so far."""
         return self.table.read()

@@ -36,6 +36,7 @@ class DailySalesLedger(IncrementalJob):
         self.state = (self.orders, self.buyers, self.statements)
 
     def apply(self, records: DataFrame, load_id: int) -> None:
+        """Store the load's new orders and buyers, then a statement per date and batch, then the latest figures."""
         buyer_columns = (*self.buyers.key, *ARRIVAL_ORDER)
         valid = silver.ORDERS.valid(records)
         self.orders.admit(valid.select("order_id", "status", "order_total", *buyer_columns), load_id)

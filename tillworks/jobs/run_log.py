@@ -30,6 +30,7 @@ class _Figures(NamedTuple):
 
 
 def run_log_table(warehouse: Warehouse) -> LoadTable:
+    """The log of a warehouse, which has one load per run."""
     return LoadTable(warehouse, "refresh_run_log", "metrics", "What each refresh did to each table.")
 
 

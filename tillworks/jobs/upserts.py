@@ -83,6 +83,7 @@ class CurrentOrders(IncrementalJob):
         self.state = (self.states,)
 
     def apply(self, records: DataFrame, load_id: int) -> None:
+        """Keep the states not seen before, and fold them into the first and last state of their order."""
         self.states.admit(silver.ORDERS.valid(records).select(*self.states.key, *ARRIVAL_ORDER), load_id)
         new_states = self.states.load(load_id)
         state = F.struct(*ARRIVAL_ORDER, "status", "order_total")

@@ -21,10 +21,12 @@ def is_sale() -> Column:
 
 
 def sales(rows: DataFrame) -> DataFrame:
+    """The orders, or items of orders, that are not cancelled."""
     return rows.where(is_sale())
 
 
 def dated_sales(rows: DataFrame) -> DataFrame:
+    """The sales that can be placed on a calendar."""
     return sales(rows).where(F.col("order_date").isNotNull())
 
 
@@ -34,6 +36,7 @@ def sold_items(items: DataFrame, orders: DataFrame, *order_columns: str) -> Data
 
 
 def with_full_name(customers: DataFrame) -> DataFrame:
+    """Join first and last name with a space. A null part is skipped, so the result is never null."""
     return customers.withColumn("full_name", F.concat_ws(" ", "first_name", "last_name"))
 
 
@@ -97,6 +100,7 @@ def daily_sales(orders: DataFrame) -> DataFrame:
 
 
 def with_average_order_value(days: DataFrame) -> DataFrame:
+    """Add ``revenue`` divided by ``order_count``, in whole cents."""
     return days.withColumn("average_order_value", mean_in_cents(F.col("revenue"), F.col("order_count")))
 
 

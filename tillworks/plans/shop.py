@@ -25,9 +25,11 @@ class Shop:
         return Shop(lambda feed: self.records(feed).where(F.col("batch_no") <= batch_no))
 
     def accepted(self, cleaning: Cleaning) -> DataFrame:
+        """The rows of a silver table."""
         return self._table(cleaning.table, lambda: cleaning.accepted(self.records(cleaning.feed)))
 
     def rejected(self, cleaning: Cleaning) -> DataFrame:
+        """The invalid records of a feed, each with the first rule that it breaks."""
         return self._table(f"quarantine_{cleaning.feed.name}", lambda: cleaning.rejected(self.records(cleaning.feed)))
 
     def customers(self) -> DataFrame:

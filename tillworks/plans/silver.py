@@ -50,6 +50,7 @@ class Cleaning:
         return self.rules + self.expectations
 
     def standardized(self, records: DataFrame) -> DataFrame:
+        """Every record with its business columns in their standard form."""
         return records.withColumns(self.standard_columns())
 
     def judged(self, records: DataFrame) -> DataFrame:
@@ -57,9 +58,11 @@ class Cleaning:
         return self.standardized(records).withColumn(VALIDATION_ERROR, first_broken(self.rules))
 
     def rejected(self, records: DataFrame) -> DataFrame:
+        """The records that break a rule, repeats included."""
         return self.judged(records).where(F.col(VALIDATION_ERROR).isNotNull())
 
     def valid(self, records: DataFrame) -> DataFrame:
+        """The records that pass every rule and expectation, repeats included."""
         return drop_failing(self.standardized(records), self.checks).drop(*RESCUE_COLUMNS)
 
     def accepted(self, records: DataFrame) -> DataFrame:

@@ -17,10 +17,12 @@ Source = str | Warehouse
 
 
 def shop_in(spark: SparkSession, source: Source) -> Shop:
+    """The raw, silver and gold rows of either kind of source."""
     return Medallion(source).shop() if isinstance(source, Warehouse) else Shop(Exports(spark, source).records)
 
 
 def or_scratch(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
+    """The given warehouse, or a new one in the shared folder."""
     return warehouse or Warehouse.scratch(spark)
 
 
@@ -39,6 +41,7 @@ def follower_home(spark: SparkSession, source: Source, warehouse: Warehouse | No
 
 
 def landing_beside(warehouse: Warehouse, delivery_fields: bool = True) -> LandingZone:
+    """The landing folder of a query that is given none: a sibling of the warehouse's own."""
     return LandingZone(warehouse.spark, f"{warehouse.root}_landing", delivery_fields)
 
 

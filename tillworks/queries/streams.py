@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillworks.functions.money import money_as_double
+from tillworks.jobs.medallion import Medallion
 from tillworks.operators.frames import stack
 from tillworks.plans import silver
 from tillworks.queries.common import Source, follower_home, shop_in, silver_table
@@ -38,12 +39,15 @@ def stream_dedup_bounded(
 ) -> DataFrame:
     """Drop repeated order events while remembering each id for a limited time; count what came and what passed."""
     warehouse, records = follower_home(spark, source, warehouse, ORDERS), shop_in(spark, source).records(ORDERS)
-    replay = Replay(warehouse, "order_events", records, by=_LANDING_TIME)
+    if isinstance(source, Warehouse):
+        deliveries = [Medallion(source).bronze_stream(ORDERS)]
+    else:
+        replay = Replay(warehouse, "order_events", records, by=_LANDING_TIME)
+        deliveries = (replay.stream_up_to(end) for end in load_ends([records], loads, by=_LANDING_TIME))
     passed = StreamTable(warehouse, "fresh_order_events", "silver", "Valid order events that repeat no recent one.")
     with state_store_defaults(spark):
-        for end in load_ends([records], loads, by=_LANDING_TIME):
-            events = silver.ORDERS.valid(replay.stream_up_to(end))
-            passed.append_stream(drop_recent_repeats(events, ["order_id"], memory))
+        for stream in deliveries:
+            passed.append_stream(drop_recent_repeats(silver.ORDERS.valid(stream), ["order_id"], memory))
 
     received = silver.ORDERS.valid(records).select("order_id", "landed_at")
     both = stack([received, passed.read().select("order_id", F.lit(True).alias("passed"))])

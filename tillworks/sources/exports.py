@@ -22,18 +22,22 @@ class Exports:
     location: str
 
     def table(self, name: str) -> DataFrame:
+        """Any exported table, with the schema of its files."""
         return self.spark.read.parquet(self._path(name))
 
     def records(self, feed: Feed) -> DataFrame:
+        """A feed's records as delivered: typed, but not cleaned."""
         return self.spark.read.schema(ddl(feed.record_fields)).parquet(self._path(f"raw_{feed.name}"))
 
     def lines(self) -> DataFrame:
+        """The JSON lines of all feeds, each with its feed's name in ``entity``."""
         return self.spark.read.schema(ddl(_LINE_FIELDS)).parquet(self._path("landing_lines"))
 
     def lines_of(self, feed: Feed) -> DataFrame:
         return _of_feed(self.lines(), feed)
 
     def parsed_lines(self, feed: Feed) -> DataFrame:
+        """A feed's JSON lines as records with rescued data."""
         return parse_lines(self.lines_of(feed), feed.fields)
 
     def stream_records(self, feed: Feed) -> DataFrame:

@@ -25,6 +25,7 @@ class BucketableTable(LoadTable):
 
     @cached_property
     def buckets(self) -> int | None:
+        """The number of buckets, or None for a table without any."""
         wanted = self.spark.conf.get(f"{BUCKETS_SETTING}.{self.name}", None)
         if wanted and not self.exists() and not self.folder.numbers("buckets"):
             (self.folder / f"buckets={int(wanted)}").create()

@@ -91,6 +91,7 @@ class LoadTable(Table):
         return self.load(earlier[-1]) if earlier else None
 
     def last_load(self) -> int | None:
+        """The highest load number, or None if nothing is stored."""
         return max((part.last for part in self.parts()), default=None)
 
     def revision(self) -> str:
@@ -117,6 +118,7 @@ class LoadTable(Table):
         self.warehouse.publish_view(self.name, f"SELECT * FROM {files}", self.comment, self.properties)
 
     def parts(self) -> list[Part]:
+        """The subfolders that hold the table's rows, in load order."""
         return live_parts(self.folder)
 
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:

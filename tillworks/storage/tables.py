@@ -94,6 +94,7 @@ class StreamTable(Table):
         return self._scan(self._data)
 
     def stream(self) -> DataFrame:
+        """The table as a stream, which sees only the files that the sink has committed."""
         return self.spark.readStream.schema(self._columns or self.read().schema).parquet(str(self._data))
 
     def publish(self) -> None:
@@ -120,6 +121,7 @@ class SnapshotTable(Table):
         return self.read()
 
     def is_built_from(self, inputs: str) -> bool:
+        """Whether the current version was stored with these ``inputs``."""
         return (self._current() / _inputs_mark(inputs)).exists()
 
     def revision(self) -> str:

@@ -63,9 +63,11 @@ class Warehouse:
         return qualified_name(self.schema, table)
 
     def has(self, table: str) -> bool:
+        """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.sql_name(table))
 
     def read(self, table: str) -> DataFrame:
+        """A table as the catalog shows it to analysts."""
         return self.spark.table(self.sql_name(table))
 
     def properties(self, table: str) -> dict[str, str]:

@@ -44,14 +44,17 @@ class FeedTables:
         return flows | {self.quarantine: self.fill_quarantine} if self.cleaning.keeps_rejects else flows
 
     def fill_silver(self, bronze: DataFrame) -> None:
+        """Append the stream's valid records whose key has not been seen."""
         catch_up([self.cleaning.valid(bronze)], self.silver, self.silver.admit)
 
     def fill_quarantine(self, bronze: DataFrame) -> None:
+        """Append the stream's invalid records with the reason and the time."""
         # Rejects are rare. Without rebalancing, every input task would write a tiny file of them.
         rejects = self.cleaning.rejected(bronze).hint("rebalance")
         self.quarantine.append_stream(rejects.withColumn("_quarantined_at", F.current_timestamp()))
 
     def fill_rule_counts(self, bronze: DataFrame) -> None:
+        """Count how the stream's records fare under each rule, before any is dropped."""
         checks = self.cleaning.checks
         catch_up(
             [outcomes(self.cleaning.standardized(bronze), checks)],

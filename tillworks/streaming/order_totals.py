@@ -48,8 +48,9 @@ class OrderLateness:
 class HourlyRegionSales:
     """Orders, revenue and the largest order per UTC hour and customer region.
 
-    The join with the customer dimension runs inside each load, where Spark can split a hot customer.
-    Before a streaming aggregate it could not, since stateful queries are not planned adaptively.
+    An order counts for the region that ``customers`` shows when it arrives, and stays there if they move.
+    The join runs inside each load, where Spark can split a hot customer. Before a streaming aggregate it
+    could not, since stateful queries are not planned adaptively.
     """
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame):
@@ -59,6 +60,7 @@ class HourlyRegionSales:
         )
 
     def follow(self, orders: DataFrame) -> None:
+        """Add what a stream of silver orders has gained since the last call."""
         sales = gold.dated_sales(orders).select("customer_id", "order_timestamp", "order_total")
         catch_up([sales], self.table, self._add)
 
@@ -94,6 +96,7 @@ class SlidingSales:
         )
 
     def follow(self, orders: DataFrame) -> None:
+        """Add what a stream of silver orders has gained since the last call."""
         sales = gold.dated_sales(orders).select(*self.buyer_days.key, *ARRIVAL_ORDER, "order_total")
         catch_up([sales], self.table, self._add)
 

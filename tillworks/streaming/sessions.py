@@ -22,6 +22,7 @@ class OrderSessions:
         )
 
     def follow(self, orders: DataFrame) -> None:
+        """Add what a stream of silver orders has gained since the last call."""
         timed = orders.where(F.col("order_timestamp").isNotNull())
         catch_up([timed.select("customer_id", "order_timestamp", "order_total")], self.table, self._add)
 
