@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.comparison import expected_frame
@@ -114,17 +115,15 @@ def test_forecast_needs_two_weeks(spark, days, expected):
     assert rows_of(forecast_revenue(items, days_ahead=2), "forecast", "daily_trend") == expected
 
 
-def test_recommendations_beat_popularity_on_later_purchases(spark, sample_dir):
-    result = predictions.product_recommendations(spark, sample_dir).toPandas().sort_values("place")
-    purchases = expected_frame("sold_items", sample_dir).dropna(subset="order_date")
-    is_early = purchases.order_date < date(2025, 11, 1)
-    owned, later = (purchases[part].groupby("customer_id").product_id.apply(set) for part in (is_early, ~is_early))
-    buyers = purchases[is_early].groupby("product_id").customer_id.nunique()
-    popular = sorted(buyers.index, key=lambda product_id: (-buyers[product_id], product_id))
+def gain_over_popularity(result: pd.DataFrame, early: pd.DataFrame, late: pd.DataFrame) -> float:
+    """Check the form of the offers, and divide their hits by those of offering the ten most popular products."""
+    owned, later = (purchases.groupby("customer_id").product_id.apply(set).to_dict() for purchases in (early, late))
+    buyers = early.groupby("product_id").customer_id.nunique().to_dict()
+    popular = sorted(buyers, key=lambda product_id: (-buyers[product_id], product_id))
 
-    assert set(result.customer_id) == set(owned.index)
+    assert set(result.customer_id) == set(owned)
     hits = baseline_hits = 0
-    for customer_id, offers in result.groupby("customer_id"):
+    for customer_id, offers in result.sort_values("place").groupby("customer_id"):
         own, bought_later = owned[customer_id], later.get(customer_id, set())
         most_popular = [product_id for product_id in popular[: len(own) + 10] if product_id not in own][:10]
         assert list(offers.place) == list(range(1, len(most_popular) + 1))
@@ -132,7 +131,29 @@ def test_recommendations_beat_popularity_on_later_purchases(spark, sample_dir):
         assert own.isdisjoint(offers.product_id)
         hits += len(bought_later.intersection(offers.product_id))
         baseline_hits += len(bought_later.intersection(most_popular))
-    assert hits > 1.1 * baseline_hits
+    return hits / baseline_hits
+
+
+def test_recommendations_beat_popularity_on_later_purchases(spark, sample_dir):
+    result = predictions.product_recommendations(spark, sample_dir).toPandas()
+    purchases = expected_frame("sold_items", sample_dir).dropna(subset="order_date")
+    is_early = purchases.order_date < date(2025, 11, 1)
+    assert gain_over_popularity(result, purchases[is_early], purchases[~is_early]) > 1.5
+
+
+def test_faint_tastes_are_found_in_a_long_tail_of_products(spark):
+    random, popularity = np.random.default_rng(1), np.arange(1, 4001) ** -0.75
+
+    def purchases(count: int) -> pd.DataFrame:
+        """Four in ten purchases move to the nearest product of the customer's own taste, one of sixteen."""
+        customers = random.integers(8000, size=count)
+        products = random.choice(4000, count, p=popularity / popularity.sum())
+        to_taste = np.where(random.random(count) < 0.4, customers % 16 - products % 16, 0)
+        return pd.DataFrame({"customer_id": customers, "product_id": products + to_taste}).astype(str)
+
+    early, late = purchases(120_000), purchases(30_000)
+    result = recommend(spark.createDataFrame(pa.Table.from_pandas(early))).toArrow().to_pandas()
+    assert gain_over_popularity(result, early, late) > 1.2
 
 
 def test_recommendations_stop_only_when_candidates_run_out(spark):

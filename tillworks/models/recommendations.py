@@ -5,8 +5,9 @@ of its members bought them, and a customer gets the group's best products that t
 The work is linear in the purchases: no customer meets every product and no two products are paired.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,15 @@ from tillworks.operators.joins import lookup, with_keys_not_in
 from tillworks.operators.running import number_rows
 
 # Products are hashed to this many features, which bounds the profile of even the busiest customer.
-_FEATURES = 8192
+_FEATURES = 16_384
+
+# A product says something about taste only with this many buyers per group. Rarer ones can still be recommended.
+_BUYERS_PER_GROUP = 2
+
+# This share of each customer counts towards all groups alike, which keeps chance purchases from forming groups.
+_COMMON_TASTE = 0.4
+
+_PASSES = 8
 
 # A group's ranking leans on overall popularity as if it had this many average customers more.
 _PRIOR_CUSTOMERS = 20
@@ -38,21 +47,38 @@ def recommend(purchases: DataFrame, places: int = 10, groups: int = 16, seed: in
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def _taste_groups(owned: DataFrame, groups: int, seed: int) -> DataFrame:
-    """Each customer's group, by k-means on unit-length TF-IDF profiles, and their number of products."""
-    profiles = materialize(
-        owned.groupBy("customer_id").agg(
-            F.count("*").alias("owned"),
-            F.collect_set(F.pmod(F.xxhash64("product_id"), F.lit(8 * _FEATURES))).alias("products"),
-        )
+def _profiles(owned: DataFrame, groups: int) -> DataFrame:
+    """Per customer, the number of products ``owned`` and the telling ones among them as ``features``."""
+    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    telling = buyers.where(F.col("buyers") >= _BUYERS_PER_GROUP * groups).select(
+        "product_id", F.pmod(F.xxhash64("product_id"), F.lit(8 * _FEATURES)).alias("token")
+    )
+    profiles = lookup(owned, telling, ["product_id"]).groupBy("customer_id").agg(
+        F.count("*").alias("owned"), F.collect_set("token").alias("tokens")
     )
-    if profiles.isEmpty():
-        return profiles.select("customer_id", "owned", F.lit(0).alias("taste"))
-    points = HashingTF(inputCol="products", outputCol="bought", numFeatures=_FEATURES, binary=True).transform(profiles)
-    points = IDF(inputCol="bought", outputCol="weighted").fit(points).transform(points)
-    points = Normalizer(inputCol="weighted", outputCol="features").transform(points)
-    model = KMeans(k=groups, seed=seed, initMode="random", maxIter=12, solver="row", predictionCol="taste").fit(points)
-    return model.transform(points).select("customer_id", "owned", "taste")
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
+    return hashing.transform(profiles).drop("tokens")
+
+
+def _taste_groups(owned: DataFrame, groups: int, seed: int) -> DataFrame:
+    """Each customer's likeliest ``taste`` in a mixture of multinomials, and the number of products ``owned``.
+
+    The mixture is fitted by expectation maximization (Nigam et al., 2000). Starting from random groups, each
+    pass trains naive Bayes on the customers' shares in the groups and takes its predictions as the new shares.
+    """
+    # Profiles are small for the work that they cause, so they are spread by cores rather than by bytes.
+    profiles = materialize(_profiles(owned, groups).repartition(owned.sparkSession.sparkContext.defaultParallelism))
+    first_guess = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(groups))
+    members = profiles.withColumn("taste", first_guess)
+    shares = F.array(*((first_guess == taste).cast("double") for taste in range(groups)))
+
+    learner = NaiveBayes(labelCol="group", weightCol="weight", predictionCol="taste", smoothing=1e-6)
+    weight = (1 - _COMMON_TASTE) * F.col("share") + _COMMON_TASTE / groups
+    for _ in range(0 if profiles.isEmpty() else _PASSES):
+        examples = members.select("features", F.posexplode(shares).alias("group", "share"))
+        members = learner.fit(examples.withColumn("weight", weight)).transform(profiles)
+        shares = vector_to_array("probability")
+    return members.select("customer_id", "owned", F.col("taste").cast("int"))
 
 
 def _scores(owned: DataFrame, members: DataFrame, groups: int) -> DataFrame:
