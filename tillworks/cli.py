@@ -110,15 +110,21 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(args.rows, truncate=60)
 
 
+def _options_of(query: Query) -> dict[str, object]:
+    """The parameters that ``--set`` can change, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.default not in (None, each.empty)}
+
+
 def _query_option(query: Query, assignment: str) -> tuple[str, object]:
     name, _, text = assignment.partition("=")
-    parameter = inspect.signature(query).parameters.get(name)
-    if parameter is None or parameter.default in (None, parameter.empty):
+    options = _options_of(query)
+    if name not in options:
         raise UsageError(f"{query.__name__} has no option {name}")
     try:
-        return name, _parse_like(parameter.default, text)
+        return name, _parse_like(options[name], text)
     except ValueError as error:
-        raise UsageError(f"{name} takes a value like {parameter.default}") from error
+        raise UsageError(f"{name} takes a value like {options[name]}") from error
 
 
 def _parse_like(example: object, text: str) -> object:
@@ -139,6 +145,11 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _describe(query: Query) -> str:
+    options = ", ".join(_options_of(query))
+    return f"  {query.__name__}{f' (options: {options})' if options else ''}\n      {_summary(query)}"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
     parser.add_argument("--master", help="where Spark runs, such as local[*]; by default spark-submit decides")
@@ -178,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "--exports", "--schema", required=False)
     query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "queries:\n" + "\n".join(f"  {name:30}{_summary(each)}" for name, each in QUERIES.items())
+    query.epilog = "queries:\n" + "\n".join(map(_describe, QUERIES.values()))
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="a parameter of the query")
     sql = command("sql", _sql, "--schema")

@@ -22,35 +22,55 @@ _TRIAL_SECRET = "public value for trial runs"
 
 
 def line_total_check(spark: SparkSession, source: Source) -> DataFrame:
-    """Recompute every item record's line total from quantity and price, and compare it with the stated one."""
+    """Find the item records whose stated total is not quantity times price.
+
+    Gold trusts the stated totals, so this is where a source's arithmetic gets checked. One row per raw record,
+    with both totals and a verdict.
+    """
     return money_as_double(audits.check_line_totals(shop_in(spark, source).records(ORDER_ITEMS)))
 
 
 def audit_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the repeated business keys of each raw feed, and how many of them carry conflicting content."""
+    """Measure per feed how much deduplication has to do, and how often it has to choose.
+
+    Repeats that agree are harmless. ``conflicting_groups`` counts the keys whose records differ, where the
+    order of arrival decides what silver shows.
+    """
     shop = shop_in(spark, source)
     return stack(profiling.duplicate_keys(feed, shop.records(feed)) for feed in FEEDS)
 
 
 def audit_orphan_references(spark: SparkSession, source: Source) -> DataFrame:
-    """List the customers, orders and products that silver rows name but silver lacks, with the money affected."""
+    """Find the ids that orders and items point to in vain, and the money that hangs on each.
+
+    Such rows have null attributes in the facts. ``quarantined`` tells a rejected parent from one never sent.
+    """
     return money_as_double(audits.orphan_references(shop_in(spark, source)))
 
 
 def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare each order's header total with the sum of its items."""
+    """Find the orders whose items do not add up to their total, as fees, coupons and lost lines cause.
+
+    This explains why daily sales, from headers, differ from product revenue, from items. One row per order.
+    """
     shop = shop_in(spark, source)
     return money_as_double(audits.reconcile_order_totals(shop.orders(), shop.items()))
 
 
 def quarantine_resolution(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which quarantined order records the source later corrected and which still need attention."""
+    """Turn the order quarantine into a work list: each reject is settled, still open or without an id.
+
+    A reject is settled if a valid record of its order came before or after it.
+    """
     shop = shop_in(spark, source)
     return audits.resolve_quarantine(shop.rejected(silver.ORDERS), shop.orders())
 
 
 def feed_column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Profile every business column of the raw feeds: nulls, blanks, distinct values, skew and length."""
+    """Describe each column of the raw feeds, as a basis for writing rules and spotting hot keys.
+
+    One row per feed and column, with exact counts of nulls, blanks, distinct values and the commonest value.
+    """
     shop = shop_in(spark, source)
     return stack(profiling.column_profile(feed, shop.records(feed)) for feed in FEEDS)
 
@@ -58,7 +78,10 @@ def feed_column_profile(spark: SparkSession, source: Source) -> DataFrame:
 def batch_health_monitor(
     spark: SparkSession, source: Source, max_reject_rate: float = 0.15, max_growth: float = 1.5
 ) -> DataFrame:
-    """Watch each feed's deliveries for missing batches, bursts of rejects and jumps in volume."""
+    """Raise an alert for each delivery that is absent, full of rejects or much larger than usual.
+
+    One row per feed and batch. 'Usual' is the mean size of the feed's four batches before.
+    """
     shop = shop_in(spark, source)
     feeds = {cleaning: shop.records(cleaning.feed) for cleaning in silver.CLEANINGS}
     return profiling.batch_health(feeds, max_reject_rate, max_growth)
@@ -82,10 +105,10 @@ def sensitive_pattern_scan(spark: SparkSession, data_dir: str, allowlist: Allowl
 def masked_customers(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, secret: str | None = None
 ) -> DataFrame:
-    """Publish the customer dimension for analysts, with names and email addresses masked.
+    """Store the customer dimension without names, emails and cities, but with a pseudonym for each email.
 
-    The secret comes from the argument or else from ``spark.tillworks.masking.secret``. Only a trial
-    run, which names no warehouse to publish in, may go without one.
+    The secret comes from the argument or else from ``spark.tillworks.masking.secret``. Only a trial run, which
+    names no warehouse to publish in, may go without one.
     """
     secret = secret or spark.conf.get(MASKING_SECRET_SETTING, None)
     if not secret:
@@ -93,5 +116,5 @@ def masked_customers(
             raise ValueError(f"Pass a secret or set {MASKING_SECRET_SETTING}")
         logger.warning("%s is not set; the tokens of this trial run can be guessed", MASKING_SECRET_SETTING)
         secret = _TRIAL_SECRET
-    table = SnapshotTable(or_scratch(spark, warehouse), "masked_customers", "gold", "Customers without personal data.")
+    table = SnapshotTable(or_scratch(spark, warehouse), "masked_customers", "gold", "Customers under pseudonyms.")
     return table.replace(sensitive.mask_customers(shop_in(spark, source).dim_customer(), secret))

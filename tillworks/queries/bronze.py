@@ -18,7 +18,11 @@ from tillworks.streaming.layers import FeedTables
 
 
 def land_source_batches(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Land the four feeds as JSON-lines batches and give control totals of each batch, read back from the files."""
+    """Turn the exports into landed JSON-lines files, and total what can be read back from them.
+
+    One row per feed and batch with its records, nulls and characters of text. Comparing those with the source
+    proves that nothing was lost on the way.
+    """
     landing = landing_beside(or_scratch(spark, warehouse))
     land_feeds(landing, Exports(spark, data_dir).records)
     return stack(profiling.batch_totals(feed, landing.read(feed)) for feed in FEEDS)
@@ -65,11 +69,19 @@ def landing_reconciliation(spark: SparkSession, data_dir: str, warehouse: Wareho
 
 
 def rescued_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report schema drift: which fields each feed had rescued, why, how often and in which batches."""
+    """Show where the sources have drifted from the schemas, so that either can be put right.
+
+    One row per feed, field and problem (wrong type, wrong case, unknown field or malformed line), with the
+    lines affected and the batches in which it began and was last seen.
+    """
     exports = Exports(spark, data_dir)
     return drift.field_report({feed: exports.parsed_lines(feed) for feed in FEEDS})
 
 
 def rescued_orders_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover order values from rescued data and validate the repaired records again."""
+    """Show which orders with rescued fields could be saved, without touching bronze.
+
+    Quoted totals and fields named in the wrong case fill the null columns. Each row tells how many were filled
+    and which rule, if any, the repaired record still breaks.
+    """
     return drift.repair_orders(Exports(spark, data_dir).parsed_lines(ORDERS))

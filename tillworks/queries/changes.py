@@ -42,14 +42,21 @@ def dim_customer_upsert(
 def dim_product_upsert(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
-    """Merge the product feed load by load into a dimension that follows price and status changes."""
+    """Merge the product feed load by load into a table of each product's newest version.
+
+    ``dim_product`` stays at a product's first record; this table shows today's price beside that first one.
+    """
     return _merged(CurrentProducts, spark, source, warehouse, loads)
 
 
 def order_status_upsert(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
-    """Merge order events load by load into each order's current status and total, ignoring replays."""
+    """Merge order events load by load into a table of each order's latest state.
+
+    Silver never sees a later cancellation; this table does. An event with a status and total that the order has
+    had before is taken for a replay, so it cannot undo a newer one.
+    """
     return money_as_double(_merged(CurrentOrders, spark, source, warehouse, loads))
 
 
@@ -70,7 +77,10 @@ def fact_order_items_upsert(
 def customer_history(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
-    """Merge the customer feed load by load into a Type 2 history, slotting in versions that come out of order."""
+    """Merge the customer feed load by load into periods in which each customer's details stayed the same.
+
+    Periods follow ``updated_at``, not arrival, so a late version may split a stored one.
+    """
     return _merged(CustomerHistory, spark, source, warehouse, loads)
 
 
@@ -89,13 +99,19 @@ def customer_metrics_changes(spark: SparkSession, source: Source, since_batch: i
 
 
 def orders_with_customer_as_of(spark: SparkSession, source: Source) -> DataFrame:
-    """Attribute each order to where its customer lived at order time, beside the current region."""
+    """Give each order its customer's city and region of that moment, and their region today.
+
+    ``fact_orders`` moves a customer's whole past along with them; this does not.
+    """
     shop = shop_in(spark, source)
     return point_in_time.orders_with_customer_as_of(shop.orders(), shop.customers())
 
 
 def sale_price_against_list(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure each sold item's discount against the list price in force when its order was placed."""
+    """Show how far below the list price of its day each sold item went.
+
+    One row per item. The discount is negative for a sale above list, and null if no price was in force.
+    """
     shop = shop_in(spark, source)
     versions = shop.accepted(silver.PRODUCT_VERSIONS)
     return money_as_double(point_in_time.discounts_against_list(shop.items(), shop.orders(), versions))

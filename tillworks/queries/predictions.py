@@ -15,27 +15,39 @@ from tillworks.queries.common import Source, shop_in
 
 
 def customer_segments(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
-    """Learn customer segments from recency, order count and lifetime value."""
+    """Cluster the buyers by how lately, how often and for how much they buy, for targeting campaigns.
+
+    The numbers of the segments carry no meaning of their own.
+    """
     return money_as_double(segment_customers(shop_in(spark, source).customer_metrics(), segments))
 
 
 def repeat_purchase_model(spark: SparkSession, source: Source, cutoff: date = date(2025, 10, 1)) -> DataFrame:
-    """Learn from the sales before a cutoff how likely each customer is to order again within 90 days of it."""
+    """Give each customer the probability of an order within 90 days of the cutoff.
+
+    The model sees only sales before the cutoff. ``bought_again`` is what then happened, for judging it.
+    """
     return money_as_double(predict_repeat_purchases(shop_in(spark, source).orders(), cutoff))
 
 
 def category_revenue_forecast(spark: SparkSession, source: Source, days_ahead: int = 28) -> DataFrame:
-    """Fit a trend with weekday effects to each category's daily revenue and forecast the next days."""
+    """Project each category's daily revenue beyond the last sale, from its weekly pattern and its trend."""
     return forecast_revenue(shop_in(spark, source).fact_order_items(), days_ahead)
 
 
 def product_recommendations(
     spark: SparkSession, source: Source, cutoff: date = date(2025, 11, 1), places: int = 10
 ) -> DataFrame:
-    """Learn from the purchases before a cutoff which new products to recommend to each customer."""
+    """Suggest to each customer the products that others of their taste bought and they did not.
+
+    Only purchases before the cutoff are used, so later ones can judge the suggestions.
+    """
     return recommend(shop_in(spark, source).sold_items().where(F.col("order_date") < cutoff), places)
 
 
 def product_category_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Learn product categories from product names, to fill missing categories and flag doubtful ones."""
+    """Guess each product's category from its name, without looking at its own label.
+
+    The guess fills in a missing category. Where it contradicts a given one, that is worth a second look.
+    """
     return predict_categories(shop_in(spark, source).dim_product())

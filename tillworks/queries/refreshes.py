@@ -27,7 +27,11 @@ logger = logging.getLogger(__name__)
 
 
 def medallion_job_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Land the feeds, refresh all layers and validate them; then list each table's quality and row count."""
+    """Run the routine job from exports to validated gold, and list the tables that it left.
+
+    One row per table with its quality and row count. Failed checks show in ``run_passed`` instead of raising; a
+    scheduler should call ``run_job``, which does raise.
+    """
     warehouse = or_scratch(spark, warehouse)
     try:
         run_job(Exports(spark, data_dir).records, landing_beside(warehouse), warehouse)
@@ -53,7 +57,11 @@ def _refreshed(spark: SparkSession, source: Source) -> Warehouse:
 
 
 def validate_outputs(spark: SparkSession, source: Source) -> DataFrame:
-    """Check that a refresh left all tables, rows in the key ones, rejects in quarantine and unique order ids."""
+    """Tell whether a refresh left a usable warehouse, with one row per check and table.
+
+    All tables must exist, the central ones have rows, the quarantines have caught something and no order id
+    occurs twice. ``validate`` runs the same checks as a gate.
+    """
     return check_outputs(spark, _refreshed(spark, source).schema)
 
 
@@ -63,7 +71,11 @@ def refresh_run_log(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def refresh_from_json_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Refresh all layers from dirty JSON text and list the rows of the three KPI tables."""
+    """Take raw JSON text all the way to the KPIs, whatever is wrong with its lines.
+
+    A malformed line becomes a record of nulls and is rejected in silver. The result lists the rows of all three
+    KPI tables, each with its date, customer or product as ``subject``.
+    """
     medallion = Medallion(or_scratch(spark, warehouse))
     medallion.refresh(Exports(spark, data_dir).stream_parsed_lines)
     subject_and_amount = {
@@ -85,7 +97,10 @@ def _land_and_refresh(warehouse: Warehouse, data_dir: str, delivered: Column) ->
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, first_batches: int = 26) -> DataFrame:
-    """Refresh after the first batches land, after the rest land and after nothing lands; show each table's growth."""
+    """Show how each table grows over three runs: after the first batches, after the rest and after nothing.
+
+    Each run starts from the stored progress alone, so the last one must change no table.
+    """
     warehouse = Warehouse.scratch(spark)
     _land_and_refresh(warehouse, data_dir, F.col("batch_no") <= first_batches)
     _land_and_refresh(warehouse, data_dir, F.col("batch_no") > first_batches)
@@ -98,7 +113,11 @@ def incremental_refresh(spark: SparkSession, data_dir: str, first_batches: int =
 
 
 def full_refresh(spark: SparkSession, data_dir: str, withdrawn_batch: int = 31) -> DataFrame:
-    """Withdraw a faulty batch of orders, rebuild the order tables and compare daily sales before and after."""
+    """Show what withdrawing a faulty batch of orders does to daily sales.
+
+    The order tables are rebuilt as if the batch had never come, so an order first accepted from it now comes
+    from its next valid record or is gone. One row per date, with the figures before and after.
+    """
     warehouse = Warehouse.scratch(spark)
     landing, medallion = landing_beside(warehouse), Medallion(warehouse)
 

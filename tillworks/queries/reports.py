@@ -14,18 +14,18 @@ from tillworks.storage.warehouse import Warehouse
 
 
 def daily_sales_sorted(spark: SparkSession, source: Source) -> DataFrame:
-    """List daily sales from newest to oldest, numbered in both directions."""
+    """Put daily sales in order from the newest day, numbered from both ends."""
     return money_as_double(sales.days_in_order(shop_in(spark, source).daily_sales()))
 
 
 def products_by_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """List all sold products from the highest revenue to the lowest."""
+    """Rank every product that sold, the highest revenue first and ties by id."""
     performance = shop_in(spark, source).product_performance().drop("order_count")
     return money_as_double(sales.league_table(performance, "revenue", "product_id"))
 
 
 def customers_by_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
-    """List all customers from the highest lifetime value to the lowest."""
+    """Rank every customer, the highest spending first and ties by id."""
     metrics = shop_in(spark, source).customer_metrics().drop("region", "most_recent_order_date")
     return money_as_double(sales.league_table(metrics, "lifetime_value", "customer_id"))
 
@@ -48,58 +48,72 @@ def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Report item sales by month, customer region and product category, with subtotals and a grand total."""
+    """Total units, orders and revenue from the whole shop down to month, region and category.
+
+    ``level`` is the number of those three that a row is grouped by, which tells a subtotal's nulls from real
+    ones.
+    """
     shop = shop_in(spark, source)
     return money_as_double(sales.rollup(shop.items(), shop.fact_orders(), shop.dim_product()))
 
 
 def top_products_per_category(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:
-    """Name each month's best-selling products in every category."""
+    """Pick the products that earned most in each category and month."""
     shop = shop_in(spark, source)
     return money_as_double(products.monthly_best_sellers(shop.sold_items(), shop.dim_product(), places))
 
 
 def payment_status_mix(spark: SparkSession, source: Source) -> DataFrame:
-    """Tabulate orders by month and payment method against status, with the cancellation rate."""
+    """Count each month's orders per payment method and status, to see which methods get cancelled most."""
     return money_as_double(sales.payment_status_mix(shop_in(spark, source).orders()))
 
 
 def daily_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Give daily revenue on a gapless calendar with month-to-date total, seven-day mean and weekly change."""
+    """Prepare daily revenue for a chart: quiet days as 0, a running monthly total and two weekly comparisons."""
     return money_as_double(sales.daily_trend(shop_in(spark, source).daily_sales()))
 
 
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow monthly customer cohorts: how many buy again in each later month, and for how much."""
+    """Show what share of the customers won in each month comes back in each later one, and what they spend."""
     return money_as_double(customers.cohort_retention(shop_in(spark, source).orders()))
 
 
 def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """Score every buying customer from 1 to 5 on recency, frequency and money spent."""
+    """Place each buyer in a fifth of all buyers by last order, number of orders and spending.
+
+    5 is best. The fifths are exact, and customers with equal values get equal scores.
+    """
     return money_as_double(customers.rfm_scores(shop_in(spark, source).customer_metrics()))
 
 
 def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the accounts connected through shared email addresses, with each group's combined lifetime value."""
+    """Find the accounts that probably belong to one person, because a chain of shared emails links them.
+
+    One row per account, with its cluster's lowest id, size and total spending.
+    """
     shop = shop_in(spark, source)
     return money_as_double(customers.identity_clusters(shop.customers(), shop.customer_metrics()))
 
 
 def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
-    """Class products as A, B or C by their cumulative share of revenue."""
+    """Mark the products that make the first 80 % of revenue as A, the next 15 % as B and the rest as C."""
     return money_as_double(products.abc_classes(shop_in(spark, source).product_performance()))
 
 
 def unsold_active_products(
     spark: SparkSession, source: Source, report_date: date = date(2025, 12, 31), min_idle_days: int = 90
 ) -> DataFrame:
-    """List the active products that have not sold lately, or ever."""
+    """Find the products that are on sale but have been idle for so many days, as candidates for delisting."""
     shop = shop_in(spark, source)
     return products.idle_products(shop.sold_items(), shop.dim_product(), report_date, min_idle_days)
 
 
 def products_bought_together(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
-    """Find the pairs of products that share orders, with confidence and lift."""
+    """Count the orders that any two products share, for cross-selling.
+
+    Confidence is the share of one product's orders that hold the other. A lift above 1 means that they meet
+    more often than their popularity explains.
+    """
     shop = shop_in(spark, source)
     return baskets.product_pairs(shop.items(), shop.orders(), min_orders)
 
@@ -107,13 +121,19 @@ def products_bought_together(spark: SparkSession, source: Source, min_orders: in
 def frequent_product_sets(
     spark: SparkSession, source: Source, min_orders: int = 10, min_support: float = 0.001
 ) -> DataFrame:
-    """Find all sets of products, of any size, that are often ordered together, as candidates for bundles."""
+    """Find the combinations of two or more products that recur often enough to be sold as a bundle.
+
+    A set must be in at least ``min_orders`` orders and in the share ``min_support`` of all orders.
+    """
     shop = shop_in(spark, source)
     return baskets.product_sets(shop.items(), shop.orders(), min_orders, min_support)
 
 
 def approx_active_customers(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Estimate distinct buyers per day, week, month and overall from small stored daily summaries."""
+    """Count buyers for any day, week or month and for all time, to about one percent.
+
+    Each day's buyers are stored as a sketch, so longer periods need no second pass over the orders.
+    """
     table = SnapshotTable(or_scratch(spark, warehouse), "daily_buyer_sketches", "gold", "Sketches of daily buyers.")
     return sketches.active_customers(table.replace(sketches.daily_buyer_sketches(shop_in(spark, source).orders())))
 
@@ -121,12 +141,12 @@ def approx_active_customers(spark: SparkSession, source: Source, warehouse: Ware
 def approx_order_value_quantiles(
     spark: SparkSession, source: Source, percents: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
-    """Estimate the median and upper percentiles of order value per customer region."""
+    """Show what a typical and a large order are worth in each region, without sorting the orders."""
     return sketches.order_value_quantiles(shop_in(spark, source).fact_orders(), percents)
 
 
 def approx_hot_keys(spark: SparkSession, source: Source, min_share: float = 0.01) -> DataFrame:
-    """Find the products and customers that dominate the raw feeds, with approximate counts."""
+    """Name the product and customer ids that hold a large share of the raw records and so skew joins."""
     shop = shop_in(spark, source)
     return sketches.hot_keys(shop.records(ORDER_ITEMS), "product_id", min_share).unionByName(
         sketches.hot_keys(shop.records(ORDERS), "customer_id", min_share)

@@ -21,7 +21,10 @@ from tillworks.streaming.layers import FeedTables
 
 
 def standardize_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Standardize every product record and name the first rule that it breaks."""
+    """Show every product record in its standard form, with the verdict that silver would pass on it.
+
+    Nothing is dropped here, which makes this the place to look when a product is missing downstream.
+    """
     table = StreamTable(
         or_scratch(spark, warehouse), "standardized_products", "silver", "All product records with their verdict."
     )
@@ -30,7 +33,10 @@ def standardize_products(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 
 def silver_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep each valid customer version once, so that repeats go but no update is lost."""
+    """Store each version of a customer once, as it first arrived.
+
+    The key includes ``updated_at``: deduplicating by id alone would lose every later change of address.
+    """
     table = silver_table(data_dir, silver.CUSTOMERS, or_scratch(spark, warehouse))
     return table.read().select("record_id", *CUSTOMERS.fields)
 
@@ -44,7 +50,10 @@ def silver_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 
 def silver_product_versions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep each valid product version once, so that price and status changes survive deduplication."""
+    """Store each version of a product once, as it first arrived.
+
+    Unlike ``silver_products`` this keeps later prices, so it can tell what a product cost at any time.
+    """
     table = silver_table(data_dir, silver.PRODUCT_VERSIONS, or_scratch(spark, warehouse))
     return table.read().select("record_id", *PRODUCTS.fields)
 
@@ -71,17 +80,20 @@ def _quarantine(warehouse: Warehouse, cleaning: silver.Cleaning, data_dir: str)
 
 
 def quarantine_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep the customer records that lack an id, for investigation."""
+    """Set aside the customer records without an id, repeats included, so that the source can be asked."""
     return _quarantine(or_scratch(spark, warehouse), silver.CUSTOMERS, data_dir)
 
 
 def quarantine_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep every rejected product record with the first rule that it breaks."""
+    """Set aside the invalid product records, repeats included, each with the first thing wrong with it."""
     return _quarantine(or_scratch(spark, warehouse), silver.PRODUCTS, data_dir)
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep every rejected order record with the first rule that it breaks."""
+    """Set aside the invalid order records, each with the first thing wrong with it.
+
+    A record stays here even after the source corrects it; ``quarantine_resolution`` tells which are settled.
+    """
     return money_as_double(_quarantine(or_scratch(spark, warehouse), silver.ORDERS, data_dir))
 
 
@@ -107,7 +119,10 @@ def expectation_metrics(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 def silver_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Refresh the whole silver layer and account for every record as rejected, repeated or kept."""
+    """Bring all silver and quarantine tables up to date, and show where each feed's records went.
+
+    One row per feed, whose rejected, repeated and kept rows add up to its input.
+    """
     medallion = Medallion(or_scratch(spark, warehouse))
     medallion.refresh_silver(Exports(spark, data_dir).stream_records)
     return stack(_account_for(tables) for tables in medallion.feeds.values())

@@ -37,7 +37,11 @@ def stream_dedup_bounded(
     memory: str = "21 days",
     loads: int = DEFAULT_LOADS,
 ) -> DataFrame:
-    """Drop repeated order events while remembering each id for a limited time; count what came and what passed."""
+    """Filter repeats out of the order stream with state that does not grow for ever.
+
+    An id is remembered for at least ``memory`` of landing time, so a much later repeat may pass. One row per
+    order, with the events received and let through.
+    """
     warehouse, records = follower_home(spark, source, warehouse, ORDERS), shop_in(spark, source).records(ORDERS)
     if isinstance(source, Warehouse):
         deliveries = [Medallion(source).bronze_stream(ORDERS)]
@@ -59,7 +63,10 @@ def stream_dedup_bounded(
 
 
 def stream_late_orders(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Measure how late the accepted orders of each batch arrived, dropping none."""
+    """Count per batch the orders that came over a week after their date, before it, or without one.
+
+    This tells how long a day's sales go on changing after they are first published.
+    """
     warehouse = follower_home(spark, source, warehouse, ORDERS)
     lateness = OrderLateness(warehouse)
     lateness.follow(silver_table(source, silver.ORDERS, warehouse).stream())
@@ -67,7 +74,10 @@ def stream_late_orders(spark: SparkSession, source: Source, warehouse: Warehouse
 
 
 def stream_hourly_region_sales(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Enrich the order stream with the customer dimension and keep hourly sales per region."""
+    """Maintain orders, revenue and the largest order for every UTC hour and customer region.
+
+    Orders of unknown customers count as 'Unassigned'.
+    """
     warehouse = follower_home(spark, source, warehouse, ORDERS)
     hourly = HourlyRegionSales(warehouse, shop_in(spark, source).dim_customer())
     hourly.follow(silver_table(source, silver.ORDERS, warehouse).stream())
@@ -77,7 +87,10 @@ def stream_hourly_region_sales(spark: SparkSession, source: Source, warehouse: W
 def stream_sliding_sales(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, days: int = 7
 ) -> DataFrame:
-    """Keep seven-day orders, distinct buyers and revenue, advancing daily, over the order stream."""
+    """Maintain orders, exact distinct buyers and revenue for every run of so many consecutive days.
+
+    Distinct buyers cannot be added up from daily figures, which is why these periods have a table of their own.
+    """
     warehouse = follower_home(spark, source, warehouse, ORDERS)
     sliding = SlidingSales(warehouse, days)
     sliding.follow(silver_table(source, silver.ORDERS, warehouse).stream())
@@ -85,7 +98,10 @@ def stream_sliding_sales(
 
 
 def stream_order_item_match(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Match the item stream with the order stream, waiting up to 14 days for whichever side comes later."""
+    """Pair each item with its order if the two landed within 14 days of each other.
+
+    One row per item, matched or not, with the seconds that it waited for its order.
+    """
     warehouse = follower_home(spark, source, warehouse, ORDER_ITEMS, ORDERS)
     fills = [partial(silver_table, source, cleaning, warehouse) for cleaning in (silver.ORDER_ITEMS, silver.ORDERS)]
     matches = ItemOrderMatch(warehouse)
@@ -94,7 +110,10 @@ def stream_order_item_match(spark: SparkSession, source: Source, warehouse: Ware
 
 
 def stream_order_sessions(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Group each customer's orders that are at most 30 minutes apart, to find split or doubled checkouts."""
+    """Chain each customer's orders that lie at most 30 minutes apart.
+
+    One row per session. One with several orders is often a single checkout that was split or sent twice.
+    """
     warehouse = follower_home(spark, source, warehouse, ORDERS)
     sessions = OrderSessions(warehouse)
     sessions.follow(silver_table(source, silver.ORDERS, warehouse).stream())
@@ -107,7 +126,10 @@ def stream_customer_milestones(
     warehouse: Warehouse | None = None,
     milestones: Sequence[int] = DEFAULT_MILESTONES,
 ) -> DataFrame:
-    """Keep each customer's running lifetime value and emit an event when it reaches a milestone."""
+    """Record the order with which each customer's spending first reaches each milestone.
+
+    An event is stored once and never changes, so a loyalty scheme can act on it.
+    """
     warehouse = follower_home(spark, source, warehouse, ORDERS)
     tracker = CustomerMilestones(warehouse, milestones)
     tracker.follow(silver_table(source, silver.ORDERS, warehouse).stream())
@@ -136,7 +158,10 @@ def _follow_in_loads(
 def stream_customer_metrics(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
-    """Maintain the customer KPIs load by load as customers and orders arrive, in either order."""
+    """Keep ``gold_customer_metrics`` current without recomputing it, by updating the customers of each load.
+
+    Orders that come before their customer wait, and are then counted as ``early_orders`` too.
+    """
     warehouse = follower_home(spark, source, warehouse, CUSTOMERS, ORDERS)
     kpis = CustomerKpis(warehouse)
     _follow_in_loads(kpis.follow, (silver.CUSTOMERS, silver.ORDERS), source, warehouse, loads)
@@ -146,7 +171,10 @@ def stream_customer_metrics(
 def stream_product_performance(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
-    """Maintain the product KPIs load by load as items, orders and products arrive, in any order."""
+    """Keep ``gold_product_performance`` current without recomputing it, by updating the products of each load.
+
+    Items wait for their order however long, and a late product record fills in its name.
+    """
     warehouse = follower_home(spark, source, warehouse, ORDER_ITEMS, ORDERS, PRODUCTS)
     kpis = ProductKpis(warehouse)
     _follow_in_loads(kpis.follow, (silver.ORDER_ITEMS, silver.ORDERS, silver.PRODUCTS), source, warehouse, loads)
