@@ -36,6 +36,15 @@ def test_validation_sets_the_exit_status(spark, folder, capsys):
     assert "exists on silver_orders" in capsys.readouterr().err
 
 
+def test_running_the_job_again_writes_nothing_but_its_log(spark, folder):
+    def data_files() -> set[Path]:
+        return {path for path in folder.rglob("part-*") if not {"refresh_run_log", "_pending"} & set(path.parts)}
+
+    before = data_files()
+    assert main(["run", f"--exports={folder}/exports", f"--landing={folder}/landing", *tables(folder)], spark) == 0
+    assert data_files() == before
+
+
 def test_stored_tables_answer_sql_and_named_queries(spark, folder, tmp_path):
     main(["sql", "SELECT revenue FROM gold_daily_sales", *tables(folder), f"--output={tmp_path}/sql"], spark)
     assert rows_of(spark.read.parquet(f"{tmp_path}/sql")) == [(35,)]

@@ -60,6 +60,14 @@ def test_an_interrupted_job_resumes_although_its_source_has_grown(spark, awkward
     side_by_side(run)
 
 
+def test_a_job_that_follows_a_stream_refuses_loads_numbered_by_batch(spark, awkward_dir, warehouse):
+    exports, job = Exports(spark, awkward_dir), CurrentCustomers(warehouse)
+    job.follow(exports.stream_records)
+    assert_matches_sql(job.read(), sql.statement("dim_customer_upsert"), awkward_dir)
+    with pytest.raises(ValueError, match="follows a stream"):
+        job.merge_new_batches(exports.records)
+
+
 def test_loads_cover_the_new_batches_in_ascending_ranges(spark):
     records = frame(spark, ORDERS, [order("o1", batch_no) for batch_no in range(1, 11)])
     assert load_ends([records], 3) == [4, 7, 10]

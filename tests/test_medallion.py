@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.failures import fail_at
-from tests.records import at, customer, frame, item, order, product, rows_of
+from tests.records import at, customer, frame, item, order, product, rows_of, write_exports
 from tillworks.feeds import ORDERS
 from tillworks.jobs.medallion import Medallion, run_job
 from tillworks.jobs.validation import REQUIRED_TABLES, ChecksFailed, validate
 from tillworks.queries.changes import order_status_upsert
+from tillworks.queries.silver import expect_or_drop_products
 from tillworks.queries.streams import stream_order_sessions
 from tillworks.sources.exports import Exports
 from tillworks.sources.landing import LandingZone
@@ -118,6 +119,13 @@ def test_failed_checks_are_all_named(spark, warehouse):
         validate(spark, warehouse.schema)
 
 
+def test_an_expectation_given_as_text_drops_rows_and_records_the_counts(spark, warehouse, tmp_path):
+    exports = write_exports(tmp_path, products=[product(f"p{price}", unit_price=price) for price in (5, 50, None)])
+    cheap = expect_or_drop_products(spark, exports, warehouse, name="cheap", condition="unit_price < 10")
+    assert rows_of(cheap, "product_id") == [("p5",)]
+    assert rows_of(warehouse.read("expectation_log"), "rule_name", "passed", "failed") == [("cheap", 1, 2)]
+
+
 def test_each_run_takes_only_new_files_and_logs_what_it_did(spark, warehouse, tmp_path):
     for new_files in ([order("o1"), order(None)], [order("o1", 2), order("o2", 2), order("o3", 2)], []):
         drop_files(tmp_path, "orders", new_files)
