@@ -2,19 +2,24 @@
 
 Lengths are rounded to a few classes, and every way to fill a sequence with a few classes is listed. Non-negative
 least squares finds how often to repeat each such pattern so as to use up the histogram (Krell et al., 2021). The
-rounded repeats are filled with true lengths, and the pieces left over go, longest first, into the tightest gap
-that takes them. Equal sequences are handled together, so time and size depend on the capacity, not on the corpus.
+rounded repeats are filled with true lengths that waste no token, and the fit is repeated on what is left. The last
+pieces go, longest first, into the tightest gap that takes them. Equal sequences are handled together, so time and
+size depend on the capacity, not on the corpus.
 """
 
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Container, Iterator, Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
 LENGTH_CLASSES = 64
 
+# The length classes of the pieces in one sequence, in descending order.
+Pattern = tuple[int, ...]
+
 
 class Layout(NamedTuple):
     """``repeats`` equal sequences, each with runs of (length, number of pieces) and then ``room`` unused tokens."""
@@ -43,35 +48,34 @@ class _Stock:
 
 def plan_layouts(histogram: Mapping[int, int], capacity: int, depth: int = 4) -> list[Layout]:
     """Layouts that hold exactly the pieces of a histogram, from patterns of at most ``depth`` pieces."""
-    classes, stock = min(LENGTH_CLASSES, capacity), _Stock(histogram)
-    demand = np.zeros(classes + 1)
-    for length, count in stock.counts.items():
-        demand[round(length * classes / capacity)] += count
-    layouts = []
-    for pattern, repeats in fit_patterns(demand, depth).items():
-        # The last slot takes whatever fits best, which makes up for the rounding of the others.
-        limits = [(size + 0.5) * capacity / classes for size in pattern[:-1]] + [capacity]
-        layouts += _fill_pattern(limits, round(repeats), stock, capacity)
+    stock, layouts, unfillable = _Stock(histogram), [], set()
+    while wanted := _wanted_patterns(stock, capacity, depth, unfillable):
+        for pattern, (slots, repeats) in wanted.items():
+            filled = list(_fill_pattern(slots, repeats, stock, capacity))
+            layouts += filled
+            if sum(layout.repeats for layout in filled) < repeats:
+                unfillable.add(pattern)
     return _add_residuals(layouts, stock, capacity)
 
 
-def patterns_of(total: int, depth: int, largest: int) -> Iterator[tuple[int, ...]]:
-    """Every descending sum of at most ``depth`` terms up to ``largest`` that gives ``total``."""
-    if total == 0:
-        yield ()
-    elif depth * largest >= total:
-        for first in range(min(total, largest), 0, -1):
-            yield from ((first, *rest) for rest in patterns_of(total - first, depth - 1, first))
+def patterns_of(room: float, depth: int, sizes: Sequence[float]) -> Iterator[Pattern]:
+    """Every way to fill a room with at most ``depth`` classes, given by their mean sizes in descending order."""
+    for place, size in enumerate(sizes):
+        if round(size) == round(room):
+            yield (round(size),)
+        elif depth > 1 and size < room <= depth * size + 1:
+            yield from ((round(size), *rest) for rest in patterns_of(room - size, depth - 1, sizes[place:]))
 
 
-def fit_patterns(demand: np.ndarray, depth: int) -> dict[tuple[int, ...], float]:
-    """The repeats of full patterns that come closest to using ``demand[size]`` pieces of each size."""
-    classes = len(demand) - 1
-    patterns = list(patterns_of(classes, depth, classes))
-    usage = np.array([np.bincount(pattern, minlength=classes + 1) for pattern in patterns]).T
+def fit_patterns(demand: Mapping[float, int], room: int, depth: int, barred: Container = ()) -> dict[Pattern, float]:
+    """The repeats of full patterns that come closest to using so many pieces of each class's mean size."""
+    patterns = [each for each in patterns_of(room, depth, sorted(demand, reverse=True)) if each not in barred]
+    if not patterns:
+        return {}
+    usage = np.array([np.bincount(pattern, minlength=room + 1) for pattern in patterns]).T[list(map(round, demand))]
     # Misfit is measured in tokens: short pieces are easy to place afterwards, and long ones are not.
-    weights = np.arange(classes + 1) / classes
-    repeats = non_negative_least_squares(usage * weights[:, None], demand * weights)
+    sizes = np.array(list(demand))
+    repeats = non_negative_least_squares(usage * sizes[:, None], sizes * list(demand.values()))
     return {patterns[number]: float(repeats[number]) for number in np.flatnonzero(repeats)}
 
 
@@ -94,22 +98,46 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
         solution, misfit = free, lower
 
 
-def _fill_pattern(limits: list[float], repeats: int, stock: _Stock, capacity: int) -> Iterator[Layout]:
-    """Give each slot the longest piece within its limit, for as many sequences in a row as the stock allows."""
-    while repeats:
-        runs, room = Counter(), capacity
-        for limit in limits:
-            if length := stock.longest_within(min(limit, room)):
-                stock.take(length, 1)
-                runs[length] += 1
-                room -= length
-        if not runs:
-            return
-        further = min(repeats - 1, *(stock.counts[length] // pieces for length, pieces in runs.items()))
-        for length, pieces in runs.items():
-            stock.take(length, pieces * further)
-        yield Layout(room, 1 + further, tuple(runs.items()))
-        repeats -= 1 + further
+def _wanted_patterns(stock: _Stock, capacity: int, depth: int, barred: Container) -> dict[Pattern, tuple[list, int]]:
+    """The patterns that best fit the stock, each with the true lengths for its slots and its rounded repeats."""
+    classes = min(LENGTH_CLASSES, capacity)
+    lengths_of_class = [[] for _ in range(classes + 1)]
+    for length in sorted(+stock.counts, key=lambda length: (-stock.counts[length], -length)):
+        lengths_of_class[round(length * classes / capacity)].append(length)
+    demand = {}
+    for lengths in filter(None, lengths_of_class[1:]):
+        counts = [stock.counts[length] for length in lengths]
+        demand[float(np.average(lengths, weights=counts)) * classes / capacity] = sum(counts)
+    return {
+        pattern: ([lengths_of_class[size] for size in pattern], round(repeats))
+        for pattern, repeats in fit_patterns(demand, classes, depth, barred).items()
+        if round(repeats)
+    }
+
+
+def _fill_pattern(slots: list[list[int]], repeats: int, stock: _Stock, capacity: int) -> Iterator[Layout]:
+    """Take up to so many full sequences from the stock, each choice of lengths as often as the stock allows."""
+    fills = _exact_fills(slots[:-1], stock, capacity)
+    while repeats and (runs := Counter(next(fills, ()))):
+        if times := min(repeats, *(stock.counts[length] // pieces for length, pieces in runs.items())):
+            for length, pieces in runs.items():
+                stock.take(length, pieces * times)
+            repeats -= times
+            yield Layout(0, times, tuple(runs.items()))
+
+
+def _exact_fills(slots: list[list[int]], stock: _Stock, room: int) -> Iterator[tuple[int, ...]]:
+    """Lengths still in stock that fill the room to the last token: one of each slot, and then whichever is missing.
+
+    That last one makes up for the rounding of the others.
+    """
+    if not slots:
+        yield from [(room,)] if stock.counts[room] else []
+        return
+    for length in slots[0]:
+        rests = _exact_fills(slots[1:], stock, room - length)
+        while stock.counts[length] and (rest := next(rests, None)):
+            yield length, *rest
 
 
 def _add_residuals(layouts: list[Layout], stock: _Stock, capacity: int) -> list[Layout]:
