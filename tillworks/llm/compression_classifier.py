@@ -1,11 +1,12 @@
 """A quality score from how much better a text compresses with good examples than with bad ones.
 
 One Zstandard dictionary is built from texts labelled good and one from texts labelled bad. A text's evidence is
-the difference of its two compressed sizes over their sum. A logistic curve, fitted on labelled texts that neither
+the difference of its two compressed sizes over their sum. A rising curve, fitted on labelled texts that neither
 dictionary has seen, turns the evidence into the probability of the good label.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -22,35 +23,41 @@ from tillworks.operators.joins import with_keys_in
 _LEVEL = 3
 # Zstandard's own default for the size of a dictionary.
 _DICTIONARY_BYTES = 112_640
+# Texts are compressed in blocks. Further into a text, its own beginning would outweigh either dictionary.
+_BLOCK_BYTES = 512
 # One sampled text in this many calibrates the score; the others build the dictionaries.
 _CALIBRATION_FOLDS = 3
 
+Curve = tuple[tuple[float, float], ...]
+
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two dictionaries of bounded size, and the line that gives the log-odds of the good label from the evidence."""
+    """Two dictionaries of bounded size, and the (evidence, probability) points between which scores are read off."""
 
     good_dictionary: bytes
     bad_dictionary: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
+    curve: Curve
 
 
-class _Evidence:
-    """Weighs texts with compressors that are set up in the task that uses them."""
+class _Scorer:
+    """Scores texts with compressors that are set up in the task that uses them."""
 
     def __init__(self, classifier: CompressionClassifier):
         self._dictionaries = classifier.good_dictionary, classifier.bad_dictionary
+        self._curve = np.array(classifier.curve).T
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         dictionaries = map(zstandard.ZstdCompressionDict, self._dictionaries)
         return [zstandard.ZstdCompressor(_LEVEL, dictionary, write_dict_id=False) for dictionary in dictionaries]
 
-    def __call__(self, text: str) -> tuple[float]:
+    def __call__(self, text: str) -> tuple[float, float]:
         data = text.encode()
-        with_good, with_bad = (len(compressor.compress(data)) for compressor in self._compressors)
-        return ((with_bad - with_good) / (with_bad + with_good),)
+        blocks = [data[start : start + _BLOCK_BYTES] for start in range(0, len(data) or 1, _BLOCK_BYTES)]
+        with_good, with_bad = (sum(map(len, map(compressor.compress, blocks))) for compressor in self._compressors)
+        evidence = (with_bad - with_good) / (with_bad + with_good)
+        return evidence, float(np.interp(evidence, *self._curve))
 
 
 def train_classifier(
@@ -75,22 +82,19 @@ def train_classifier(
     chosen = bounded_sample(labelled, texts_per_label, "id", per="label")
     sample = materialize(texts.join(F.broadcast(chosen), "id").distinct())
     populations = dict(sample.select("label", "population").distinct().collect())
-    prior = float(np.log((populations.get(1, 0) + 1) / (populations.get(0, 0) + 1)))
+    prior = (populations.get(1, 0) + 1) / (sum(populations.values()) + 2)
 
     # Splitting by text keeps the copies of a text on one side.
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     start = F.pmod(F.hash("text"), F.greatest(F.char_length("text") - passage_chars + 1, F.lit(1))) + 1
     passages = sample.where(~calibrates).select("label", F.substring("text", start, passage_chars)).distinct().collect()
     good, bad = ([passage for label, passage in passages if label == wanted] for wanted in (1, 0))
-    classifier = CompressionClassifier(_build_dictionary(good), _build_dictionary(bad), intercept=prior)
+    classifier = CompressionClassifier(_build_dictionary(good), _build_dictionary(bad), curve=((0.0, prior),))
 
     points = sorted(score_texts(sample.where(calibrates), classifier).select("evidence", "label").collect())
     if not (good and bad and len({label for _, label in points}) == 2):
         return classifier
-    evidence, is_good = np.array(points).T
-    slope, intercept = _fit_logistic(evidence, is_good == 1)
-    sampled_prior = np.log(is_good.sum() / (1 - is_good).sum())
-    return replace(classifier, slope=float(slope), intercept=float(intercept + prior - sampled_prior))
+    return replace(classifier, curve=_rising_curve(points, populations))
 
 
 def score_texts(docs: DataFrame, classifier: CompressionClassifier, text_column: str = "text") -> DataFrame:
@@ -99,9 +103,8 @@ def score_texts(docs: DataFrame, classifier: CompressionClassifier, text_column:
     Null and empty texts have no evidence either way and get the score for 0. Long texts are compressed whole,
     repeated rows stay, and columns with the added names are replaced. Nothing is shuffled.
     """
-    weighed = with_computed_columns(docs, whole_text(text_column), "evidence double", per_text(_Evidence(classifier)))
-    log_odds = F.col("evidence") * classifier.slope + classifier.intercept
-    return weighed.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    scorer = per_text(_Scorer(classifier))
+    return with_computed_columns(docs, whole_text(text_column), "evidence double, score double", scorer)
 
 
 def _build_dictionary(passages: Sequence[str]) -> bytes:
@@ -114,20 +117,20 @@ def _build_dictionary(passages: Sequence[str]) -> bytes:
         return b"\n".join(samples)[:_DICTIONARY_BYTES]
 
 
-def _fit_logistic(evidence: np.ndarray, is_good: np.ndarray) -> np.ndarray:
-    """Slope and intercept by Platt's method, whose softened targets keep both finite on separable data."""
-    n_good, n_bad = is_good.sum(), (~is_good).sum()
-    targets = np.where(is_good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    design = np.column_stack([evidence, np.ones(len(evidence))])
-
-    def loss(line: np.ndarray) -> float:
-        return np.sum(np.logaddexp(0, design @ line) - targets * (design @ line))
+def _rising_curve(points: Sequence[tuple[float, int]], populations: Mapping[int, int]) -> Curve:
+    """Centred isotonic regression of label on evidence, for points in ascending order.
 
-    line = np.zeros(2)
-    while True:
-        chances = (1 + np.tanh(design @ line / 2)) / 2
-        step = np.linalg.lstsq((design.T * chances * (1 - chances)) @ design, design.T @ (targets - chances))[0]
-        better = min((line + step / 2**halvings for halvings in range(8)), key=loss)
-        if loss(line) - loss(better) < 1e-9:
-            return line
-        line = better
+    Each point stands for its share of its label's population. As in Platt scaling, labels are softened by how few
+    examples there are, so that no score claims certainty.
+    """
+    sampled = Counter(label for _, label in points)
+    softened = {1: 1 - 1 / (sampled[1] + 2), 0: 1 / (sampled[0] + 2)}
+    means, weights = [], []
+    for evidence, label in points:
+        mean, weight = np.array([evidence, softened[label]]), populations[label] / sampled[label]
+        while means and (means[-1] >= mean - 1e-12).any():
+            mean = np.average([means.pop(), mean], axis=0, weights=[weights[-1], weight])
+            weight += weights.pop()
+        means.append(mean)
+        weights.append(weight)
+    return tuple(tuple(mean.tolist()) for mean in means)
