@@ -117,7 +117,9 @@ def _wanted_patterns(stock: _Stock, capacity: int, depth: int, barred: Container
 
 def _fill_pattern(slots: list[list[int]], repeats: int, stock: _Stock, capacity: int) -> Iterator[Layout]:
     """Take up to so many full sequences from the stock, each choice of lengths as often as the stock allows."""
-    fills = _exact_fills(slots[:-1], stock, capacity)
+    # The last slot has to take what it gets, so it goes to the class that is least dominated by one length.
+    by_dominance = sorted(slots, key=lambda slot: -stock.counts[slot[0]] / (sum(map(stock.counts.get, slot)) + 1))
+    fills = _exact_fills(by_dominance[:-1], stock, capacity, exhausted=set())
     while repeats and (runs := Counter(next(fills, ()))):
         if times := min(repeats, *(stock.counts[length] // pieces for length, pieces in runs.items())):
             for length, pieces in runs.items():
@@ -126,18 +128,19 @@ def _fill_pattern(slots: list[list[int]], repeats: int, stock: _Stock, capacity:
             yield Layout(0, times, tuple(runs.items()))
 
 
-def _exact_fills(slots: list[list[int]], stock: _Stock, room: int) -> Iterator[tuple[int, ...]]:
+def _exact_fills(slots: list[list[int]], stock: _Stock, room: int, exhausted: set) -> Iterator[tuple[int, ...]]:
     """Lengths still in stock that fill the room to the last token: one of each slot, and then whichever is missing.
 
-    That last one makes up for the rounding of the others.
+    That last one makes up for the rounding of the others. Stock only shrinks, so no dead end is searched twice.
     """
     if not slots:
         yield from [(room,)] if stock.counts[room] else []
-        return
-    for length in slots[0]:
-        rests = _exact_fills(slots[1:], stock, room - length)
-        while stock.counts[length] and (rest := next(rests, None)):
-            yield length, *rest
+    elif (len(slots), room) not in exhausted:
+        for length in slots[0]:
+            rests = _exact_fills(slots[1:], stock, room - length, exhausted)
+            while stock.counts[length] and (rest := next(rests, None)):
+                yield length, *rest
+        exhausted.add((len(slots), room))
 
 
 def _add_residuals(layouts: list[Layout], stock: _Stock, capacity: int) -> list[Layout]:
