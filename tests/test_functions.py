@@ -71,7 +71,8 @@ def test_months_are_counted_by_the_calendar(spark):
 
 
 def test_only_a_space_starts_a_new_word(spark):
-    cases = {"oAK  tray": "Oak  Tray", "o'neil-x\ty": "O'neil-x\ty", "éCRU ü ǆ": "Écru ü Ǆ", "": "", None: None}
+    cases = {"oAK  tray": "Oak  Tray", "o'neil-x\ty": "O'neil-x\ty", "éCRU ü ǆ": "Écru ü ǅ", "": "", None: None}
+    cases |= {"ßig ẞIG ﬁr": "Ssig Ssig Fir", "ΟΔΟΣ Σ": "Οδος Σ"}
     assert evaluate(spark, capitalize_words("text"), "text string", list(cases)) == list(cases.values())
 
 

@@ -19,14 +19,8 @@ def or_default(text: Column | str, default: str) -> Column:
 
 
 def capitalize_words(text: Column | str) -> Column:
-    """Lower-case text, then upper-case its first character and each one after a space.
-
-    ``initcap`` uses title case, which differs from upper case for letters such as ß and ǆ,
-    so it only serves ASCII text.
-    """
-    words = F.split(F.lower(text), " ")
-    capitalized = F.transform(words, lambda word: F.concat(F.upper(F.left(word, F.lit(1))), F.substr(word, F.lit(2))))
-    return F.when(F.octet_length(text) == F.length(text), F.initcap(text)).otherwise(F.array_join(capitalized, " "))
+    """Lower-case text, then title-case its first character and each one after a space, so that ß becomes Ss."""
+    return F.initcap(F.lower(text))
 
 
 def parse_flag(flag: Column) -> Column:
