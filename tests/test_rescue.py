@@ -9,7 +9,7 @@ import pytest
 from tests.comparison import assert_matches_sql, run_sql
 from tillworks.feeds import FEEDS
 from tillworks.operators.frames import small_frame
-from tillworks.operators.rescue import RESCUED_DATA, parse_lines
+from tillworks.operators.rescue import RESCUED_DATA, parse_lines, promote_rescued
 from tillworks.queries import sql
 from tillworks.queries.catalog import QUERIES
 
@@ -28,12 +28,19 @@ def test_fitting_values_are_taken_as_they_are(spark):
         ("id", "true", "true"),
         ("id", '{"x": [1]}', '{"x":[1]}'),
         ("id", "null", None),
+        ("id", "12345678901234567890.123", "12345678901234567890.123"),
+        ("id", "1e999", "1e999"),
+        ("id", '"1.50"', "1.50"),
+        ("id", '[1.50, true, "2.0"]', '[1.50,true,"2.0"]'),
         ("units", "-2147483648", -(2**31)),
         ("price", "3", 3.0),
         ("price", "-1.5e2", -150.0),
         ("at", '"2025-06-01T12:00:00Z"', noon),
         ("at", '"2025-06-01T12:00:00"', noon),
         ("at", '"2025-06-01T12:00Z"', noon),
+        ("at", '"20250601T120000Z"', noon),
+        ("at", '"20250601T1400+0200"', noon),
+        ("at", '"2025-06-01T12:00:00,5Z"', noon.replace(microsecond=500_000)),
         ("at", '"2025-06-01T07:00:00.000001-05:00"', noon.replace(microsecond=1)),
     ]
     rows = parsed(spark, [f'{{"{name}": {text}}}' for name, text, _ in cases])
@@ -56,6 +63,22 @@ def test_a_misfit_is_rescued_and_leaves_its_neighbours_intact(spark):
         assert row == {**dict.fromkeys(FIELDS), "id": "a", "rescued_fields": name, "malformed": False}
 
 
+def test_rescued_numbers_keep_their_own_spelling(spark):
+    lines = ['{"units":2.0}', '{"units":1' + "0" * 40 + "}", '{"x":[1e999,-0,{"y":0.10}],"z":"\\"1, true"}']
+    assert [row[RESCUED_DATA] for row in parsed(spark, lines)] == lines
+    [beside_a_repeated_name] = parsed(spark, ['{"x":{"a":1,"a":2},"y":7,"z":true}'])
+    assert json.loads(beside_a_repeated_name[RESCUED_DATA]) == {"x": '{"a":1,"a":2}', "y": 7, "z": True}
+
+
+def test_promoting_rescued_fields_equals_parsing_with_them_from_the_start(spark):
+    lines = ['{"id":"a","grams":5,"wrap":true}', '{"grams":5.0,"wrap":"true","units":"x"}', '{"Grams":1,"wrap":0}']
+    rows = small_frame(spark, enumerate([*lines, "{}", '{"grams":1']), "number int, line string")
+    further = {"grams": "int", "wrap": "boolean"}
+    promoted = promote_rescued(parse_lines(rows, FIELDS), further).collect()
+    assert promoted == parse_lines(rows, FIELDS | further).collect()
+    assert [(row.grams, row.wrap) for row in promoted] == [(5, True)] + [(None, None)] * 4
+
+
 def test_rescued_names_are_sorted_by_code_point_and_nulls_are_never_rescued(spark):
     [row] = parsed(spark, ['{"🌿": 1, "z": 1, "Ｚ": 1, "Z": 1, "nothing": null, "units": null}'])
     assert row["rescued_fields"] == "Z,z,Ｚ,🌿"

@@ -5,6 +5,7 @@ leaves its neighbours intact and is kept, with its value, in ``_rescued_data``.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,22 @@ from tillworks.feeds import ddl
 
 RESCUED_DATA = "_rescued_data"
 RESCUE_COLUMNS = ("rescued_fields", "malformed", RESCUED_DATA)
+FIELD_TYPES = ("string", "int", "bigint", "double", "boolean", "timestamp")
 
-# An ISO-8601 date and time, and the offset that may follow it.
+# An ISO-8601 date and time, the offset that may follow it, and the forms without separators or with a decimal comma.
 _ISO_DATE_TIME = r"(?:\d{4}|[+-]\d{4,6})-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_ISO_RESPELLINGS = {
+    r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)": "$1-$2-$3T$4:$5:$6",
+    r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)": "$1-$2-$3T$4:$5",
+    ",": ".",
+}
+
+# Everything up to the next JSON number or boolean outside a string, and then that literal.
+_UP_TO_LITERAL = r"""\G((?:[^"\dtf-]++|"(?:[^"\\]++|\\.)*+")*+)"""
+_LITERAL = r"(true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+# How a text field starts if Spark may have printed a number in it anew.
+_MAYBE_REPRINTED = r"""\A(?:-?\d+\.\d|-0\z|"-?Infinity|[\[{])"""
 
 
 def parse_lines(lines: DataFrame, fields: Mapping[str, str], allow_non_finite: bool = False) -> DataFrame:
@@ -26,7 +39,8 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str], allow_non_finite: b
     * ``malformed``: the line is not exactly one JSON object; all its fields are then null.
     * ``_rescued_data``: those fields as a JSON object, or the whole of a malformed line.
 
-    Names match case-sensitively, JSON nulls count as absent and blank lines give no row.
+    Names match case-sensitively, JSON nulls count as absent and blank lines give no row. Numbers that are
+    rescued, or given for a text field, keep their own spelling.
     ``allow_non_finite`` lets doubles be spelled NaN or Infinity, as Spark writes them.
     """
     line, options = F.col("line"), _parser_options(allow_non_finite)
@@ -36,26 +50,48 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str], allow_non_finite: b
         was_taken = F.coalesce(*(F.when(name == own, taken.isNotNull()) for own, taken in values.items()), F.lit(False))
         return ~was_taken & value.isNotNull() & ~F.is_variant_null(value)
 
+    is_reprinted = {name: values[name].rlike(_MAYBE_REPRINTED) for name in fields if fields[name] == "string"}
+    is_complete = _has_no_more_than(line, sum(value.isNotNull().cast("int") for value in values.values()))
+    is_explained = reduce(lambda so_far, doubt: so_far & ~doubt.eqNullSafe(True), is_reprinted.values(), is_complete)
+
+    def exact(name: str) -> Column:
+        if name not in is_reprinted:
+            return values[name]
+        own_text = _with_bare_literals(F.col("_fields")[name].cast("string"), line)
+        return F.when(is_reprinted[name], own_text).otherwise(values[name])
+
     # Most lines are fully explained by the typed parse; only the others are parsed a second time.
     parsed = (
         lines.where(has_content(line))
         .withColumn("_values", _read_fields(line, fields, options))
         .withColumn("_values", F.struct(*(_convert(values[name], fields[name]).alias(name) for name in fields)))
-        .withColumn("_explained", _has_no_more_than(line, sum(v.isNotNull().cast("int") for v in values.values())))
-        .withColumn("_misfits", F.when(~F.col("_explained"), F.map_filter(_all_fields(line, options), is_misfit)))
+        .withColumn("_explained", is_explained)
+        .withColumn("_fields", F.when(~F.col("_explained"), _all_fields(line, options)))
+        .withColumn("_misfits", F.map_filter("_fields", is_misfit))
         .withColumn("malformed", ~F.col("_explained") & F.col("_misfits").isNull())
     )
     malformed, has_misfits = F.col("malformed"), F.size("_misfits") > 0
     misfit_names = F.array_join(F.sort_array(F.array_distinct(F.map_keys("_misfits"))), ",")
     return parsed.select(
         *lines.drop("line").columns,
-        *(F.when(~malformed, value).alias(name) for name, value in values.items()),
+        *(F.when(~malformed, exact(name)).alias(name) for name in fields),
         F.when(has_misfits, misfit_names).alias("rescued_fields"),
         malformed,
-        F.when(malformed, line).when(has_misfits, F.to_json("_misfits")).alias(RESCUED_DATA),
+        F.when(malformed, line).when(has_misfits, _with_bare_literals(F.to_json("_misfits"), line)).alias(RESCUED_DATA),
     )
 
 
+def promote_rescued(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Parsed rows as they would be had ``parse_lines`` known further fields, worked out from their rescued data."""
+    has_misfits, was_malformed = F.col("rescued_fields").isNotNull(), F.col("_was_malformed")
+    lines = rows.withColumn("line", F.when(has_misfits, F.col(RESCUED_DATA)).otherwise("{}"))
+    lines = lines.withColumnsRenamed({"malformed": "_was_malformed", RESCUED_DATA: "_whole"}).drop("rescued_fields")
+    rescued = F.when(was_malformed, F.col("_whole")).otherwise(F.col(RESCUED_DATA))
+    promoted = parse_lines(lines, fields).withColumns({"malformed": was_malformed, RESCUED_DATA: rescued})
+    place = rows.columns.index("rescued_fields")
+    return promoted.select(*rows.columns[:place], *fields, *rows.columns[place:])
+
+
 def has_content(line: Column) -> Column:
     """Whether a line holds more than spaces and tabs, and so counts as a record."""
     return F.ltrim(line, F.lit(" \t")) != ""
@@ -88,13 +124,18 @@ def _convert(value: Column, sql_type: str) -> Column:
 
 def _iso_timestamp(text: Column) -> Column:
     """A timestamp from ISO-8601 text, taken as UTC if it has no offset; null for anything else."""
+    respelled = reduce(lambda so_far, rule: F.regexp_replace(so_far, *rule), _ISO_RESPELLINGS.items(), text)
+    usual = F.when(text.rlike(rf"\A{_ISO_DATE_TIME}{_ISO_OFFSET}\z"), text.try_cast("timestamp"))
+    return F.coalesce(usual, F.transform(F.array(respelled), _extended_timestamp)[0])
+
+
+def _extended_timestamp(text: Column) -> Column:
     zoned = (
         F.when(text.rlike(rf"\A{_ISO_DATE_TIME}{_ISO_OFFSET}\z"), text)
         .when(text.rlike(rf"\A{_ISO_DATE_TIME}\z"), F.concat(text, F.lit("Z")))
     )
     # Spark's cast only takes an offset that follows the seconds.
-    with_seconds = F.regexp_replace(zoned, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    return F.coalesce(zoned.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    return F.regexp_replace(zoned, r"(T\d\d:\d\d)(?!:)", "$1:00").try_cast("timestamp")
 
 
 def _has_no_more_than(line: Column, value_count: Column) -> Column:
@@ -114,10 +155,13 @@ def _all_fields(line: Column, options: dict[str, str]) -> Column:
 
     Spark ignores text after the first JSON value, so the line is parsed inside an array that must
     continue with a mark. The mark is the line's hash, which the line cannot imitate. Variants refuse
-    nested objects that repeat a name; such lines keep their values as text.
+    nested objects that repeat a name; such lines keep their objects and arrays as text.
+
+    Spark would print numbers anew, so numbers and booleans are parsed as strings that start with the mark.
     """
-    mark = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"'), mark, F.lit('":0}]'))
+    mark = _mark(line)
+    quoted = F.regexp_replace(line, F.lit(_UP_TO_LITERAL + _LITERAL), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    wrapped = F.concat(F.lit("["), quoted, F.lit(',{"'), mark, F.lit('":0}]'))
     objects = F.coalesce(
         F.from_json(wrapped, "array<map<string, variant>>", options),
         F.from_json(wrapped, "array<map<string, string>>", options).cast("array<map<string, variant>>"),
@@ -128,3 +172,12 @@ def _all_fields(line: Column, options: dict[str, str]) -> Column:
 
     # Passing the parse through a lambda evaluates it once, however often the lambda uses it.
     return F.transform(F.array(objects), sole_object)[0]
+
+
+def _mark(line: Column) -> Column:
+    return F.concat(F.lit("#"), F.hex(F.xxhash64(line)), F.lit("#"))
+
+
+def _with_bare_literals(json_text: Column, line: Column) -> Column:
+    """Undo the quoting of numbers and booleans by ``_all_fields``."""
+    return F.regexp_replace(json_text, F.concat(F.lit(r'(?:\\?")?'), _mark(line), F.lit(r'([\w.+-]+)(?:\\?")?')), "$1")
