@@ -79,9 +79,20 @@ def running_in_ranges(
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, group: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group, or of the whole table, from 1 in a total order."""
-    counted = running_in_ranges(rows, group, order, **{name: Earlier.count()})
-    return counted.withColumn(name, F.zeroifnull(name) + 1)
+    """Number the rows of each group, or of the whole table, from 1 in a total order, with one shuffle.
+
+    Each range is sorted and counts its own rows. What a group has in earlier ranges is added afterwards.
+    """
+    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    place = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    ranged = materialize(ranged.withColumns({"_group": F.struct(*group) if group else F.lit(0), **place}))
+    piece = ["_group", "_range"]
+    pieces = ranged.groupBy(piece).agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
+    pieces = running_in_window(pieces, ["_group"], ["_range"], _earlier=Earlier.sum(F.col("_rows")))
+    # Without groups there is just one row per range to broadcast.
+    numbered = ranged.join(pieces if group else F.broadcast(pieces), piece)
+    number = F.zeroifnull("_earlier") + F.col("_position") - F.col("_first") + 1
+    return numbered.select(*rows.columns, number.alias(name))
 
 
 def crowded_keys(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame | None:
