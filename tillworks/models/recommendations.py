@@ -5,10 +5,9 @@ of its members bought them, and a customer gets the group's best products that t
 The work is linear in the purchases: no customer meets every product and no two products are paired.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.dedup import top_per_key
@@ -16,16 +15,14 @@ from tillworks.operators.frames import materialize
 from tillworks.operators.joins import lookup, with_keys_not_in
 from tillworks.operators.running import number_rows
 
-# Products are hashed to this many features, which bounds the profile of even the busiest customer.
-_FEATURES = 16_384
-
-# A product says something about taste only with this many buyers per group. Rarer ones can still be recommended.
-_BUYERS_PER_GROUP = 2
+# A product's buyers are read as if it had this many more, of average taste. A rare product thus says little.
+_PRIOR_BUYERS = 8
 
-# This share of each customer counts towards all groups alike, which keeps chance purchases from forming groups.
-_COMMON_TASTE = 0.4
+# This share of anyone's purchases is put down to chance, so that no single one can rule a group out.
+_CHANCE_PURCHASES = 0.1
 
-_PASSES = 8
+# Fitting ends once a pass improves the mean log-likelihood by less than this share of it.
+_TOLERANCE = 0.03
 
 # A group's ranking leans on overall popularity as if it had this many average customers more.
 _PRIOR_CUSTOMERS = 20
@@ -39,7 +36,7 @@ def recommend(purchases: DataFrame, places: int = 10, groups: int = 16, seed: in
     ``score`` estimates the share of the customer's taste group that buys the product.
     """
     owned = materialize(purchases.select("customer_id", "product_id").distinct())
-    members = materialize(_taste_groups(owned, groups, seed))
+    members = _taste_groups(owned, groups, seed)
     rankings = number_rows(_scores(owned, members, groups), [F.desc("score"), "product_id"], "rank", ["taste"])
 
     offers = lookup(_ranks_to_try(members, places), rankings, ["taste", "rank"], "inner")
@@ -47,38 +44,51 @@ def recommend(purchases: DataFrame, places: int = 10, groups: int = 16, seed: in
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def _profiles(owned: DataFrame, groups: int) -> DataFrame:
-    """Per customer, the number of products ``owned`` and the telling ones among them as ``features``."""
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    telling = buyers.where(F.col("buyers") >= _BUYERS_PER_GROUP * groups).select(
-        "product_id", F.pmod(F.xxhash64("product_id"), F.lit(8 * _FEATURES)).alias("token")
-    )
-    profiles = lookup(owned, telling, ["product_id"]).groupBy("customer_id").agg(
-        F.count("*").alias("owned"), F.collect_set("token").alias("tokens")
-    )
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(profiles).drop("tokens")
-
-
 def _taste_groups(owned: DataFrame, groups: int, seed: int) -> DataFrame:
     """Each customer's likeliest ``taste`` in a mixture of multinomials, and the number of products ``owned``.
 
-    The mixture is fitted by expectation maximization (Nigam et al., 2000). Starting from random groups, each
-    pass trains naive Bayes on the customers' shares in the groups and takes its predictions as the new shares.
+    The mixture is fitted to all purchases by expectation maximization, from random groups until it converges. Both
+    the customers' shares in the groups and the products' weights are tables with one column per group.
     """
-    # Profiles are small for the work that they cause, so they are spread by cores rather than by bytes.
-    profiles = materialize(_profiles(owned, groups).repartition(owned.sparkSession.sparkContext.defaultParallelism))
+    tastes = [f"taste_{number}" for number in range(groups)]
     first_guess = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(groups))
-    members = profiles.withColumn("taste", first_guess)
-    shares = F.array(*((first_guess == taste).cast("double") for taste in range(groups)))
-
-    learner = NaiveBayes(labelCol="group", weightCol="weight", predictionCol="taste", smoothing=1e-6)
-    weight = (1 - _COMMON_TASTE) * F.col("share") + _COMMON_TASTE / groups
-    for _ in range(0 if profiles.isEmpty() else _PASSES):
-        examples = members.select("features", F.posexplode(shares).alias("group", "share"))
-        members = learner.fit(examples.withColumn("weight", weight)).transform(profiles)
-        shares = vector_to_array("probability")
-    return members.select("customer_id", "owned", F.col("taste").cast("int"))
+    shares = owned.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    shares = shares.withColumns({taste: (first_guess == number).cast("double") for number, taste in enumerate(tastes)})
+    market_shares, fit, gain = dict.fromkeys(tastes, 1 / groups), -math.inf, math.inf
+    while gain >= _TOLERANCE * max(abs(fit), _TOLERANCE):
+        shares = materialize(_next_shares(owned, shares, market_shares))
+        purchases = (F.zeroifnull(F.sum(F.col("owned") * F.col(taste))) + 1 for taste in tastes)
+        new_fit, *purchases = shares.agg(F.zeroifnull(F.avg("fit")), *purchases).first()
+        market_shares = {taste: count / sum(purchases) for taste, count in zip(tastes, purchases, strict=True)}
+        fit, gain = new_fit, new_fit - fit
+    likeliest = F.array_position(F.array(tastes), F.array_max(F.array(tastes))) - 1
+    return shares.select("customer_id", "owned", likeliest.cast("int").alias("taste"))
+
+
+def _next_shares(owned: DataFrame, shares: DataFrame, market_shares: dict[str, float]) -> DataFrame:
+    """Each customer's shares in the groups, judged by who else bought their products, and how well that ``fit``.
+
+    Leaving the customer out of a product's weights keeps a rare product from merely confirming their last guess.
+    """
+    purchases = lookup(owned, shares.select("customer_id", *market_shares), ["customer_id"], "inner")
+    weights = purchases.groupBy("product_id").agg(
+        F.count("*").alias("buyers"), *(F.sum(taste).alias(f"buyers_of_{taste}") for taste in market_shares)
+    )
+
+    def log_likelihood(taste: str) -> Column:
+        others = (F.col(f"buyers_of_{taste}") - F.col(taste)) / market_shares[taste]
+        lift = (others + _PRIOR_BUYERS) / (F.col("buyers") - 1 + _PRIOR_BUYERS)
+        return F.sum(F.log(_CHANCE_PURCHASES + (1 - _CHANCE_PURCHASES) * lift)).alias(taste)
+
+    customers = lookup(purchases, weights, ["product_id"], "inner").groupBy("customer_id")
+    return (
+        customers.agg(F.count("*").alias("owned"), *map(log_likelihood, market_shares))
+        .withColumn("best", F.array_max(F.array(*market_shares)))
+        .withColumns({taste: F.exp(F.col(taste) - F.col("best")) for taste in market_shares})
+        .withColumn("total", sum(map(F.col, market_shares)))
+        .withColumns({taste: F.col(taste) / F.col("total") for taste in market_shares})
+        .withColumn("fit", F.col("best") + F.log(F.col("total") / len(market_shares)))
+    )
 
 
 def _scores(owned: DataFrame, members: DataFrame, groups: int) -> DataFrame:
