@@ -9,11 +9,12 @@ class PowerCut(Exception):
 
 def fail_at(table: LoadTable, after_writing: bool) -> None:
     """Let this table object fail just before or just after it stores a load."""
-    append = table.append
+    store = table.store
 
-    def failing_append(*arguments) -> None:
+    def failing_store(*arguments) -> None:
         if after_writing:
-            append(*arguments)
+            store(*arguments)
+            table.publish()
         raise PowerCut("power cut")
 
-    table.append = failing_append
+    table.store = failing_store

@@ -109,3 +109,12 @@ def test_the_scan_fails_on_a_finding_without_quoting_it(spark, folder, capsys):
     report = capsys.readouterr().err
     assert "1 x storage_signature in landing_lines" in report and "hush" not in report
     assert main(["scan", f"--exports={folder}/exports", "--allow", "orders:4"], spark) == 0
+
+
+def test_a_secret_in_any_file_of_a_folder_fails_the_scan(spark, folder, tmp_path, capsys):
+    (tmp_path / ".env").write_text("AZURE_CLIENT_SECRET=hush")
+    assert main(["scan", f"--folder={tmp_path}"], spark) == 1
+    report = capsys.readouterr().err
+    assert "client_secret in .env" in report and "hush" not in report
+    assert main(["scan", f"--folder={tmp_path}", "--allow-files", ".env"], spark) == 0
+    assert main(["scan", f"--folder={folder}/landing"], spark) == 0

@@ -9,20 +9,16 @@ from tests.records import at, customer, frame, order, rows_of
 from tillworks.feeds import CUSTOMERS, ORDERS, FeedReader
 from tillworks.functions.money import money_as_double
 from tillworks.jobs.backfill import MonthlyOrders
-from tillworks.jobs.item_facts import ItemFacts
-from tillworks.jobs.order_facts import OrderFacts
 from tillworks.jobs.restatements import DailySalesLedger
 from tillworks.jobs.upserts import CurrentCustomers, CurrentOrders, CurrentProducts, CustomerHistory
 from tillworks.plans import silver
 from tillworks.queries import sql
 from tillworks.sources.exports import Exports
-from tillworks.sources.replay import load_ends
+from tillworks.sources.replay import Replay, load_ends
 from tillworks.storage.loads import EMPTY_LOAD
 from tillworks.storage.warehouse import Warehouse
 
 JOBS = {
-    "fact_order_items_upsert": ItemFacts,
-    "fact_orders_upsert": OrderFacts,
     "daily_sales_restatements": DailySalesLedger,
     "customer_history": CustomerHistory,
     "order_status_upsert": CurrentOrders,
@@ -68,6 +64,17 @@ def test_a_job_that_follows_a_stream_refuses_loads_numbered_by_batch(spark, awkw
         job.merge_new_batches(exports.records)
 
 
+def test_a_batch_that_turns_up_after_a_later_one_is_refused_by_name(spark, warehouse):
+    records = frame(spark, ORDERS, [order(f"o{batch_no}", batch_no) for batch_no in (1, 2, 3, 4)])
+    early = records.where("batch_no IN (1, 3)")
+    CurrentOrders(warehouse).merge_new_batches(lambda _: early)
+    Replay(warehouse, "orders", early).stream_up_to(3)
+    with pytest.raises(ValueError, match="gone past orders batch 2;"):
+        CurrentOrders(warehouse).merge_new_batches(lambda _: records)
+    with pytest.raises(ValueError, match="gone past orders batch 2;"):
+        Replay(warehouse, "orders", records)
+
+
 def test_loads_cover_the_new_batches_in_ascending_ranges(spark):
     records = frame(spark, ORDERS, [order("o1", batch_no) for batch_no in range(1, 11)])
     assert load_ends([records], 3) == [4, 7, 10]
@@ -87,16 +94,6 @@ def test_a_late_version_splits_a_stored_period(spark, warehouse):
     ]
 
 
-def test_stored_orders_are_rewritten_only_if_their_customer_looks_different(spark, warehouse):
-    facts = OrderFacts(warehouse)
-    orders = frame(spark, ORDERS, [order(f"o{number}", customer_id=f"c{number}") for number in (1, 2, 3)])
-    facts.apply(orders, frame(spark, CUSTOMERS, [customer("c1"), customer("c2")]), 1)
-    later = {"batch_no": 2, "updated_at": at(days=1)}
-    versions = [customer("c1", city="Oakby", **later), customer("c2", region=None, **later), customer("c3", **later)]
-    facts.apply(orders.limit(0), frame(spark, CUSTOMERS, versions), 2)
-    assert rows_of(facts.table.changes.load(2), "order_id", "customer_region") == [("o2", None), ("o3", "North")]
-
-
 def test_the_ledger_restates_only_the_dates_that_a_load_touches(spark, warehouse):
     ledger = DailySalesLedger(warehouse)
     ledger.apply(frame(spark, ORDERS, [order("o1"), order("o2", order_timestamp=None)]), 1)

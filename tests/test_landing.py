@@ -1,5 +1,6 @@
 """The landing folder and its ingestion into bronze."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,11 @@ import pytest
 from tests.records import frame, order, rows_of
 from tillworks.feeds import FEEDS, ORDERS
 from tillworks.jobs.validation import reconcile_landing
+from tillworks.plans import silver
 from tillworks.sources.exports import Exports
 from tillworks.sources.landing import LandingZone
-from tillworks.storage.tables import StreamTable
 from tillworks.storage.warehouse import Warehouse
+from tillworks.streaming.sinks import StreamTable
 
 
 @pytest.fixture
@@ -57,6 +59,25 @@ def test_files_from_other_systems_take_their_batch_from_their_name(landing, ware
     assert rows_of(bronze.read(), "order_id", "batch_no", "malformed") == expected
 
 
+def test_plain_lines_arrive_by_path_and_place_also_when_a_file_is_split(landing, warehouse, tmp_path, settings):
+    def lines(status: str, numbers: range) -> str:
+        records = ({"order_id": f"o{n}", "customer_id": "c", "status": status, "order_total": 1} for n in numbers)
+        return "".join(json.dumps(record) + "\n" for record in records)
+
+    settings({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
+    folder, bronze = tmp_path / "orders", bronze_in(warehouse)
+    folder.mkdir()
+    (folder / "batch_001_b.json").write_text(lines("CANCELLED", range(100)))
+    (folder / "batch_001_a.json").write_text(lines("SHIPPED", range(100)) + lines("CANCELLED", range(99, -1, -1)) * 2)
+    bronze.append_stream(landing.stream(ORDERS))
+    (folder / "batch_001.json").write_text(lines("CANCELLED", range(100)))
+    bronze.append_stream(landing.stream(ORDERS))
+
+    assert rows_of(bronze.read(), "record_id") == [(number,) for number in range(1, 501)]
+    accepted = rows_of(silver.ORDERS.accepted(bronze.read()), "record_id", "order_id", "status")
+    assert accepted == [(number + 1, f"o{number}", "SHIPPED") for number in range(100)]
+
+
 def test_reconciliation_shows_waiting_and_withdrawn_files(spark, landing, warehouse):
     bronze = bronze_in(warehouse)
     landing.land(ORDERS, frame(spark, ORDERS, [order("o1", 1), order("o2", 1), order("o3", 2)]))

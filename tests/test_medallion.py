@@ -4,17 +4,18 @@ import json
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.failures import fail_at
+from tests.failures import PowerCut, fail_at
 from tests.records import at, customer, frame, item, order, product, rows_of, write_exports
 from tillworks.feeds import ORDERS
 from tillworks.jobs.medallion import Medallion, run_job
 from tillworks.jobs.validation import REQUIRED_TABLES, ChecksFailed, validate
 from tillworks.queries.changes import order_status_upsert
-from tillworks.queries.silver import expect_or_drop_products
+from tillworks.queries.silver import expect_or_drop_products, quarantine_replay
 from tillworks.queries.streams import stream_order_sessions
 from tillworks.sources.exports import Exports
 from tillworks.sources.landing import LandingZone
@@ -190,10 +191,68 @@ def test_reports_bypass_gold_until_it_has_caught_up_with_runs_that_skipped_it(sp
     assert rows_of(Medallion(warehouse).shop().daily_sales(), "order_count") == [(2,)]
 
     Medallion(warehouse).refresh_gold()
-    assert Medallion(warehouse).shop().daily_sales().inputFiles() == warehouse.read("gold_daily_sales").inputFiles()
+    read_files = Medallion(warehouse).shop().daily_sales().inputFiles()
+    assert set(read_files) == set(warehouse.read("gold_daily_sales").inputFiles())
     assert rows_of(warehouse.read("gold_daily_sales"), "order_count") == [(2,)]
 
 
+def test_a_backlog_is_taken_in_steps_of_whole_batches_whatever_the_order_of_its_files(spark, warehouse, tmp_path):
+    for batch_no in (3, 1, 2):
+        drop_files(tmp_path, "orders", [order("again", batch_no), order(f"o{batch_no}", batch_no)])
+    landing, stopping = LandingZone(spark, str(tmp_path), load_bytes=1), Medallion(warehouse)
+    fail_at(stopping.feeds[ORDERS].silver, after_writing=True)
+    with pytest.raises(Exception, match="power cut"):
+        stopping.refresh(landing.stream, only=[ORDERS])
+    assert rows_of(warehouse.read("silver_orders"), "order_id") == [("again",), ("o1",)]
+
+    Medallion(warehouse).refresh(landing.stream, only=[ORDERS], skip_gold=True)
+    stored = rows_of(warehouse.read("silver_orders"), "_load", "batch_no", "order_id")
+    assert stored == [(0, 1, "again"), (0, 1, "o1"), (1, 2, "o2"), (2, 3, "o3")]
+
+
+def test_released_orders_reach_gold_once_and_count_as_seen(spark, warehouse, tmp_path):
+    landing = LandingZone(spark, str(tmp_path))
+    coded = [order(order_id, status="3") for order_id in ("kept", "coded", "coded", None)]
+    drop_files(tmp_path, "orders", [*coded, order("kept")])
+    Medallion(warehouse).refresh(landing.stream, only=[ORDERS])
+    for _ in range(2):
+        assert rows_of(quarantine_replay(spark, warehouse), "record_id", "outcome", "day_revenue") == [
+            (1, "superseded", None),
+            (2, "released", 20),
+            (3, "superseded", None),
+            (4, "still_invalid", None),
+        ]
+
+    drop_files(tmp_path, "orders", [order("coded", 2, status="CANCELLED"), order("next", 2)])
+    Medallion(warehouse).refresh(landing.stream, only=[ORDERS])
+    statuses = rows_of(warehouse.read("silver_orders"), "order_id", "status")
+    assert statuses == [("coded", "DELIVERED"), ("kept", "SHIPPED"), ("next", "SHIPPED")]
+    assert rows_of(warehouse.read("gold_daily_sales"), "order_count", "revenue") == [(3, 30)]
+
+
+def test_a_promoted_field_is_backfilled_by_the_next_run_if_its_migration_was_stopped(spark, warehouse, tmp_path):
+    landing, medallion = LandingZone(spark, str(tmp_path)), Medallion(warehouse)
+    drop_files(tmp_path, "orders", [order("o1", till=4), order("o2", till="four")])
+    medallion.refresh(landing.stream, only=[ORDERS], skip_gold=True)
+    provenance = rows_of(warehouse.read("bronze_orders"), "order_id", "_source_file", "_ingested_at")
+    medallion.feeds[ORDERS].bronze.replace_parts = Mock(side_effect=PowerCut)
+    with pytest.raises(PowerCut):
+        medallion.feeds[ORDERS].promote("till", "int")
+    assert "till" not in warehouse.read("bronze_orders").columns
+
+    drop_files(tmp_path, "orders", [order("o3", 2, till=5)])
+    Medallion(warehouse).refresh(landing.stream, only=[ORDERS], skip_gold=True)
+    tables = Medallion(warehouse).feeds[ORDERS]
+    parts = tables.bronze.parts()
+    tables.promote("till", "int")
+    bronze = warehouse.read("bronze_orders")
+    assert tables.bronze.parts() == parts and tables.silver.read().count() == 3
+    assert rows_of(bronze, "till", "_rescued_data") == [(None, '{"till":"four"}'), (4, None), (5, None)]
+    assert rows_of(bronze, "order_id", "_source_file", "_ingested_at")[:2] == provenance
+    with pytest.raises(ValueError, match="already has"):
+        tables.promote("Status", "int")
+
+
 def test_a_failed_landing_keeps_the_refresh_from_running(spark, warehouse, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run_job(Exports(spark, str(tmp_path / "absent")).records, LandingZone(spark, str(tmp_path)), warehouse)

@@ -113,6 +113,44 @@ def test_bucketed_history_is_not_shuffled_to_find_repeats(spark, warehouse, sett
     assert rows_of(warehouse.read("firsts").groupBy("batch_no").count()) == [(1, 30), (2, 20)]
 
 
+@pytest.mark.parametrize("key", [["id"], ["id", "updated_at"]])
+def test_by_default_only_the_stored_keys_that_a_load_repeats_are_shuffled(spark, warehouse, settings, key):
+    def records(first: int, end: int) -> DataFrame:
+        return spark.range(first, end).selectExpr("id", "1 batch_no", "id record_id", "timestamp(NULL) updated_at")
+
+    settings(AS_IF_HUGE)
+    firsts = FirstArrivalTable(warehouse, "firsts", "silver", "Firsts.", key=key, nullable_key=len(key) > 1)
+    firsts.admit(records(0, 300_000), 1)
+    firsts.append = Mock()
+    firsts.admit(records(299_998, 300_003), 2)
+
+    new = firsts.append.call_args.args[0]
+    assert sorted(row.id for row in new.collect()) == [300_000, 300_001, 300_002]
+    shuffled_rows = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan_of(new, "formatted"))
+    assert max(map(float, shuffled_rows)) <= 5
+
+
+def test_a_table_is_bucketed_once_it_has_grown_large(spark, warehouse, settings, monkeypatch):
+    def records(count: int) -> DataFrame:
+        return spark.range(count).selectExpr("id", "1 batch_no", "id record_id")
+
+    settings(AS_IF_HUGE | {"spark.sql.shuffle.partitions": "4"})
+    firsts = FirstArrivalTable(warehouse, "firsts", "silver", "Firsts.", key=["id"])
+    firsts.admit(records(30), 0, "how far")
+    firsts.bucket_if_due()
+    assert firsts.buckets is None
+    monkeypatch.setattr("tillworks.storage.buckets.BUCKETED_FROM_BYTES", 1)
+    firsts.bucket_if_due()
+    assert (firsts.buckets, firsts.note()) == (4, "how far")
+
+    for load_id, count in enumerate([0, 50], start=1):
+        firsts = FirstArrivalTable(warehouse, "firsts", "silver", "Firsts.", key=["id"])
+        firsts.append = Mock(wraps=firsts.append)
+        firsts.admit(records(count), load_id)
+    assert uses_buckets(firsts.append.call_args.args[0])
+    assert rows_of(warehouse.read("firsts"), "id") == [(number,) for number in range(50)]
+
+
 def test_bucketed_upserts_are_merged_and_read_without_shuffling_the_table(spark, warehouse, settings):
     settings(AS_IF_HUGE | {f"{BUCKETS_SETTING}.totals_changes": "4"})
     totals = MergeTable(warehouse, "totals", "gold", "Totals.", key=["id"])

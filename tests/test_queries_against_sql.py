@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, expected_frame
 from tillworks.jobs.medallion import Medallion
 from tillworks.queries import sql
 from tillworks.queries.catalog import QUERIES
@@ -23,6 +23,9 @@ READERS_OF_STORED_TABLES = [
     "validate_outputs",
 ]
 
+# These have a row for every table, however empty, and tests of their own below.
+LOGS = ["refresh_run_log", "auto_compaction"]
+
 
 @pytest.fixture(scope="module")
 def refreshed(spark, awkward_dir) -> Warehouse:
@@ -47,7 +50,7 @@ def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, side_b
 
 
 @pytest.mark.parametrize("feeds", ["awkward", "empty"])
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - {*sql.query_names(), "refresh_run_log"}))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - {*sql.query_names(), *LOGS}))
 def test_query_without_sql_has_rows_exactly_if_its_feeds_have(spark, awkward_dir, empty_dir, side_by_side, name, feeds):
     folders = {"awkward": awkward_dir, "empty": empty_dir}
     row_count = side_by_side(lambda name, feeds: QUERIES[name](spark, folders[feeds]).toArrow().num_rows)
@@ -57,3 +60,19 @@ def test_query_without_sql_has_rows_exactly_if_its_feeds_have(spark, awkward_dir
 @pytest.mark.parametrize("name", READERS_OF_STORED_TABLES)
 def test_stored_tables_give_the_same_result_as_the_exports(spark, awkward_dir, refreshed, side_by_side, name):
     side_by_side(lambda name: assert_matches_sql(QUERIES[name](spark, refreshed), sql.statement(name), awkward_dir))
+
+
+def test_the_run_log_counts_what_each_table_holds(spark, awkward_dir, refreshed):
+    log = QUERIES["refresh_run_log"](spark, refreshed).where("quality != 'metrics'")
+    sizes = log.selectExpr("table_name", "quality", "table_rows AS row_count")
+    assert_matches_sql(sizes, sql.statement("table_sizes"), awkward_dir)
+    assert log.where("status != 'succeeded' OR rows_written != table_rows OR seconds <= 0").isEmpty()
+
+
+def test_routine_compaction_shrinks_every_growing_table_and_replays_nothing(spark, sample_dir):
+    log = QUERIES["auto_compaction"](spark, sample_dir).toPandas().set_index(["run_no", "table_name"]).sort_index()
+    sizes = expected_frame("table_sizes", sample_dir).query("quality != 'gold'").set_index("table_name").row_count
+    assert len(log) == 33 and log.row_count[3].to_dict() == sizes.to_dict()
+    delivered = {name: sizes[f"bronze_{name.partition('_')[2]}"] for name in sizes.index}
+    assert log.rows_read.groupby("table_name").sum().to_dict() == delivered
+    assert (log.files_after == 1).all() and (log.files_before[2] > 1).all()

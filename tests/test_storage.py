@@ -15,8 +15,9 @@ from tillworks.storage import keyed
 from tillworks.storage.folders import Folder
 from tillworks.storage.keyed import FirstArrivalTable, MergeTable
 from tillworks.storage.loads import LoadTable
-from tillworks.storage.tables import SnapshotTable, StreamTable
+from tillworks.storage.tables import SnapshotTable
 from tillworks.storage.warehouse import Warehouse
+from tillworks.streaming.sinks import StreamTable
 from tillworks.streaming.triggers import catch_up
 
 

@@ -20,9 +20,8 @@ from tillworks.session import concurrently
 from tillworks.sources.exports import Exports
 from tillworks.sources.replay import Replay, load_of
 from tillworks.storage.keyed import MergeTable
-from tillworks.storage.tables import StreamTable
 from tillworks.storage.warehouse import Warehouse
-from tillworks.streaming.bounded_dedup import drop_recent_repeats
+from tillworks.streaming.bounded_dedup import RecentRepeatFilter
 from tillworks.streaming.customer_kpis import CustomerKpis
 from tillworks.streaming.item_match import ItemOrderMatch
 from tillworks.streaming.layers import FeedTables
@@ -30,7 +29,6 @@ from tillworks.streaming.milestones import CustomerMilestones
 from tillworks.streaming.order_totals import HourlyRegionSales, OrderLateness, SlidingSales
 from tillworks.streaming.product_kpis import ProductKpis
 from tillworks.streaming.sessions import OrderSessions
-from tillworks.streaming.state import state_store_defaults
 
 # The last batch of each feed in each of three loads. The feeds overtake one another on purpose.
 LOAD_ENDS = {
@@ -114,23 +112,43 @@ def test_a_late_order_joins_two_stored_sessions(spark, warehouse):
 
 
 def test_ids_are_remembered_across_restarts_and_then_forgotten(spark, warehouse):
-    records = [*[order("hot", 1)] * 50, order("old", 1, landed_at=at(weeks=-4000))]
-    records += [order("hot", 3), order("new", 20), order("hot", 21)]
+    records = [*[order("hot", 1)] * 50, order("old", 1, landed_at=at(weeks=-4000)), order("hot", 4)]
+    records += [order("new", 20), order("hot", 21), order("forty days old", 22, landed_at=at(weeks=21, days=-40))]
     replay = Replay(warehouse, "events", frame(spark, ORDERS, records))
-    for end in (1, 20, 21):
-        passed = StreamTable(warehouse, "passed", "silver", "Fresh events.")
-        with state_store_defaults(spark):
-            passed.append_stream(drop_recent_repeats(replay.stream_up_to(end), ["order_id"], "21 days"))
-
-    assert rows_of(passed.read(), "batch_no", "order_id") == [(1, "hot"), (1, "old"), (20, "new"), (21, "hot")]
-    for operator in (0, 1):
-        state = spark.read.format("statestore").option("operatorId", operator).load(str(passed.checkpoint))
-        assert rows_of(state, "key.order_id") == [("hot",), ("new",)]
-
-
-def test_bounded_deduplication_loses_no_order_and_passes_no_early_repeat(spark, sample_dir):
-    result = streams.stream_dedup_bounded(spark, sample_dir).toArrow().to_pandas().set_index("order_id").sort_index()
-    records = expected_frame("judged_orders", sample_dir)
+    for end in (1, 4, 20, 21, 22):
+        fresh = RecentRepeatFilter(warehouse, "passed", ["order_id"], "21 days")
+        if end == 21:
+            stopped = RecentRepeatFilter(warehouse, "passed", ["order_id"], "21 days")
+            fail_at(stopped.remembered, after_writing=False)
+            with pytest.raises(Exception, match="power cut"):
+                stopped.follow(replay.stream_up_to(end))
+        fresh.follow(replay.stream_up_to(end))
+
+    passed = [(1, "hot"), (51, "old"), (53, "new"), (54, "hot"), (55, "forty days old")]
+    assert rows_of(fresh.table.read(), "record_id", "order_id") == passed
+    remembered = fresh.remembered.load(fresh.remembered.last_load())
+    assert rows_of(remembered, "order_id") == [("forty days old",), ("hot",), ("new",)]
+
+
+def test_a_stateful_job_is_unharmed_by_another_that_ends_between_its_loads(spark, awkward_dir, warehouse):
+    replay = Replay(warehouse, "events", frame(spark, ORDERS, [order("o1"), order("o1", 2), order("o2", 2)]))
+    fresh = RecentRepeatFilter(warehouse, "passed", ["order_id"], "21 days")
+    others = [partial(job, spark, awkward_dir) for job in (streams.stream_dedup_bounded, streams.stream_late_orders)]
+    concurrently(spark, [*others, partial(fresh.follow, replay.stream_up_to(1))])
+    fresh.follow(replay.stream_up_to(2))
+    assert rows_of(fresh.table.read(), "order_id", "batch_no") == [("o1", 1), ("o2", 2)]
+
+
+@pytest.mark.parametrize("loads", [1, 3, 12])
+def test_bounded_deduplication_stores_every_first_record_and_no_early_repeat(spark, sample_dir, side_by_side, loads):
+    def run(loads: int) -> tuple[DataFrame, DataFrame]:
+        warehouse = Warehouse.scratch(spark)
+        result = streams.stream_dedup_bounded(spark, sample_dir, warehouse, loads=loads)
+        return result, warehouse.read("fresh_order_events").select("record_id")
+
+    result, stored = (rows.toArrow().to_pandas() for rows in side_by_side(run))
+    result = result.set_index("order_id").sort_index()
+    records = expected_frame("judged_orders", sample_dir).sort_values(["landed_at", "batch_no", "record_id"])
     records = records[records["_validation_error"].isna()]
     landings = records.groupby("order_id").landed_at
     may_pass_again = (records.landed_at - landings.transform("min")).dt.days >= 21
@@ -138,3 +156,5 @@ def test_bounded_deduplication_loses_no_order_and_passes_no_early_repeat(spark,
     assert result.received.to_dict() == landings.size().to_dict()
     assert list(result.first_landed_at) == list(landings.min())
     assert result.emitted.between(1, 1 + may_pass_again.groupby(records.order_id).sum()).all()
+    firsts = set(records.drop_duplicates("order_id").record_id)
+    assert firsts <= set(stored.record_id) <= firsts | set(records.record_id[may_pass_again])

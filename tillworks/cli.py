@@ -12,11 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.feeds import FEEDS
-from tillworks.jobs.maintenance import TARGET_FILE_BYTES, obsolete_folders
+from tillworks.jobs import secret_scan
+from tillworks.jobs.clustering import cluster
+from tillworks.jobs.maintenance import TARGET_FILE_BYTES, obsolete_folders, scratch_folders
 from tillworks.jobs.medallion import Medallion, land_feeds, run_job
 from tillworks.jobs.run_log import run_log_table
-from tillworks.jobs.secret_scan import DEFAULT_ALLOWLIST, find_secrets, forbid_secrets
 from tillworks.jobs.validation import ChecksFailed, validate
+from tillworks.operators.rescue import FIELD_TYPES
 from tillworks.queries.catalog import QUERIES, Query
 from tillworks.session import build_session
 from tillworks.sources.exports import Exports
@@ -57,18 +59,36 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fail if exported lines or documents hold credentials or live resource ids."""
-    forbid_secrets(find_secrets(Exports(spark, args.exports), args.allow))
+    """Fail if exported lines and documents, or the files of a folder, hold credentials or live resource ids."""
+    if not (args.exports or args.folder):
+        raise UsageError("scan needs --exports or --folder")
+    if args.exports:
+        secret_scan.forbid_secrets(secret_scan.find_secrets(Exports(spark, args.exports), args.allow))
+    if args.folder:
+        secret_scan.forbid_secrets_in_folder(spark, args.folder, args.allow_files)
+
+
+def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a rescued field into a typed bronze column, in stored rows and all later ones."""
+    Medallion(_warehouse(spark, args)).feeds[_FEEDS[args.feed]].promote(args.field, args.type)
+
+
+def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a stored table so that a filter on any one of some columns skips most files."""
+    tables = Medallion(_warehouse(spark, args)).stored_tables()
+    if args.table not in tables:
+        raise UsageError(f"{args.schema} has no table {args.table}")
+    cluster(tables[args.table], args.columns, args.clusters)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files of the silver and metrics tables."""
-    Medallion(_warehouse(spark, args)).compact(args.target_bytes)
+    """Merge all small files now, without waiting until a refresh finds it worth while."""
+    Medallion(_warehouse(spark, args), args.target_bytes, min_files_saved=1).compact()
 
 
 def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that the warehouse no longer needs. Nothing is deleted."""
-    for folder in obsolete_folders(_warehouse(spark, args).root):
+    for folder in [*obsolete_folders(_warehouse(spark, args).root), *(scratch_folders(spark) if args.scratch else ())]:
         print(folder)
 
 
@@ -182,10 +202,23 @@ def _parser() -> argparse.ArgumentParser:
     withdraw.add_argument("batch", type=int)
 
     command("validate", _validate, "--schema")
-    scan = command("scan", _scan, "--exports")
-    scan.add_argument("--allow", nargs="*", type=_delivery, default=DEFAULT_ALLOWLIST, metavar="FEED:BATCH")
+    scan = command("scan", _scan, "--exports", required=False)
+    scan.add_argument("--allow", nargs="*", type=_delivery, default=secret_scan.DEFAULT_ALLOWLIST, metavar="FEED:BATCH")
+    scan.add_argument("--folder", help="any folder of files, such as the landing folder")
+    scan.add_argument("--allow-files", nargs="*", default=secret_scan.EXAMPLE_FILES, metavar="PATH")
+
+    promote = command("promote", _promote, "--schema")
+    promote.add_argument("feed", choices=_FEEDS)
+    promote.add_argument("field")
+    promote.add_argument("type", choices=FIELD_TYPES)
+
+    clustering = command("cluster", _cluster, "--schema")
+    clustering.add_argument("table")
+    clustering.add_argument("columns", nargs="+")
+    clustering.add_argument("--clusters", type=int, default=64)
     command("compact", _compact, "--schema").add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
-    command("obsolete", _obsolete, "--schema")
+    obsolete = command("obsolete", _obsolete, "--schema")
+    obsolete.add_argument("--scratch", action="store_true", help="also list the intermediate results of past jobs")
 
     query = command("query", _query, "--exports", "--schema", required=False)
     query.formatter_class = argparse.RawDescriptionHelpFormatter

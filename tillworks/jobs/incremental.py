@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillworks.feeds import Feed, FeedReader
-from tillworks.sources.replay import load_ends, load_of
+from tillworks.sources.replay import load_ends, load_of, refuse_late_batches
 from tillworks.storage.keyed import MergeTable
 from tillworks.storage.loads import LoadTable
 from tillworks.streaming.triggers import catch_up
@@ -33,7 +33,7 @@ class IncrementalJob(ABC):
     def merge_new_batches(self, source: FeedReader, loads: int = 1) -> None:
         """Merge the batches beyond the last merged one, in at most this many loads.
 
-        The source must gain whole batches in ascending order, and each batch in all feeds at once.
+        The source must gain whole batches in ascending order; one that turns up late is refused by name.
         ``apply`` writes ``table`` last, so a load that only the ``state`` tables hold was interrupted.
         It is finished first, with the same batches as before.
         """
@@ -42,6 +42,7 @@ class IncrementalJob(ABC):
         feeds = [source(feed) for feed in self.feeds]
         finished = self.table.changes.last_load()
         begun = max((table.last_load() for table in self.state if table.exists()), default=finished)
+        refuse_late_batches(self.table.changes, dict(zip((feed.name for feed in self.feeds), feeds)), begun)
         interrupted = [] if begun == finished else [begun]
         for end in interrupted + load_ends(feeds, loads, after=begun):
             self.apply(*(load_of(records, finished, end) for records in feeds), load_id=end)

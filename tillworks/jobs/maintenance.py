@@ -4,12 +4,18 @@ import math
 from collections.abc import Iterator
 from itertools import groupby
 
+from pyspark.sql import SparkSession
+
+from tillworks.session import scratch_folder
 from tillworks.storage.folders import Folder
 from tillworks.storage.loads import LoadTable, live_parts, stored_parts
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_TABLE_CONTENTS = {"_pending", "checkpoint", "compacted", "data", "loads"}
+# A refresh waits until a compaction saves this many files, so that the same rows are not rewritten every time.
+ROUTINE_FILES_SAVED = 32
+
+_TABLE_CONTENTS = {"_pending", "checkpoint", "compacted", "loads"}
 
 
 def file_count(table: LoadTable) -> int:
@@ -17,24 +23,33 @@ def file_count(table: LoadTable) -> int:
     return sum((table.folder / part.path).parquet_file_count() for part in table.parts())
 
 
-def compact(table: LoadTable, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(table: LoadTable, target_file_bytes: int = TARGET_FILE_BYTES, min_files_saved: int = 1) -> None:
     """Rewrite each run of loads with small files into files near the target size, without a shuffle.
 
-    Loads whose files average at least half the target are left alone. The new files take over in one
+    Loads whose files average at least half the target are left alone, as is a run in which fewer than
+    ``min_files_saved`` files, in a bucketed table per bucket, would be saved. The new files take over in one
     rename, so a stop at any point leaves the table with every row exactly once.
     """
-    if target_file_bytes < 1:
-        raise ValueError("The target file size must be positive")
-    parts = table.parts()
-    size = {part: (table.folder / part.path).size() for part in parts}
+    if target_file_bytes < 1 or min_files_saved < 1:
+        raise ValueError("The target file size and the files to save must be positive")
+    parts, buckets = table.parts(), table.buckets or 1
     files = {part: (table.folder / part.path).parquet_file_count() for part in parts}
-    for is_small, neighbours in groupby(parts, lambda part: 2 * size[part] < files[part] * target_file_bytes):
+    if sum(files.values()) <= min_files_saved:
+        return
+    size = {part: (table.folder / part.path).size() for part in parts}
+    for is_small, neighbours in groupby(parts, lambda part: 2 * size[part] < max(files[part], 1) * target_file_bytes):
         run = list(neighbours)
-        files_needed = math.ceil(sum(size[part] for part in run) / target_file_bytes)
-        if is_small and files_needed < sum(files[part] for part in run):
+        files_needed = max(math.ceil(sum(size[part] for part in run) / target_file_bytes), buckets)
+        if is_small and sum(files[part] for part in run) - files_needed >= min_files_saved * buckets:
             table.replace_parts(run, table.read_parts(run).coalesce(files_needed))
 
 
+def scratch_folders(spark: SparkSession) -> list[Folder]:
+    """The intermediate results and scratch warehouses in the shared folder. Only the jobs that made them need them."""
+    root = Folder.at(spark, scratch_folder(spark))
+    return [root / name for name in root.names()]
+
+
 def obsolete_folders(folder: Folder) -> Iterator[Folder]:
     """Abandoned drafts, replaced versions and generations, and compacted loads in and below a folder.
 
@@ -45,8 +60,10 @@ def obsolete_folders(folder: Folder) -> Iterator[Folder]:
     for part in sorted(set(stored_parts(folder)) - set(live_parts(folder))):
         yield folder / part.path
     for label in ("version", "generation"):
-        for number in folder.numbers(label)[:-1]:
-            yield folder / f"{label}={number}"
-    current = [f"generation={number}" for number in folder.numbers("generation")[-1:]]
-    for name in current + [name for name in folder.names() if "=" not in name and name not in _TABLE_CONTENTS]:
-        yield from obsolete_folders(folder / name)
+        *replaced, current = [folder / f"{label}={number}" for number in folder.numbers(label)] or [None]
+        yield from replaced
+        if current:
+            yield from obsolete_folders(current)
+    for name in folder.names():
+        if not ({"=", "."} & set(name) or name in _TABLE_CONTENTS):
+            yield from obsolete_folders(folder / name)

@@ -6,42 +6,48 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillworks.feeds import FEEDS, Feed, FeedReader
-from tillworks.jobs.maintenance import TARGET_FILE_BYTES, compact
+from tillworks.jobs.gold_layer import GoldStep, gold_table
+from tillworks.jobs.maintenance import ROUTINE_FILES_SAVED, TARGET_FILE_BYTES, compact, file_count
 from tillworks.jobs.run_log import RunLog, run_log_table
 from tillworks.jobs.validation import validate
-from tillworks.plans import gold
+from tillworks.plans.gold_views import STAGES, VIEWS
 from tillworks.plans.shop import Shop
 from tillworks.plans.silver import CLEANINGS
 from tillworks.session import concurrently
 from tillworks.sources.landing import LandingZone
+from tillworks.storage.buckets import BucketableTable
+from tillworks.storage.keyed import RebuildableTable, loads_of
 from tillworks.storage.loads import LoadTable
-from tillworks.storage.tables import SnapshotTable, Table
+from tillworks.storage.tables import Table
 from tillworks.storage.warehouse import Warehouse
-from tillworks.streaming.layers import FeedTables
-
-
-def gold_table(warehouse: Warehouse, name: str) -> SnapshotTable:
-    """The stored form of one of the gold views."""
-    view = gold.VIEWS[name]
-    return SnapshotTable(warehouse, name, "gold", view.comment, view.sort_by)
+from tillworks.streaming.layers import FeedStreams, FeedTables
 
 
 class Medallion:
-    """The bronze, silver and gold tables of one warehouse, which must always be fed from the same source."""
+    """The bronze, silver and gold tables of one warehouse, which must always be fed from the same source.
 
-    def __init__(self, warehouse: Warehouse):
+    A refresh ends by compacting each table in which that would save ``min_files_saved`` files.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        target_file_bytes: int = TARGET_FILE_BYTES,
+        min_files_saved: int = ROUTINE_FILES_SAVED,
+    ):
         self.warehouse = warehouse
         self.feeds = {cleaning.feed: FeedTables(warehouse, cleaning) for cleaning in CLEANINGS}
-        self.gold = {name: gold_table(warehouse, name) for name in gold.VIEWS}
+        self.gold = {name: gold_table(warehouse, name) for name in VIEWS}
+        self._compact = partial(compact, target_file_bytes=target_file_bytes, min_files_saved=min_files_saved)
 
     def refresh(
-        self, stream: FeedReader, full_refresh: bool = False, only: Collection[Feed] = FEEDS, skip_gold: bool = False
+        self, stream: FeedStreams, full_refresh: bool = False, only: Collection[Feed] = FEEDS, skip_gold: bool = False
     ) -> None:
-        """Take what is new in each feed's stream through bronze and silver, then bring gold up to date.
+        """Take what is new in each feed's stream through bronze and silver, and write the gold rows that it affects.
 
-        A full refresh first forgets all rows, ingested files and seen keys of the feeds in ``only``.
-        Other feeds stay as they are, and a gold table waits until each feed it needs has been refreshed once.
-        Gold is recomputed from all of silver; ``skip_gold`` leaves that to a less frequent run.
+        A full refresh first forgets all rows, ingested files and seen keys of the feeds in ``only``, and rebuilds the
+        gold tables made from them. Other feeds stay as they are, and a gold table waits until each feed it needs has
+        been refreshed once. ``skip_gold`` leaves gold to catch up in a later run.
         """
         if full_refresh:
             for feed in only:
@@ -49,22 +55,24 @@ class Medallion:
         with RunLog(self.warehouse) as log:
             self._each(partial(self._ingest, log, stream), only)
             if not skip_gold:
-                self._publish_gold(log)
+                self._publish_gold(log, VIEWS, rebuild=False)
+            log.add_file_counts(self.compact())
 
     def refresh_silver(self, bronze: FeedReader) -> None:
         """Refresh only the silver layer, from streams of bronze records that are stored elsewhere."""
-        flows = [(fill, feed) for feed, tables in self.feeds.items() for fill in tables.silver_flows().values()]
-        concurrently(self.warehouse.spark, [partial(fill, bronze(feed)) for fill, feed in flows])
+        flows = [(flow, feed) for feed, tables in self.feeds.items() for flow in tables.flows]
+        concurrently(self.warehouse.spark, [partial(flow.follow_stream, bronze(feed)) for flow, feed in flows])
 
-    def refresh_gold(self) -> None:
-        """Refresh only the gold layer, from the stored silver tables."""
+    def refresh_gold(self, only: Collection[str] = tuple(VIEWS), rebuild: bool = False) -> None:
+        """Bring gold tables up to date with stored silver. With ``rebuild``, replace them whole in any case."""
         with RunLog(self.warehouse) as log:
-            self._publish_gold(log)
+            self._publish_gold(log, only, rebuild)
 
-    def stored_tables(self) -> dict[str, Table]:
+    def stored_tables(self) -> dict[str, LoadTable | RebuildableTable]:
         """The tables of all layers that have been written so far, and the run log."""
-        streamed = [table for tables in self.feeds.values() for table in (tables.bronze, *tables.silver_flows())]
-        tables = (*streamed, *self.gold.values(), run_log_table(self.warehouse))
+        bronze = [tables.bronze for tables in self.feeds.values()]
+        silver = [flow.table for tables in self.feeds.values() for flow in tables.flows]
+        tables = (*bronze, *silver, *self.gold.values(), run_log_table(self.warehouse))
         return {table.name: table for table in tables if table.exists()}
 
     def attach(self) -> None:
@@ -78,52 +86,49 @@ class Medallion:
 
     def bronze_stream(self, feed: Feed) -> DataFrame:
         """A feed's stored raw records as a stream, for jobs that apply rules of their own to them."""
-        return self.feeds[feed].bronze.stream()
+        return self.feeds[feed].bronze.stream().drop(*self.feeds[feed].promoted_fields())
+
+    def compact(self) -> dict[str, tuple[int, int]]:
+        """Merge small files and bucket tables that have grown large. Gives each table's files before and after."""
 
-    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Merge the small files that frequent refreshes leave in the silver and metrics tables."""
-        appended = [table for table in self.stored_tables().values() if isinstance(table, LoadTable)]
-        self._each(lambda table: compact(table, target_file_bytes), appended)
+        def tidy(table: LoadTable | RebuildableTable) -> tuple[str, tuple[int, int]]:
+            loads = loads_of(table)
+            files_before = file_count(loads)
+            if isinstance(loads, BucketableTable):
+                loads.bucket_if_due()
+            # A table that takes upserts folds its own log.
+            if loads is table:
+                self._compact(table)
+            return table.name, (files_before, file_count(loads))
 
-    def _ingest(self, log: RunLog, stream: FeedReader, feed: Feed) -> None:
+        return dict(self._each(tidy, self.stored_tables().values()))
+
+    def _ingest(self, log: RunLog, stream: FeedStreams, feed: Feed) -> None:
         tables = self.feeds[feed]
-        bronze, flows = tables.bronze, tables.silver_flows()
-        log.step(bronze, [], lambda: bronze.append_stream(stream(feed)))
-        self._each(lambda table: log.step(table, [bronze], lambda: flows[table](bronze.stream())), flows)
-
-    def _publish_gold(self, log: RunLog) -> None:
-        for stage in gold.STAGES:
-            self._each(partial(self._publish_view, log), stage)
-
-    def _publish_view(self, log: RunLog, view: gold.GoldView) -> None:
-        """Recompute a gold table, unless it was built from exactly what its inputs hold now."""
-        table, sources = self.gold[view.table], self._sources(view)
-        if not all(source.exists() for source in sources):
-            return
-        inputs = _revisions(sources)
-        if table.is_built_from(inputs):
-            table.publish()
-            log.step(table, sources, None)
-        else:
-            log.step(table, sources, lambda: table.replace(view.build(*(s.read() for s in sources)), inputs))
-
-    def _sources(self, view: gold.GoldView) -> list[LoadTable | SnapshotTable]:
-        known = {tables.silver.name: tables.silver for tables in self.feeds.values()} | self.gold
-        return [known[name] for name in view.inputs]
+        log.step(tables.bronze, [], partial(tables.fill_bronze, stream))
+        fill = tables.fill_from_bronze
+        self._each(lambda flow: log.step(flow.table, [tables.bronze], partial(fill, flow)), tables.flows)
 
-    def _is_stale(self, name: str) -> bool:
-        view = gold.VIEWS.get(name)
-        if view is None:
-            return False
-        inputs_changed = not self.gold[name].is_built_from(_revisions(self._sources(view)))
-        return inputs_changed or any(map(self._is_stale, view.inputs))
+    def _publish_gold(self, log: RunLog, only: Collection[str], rebuild: bool) -> None:
+        def publish(name: str) -> None:
+            step = self._gold_step(name)
+            if step.is_current and not rebuild:
+                step.table.publish()
+                log.step(step.table, step.sources, None)
+            elif step.has_inputs:
+                log.step(step.table, step.sources, step.rebuild if rebuild else step.update)
 
-    def _each(self, action: Callable, subjects: Iterable) -> None:
-        concurrently(self.warehouse.spark, [partial(action, subject) for subject in subjects])
+        for stage in STAGES:
+            self._each(publish, [view.table for view in stage if view.table in only])
 
+    def _gold_step(self, name: str) -> GoldStep:
+        return GoldStep(name, {tables.silver.name: tables.silver for tables in self.feeds.values()} | self.gold)
+
+    def _is_stale(self, name: str) -> bool:
+        return name in VIEWS and (not self._gold_step(name).is_current or any(map(self._is_stale, VIEWS[name].inputs)))
 
-def _revisions(tables: Iterable[LoadTable | SnapshotTable]) -> str:
-    return " ".join(table.revision() for table in tables)
+    def _each(self, action: Callable, subjects: Iterable) -> list:
+        return concurrently(self.warehouse.spark, [partial(action, subject) for subject in subjects])
 
 
 def land_feeds(landing: LandingZone, records: FeedReader) -> None:

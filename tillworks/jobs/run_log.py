@@ -1,22 +1,23 @@
 """A monitoring table with one row for each table that a refresh worked on."""
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import small_frame
-from tillworks.storage.keyed import FirstArrivalTable
+from tillworks.operators.joins import narrowed_to, with_keys_not_in
+from tillworks.storage.keyed import FirstArrivalTable, MergeTable, loads_of
 from tillworks.storage.loads import LoadTable
-from tillworks.storage.tables import SnapshotTable, Table
 from tillworks.storage.warehouse import Warehouse
 
 _SCHEMA = """
     run_no int, table_name string, quality string, location string, started_at timestamp, seconds double,
     status string, error string, rows_read bigint, rows_written bigint, rows_dropped bigint,
-    source_rows bigint, table_rows bigint, state_keys bigint, checkpoint_bytes bigint"""
+    source_rows bigint, table_rows bigint, last_load bigint, state_keys bigint, checkpoint_bytes bigint,
+    files_before bigint, files_after bigint"""
 
 
 class _Figures(NamedTuple):
@@ -25,6 +26,7 @@ class _Figures(NamedTuple):
     rows_dropped: int | None = None
     source_rows: int | None = None
     table_rows: int | None = None
+    last_load: int | None = None
     state_keys: int | None = None
     checkpoint_bytes: int | None = None
 
@@ -37,65 +39,80 @@ def run_log_table(warehouse: Warehouse) -> LoadTable:
 class RunLog:
     """Times the steps of one run and stores them when the ``with`` block ends, also if a step failed.
 
-    Row figures are differences between row counts of the stored tables. Unlike task metrics, those stay
-    right when tasks or whole loads are repeated. ``rows_dropped`` counts the rejects and repeats that a
+    Row figures come from counting the loads stored since a table was last logged. Unlike task metrics, those
+    counts stay right when tasks or whole loads are repeated. ``rows_dropped`` counts the rejects and repeats that a
     silver table left out, and ``state_keys`` the keys that it remembers.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._table = run_log_table(warehouse)
         self.run_no = (self._table.last_load() or 0) + 1
-        self._entries: list[tuple] = []
+        self._entries: dict[str, tuple] = {}
+        self._files: Mapping[str, tuple[int, int]] = {}
         self._known = self._last_counts() if self._table.exists() else {}
 
     def __enter__(self) -> "RunLog":
         return self
 
     def __exit__(self, *failure: object) -> None:
+        rows = [(*entry, *self._files.get(name, (None, None))) for name, entry in self._entries.items()]
         # A run logs one row per table, which belong in one file.
-        self._table.append(small_frame(self._table.spark, self._entries, _SCHEMA).coalesce(1), self.run_no)
+        self._table.append(small_frame(self._table.spark, rows, _SCHEMA).coalesce(1), self.run_no)
 
-    def step(self, table: Table, sources: Sequence[Table], action: Callable[[], object] | None) -> None:
+    def step(
+        self, table: LoadTable | MergeTable, sources: Sequence[LoadTable | MergeTable], action: Callable | None
+    ) -> None:
         """Run and log the action that fills ``table`` from ``sources``. No action means it is up to date."""
         started_at, clock = datetime.now(UTC), time.monotonic()
         status, error, figures = "failed", None, _Figures()
         try:
             if action:
                 action()
-            status, figures = "succeeded" if action else "up_to_date", self._measure(table, sources, bool(action))
+            status, figures = "succeeded" if action else "up_to_date", self._measure(table, sources)
         except Exception as failure:
             # Only the type is kept, since messages may quote the data.
             error = type(failure).__name__
             raise
         finally:
-            subject = (self.run_no, table.name, table.properties["quality"], str(table.folder))
-            self._entries.append((*subject, started_at, time.monotonic() - clock, status, error, *figures))
-
-    def _measure(self, table: Table, sources: Sequence[Table], worked: bool) -> _Figures:
-        location = str(table.folder)
-        table_rows = table.read().count() if worked else self._row_count(table)
+            subject = (self.run_no, table.name, table.properties["quality"], str(loads_of(table).folder))
+            self._entries[table.name] = (*subject, started_at, time.monotonic() - clock, status, error, *figures)
+
+    def add_file_counts(self, files: Mapping[str, tuple[int, int]]) -> None:
+        """Record each table's data files before and after the run's compaction."""
+        self._files = files
+
+    def _measure(self, table: LoadTable | MergeTable, sources: Sequence[LoadTable | MergeTable]) -> _Figures:
+        loads = loads_of(table)
+        location, last_load = str(loads.folder), loads.last_load()
+        source_before, table_before, counted = self._known.get(location, (0, 0, None))
+        written = inserted = 0 if last_load == counted else loads.after(counted).count()
+        if written and counted is not None and isinstance(table, MergeTable):
+            keys = loads.after(counted).select(table.key)
+            stored = narrowed_to(loads.before(counted + 1).select(table.key), keys)
+            inserted = with_keys_not_in(keys.distinct(), stored, null_safe=True).count()
+        table_rows = table_before + inserted
         source_rows = sum(map(self._row_count, sources)) if sources else table_rows
-        rewritten = worked and isinstance(table, SnapshotTable)
-        source_before, table_before = (0, 0) if rewritten else self._known.get(location, (0, 0))
-        self._known[location] = (source_rows, table_rows)
+        self._known[location] = (source_rows, table_rows, last_load)
 
-        read, written = source_rows - source_before, table_rows - table_before
-        remembers_keys = isinstance(table, FirstArrivalTable)
+        read, remembers_keys = source_rows - source_before, isinstance(table, FirstArrivalTable)
         return _Figures(
             rows_read=read,
             rows_written=written,
             rows_dropped=read - written if remembers_keys else 0,
             source_rows=source_rows,
             table_rows=table_rows,
+            last_load=last_load,
             state_keys=table_rows if remembers_keys else 0,
             checkpoint_bytes=table.checkpoint.size(),
         )
 
-    def _row_count(self, table: Table) -> int:
-        known = self._known.get(str(table.folder))
-        return known[1] if known else table.read().count()
+    def _row_count(self, table: LoadTable | MergeTable) -> int:
+        loads = loads_of(table)
+        _, rows, counted = self._known.get(str(loads.folder), (0, 0, None))
+        return rows if counted == loads.last_load() else table.read().count()
 
-    def _last_counts(self) -> dict[str, tuple[int, int]]:
-        """The source rows and table rows that each table had after its last good step."""
+    def _last_counts(self) -> dict[str, tuple[int, int, int]]:
+        """The source rows, table rows and last load that each table had after its last good step."""
         good = self._table.read().where(F.col("status") != "failed")
-        return dict(good.groupBy("location").agg(F.max_by(F.struct("source_rows", "table_rows"), "run_no")).collect())
+        counts = F.max_by(F.struct("source_rows", "table_rows", "last_load"), "run_no")
+        return dict(good.groupBy("location").agg(counts).collect())

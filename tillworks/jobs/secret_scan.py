@@ -1,19 +1,28 @@
-"""Scanning exported text for credentials, as a report and as a gate."""
+"""Scanning exported text, or the files of any folder, for credentials, as a report and as a gate."""
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.jobs.validation import ChecksFailed
-from tillworks.plans.sensitive import scan_text
+from tillworks.operators.frames import materialize
+from tillworks.plans.sensitive import SENSITIVE_PATTERNS, scan_text
 from tillworks.sources.exports import Exports
+from tillworks.sources.files import list_files, read_passages
 
 Allowlist = Collection[tuple[str, int]]
 
 # Deliveries, as feed and batch number, that are known to hold only harmless examples.
 DEFAULT_ALLOWLIST: Allowlist = (("products", 1),)
 
+# Files, by their whole path below the folder, that are meant to show what credentials look like.
+EXAMPLE_FILES = (".env.example", "SECURITY.md", "docs/deployment.md")
+
+# An assignment has a name, a sign and a value, so a match reaches into at most two further lines that are not blank.
+_FURTHER_LINES = 2
+_FINDINGS_NAMED = 100
+
 
 def find_secrets(exports: Exports, allowlist: Allowlist = DEFAULT_ALLOWLIST) -> DataFrame:
     """Findings in all documents and in all landed lines outside the allowed deliveries."""
@@ -31,3 +40,31 @@ def forbid_secrets(findings: DataFrame) -> None:
     if counts:
         summary = "; ".join(f"{count} x {label} in {table}" for table, label, count in counts)
         raise ChecksFailed(f"Sensitive text found: {summary}")
+
+
+def find_secrets_in_files(files: DataFrame, allowlist: Collection[str] = EXAMPLE_FILES) -> DataFrame:
+    """One row per ``file_path`` and ``label`` that matches ``in_path`` or ``in_text``, for rows of ``list_files``.
+
+    Large files are read in passages by many tasks. Of a file that is not UTF-8, only the path is searched.
+    """
+
+    def labels(text: str) -> Column:
+        found = (F.when(pattern.occurs_in(F.col(text)), pattern.label) for pattern in SENSITIVE_PATTERNS)
+        return F.array_compact(F.array(*found))
+
+    passages = read_passages(files.where(~F.col("file_path").isin(list(allowlist))), _FURTHER_LINES)
+    in_text = F.when(F.bool_and(F.col("text").isNotNull()), F.flatten(F.collect_set(labels("text"))))
+    scanned = passages.groupBy("file_path").agg(in_text.otherwise(F.array()).alias("in_text"))
+    scanned = scanned.withColumn("in_path", labels("file_path"))
+    findings = scanned.withColumn("label", F.explode(F.array_union("in_path", "in_text")))
+    places = (F.array_contains(place, F.col("label")).alias(place) for place in ("in_path", "in_text"))
+    return findings.select("file_path", "label", *places)
+
+
+def forbid_secrets_in_folder(spark: SparkSession, folder: str, allowlist: Collection[str] = EXAMPLE_FILES) -> None:
+    """Raise ``ChecksFailed`` if any file in or below a folder has a finding. Paths are named, contents never."""
+    findings = materialize(find_secrets_in_files(list_files(spark, folder), allowlist))
+    if count := findings.count():
+        named = findings.sort("file_path", "label").take(_FINDINGS_NAMED)
+        summary = "; ".join(f"{finding.label} in {finding.file_path}" for finding in named)
+        raise ChecksFailed(f"Sensitive text found ({len(named)} of {count} findings): {summary}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.feeds import ARRIVAL_ORDER, CUSTOMERS, ORDERS, PRODUCTS
 from tillworks.jobs.incremental import IncrementalJob
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, narrowed_to
 from tillworks.operators.temporal import validity_periods
 from tillworks.plans import gold, silver
 from tillworks.storage.keyed import FirstArrivalTable, MergeTable
@@ -23,8 +23,10 @@ class CurrentCustomers(IncrementalJob):
 
     feeds = (CUSTOMERS,)
 
-    def __init__(self, warehouse: Warehouse, name: str = "current_customers"):
-        self.table = MergeTable(warehouse, name, "gold", "The latest version of each customer.", key=["customer_id"])
+    def __init__(self, warehouse: Warehouse):
+        self.table = MergeTable(
+            warehouse, "current_customers", "gold", "The latest version of each customer.", key=["customer_id"]
+        )
 
     def apply(self, records: DataFrame, load_id: int) -> None:
         versions = gold.with_full_name(silver.CUSTOMERS.valid(records)).withColumn("first_batch", F.col("batch_no"))
@@ -117,5 +119,5 @@ class CustomerHistory(IncrementalJob):
         dated = silver.CUSTOMERS.valid(records).where(F.col("updated_at").isNotNull())
         self.versions.admit(dated.select(*self.versions.key, *self.tracked, *ARRIVAL_ORDER), load_id)
         touched = self.versions.load(load_id).select("customer_id").distinct()
-        versions = lookup(self.versions.read(), touched, ["customer_id"], "left_semi")
+        versions = lookup(narrowed_to(self.versions.read(), touched), touched, ["customer_id"], "left_semi")
         self.table.upsert(validity_periods(versions, ["customer_id"], "updated_at", self.tracked), load_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.feeds import Feed
 from tillworks.operators.frames import small_frame, stack
-from tillworks.plans import gold
+from tillworks.plans.gold_views import VIEWS
 from tillworks.plans.silver import CLEANINGS
 from tillworks.sources.landing import LandingZone, batch_in_path
 from tillworks.sources.provenance import SOURCE_FILE
@@ -18,7 +18,7 @@ REQUIRED_TABLES = (
     *(f"bronze_{cleaning.feed.name}" for cleaning in CLEANINGS),
     *(cleaning.table for cleaning in CLEANINGS),
     *(f"quarantine_{cleaning.feed.name}" for cleaning in CLEANINGS if cleaning.keeps_rejects),
-    *gold.VIEWS,
+    *VIEWS,
 )
 
 _REPORT_SCHEMA = "check_name string, table_name string, observed bigint, passed boolean"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillworks.session import defaults, scratch_path
+from tillworks.session import scratch_path, set_default
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -38,8 +38,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Filling the cache first lets joins plan with its true size."""
     # By default a cache keeps every shuffle partition, however few rows it has.
-    with defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        rows.persist()
+    set_default(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    rows.persist()
     try:
         rows.count()
         yield rows

@@ -1,11 +1,17 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key is hot, and that leave a large history where it is."""
 
 import zlib
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A filter has at most 2 ** 22 words of 64 bits. With four bits a key, ten million keys let about two in a thousand
+# other rows through, and fifty million about one in ten.
+_FILTER_WORD_BITS = 22
+_BITS_PER_KEY = 4
+
 
 def _other_names(key: Sequence[str]) -> dict[str, str]:
     return {name: f"_other_{name}" for name in key}
@@ -46,3 +52,21 @@ def with_keys_in(rows: DataFrame, keys: DataFrame, null_safe: bool = False) -> D
 def with_keys_not_in(rows: DataFrame, keys: DataFrame, null_safe: bool = False) -> DataFrame:
     """The rows that agree with no row of ``keys``. Neither side should repeat a key often."""
     return _filter_by_keys(rows, keys, "left_anti", null_safe)
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that agree with some row of ``keys``, null included, and few others. ``rows`` is not shuffled.
+
+    The keys become a Bloom filter, whose broadcast is bounded by its number of words however many keys there are.
+    """
+    hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
+    places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits], "left_semi")
+
+
+def matching(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that agree with some row of ``keys``, null included. Little else is ever shuffled."""
+    return with_keys_in(narrowed_to(history, keys), keys.distinct(), null_safe=True)

@@ -1,8 +1,5 @@
 """The gold layer: dimensions, facts and KPIs over the silver tables."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,79 +103,42 @@ def with_average_order_value(days: DataFrame) -> DataFrame:
 
 def customer_metrics(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order count, lifetime value and latest order date of every customer, also of those who never bought."""
-    spending = sales(orders).groupBy("customer_id").agg(
-        F.count("*").alias("orders"), total("order_total").alias("spent"), F.max("order_date").alias("latest")
-    )
-    return customers.join(spending, "customer_id", "left").select(
-        "customer_id",
-        "full_name",
-        "region",
-        F.zeroifnull("orders").alias("order_count"),
-        F.zeroifnull("spent").alias("lifetime_value"),
-        F.col("latest").alias("most_recent_order_date"),
+    return with_spending(customers, customer_spending(orders))
+
+
+def customer_spending(orders: DataFrame) -> DataFrame:
+    """The figures of ``customer_metrics`` for each customer id with a sale, known or not."""
+    return sales(orders).groupBy("customer_id").agg(
+        F.count("*").alias("order_count"),
+        total("order_total").alias("lifetime_value"),
+        F.max("order_date").alias("most_recent_order_date"),
     )
 
 
+def with_spending(customers: DataFrame, spending: DataFrame) -> DataFrame:
+    """Each customer's name and region with their spending, or with zeros."""
+    figures = (F.zeroifnull(name).alias(name) for name in ("order_count", "lifetime_value"))
+    joined = customers.join(spending, "customer_id", "left")
+    return joined.select("customer_id", "full_name", "region", *figures, "most_recent_order_date")
+
+
 def product_performance(item_facts: DataFrame, products: DataFrame) -> DataFrame:
     """Units, distinct orders and revenue of each product that sold.
 
     Items are grouped by id alone and the names fetched afterwards, which keeps them out of both shuffles.
     """
-    sold = sales(item_facts).groupBy("product_id").agg(
+    return named_totals(product_totals(item_facts), products)
+
+
+def product_totals(item_facts: DataFrame) -> DataFrame:
+    """The figures of ``product_performance`` by product id."""
+    return sales(item_facts).groupBy("product_id").agg(
         F.sum("quantity").alias("units_sold"),
         F.count_distinct("order_id").alias("order_count"),
         total("line_total").alias("revenue"),
     )
-    return with_product(sold, products).select("product_id", "product_name", "category", *sold.columns[1:])
-
-
-@dataclass(frozen=True)
-class GoldView:
-    """A gold table: the function that computes it, the tables that it takes and the order of its files."""
-
-    table: str
-    comment: str
-    build: Callable[..., DataFrame]
-    inputs: tuple[str, ...]
-    sort_by: tuple[str, ...] = ()
-
-
-DIMENSIONS = (
-    GoldView("dim_customer", "The latest version of each customer.", dim_customer, ("silver_customers",)),
-    GoldView("dim_product", "The latest silver record of each product.", dim_product, ("silver_products",)),
-)
-FACTS = (
-    GoldView(
-        "fact_orders",
-        "Every order, with its customer's current name and region.",
-        fact_orders,
-        ("silver_orders", "dim_customer"),
-        sort_by=("order_date",),
-    ),
-    GoldView(
-        "fact_order_items",
-        "Every order item, with its product and its order's customer, date and status.",
-        fact_order_items,
-        ("silver_order_items", "silver_orders", "dim_product"),
-        sort_by=("order_date",),
-    ),
-)
-KPIS = (
-    GoldView("gold_daily_sales", "Orders, buyers and revenue per day.", daily_sales, ("silver_orders",)),
-    GoldView(
-        "gold_customer_metrics",
-        "Orders, lifetime value and latest order date per customer.",
-        customer_metrics,
-        ("fact_orders", "dim_customer"),
-    ),
-    GoldView(
-        "gold_product_performance",
-        "Units, orders and revenue per product.",
-        product_performance,
-        ("fact_order_items", "dim_product"),
-    ),
-)
-
-# Each stage reads only silver and earlier stages.
-STAGES = (DIMENSIONS, FACTS, KPIS)
-VIEWS = {view.table: view for stage in STAGES for view in stage}
+
+
+def named_totals(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """Figures by product id, with the product's name and category before them."""
+    return with_product(totals, products).select("product_id", "product_name", "category", *totals.columns[1:])

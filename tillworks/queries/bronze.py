@@ -1,21 +1,32 @@
 """Landing and ingesting raw files, and looking into what did not fit their schemas."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.feeds import FEEDS, ORDERS
 from tillworks.jobs.medallion import land_feeds
 from tillworks.jobs.validation import reconcile_landing
 from tillworks.operators.frames import stack
-from tillworks.operators.rescue import RESCUE_COLUMNS
+from tillworks.operators.rescue import RESCUE_COLUMNS, RESCUED_DATA
 from tillworks.plans import drift, profiling, silver
 from tillworks.queries.common import landing_beside, or_scratch
 from tillworks.session import concurrently
 from tillworks.sources.exports import Exports
+from tillworks.sources.replay import load_of
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.layers import FeedTables
 
+# Fields that the sources have begun to send, as feed, name and type.
+NEW_FIELDS = (
+    "customers loyalty_tier string",
+    "products weight_grams int",
+    "orders sales_channel string",
+    "order_items gift_wrap boolean",
+)
+
 
 def land_source_batches(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Turn the exports into landed JSON-lines files, and total what can be read back from them.
@@ -28,12 +39,14 @@ def land_source_batches(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return stack(profiling.batch_totals(feed, landing.read(feed)) for feed in FEEDS)
 
 
-def _land_and_ingest(warehouse: Warehouse, cleaning: silver.Cleaning, data_dir: str) -> DataFrame:
-    feed, bronze = cleaning.feed, FeedTables(warehouse, cleaning).bronze
-    landing = landing_beside(warehouse, delivery_fields=False)
-    landing.land_lines(feed, Exports(warehouse.spark, data_dir).lines_of(feed))
-    bronze.append_stream(landing.stream(feed))
-    return bronze.read()
+def _land_and_ingest(
+    warehouse: Warehouse, cleaning: silver.Cleaning, data_dir: str, last_batch: int | None = None
+) -> DataFrame:
+    tables, landing = FeedTables(warehouse, cleaning), landing_beside(warehouse, delivery_fields=False)
+    lines = Exports(warehouse.spark, data_dir).lines_of(tables.feed)
+    landing.land_lines(tables.feed, load_of(lines, None, last_batch))
+    tables.fill_bronze(landing.stream)
+    return tables.bronze.read()
 
 
 def _bronze_rows(warehouse: Warehouse, cleaning: silver.Cleaning, data_dir: str) -> DataFrame:
@@ -68,6 +81,30 @@ def landing_reconciliation(spark: SparkSession, data_dir: str, warehouse: Wareho
     return stack(reconcile_landing(landing_beside(warehouse), feed, rows) for feed, rows in bronze)
 
 
+def bronze_schema_migration(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    first_batches: int = 44,
+    fields: Sequence[str] = NEW_FIELDS,
+) -> DataFrame:
+    """Ingest the first batches, give each feed one more typed column filled from its rescued data, and carry on.
+
+    One row per feed, batch and value of the new column, with its rows and those that still have rescued data.
+    """
+    warehouse = or_scratch(spark, warehouse)
+    cleanings = {cleaning.feed.name: cleaning for cleaning in silver.CLEANINGS}
+
+    def migrate(entity: str, name: str, sql_type: str) -> DataFrame:
+        _land_and_ingest(warehouse, cleanings[entity], data_dir, first_batches)
+        FeedTables(warehouse, cleanings[entity]).promote(name, sql_type)
+        rows = _land_and_ingest(warehouse, cleanings[entity], data_dir)
+        groups = rows.groupBy(F.lit(entity).alias("entity"), "batch_no", F.col(name).cast("string").alias("new_value"))
+        return groups.agg(F.count("*").alias("row_count"), F.count(RESCUED_DATA).alias("rescued_rows"))
+
+    return stack(concurrently(spark, [partial(migrate, *field.split()) for field in fields]))
+
+
 def rescued_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the sources have drifted from the schemas, so that either can be put right.
 

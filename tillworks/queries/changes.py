@@ -1,24 +1,29 @@
 """Following change: merged dimensions, history, point-in-time joins, restatements and backfills."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import money_as_double
 from tillworks.jobs.backfill import MonthlyOrders, compare_months
 from tillworks.jobs.incremental import IncrementalJob
-from tillworks.jobs.item_facts import ItemFacts
 from tillworks.jobs.medallion import Medallion
-from tillworks.jobs.order_facts import OrderFacts
 from tillworks.jobs.restatements import DailySalesLedger
 from tillworks.jobs.upserts import CurrentCustomers, CurrentOrders, CurrentProducts, CustomerHistory
 from tillworks.operators.diff import changes_between
 from tillworks.operators.frames import materialize
 from tillworks.plans import point_in_time, silver
-from tillworks.queries.common import Source, follower_home, shop_in
+from tillworks.queries.common import Source, follow_in_loads, follower_home, or_scratch, shop_in
+from tillworks.session import concurrently
 from tillworks.sources.exports import Exports
 from tillworks.sources.replay import DEFAULT_LOADS
 from tillworks.storage.warehouse import Warehouse
 
+_ITEM_FACT_INPUTS = (silver.ORDER_ITEMS, silver.ORDERS, silver.PRODUCTS)
+_ITEM_FACT_TABLES = ("dim_product", "fact_order_items")
+
 
 def _merged(
     kind: type[IncrementalJob], spark: SparkSession, source: Source, warehouse: Warehouse | None, loads: int
@@ -32,6 +37,15 @@ def _merged(
     return job.read()
 
 
+def _updated_fact(
+    tables: Sequence[str], cleanings: Sequence[silver.Cleaning], source: Source, warehouse: Warehouse, loads: int
+) -> DataFrame:
+    """Bring a dimension and its fact up to date after each load of the shared silver tables, and read the fact."""
+    medallion = Medallion(source if isinstance(source, Warehouse) else warehouse)
+    follow_in_loads(lambda *_: medallion.refresh_gold(tables), cleanings, source, warehouse, loads)
+    return money_as_double(medallion.gold[tables[-1]].read())
+
+
 def dim_customer_upsert(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
@@ -64,14 +78,15 @@ def fact_orders_upsert(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
     """Maintain the order fact load by load, writing only new orders and those whose customer changed."""
-    return money_as_double(_merged(OrderFacts, spark, source, warehouse, loads))
+    inputs = (silver.ORDERS, silver.CUSTOMERS)
+    return _updated_fact(("dim_customer", "fact_orders"), inputs, source, or_scratch(spark, warehouse), loads)
 
 
 def fact_order_items_upsert(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
     """Maintain the item fact load by load, writing only new items and those whose order or product arrived."""
-    return money_as_double(_merged(ItemFacts, spark, source, warehouse, loads))
+    return _updated_fact(_ITEM_FACT_TABLES, _ITEM_FACT_INPUTS, source, or_scratch(spark, warehouse), loads)
 
 
 def customer_history(
@@ -128,8 +143,27 @@ def order_partition_backfill(spark: SparkSession, source: Source, first_batches:
 
 def fact_items_late_repair(spark: SparkSession, source: Source, first_batches: int = 26) -> DataFrame:
     """Store the first batches' item facts, merge the rest and list the items whose order or product came late."""
-    facts, records = ItemFacts(Warehouse.scratch(spark)), shop_in(spark, source).records
-    is_first = F.col("batch_no") <= first_batches
-    for load_id, in_load in enumerate([is_first, ~is_first]):
-        facts.apply(*(records(feed).where(in_load) for feed in facts.feeds), load_id=load_id)
-    return facts.repairs(load_id=1)
+    medallion, records = Medallion(Warehouse.scratch(spark)), shop_in(spark, source).records
+
+    def admit(cleaning: silver.Cleaning, is_delivered: Column) -> None:
+        table = medallion.feeds[cleaning.feed].silver
+        table.admit(cleaning.valid(records(cleaning.feed).where(is_delivered)), table.next_load())
+
+    for is_delivered in (F.col("batch_no") <= first_batches, F.col("batch_no") > first_batches):
+        concurrently(spark, [partial(admit, cleaning, is_delivered) for cleaning in _ITEM_FACT_INPUTS])
+        medallion.refresh_gold(_ITEM_FACT_TABLES)
+
+    first, merged = map(medallion.gold["fact_order_items"].changes.load, (0, 1))
+    lacked = first.selectExpr("order_item_id", "status IS NULL AS no_order", "product_name IS NULL AS no_product")
+    return merged.join(lacked.where("no_order OR no_product"), "order_item_id").select(
+        "order_item_id",
+        "order_id",
+        "product_id",
+        "customer_id",
+        "order_date",
+        "status",
+        "product_name",
+        "category",
+        (F.col("no_order") & F.col("status").isNotNull()).alias("order_found"),
+        (F.col("no_product") & F.col("product_name").isNotNull()).alias("product_found"),
+    )

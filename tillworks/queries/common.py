@@ -1,13 +1,19 @@
 """Wiring that several queries share."""
 
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
+
 from pyspark.sql import SparkSession
 
 from tillworks.feeds import Feed
-from tillworks.jobs.medallion import Medallion
+from tillworks.jobs.medallion import Medallion, land_feeds
 from tillworks.plans.shop import Shop
 from tillworks.plans.silver import Cleaning
+from tillworks.session import concurrently
 from tillworks.sources.exports import Exports
 from tillworks.sources.landing import LandingZone
+from tillworks.sources.replay import Replay, load_ends, load_of
 from tillworks.storage.keyed import FirstArrivalTable
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.layers import FeedTables
@@ -45,6 +51,19 @@ def landing_beside(warehouse: Warehouse, delivery_fields: bool = True) -> Landin
     return LandingZone(warehouse.spark, f"{warehouse.root}_landing", delivery_fields)
 
 
+def refresh_in_runs(warehouse: Warehouse, data_dir: str, run_ends: Sequence[int], **options) -> Iterator[Medallion]:
+    """Land the exported batches up to each of ``run_ends``, and last the rest, and give the tables after each refresh.
+
+    Each run starts from the stored progress alone. ``options`` are those of ``Medallion``.
+    """
+    landing, exports = landing_beside(warehouse), Exports(warehouse.spark, data_dir)
+    for after, end in pairwise([None, *run_ends, None]):
+        land_feeds(landing, lambda feed, after=after, end=end: load_of(exports.records(feed), after, end))
+        medallion = Medallion(warehouse, **options)
+        medallion.refresh(landing.stream)
+        yield medallion
+
+
 def silver_table(source: Source, cleaning: Cleaning, warehouse: Warehouse) -> FirstArrivalTable:
     """The source's own silver table, or one in ``warehouse`` brought up to date by streaming the export."""
     if isinstance(source, Warehouse):
@@ -52,3 +71,23 @@ def silver_table(source: Source, cleaning: Cleaning, warehouse: Warehouse) -> Fi
     tables = FeedTables(warehouse, cleaning)
     tables.fill_silver(Exports(warehouse.spark, source).stream_records(cleaning.feed))
     return tables.silver
+
+
+def follow_in_loads(
+    follow: Callable[..., None], cleanings: Sequence[Cleaning], source: Source, warehouse: Warehouse, loads: int
+) -> None:
+    """Follow a warehouse's silver tables, or replay exports through silver and restart the follower after each load."""
+    if isinstance(source, Warehouse):
+        follow(*(silver_table(source, cleaning, warehouse) for cleaning in cleanings))
+        return
+
+    spark, feeds = warehouse.spark, [FeedTables(warehouse, cleaning) for cleaning in cleanings]
+    records = Exports(spark, source).records
+    replays = concurrently(spark, [partial(Replay, warehouse, each.feed.name, records(each.feed)) for each in feeds])
+
+    def advance(tables: FeedTables, replay: Replay, end: int) -> None:
+        tables.fill_silver(replay.stream_up_to(end))
+
+    for end in load_ends([replay.records for replay in replays], loads):
+        concurrently(spark, [partial(advance, *pair, end) for pair in zip(feeds, replays, strict=True)])
+        follow(*(tables.silver for tables in feeds))

@@ -1,27 +1,20 @@
-"""Whole refreshes from source to gold: the routine job, incremental runs, a rebuild and a recovery drill."""
+"""Whole refreshes from source to gold: the routine job, incremental runs, compaction and a rebuild."""
 
 import logging
-from contextlib import suppress
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.feeds import ORDERS
-from tillworks.functions.money import money_as_double, total_or_zero
-from tillworks.jobs.medallion import Medallion, land_feeds, run_job
+from tillworks.functions.money import money_as_double
+from tillworks.jobs.medallion import Medallion, run_job
 from tillworks.jobs.run_log import run_log_table
 from tillworks.jobs.validation import REQUIRED_TABLES, ChecksFailed, check_outputs
 from tillworks.operators.frames import stack
-from tillworks.plans import silver
-from tillworks.queries.common import Source, landing_beside, or_scratch
-from tillworks.session import concurrently
+from tillworks.queries.common import Source, landing_beside, or_scratch, refresh_in_runs
 from tillworks.sources.exports import Exports
-from tillworks.sources.replay import Replay, load_ends
 from tillworks.storage.warehouse import Warehouse
-from tillworks.streaming.layers import FeedTables
-from tillworks.streaming.triggers import catch_up
 
 logger = logging.getLogger(__name__)
 
@@ -67,7 +60,7 @@ def validate_outputs(spark: SparkSession, source: Source) -> DataFrame:
 
 def refresh_run_log(spark: SparkSession, source: Source) -> DataFrame:
     """Show what each refresh did to each table: rows read, written and dropped, time, state and failures."""
-    return run_log_table(_refreshed(spark, source)).read().drop("location")
+    return run_log_table(_refreshed(spark, source)).read().drop("location", "last_load")
 
 
 def refresh_from_json_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -90,20 +83,13 @@ def refresh_from_json_lines(spark: SparkSession, data_dir: str, warehouse: Wareh
     return money_as_double(stack(rows.toDF("kpi_table", "subject", "order_count", "amount") for rows in kpis))
 
 
-def _land_and_refresh(warehouse: Warehouse, data_dir: str, delivered: Column) -> None:
-    landing, exports = landing_beside(warehouse), Exports(warehouse.spark, data_dir)
-    land_feeds(landing, lambda feed: exports.records(feed).where(delivered))
-    Medallion(warehouse).refresh(landing.stream)
-
-
 def incremental_refresh(spark: SparkSession, data_dir: str, first_batches: int = 26) -> DataFrame:
     """Show how each table grows over three runs: after the first batches, after the rest and after nothing.
 
     Each run starts from the stored progress alone, so the last one must change no table.
     """
     warehouse = Warehouse.scratch(spark)
-    _land_and_refresh(warehouse, data_dir, F.col("batch_no") <= first_batches)
-    _land_and_refresh(warehouse, data_dir, F.col("batch_no") > first_batches)
+    list(refresh_in_runs(warehouse, data_dir, [first_batches]))
     Medallion(warehouse).refresh(landing_beside(warehouse).stream)
 
     counts = run_log_table(warehouse).read().where(F.col("table_name").isin(*REQUIRED_TABLES))
@@ -112,6 +98,22 @@ def incremental_refresh(spark: SparkSession, data_dir: str, first_batches: int =
     return counts.select("run_no", "table_name", rows.alias("row_count"), (rows - previous).alias("row_change"))
 
 
+def auto_compaction(
+    spark: SparkSession, data_dir: str, run_ends: Sequence[int] = (18, 36), min_files_saved: int = 1
+) -> DataFrame:
+    """Show how routine refreshes keep the files of bronze, silver and quarantine few, without reading a row twice.
+
+    One row per run and table, with the records that the run took in, the table's rows after it, and its data files
+    before and after the run's compaction.
+    """
+    warehouse = Warehouse.scratch(spark)
+    list(refresh_in_runs(warehouse, data_dir, run_ends, min_files_saved=min_files_saved))
+    log = run_log_table(warehouse).read()
+    log = log.where(F.col("table_name").isin(*REQUIRED_TABLES) & (F.col("quality") != "gold"))
+    row_count = F.col("table_rows").alias("row_count")
+    return log.select("run_no", "table_name", "rows_read", row_count, "files_before", "files_after")
+
+
 def full_refresh(spark: SparkSession, data_dir: str, withdrawn_batch: int = 31) -> DataFrame:
     """Show what withdrawing a faulty batch of orders does to daily sales.
 
@@ -134,37 +136,3 @@ def full_refresh(spark: SparkSession, data_dir: str, withdrawn_batch: int = 31)
     both = stack([before, daily_sales("after")])
     figures = (F.zeroifnull(F.sum(name)).alias(name) for name in both.columns[1:])
     return money_as_double(both.groupBy("order_date").agg(*figures))
-
-
-def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop order ingestion with work unfinished, restart it and count each batch's rows.
-
-    The first attempt gets half of the batches. It dies at the worst moment: silver is written but its
-    stream has not recorded that, and the quarantine has not begun. The second attempt knows only what
-    is stored, and gets the other half as well.
-    """
-    warehouse, records = Warehouse.scratch(spark), Exports(spark, data_dir).records(ORDERS)
-    replay, ends = Replay(warehouse, ORDERS.name, records), load_ends([records], loads=2)
-    stopped = FeedTables(warehouse, silver.ORDERS)
-
-    def write_and_stop(orders: DataFrame, load_id: int) -> None:
-        stopped.silver.admit(orders, load_id)
-        raise InterruptedError("The recovery drill stops here on purpose")
-
-    stopped.bronze.append_stream(replay.stream_up_to(ends[0]))
-    # Any other failure comes back in the second attempt, which repeats this load.
-    with suppress(StreamingQueryException, InterruptedError):
-        catch_up([silver.ORDERS.valid(stopped.bronze.stream())], stopped.silver, write_and_stop)
-
-    tables = FeedTables(warehouse, silver.ORDERS)
-    tables.bronze.append_stream(replay.stream_up_to(ends[-1]))
-    bronze = tables.bronze.stream()
-    concurrently(spark, [partial(tables.fill_silver, bronze), partial(tables.fill_quarantine, bronze)])
-
-    stored = {"bronze": tables.bronze, "silver": tables.silver, "quarantine": tables.quarantine}
-    rows = stack(
-        table.read().select("batch_no", F.lit(layer).alias("layer"), F.col("order_total").alias(f"{layer}_total"))
-        for layer, table in stored.items()
-    )
-    counts = (F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in stored)
-    return money_as_double(rows.groupBy("batch_no").agg(*counts, total_or_zero("silver_total").alias("silver_total")))

@@ -1,23 +1,25 @@
 """Standardizing, validating, quarantining and deduplicating the feeds, which are read as streams."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feeds import CUSTOMERS, ORDER_ITEMS, PRODUCTS
+from tillworks.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillworks.functions.money import money_as_double
 from tillworks.jobs.expectations import enforce
 from tillworks.jobs.medallion import Medallion
+from tillworks.jobs.remediation import replay_quarantined_orders
 from tillworks.operators.frames import stack
 from tillworks.operators.quality import VALIDATION_ERROR, Expectation
 from tillworks.plans import silver
-from tillworks.queries.common import or_scratch, silver_table
+from tillworks.queries.common import Source, or_scratch, silver_table
 from tillworks.session import concurrently
 from tillworks.sources.exports import Exports
-from tillworks.storage.tables import StreamTable
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.layers import FeedTables
+from tillworks.streaming.sinks import StreamTable
 
 
 def standardize_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -97,6 +99,22 @@ def quarantine_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return money_as_double(_quarantine(or_scratch(spark, warehouse), silver.ORDERS, data_dir))
 
 
+def quarantine_replay(
+    spark: SparkSession, source: Source, corrections: Sequence[str] = ("3:DELIVERED", "CANCELED:CANCELLED")
+) -> DataFrame:
+    """Correct the statuses of quarantined orders, each given as ``wrong:right``, and release those that then pass.
+
+    One row per quarantined record with its outcome, and for a released one the new revenue of its day.
+    """
+    medallion = Medallion(source if isinstance(source, Warehouse) else Warehouse.scratch(spark))
+    if not isinstance(source, Warehouse):
+        medallion.refresh(Exports(spark, source).stream_records, only=[ORDERS])
+    outcomes = replay_quarantined_orders(medallion, dict(each.rsplit(":", 1) for each in corrections))
+    days = medallion.gold["gold_daily_sales"].read().select("order_date", "revenue").toDF("day", "day_revenue")
+    is_its_day = F.col("order_date").eqNullSafe(F.col("day")) & (F.col("outcome") == "released")
+    return money_as_double(outcomes.join(days, is_its_day, "left").drop("order_date", "day"))
+
+
 def expect_or_drop_products(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """Streaming jobs, run until they have caught up. Exports are first streamed into silver, which the jobs follow."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +11,17 @@ from tillworks.functions.money import money_as_double
 from tillworks.jobs.medallion import Medallion
 from tillworks.operators.frames import stack
 from tillworks.plans import silver
-from tillworks.queries.common import Source, follower_home, shop_in, silver_table
+from tillworks.queries.common import Source, follow_in_loads, follower_home, shop_in, silver_table
 from tillworks.session import concurrently
-from tillworks.sources.exports import Exports
 from tillworks.sources.replay import DEFAULT_LOADS, Replay, load_ends
-from tillworks.storage.tables import StreamTable
 from tillworks.storage.warehouse import Warehouse
-from tillworks.streaming.bounded_dedup import drop_recent_repeats
+from tillworks.streaming.bounded_dedup import RecentRepeatFilter
 from tillworks.streaming.customer_kpis import CustomerKpis
 from tillworks.streaming.item_match import ItemOrderMatch
-from tillworks.streaming.layers import FeedTables
 from tillworks.streaming.milestones import DEFAULT_MILESTONES, CustomerMilestones
 from tillworks.streaming.order_totals import HourlyRegionSales, OrderLateness, SlidingSales
 from tillworks.streaming.product_kpis import ProductKpis
 from tillworks.streaming.sessions import OrderSessions
-from tillworks.streaming.state import state_store_defaults
 
 _LANDING_TIME = "unix_micros(landed_at)"
 
@@ -48,13 +44,12 @@ def stream_dedup_bounded(
     else:
         replay = Replay(warehouse, "order_events", records, by=_LANDING_TIME)
         deliveries = (replay.stream_up_to(end) for end in load_ends([records], loads, by=_LANDING_TIME))
-    passed = StreamTable(warehouse, "fresh_order_events", "silver", "Valid order events that repeat no recent one.")
-    with state_store_defaults(spark):
-        for stream in deliveries:
-            passed.append_stream(drop_recent_repeats(silver.ORDERS.valid(stream), ["order_id"], memory))
+    fresh = RecentRepeatFilter(warehouse, "fresh_order_events", ["order_id"], memory)
+    for stream in deliveries:
+        fresh.follow(silver.ORDERS.valid(stream))
 
     received = silver.ORDERS.valid(records).select("order_id", "landed_at")
-    both = stack([received, passed.read().select("order_id", F.lit(True).alias("passed"))])
+    both = stack([received, fresh.table.read().select("order_id", F.lit(True).alias("passed"))])
     return both.groupBy("order_id").agg(
         F.count("landed_at").alias("received"),
         F.min("landed_at").alias("first_landed_at"),
@@ -136,25 +131,6 @@ def stream_customer_milestones(
     return money_as_double(tracker.events.read())
 
 
-def _follow_in_loads(
-    follow: Callable[..., None], cleanings: Sequence[silver.Cleaning], source: Source, warehouse: Warehouse, loads: int
-) -> None:
-    """Follow a warehouse's silver tables, or replay exports through silver and restart the follower after each load."""
-    if isinstance(source, Warehouse):
-        follow(*(silver_table(source, cleaning, warehouse) for cleaning in cleanings))
-        return
-
-    exports = Exports(warehouse.spark, source)
-    feeds = {FeedTables(warehouse, cleaning): exports.records(cleaning.feed) for cleaning in cleanings}
-
-    def advance(tables: FeedTables, end: int) -> None:
-        tables.fill_silver(Replay(warehouse, tables.feed.name, feeds[tables]).stream_up_to(end))
-
-    for end in load_ends(feeds.values(), loads):
-        concurrently(warehouse.spark, [partial(advance, tables, end) for tables in feeds])
-        follow(*(tables.silver for tables in feeds))
-
-
 def stream_customer_metrics(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
@@ -164,7 +140,7 @@ def stream_customer_metrics(
     """
     warehouse = follower_home(spark, source, warehouse, CUSTOMERS, ORDERS)
     kpis = CustomerKpis(warehouse)
-    _follow_in_loads(kpis.follow, (silver.CUSTOMERS, silver.ORDERS), source, warehouse, loads)
+    follow_in_loads(kpis.follow, (silver.CUSTOMERS, silver.ORDERS), source, warehouse, loads)
     return money_as_double(kpis.read())
 
 
@@ -177,5 +153,5 @@ def stream_product_performance(
     """
     warehouse = follower_home(spark, source, warehouse, ORDER_ITEMS, ORDERS, PRODUCTS)
     kpis = ProductKpis(warehouse)
-    _follow_in_loads(kpis.follow, (silver.ORDER_ITEMS, silver.ORDERS, silver.PRODUCTS), source, warehouse, loads)
+    follow_in_loads(kpis.follow, (silver.ORDER_ITEMS, silver.ORDERS, silver.PRODUCTS), source, warehouse, loads)
     return money_as_double(kpis.read())

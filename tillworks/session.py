@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -48,17 +47,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-@contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the session has chosen itself."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
+def set_default(spark: SparkSession, name: str, value: str) -> None:
+    """Choose a setting unless the session has. It is never taken back, since other threads may rely on it by then."""
+    if spark.conf.get(name, None) is None:
         spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,9 +73,14 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:16]}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that holds this library's intermediate results."""
+    return f"{shared_folder(spark).rstrip('/')}/tillworks"
+
+
 def scratch_path(spark: SparkSession, prefix: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/tillworks/{unique_name(prefix)}"
+    return f"{scratch_folder(spark)}/{unique_name(prefix)}"
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

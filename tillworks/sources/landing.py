@@ -1,14 +1,17 @@
 """The landing folder: immutable JSON-lines files under ``<feed>/batch=<number>/``."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feeds import Feed, ddl
 from tillworks.operators.rescue import RESCUE_COLUMNS, has_content, parse_lines
+from tillworks.operators.running import Earlier, running_in_window
 from tillworks.sources.provenance import INGESTED_AT, SOURCE_FILE, with_provenance
 from tillworks.storage.folders import Folder
+from tillworks.streaming.sinks import StagedStream
 
 _BATCH = "batch"
 _WITHDRAWN = "_withdrawn"
@@ -24,14 +27,17 @@ class LandingZone:
     With ``delivery_fields``, a line may state its own ``record_id``, ``batch_no`` and ``landed_at`` and
     spell doubles as NaN or Infinity, as ``land`` does. Without it, those are rescued like any other
     unexpected content. What a line does not state comes from its file: the batch from the path, the
-    landing time from the modification time and the record id from a hash of the line, which orders the
-    records of one batch arbitrarily but the same way on every run.
+    landing time from the modification time, and the record id by counting the lines as they are ingested,
+    within a load by path and then by their place in the file.
+
+    A backlog of more than ``load_bytes`` is ingested in several loads, the oldest files first.
     """
 
-    def __init__(self, spark: SparkSession, location: str, delivery_fields: bool = True):
+    def __init__(self, spark: SparkSession, location: str, delivery_fields: bool = True, load_bytes: int = 1 << 40):
         self.spark = spark
         self.root = Folder.at(spark, location)
         self.delivery_fields = delivery_fields
+        self.load_bytes = load_bytes
 
     def land(self, feed: Feed, records: DataFrame) -> list[int]:
         """Write whole batches of records, one JSON object per line. Returns the batches that were new."""
@@ -60,15 +66,20 @@ class LandingZone:
         lines = with_provenance(self._not_withdrawn(feed, files)).where(has_content(F.col("value")))
         return lines.groupBy(SOURCE_FILE).agg(F.count("*").alias("lines"))
 
-    def stream(self, feed: Feed) -> DataFrame:
+    def stream(self, feed: Feed) -> StagedStream:
         """Every landed line as a bronze record: typed fields, rescued data and provenance."""
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-        files = self._not_withdrawn(feed, reader.text(str(self._folder(feed)), lineSep="\n"))
-        lines = with_provenance(files).withColumns({"line": F.col("value"), "_file": F.col("_metadata")})
+        reader = self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=self.load_bytes)
+        files = reader.text(str(self._folder(feed)), lineSep="\n", recursiveFileLookup=True)
+        place = {"_split": F.col("_metadata.file_block_start"), "_modified": F.col("_metadata.file_modification_time")}
+        lines = with_provenance(self._not_withdrawn(feed, files)).withColumns(place).withColumnRenamed("value", "line")
+        return StagedStream(lines.where(has_content(F.col("line"))), partial(self._records, feed))
+
+    def _records(self, feed: Feed, lines: DataFrame, ingested: DataFrame | None) -> DataFrame:
+        lines = _numbered(lines)
         from_file = {
-            "record_id": F.xxhash64("value"),
+            "record_id": F.col("_number") + (0 if ingested is None else ingested.count()),
             "batch_no": batch_in_path(F.col(SOURCE_FILE), feed),
-            "landed_at": F.col("_file.file_modification_time"),
+            "landed_at": F.col("_modified"),
         }
         if self.delivery_fields:
             records = parse_lines(lines, feed.record_fields, allow_non_finite=True)
@@ -98,6 +109,19 @@ class LandingZone:
         return rows.where(~batch_no.isin(withdrawn)) if withdrawn else rows
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number a load's lines from 1 by path and place in the file, without moving them.
+
+    A task reads each split in order, so only the splits have to be put in order. Spark plans a load from the
+    list of its splits, and one row for each of them is all that is broadcast.
+    """
+    split, lines = [SOURCE_FILE, "_split"], lines.withColumn("_read", F.monotonically_increasing_id())
+    splits = lines.groupBy(split).agg(F.min("_read").alias("_first_read"), F.count("*").alias("_lines"))
+    splits = running_in_window(splits, [], split, _earlier=Earlier.sum(F.col("_lines")))
+    number = F.zeroifnull("_earlier") + F.col("_read") - F.col("_first_read") + 1
+    return lines.join(F.broadcast(splits), split).withColumn("_number", number)
+
+
 def batch_in_path(path: Column, feed: Feed) -> Column:
     """The batch that a landed file's path names, or 0 if it names none."""
     below_feed = F.substring_index(path, f"/{feed.name}/", -1)

@@ -4,7 +4,7 @@ A load is a range of ``batch_no``, or of another whole number that rises with ti
 after the end of its range, so the last load that a table holds tells how far the table has got.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.frames import stack
 from tillworks.sources.provenance import with_provenance
 from tillworks.storage.loads import EMPTY_LOAD, LoadTable
+from tillworks.storage.tables import version_folder
 from tillworks.storage.warehouse import Warehouse
 
 DEFAULT_LOADS = 3
@@ -31,9 +32,33 @@ def load_ends(feeds: Iterable[DataFrame], loads: int, after: int | None = None,
     return sorted({low + (high - low) * step // loads for step in range(1, loads + 1)})
 
 
-def load_of(records: DataFrame, after: int | None, end: int, by: str = "batch_no") -> DataFrame:
-    """The records beyond the end of the previous load, if there was one, up to and including ``end``."""
-    return records.where(_beyond(after, by) & (F.expr(by) <= end))
+def load_of(records: DataFrame, after: int | None, end: int | None = None, by: str = "batch_no") -> DataFrame:
+    """The records beyond the end of the previous load, if there was one, up to and including ``end``, if given."""
+    later = records.where(_beyond(after, by))
+    return later if end is None else later.where(F.expr(by) <= end)
+
+
+def refuse_late_batches(
+    table: LoadTable, feeds: Mapping[str, DataFrame], taken: int | None, by: str = "batch_no"
+) -> None:
+    """Raise if a batch has turned up among those that a table has already gone past, since it would be skipped.
+
+    The batches present are noted beside the table for the next call: one number per feed and delivery.
+    """
+    rows = stack(
+        records.select(F.lit(name).alias("feed"), "batch_no", _beyond(taken, by).alias("is_ahead"))
+        for name, records in feeds.items()
+    )
+    batches = rows.groupBy("feed", "batch_no").agg(F.bool_and("is_ahead")).collect()
+    is_ahead = {f"{feed} batch {batch_no}": ahead for feed, batch_no, ahead in sorted(batches)}
+    notes = table.folder / "batches"
+    known = set(version_folder(notes).note() or ())
+    if late := [batch for batch, ahead in is_ahead.items() if not ahead and batch not in known]:
+        raise ValueError(f"{table.name} has gone past {', '.join(late)}; rebuild it, or let it follow a warehouse")
+    if is_ahead.keys() != known:
+        draft = notes.new_draft()
+        draft.write_note(list(is_ahead))
+        draft.commit_as(version_folder(notes, ahead=1))
 
 
 def _beyond(after: int | None, by: str) -> Column:
@@ -47,6 +72,7 @@ class Replay:
         self.records = records
         self.by = by
         self._delivered = LoadTable(warehouse, f"replayed_{name}", "bronze", "History in the order of its delivery.")
+        refuse_late_batches(self._delivered, {name: records}, self._delivered.last_load(), by)
 
     def stream_up_to(self, end: int) -> DataFrame:
         """Deliver what is missing up to ``end``, and return the stream of all records delivered so far."""

@@ -11,26 +11,53 @@ from tillworks.storage.warehouse import Warehouse, quote_name, quote_text
 
 BUCKETS_SETTING = "spark.tillworks.buckets"
 
+# A table is bucketed once it has grown to this size. Below it, a file per bucket and load costs more than it saves.
+BUCKETED_FROM_BYTES = 8 << 30
+
 
 class BucketableTable(LoadTable):
-    """A table of loads that is bucketed by its key if ``spark.tillworks.buckets.<name>`` asks for it.
+    """A table of loads that is bucketed by its key once it is large, or if ``spark.tillworks.buckets.<name>`` asks.
 
-    The setting counts when the table is first written. From then on the number is kept beside the files,
-    since reading them with another would give wrong results.
+    From then on the number is kept beside the files, since reading them with another would give wrong results.
+    Each file is sorted by ``sort_by``. That needs no shuffle, and lets a filter on those columns skip most pages.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, quality: str, comment: str, *, key: Sequence[str]):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        quality: str,
+        comment: str,
+        *,
+        key: Sequence[str],
+        sort_by: Sequence[str] = (),
+    ):
         super().__init__(warehouse, name, quality, comment)
         self.key = list(key)
+        self.sort_by = list(sort_by)
 
     @cached_property
     def buckets(self) -> int | None:
         """The number of buckets, or None for a table without any."""
-        wanted = self.spark.conf.get(f"{BUCKETS_SETTING}.{self.name}", None)
+        wanted = self._buckets_asked_for()
         if wanted and not self.exists() and not self.folder.numbers("buckets"):
-            (self.folder / f"buckets={int(wanted)}").create()
+            (self.folder / f"buckets={wanted}").create()
         return max(self.folder.numbers("buckets"), default=None)
 
+    def bucket_if_due(self) -> None:
+        """Rewrite the stored rows into buckets, by default one per shuffle partition, if they should have some."""
+        wanted = self._buckets_asked_for()
+        if self.buckets or not (wanted or self.size() >= BUCKETED_FROM_BYTES):
+            return
+        rows = self.after(None)
+        self.buckets = wanted or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        try:
+            # Bucketed files are also plain files, so a stop between these two steps does no harm.
+            self.replace_parts(self.parts(), rows)
+            (self.folder / f"buckets={self.buckets}").create()
+        finally:
+            del self.buckets
+
     def aligned(self, rows: DataFrame) -> DataFrame:
         """Rows partitioned like the table, so that a join on the key leaves the stored side where it is."""
         return rows.repartition(self.buckets, *self.key) if self.buckets else rows
@@ -38,7 +65,8 @@ class BucketableTable(LoadTable):
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
         if not self.buckets:
             return super().read_parts(parts)
-        columns = super().read_parts(parts[-1:]).schema.toDDL()
+        # An empty load has no file to take the columns from.
+        columns = (self._columns or super().read_parts(self.parts()).schema).toNullable().toDDL()
         with self.warehouse.passing_table() as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({columns}) USING parquet "
@@ -47,9 +75,13 @@ class BucketableTable(LoadTable):
             )
             return self.spark.table(name)
 
+    def _buckets_asked_for(self) -> int:
+        return int(self.spark.conf.get(f"{BUCKETS_SETTING}.{self.name}", None) or 0)
+
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         if not self.buckets:
-            super()._write(rows, folder)
+            super()._write(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows, folder)
             return
+        writer = self.aligned(rows).write.bucketBy(self.buckets, *self.key)
         with self.warehouse.passing_table() as name:
-            self.aligned(rows).write.bucketBy(self.buckets, *self.key).saveAsTable(name, "parquet", path=str(folder))
+            (writer.sortBy(self.sort_by) if self.sort_by else writer).saveAsTable(name, "parquet", path=str(folder))

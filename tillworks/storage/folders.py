@@ -1,10 +1,15 @@
 """Folders on any Hadoop file system."""
 
+import json
+from contextlib import closing
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 from tillworks.session import unique_name
 
 _PENDING = "_pending"
+_NOTE = "/_note.json"
 
 
 class Folder:
@@ -26,6 +31,10 @@ class Folder:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def uri(self) -> str:
+        """The path with its special characters percent-encoded, for libraries other than Hadoop."""
+        return self._path.toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.isDirectory(self._path)
 
@@ -51,6 +60,18 @@ class Folder:
     def parquet_file_count(self) -> int:
         return len(self._file_system.globStatus(self._path.suffix("/*.parquet")))
 
+    def write_note(self, note: Any) -> None:
+        """Put a little JSON beside the folder's data files, unless the note is None."""
+        if note is not None:
+            with closing(self._file_system.create(self._path.suffix(_NOTE), False)) as file:
+                file.write(bytearray(json.dumps(note).encode()))
+
+    def note(self) -> Any:
+        if not self._file_system.exists(self._path.suffix(_NOTE)):
+            return None
+        with closing(self._file_system.open(self._path.suffix(_NOTE))) as file:
+            return json.loads(file.readAllBytes())
+
     def new_draft(self) -> "Folder":
         """A fresh place to write to that Spark's readers of this folder skip."""
         return self / _PENDING / unique_name("draft")

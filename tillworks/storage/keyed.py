@@ -1,9 +1,10 @@
 """Tables with one row per key: the first to arrive, or the latest to be merged.
 
-Neither rewrites stored rows: a load writes only the keys that it touches.
+Neither rewrites stored rows, and neither shuffles them: a load filters them by its own keys as they are read.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from tillworks.feeds import ARRIVAL_ORDER
 from tillworks.operators.dedup import first_per_key
 from tillworks.operators.frames import cached, stack
-from tillworks.operators.joins import with_keys_in, with_keys_not_in
+from tillworks.operators.joins import narrowed_to, with_keys_in, with_keys_not_in
 from tillworks.storage.buckets import BucketableTable
 from tillworks.storage.folders import Folder
-from tillworks.storage.loads import LOAD
-from tillworks.storage.tables import Table
+from tillworks.storage.loads import LOAD, LoadTable
+from tillworks.storage.tables import Table, version_folder
 from tillworks.storage.warehouse import Warehouse, quote_name
 
 DELETED = "_deleted"
@@ -47,13 +48,14 @@ class FirstArrivalTable(BucketableTable):
         super().__init__(warehouse, name, quality, comment, key=key)
         self.nullable_key = nullable_key
 
-    def admit(self, records: DataFrame, load_id: int) -> None:
+    def admit(self, records: DataFrame, load_id: int, note: Any = None) -> None:
         """Store the first record of each key not seen before."""
         new = first_per_key(records, self.key, ARRIVAL_ORDER)
         earlier = self.before(load_id)
         if earlier is not None:
-            new = with_keys_not_in(self.aligned(new), earlier.select(self.key), self.nullable_key)
-        self.append(new, load_id)
+            seen = narrowed_to(earlier.select(self.key), records.select(self.key))
+            new = with_keys_not_in(self.aligned(new), seen, self.nullable_key)
+        self.append(new, load_id, note)
 
 
 class MergeTable(Table):
@@ -79,11 +81,10 @@ class MergeTable(Table):
     def checkpoint(self) -> Folder:
         return self.changes.checkpoint
 
-    def upsert(self, rows: DataFrame, load_id: int) -> None:
+    def upsert(self, rows: DataFrame, load_id: int, note: Any = None) -> None:
         """Insert or replace rows, which must be unique per key. A true ``_deleted`` column removes the key."""
-        self.changes.append(rows, load_id)
-        if not self.warehouse.has(self.name):
-            self._publish_latest()
+        self.changes.append(rows, load_id, note)
+        self._publish_latest()
         if len(self.changes.parts()) > _MOST_UNFOLDED_LOADS:
             self.fold()
 
@@ -113,15 +114,15 @@ class MergeTable(Table):
         earlier = self.changes.before(load_id)
         if earlier is not None:
             keys = rows.select(*on).distinct() if on else self.changes.aligned(rows.select(self.key).distinct())
-            touched = with_keys_in(earlier, keys, self.nullable_key)
-            frames.append(self._latest(touched).withColumn(STORED, F.lit(True)))
+            touched = with_keys_in(narrowed_to(earlier, rows.select(keys.columns)), keys, self.nullable_key)
+            frames.append(self.latest(touched).withColumn(STORED, F.lit(True)))
         return stack(frames).drop(LOAD, DELETED)
 
     def fold(self) -> None:
         """Drop superseded row images from all loads but the last, which a restarted job may apply again."""
         settled = self.changes.parts()[:-1]
         if len(settled) > 1:
-            self.changes.replace_parts(settled, self._latest(self.changes.read_parts(settled)))
+            self.changes.replace_parts(settled, self.latest(self.changes.read_parts(settled)))
 
     def exists(self) -> bool:
         return self.changes.exists()
@@ -130,13 +131,14 @@ class MergeTable(Table):
         parts = self.changes.parts()
         if not parts or parts[0].first == parts[-1].last:
             return _without_deleted(self.changes.read()).drop(DELETED)
-        return self._latest(self.changes.read_parts(parts)).drop(LOAD, DELETED)
+        return self.latest(self.changes.read_parts(parts)).drop(LOAD, DELETED)
 
     def publish(self) -> None:
         self.changes.publish()
         self._publish_latest()
 
-    def _latest(self, images: DataFrame) -> DataFrame:
+    def latest(self, images: DataFrame) -> DataFrame:
+        """Of some row images from ``changes``, the last of each key that was not deleted."""
         return _without_deleted(first_per_key(images, self.key, [F.desc(LOAD)]))
 
     def _publish_latest(self) -> None:
@@ -151,5 +153,51 @@ class MergeTable(Table):
         self.warehouse.publish_view(self.name, select, self.comment, self.properties)
 
 
+class RebuildableTable(MergeTable):
+    """A table that takes upserts and can also be replaced whole, which starts a new version with a log of its own."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        quality: str,
+        comment: str,
+        *,
+        key: Sequence[str],
+        sort_by: Sequence[str] = (),
+    ):
+        super().__init__(warehouse, name, quality, comment, key=key)
+        self._sort_by = sort_by
+        self.changes = self._changes_in(version_folder(self.folder))
+
+    def replace(self, rows: DataFrame, note: Any = None) -> DataFrame:
+        """Store rows as the next version and read them back. Readers see the old one until it is complete."""
+        changes, target = self._changes_in(self.folder.new_draft()), version_folder(self.folder, ahead=1)
+        changes.store(rows, 0, note)
+        changes.folder.commit_as(target)
+        changes.folder, self.changes = target, changes
+        self.publish()
+        return self.read()
+
+    def publish(self) -> None:
+        if self.changes.last_load() > 0:
+            super().publish()
+            return
+        # A version without upserts is simply its files.
+        files = self.changes.folder / self.changes.parts()[0].path
+        self.warehouse.publish_table(self.name, files, self.read().schema, self.comment, self.properties)
+
+    def _changes_in(self, folder: Folder) -> BucketableTable:
+        description = self.changes.name, self.properties["quality"], self.changes.comment
+        changes = BucketableTable(self.warehouse, *description, key=self.key, sort_by=self._sort_by)
+        changes.folder = folder
+        return changes
+
+
+def loads_of(table: LoadTable | MergeTable) -> LoadTable:
+    """Where a table's loads are stored: in its log of changes, or in the table itself."""
+    return table.changes if isinstance(table, MergeTable) else table
+
+
 def _without_deleted(images: DataFrame) -> DataFrame:
     return images.where(~F.col(DELETED)) if DELETED in images.columns else images

@@ -6,7 +6,7 @@ which is what ``foreachBatch`` needs to write each row exactly once.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,8 @@ def live_parts(folder: Folder) -> list[Part]:
 class LoadTable(Table):
     """An append-only table. Each stored row records the number of its load in ``_load``."""
 
+    buckets: int | None = None
+
     def holds(self, load_id: int) -> bool:
         """Whether this load is stored. Loads come in ascending order, so a skipped number is an error."""
         parts = self.parts()
@@ -65,13 +67,21 @@ class LoadTable(Table):
             raise ValueError(f"{self.name} already holds load {parts[-1].last}, so load {load_id} comes too late")
         return False
 
-    def append(self, rows: DataFrame, load_id: int) -> None:
-        """Store rows as this load, unless it is stored already."""
-        if not self.holds(load_id):
-            draft = self._write_draft(rows.withColumn(LOAD, F.lit(load_id).cast("long")))
-            draft.commit_as(self.folder / Part(load_id, load_id).path)
+    def append(self, rows: DataFrame, load_id: int, note: Any = None) -> None:
+        """Store rows as this load, unless it is stored already. A ``note`` appears in the same rename."""
+        self.store(rows, load_id, note)
         self.publish()
 
+    def store(self, rows: DataFrame, load_id: int, note: Any = None) -> None:
+        """Like ``append``, without telling the catalog."""
+        if not self.holds(load_id):
+            self._commit(rows.withColumn(LOAD, F.lit(load_id).cast("long")), Part(load_id, load_id), note)
+
+    def note(self) -> Any:
+        """What the last load's writer noted, such as how far it had read its own source."""
+        parts = self.parts()
+        return (self.folder / parts[-1].path).note() if parts else None
+
     def load(self, load_id: int) -> DataFrame:
         """The rows of one load."""
         parts = [part for part in self.parts() if part.first <= load_id <= part.last]
@@ -85,6 +95,14 @@ class LoadTable(Table):
         parts = [part for part in self.parts() if part.first < load_id]
         return self.read_parts(parts).where(F.col(LOAD) < load_id) if parts else None
 
+    def after(self, load_id: int | None) -> DataFrame:
+        """The rows of all later loads, with ``_load``; for None, all rows."""
+        parts = self.parts()
+        if load_id is None:
+            return self.read_parts(parts)
+        later = [part for part in parts if part.last > load_id]
+        return self.read_parts(later).where(F.col(LOAD) > load_id) if later else self.read_parts(parts).limit(0)
+
     def previous(self, load_id: int) -> DataFrame | None:
         """The rows of the load just before this one; None if there is no earlier load."""
         earlier = [min(part.last, load_id - 1) for part in self.parts() if part.first < load_id]
@@ -94,9 +112,9 @@ class LoadTable(Table):
         """The highest load number, or None if nothing is stored."""
         return max((part.last for part in self.parts()), default=None)
 
-    def revision(self) -> str:
-        """Text that changes whenever the rows may have."""
-        return f"{self.folder}@{self.last_load()}"
+    def next_load(self) -> int:
+        """The number for one more load of a table that counts its loads from 0."""
+        return max([-1, *(part.last for part in self.parts())]) + 1
 
     def exists(self) -> bool:
         return self.last_load() is not None
@@ -121,6 +139,10 @@ class LoadTable(Table):
         """The subfolders that hold the table's rows, in load order."""
         return live_parts(self.folder)
 
+    def size(self) -> int:
+        """The bytes that a full read of the table opens."""
+        return sum((self.folder / part.path).size() for part in self.parts())
+
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of these parts, with ``_load``."""
         if not parts:
@@ -130,9 +152,14 @@ class LoadTable(Table):
     def replace_parts(self, parts: Sequence[Part], rows: DataFrame) -> None:
         """Let rows, which carry ``_load``, stand in for a run of neighbouring parts. The old files stay."""
         compaction = max(part.compaction for part in stored_parts(self.folder)) + 1
-        self._write_draft(rows).commit_as(self.folder / Part(parts[0].first, parts[-1].last, compaction).path)
+        self._commit(rows, Part(parts[0].first, parts[-1].last, compaction), (self.folder / parts[-1].path).note())
         self.publish()
 
+    def _commit(self, rows: DataFrame, part: Part, note: Any) -> None:
+        draft = self._write_draft(rows)
+        draft.write_note(note)
+        draft.commit_as(self.folder / part.path)
+
     def _pattern(self, parts: Sequence[Part]) -> str:
         """One path that matches the folders of these parts."""
         return f"{self.folder}/{{{','.join(part.path for part in parts)}}}"

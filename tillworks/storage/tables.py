@@ -1,8 +1,6 @@
-"""Tables that a stream appends to, and tables that are replaced whole."""
+"""What all stored tables share, and tables that are replaced whole."""
 
-import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -74,75 +72,25 @@ class Table(ABC):
         self.warehouse.publish_table(self.name, location, self._columns, self.comment, self.properties)
 
 
-class StreamTable(Table):
-    """An append-only table behind Spark's file sink, which writes every row exactly once."""
-
-    @property
-    def _data(self) -> Folder:
-        return self.folder / "data"
-
-    def append_stream(self, rows: DataFrame) -> None:
-        """Append what the stream has gained since the last call, then stop."""
-        self.run_stream(rows.writeStream.format("parquet").option("path", str(self._data)))
-        self._columns = rows.schema
-        self.publish()
-
-    def exists(self) -> bool:
-        return self._columns is not None or self._data.parquet_file_count() > 0
-
-    def read(self) -> DataFrame:
-        return self._scan(self._data)
-
-    def stream(self) -> DataFrame:
-        """The table as a stream, which sees only the files that the sink has committed."""
-        return self.spark.readStream.schema(self._columns or self.read().schema).parquet(str(self._data))
-
-    def publish(self) -> None:
-        self._publish_files(self._data)
-
-
 class SnapshotTable(Table):
-    """A table that is replaced whole. Readers see the old version until the new one is complete.
-
-    Each file is sorted by ``sort_by``. That needs no shuffle, and lets a filter on those columns skip most pages.
-    """
+    """A table that is replaced whole. Readers see the old version until the new one is complete."""
 
-    def __init__(self, warehouse: Warehouse, name: str, quality: str, comment: str, sort_by: Sequence[str] = ()):
-        super().__init__(warehouse, name, quality, comment)
-        self.sort_by = sort_by
-
-    def replace(self, rows: DataFrame, inputs: str | None = None) -> DataFrame:
-        """Store rows as the next version and read them back. ``inputs`` identifies what they came from."""
-        draft = self._write_draft(rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows)
-        if inputs is not None:
-            (draft / _inputs_mark(inputs)).create()
-        draft.commit_as(self.folder / f"version={self._version() + 1}")
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store rows as the next version and read them back."""
+        self._write_draft(rows).commit_as(version_folder(self.folder, ahead=1))
         self.publish()
         return self.read()
 
-    def is_built_from(self, inputs: str) -> bool:
-        """Whether the current version was stored with these ``inputs``."""
-        return (self._current() / _inputs_mark(inputs)).exists()
-
-    def revision(self) -> str:
-        """Text that changes whenever the rows may have."""
-        return str(self._current())
-
     def exists(self) -> bool:
-        return self._version() > 0
+        return version_folder(self.folder).exists()
 
     def read(self) -> DataFrame:
-        return self._scan(self._current())
+        return self._scan(version_folder(self.folder))
 
     def publish(self) -> None:
-        self._publish_files(self._current())
-
-    def _version(self) -> int:
-        return max(self.folder.numbers("version"), default=0)
-
-    def _current(self) -> Folder:
-        return self.folder / f"version={self._version()}"
+        self._publish_files(version_folder(self.folder))
 
 
-def _inputs_mark(inputs: str) -> str:
-    return f"_inputs_{hashlib.sha256(inputs.encode()).hexdigest()}"
+def version_folder(table_folder: Folder, ahead: int = 0) -> Folder:
+    """The folder of a table's current version, or of a later one."""
+    return table_folder / f"version={max(table_folder.numbers('version'), default=0) + ahead}"

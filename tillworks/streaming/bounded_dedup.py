@@ -5,21 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.feeds import ARRIVAL_ORDER
+from tillworks.operators.dedup import first_per_key
+from tillworks.operators.joins import narrowed_to, with_keys_not_in
+from tillworks.storage.loads import LoadTable
+from tillworks.storage.warehouse import Warehouse, quote_text
+from tillworks.streaming.triggers import catch_up
 
-def drop_recent_repeats(records: DataFrame, key: Sequence[str], memory: str, salts: int = 256) -> DataFrame:
-    """Pass a record unless its key passed within ``memory``, an interval of ``landed_at`` such as '21 days'.
 
-    Records must come in landing order, give or take that interval. A streaming deduplication has no
-    partial step, so all copies of a hot key would meet in one task. A first, salted step spreads them
-    out and lets at most ``salts`` of them through to the second.
+class RecentRepeatFilter:
+    """Stores a record unless one with its key passed within ``memory``, a span of ``landed_at`` such as '21 days'.
+
+    Of a load's records with one key, the first to land passes. There is no watermark, so a record with a new key
+    passes however old it is. Each load writes the keys that are still remembered, which are all that the next reads.
     """
-    # Spark's first watermark is the start of 1970, and would drop anything stamped before it.
-    clock = F.greatest("landed_at", F.timestamp_seconds(F.lit(1)))
-    salt = F.pmod(F.xxhash64("record_id"), F.lit(salts))
-    return (
-        records.withColumns({"_clock": clock, "_salt": salt})
-        .withWatermark("_clock", memory)
-        .dropDuplicatesWithinWatermark([*key, "_salt"])
-        .dropDuplicatesWithinWatermark(list(key))
-        .drop("_clock", "_salt")
-    )
+
+    def __init__(self, warehouse: Warehouse, name: str, key: Sequence[str], memory: str):
+        self.key = list(key)
+        self.memory = F.expr(f"INTERVAL {quote_text(memory)}")
+        self.table = LoadTable(warehouse, name, "silver", "Records that repeat no recent one.")
+        self.remembered = LoadTable(warehouse, f"{name}_keys", "silver", "After each load, the keys not yet expired.")
+
+    def follow(self, records: DataFrame) -> None:
+        """Filter what a stream of records with non-null keys has gained since the last call."""
+        catch_up([records], self.table, self._add)
+
+    def _add(self, records: DataFrame, load_id: int) -> None:
+        fresh = first_per_key(records, self.key, ["landed_at", *ARRIVAL_ORDER])
+        remembered = self.remembered.previous(load_id)
+        if remembered is not None:
+            fresh = with_keys_not_in(fresh, narrowed_to(remembered.select(self.key), records.select(self.key)))
+        self.table.append(fresh, load_id)
+
+        passed = self.table.load(load_id).select(*self.key, "landed_at")
+        keys = passed if remembered is None else passed.union(remembered)
+        horizon = records.agg(F.max("landed_at") - self.memory).scalar()
+        self.remembered.append(keys.where(F.coalesce(F.col("landed_at") >= horizon, F.lit(True))), load_id)

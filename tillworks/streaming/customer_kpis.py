@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import total, total_or_zero
 from tillworks.operators.frames import cached, stack
 from tillworks.plans import gold
+from tillworks.plans.gold_views import VIEWS
 from tillworks.storage.keyed import MergeTable
 from tillworks.storage.loads import LoadTable
 from tillworks.storage.warehouse import Warehouse
@@ -25,7 +26,7 @@ class CustomerKpis:
             warehouse, "customer_kpis_waiting", "silver", "After each load, the sales of customers not yet known."
         )
         self.table = MergeTable(
-            warehouse, "customer_kpis", "gold", gold.VIEWS["gold_customer_metrics"].comment, key=["customer_id"]
+            warehouse, "customer_kpis", "gold", VIEWS["gold_customer_metrics"].comment, key=["customer_id"]
         )
 
     def follow(self, customers: LoadTable, orders: LoadTable) -> None:

@@ -1,24 +1,43 @@
-"""The streaming tables of one feed: bronze, silver, quarantine and rule counts."""
+"""The append-only tables of one feed: bronze, silver, quarantine and rule counts."""
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.feeds import Feed
 from tillworks.operators.quality import outcomes, tally
+from tillworks.operators.rescue import FIELD_TYPES, RESCUE_COLUMNS, promote_rescued
 from tillworks.plans.silver import Cleaning
 from tillworks.storage.keyed import FirstArrivalTable
 from tillworks.storage.loads import LoadTable
-from tillworks.storage.tables import StreamTable, Table
 from tillworks.storage.warehouse import Warehouse
-from tillworks.streaming.triggers import catch_up
+from tillworks.streaming.sinks import StagedStream, StreamTable
+from tillworks.streaming.triggers import catch_up, catch_up_with_table
+
+# Gives the stream of any feed's raw records.
+FeedStreams = Callable[[Feed], DataFrame | StagedStream]
+
+
+@dataclass(frozen=True)
+class Flow:
+    """How raw records reach a table: steps that work row by row, then a way to store one load of the result."""
+
+    table: LoadTable
+    per_row: Callable[[DataFrame], DataFrame]
+    store: Callable[..., None]
+
+    def follow_stream(self, records: DataFrame) -> None:
+        catch_up([self.per_row(records)], self.table, self.store)
 
 
 class FeedTables:
-    """Each table is filled by a stream of its own, so each resumes exactly where it stopped.
+    """Each table keeps its own progress, so each resumes exactly where it stopped.
 
-    Rows, stream progress and seen keys all lie in one generation folder. ``start_over`` opens a new,
-    empty generation, which resets them together; the catalog shows each old table until it is rebuilt.
+    Rows, progress and seen keys all lie in one generation folder. ``start_over`` opens a new, empty
+    generation, which resets them together; the catalog shows each old table until it is rebuilt.
     """
 
     def __init__(self, warehouse: Warehouse, cleaning: Cleaning, start_over: bool = False):
@@ -26,6 +45,7 @@ class FeedTables:
         self.feed = cleaning.feed
         name = self.feed.name
         generations = warehouse.root / "feeds" / name
+        self._promotions = generations / "promoted"
         self.generation = max(generations.numbers("generation"), default=1) + start_over
         home = warehouse.within(generations / f"generation={self.generation}")
         if start_over:
@@ -35,34 +55,78 @@ class FeedTables:
         self.silver = FirstArrivalTable(
             home, cleaning.table, "silver", cleaning.comment, key=cleaning.key, nullable_key=cleaning.keeps_versions
         )
-        self.quarantine = StreamTable(home, f"quarantine_{name}", "quarantine", f"Rejected {name}, with the reason.")
+        self.quarantine = LoadTable(home, f"quarantine_{name}", "quarantine", f"Rejected {name}, with the reason.")
         self.rule_counts = LoadTable(home, f"rule_counts_{name}", "metrics", f"Outcomes of the rules for {name}.")
+        self._to_silver = Flow(self.silver, cleaning.valid, self.silver.admit)
+        self._to_quarantine = Flow(self.quarantine, self._rejects, self.quarantine.append)
+        self._to_rule_counts = Flow(self.rule_counts, self._outcomes, self._store_rule_counts)
 
-    def silver_flows(self) -> dict[Table, Callable[[DataFrame], None]]:
-        """The tables that are fed from bronze, each with the function that fills it from a bronze stream."""
-        flows = {self.silver: self.fill_silver, self.rule_counts: self.fill_rule_counts}
-        return flows | {self.quarantine: self.fill_quarantine} if self.cleaning.keeps_rejects else flows
+    @property
+    def flows(self) -> list[Flow]:
+        """The flows out of bronze."""
+        return [self._to_silver, self._to_rule_counts] + [self._to_quarantine] * self.cleaning.keeps_rejects
 
-    def fill_silver(self, bronze: DataFrame) -> None:
-        """Append the stream's valid records whose key has not been seen."""
-        catch_up([self.cleaning.valid(bronze)], self.silver, self.silver.admit)
+    def fill_bronze(self, streams: FeedStreams) -> None:
+        """Append what the feed's stream has gained, with the promoted fields as columns."""
+        self._backfill_promoted_fields()
+        self.bronze.append_stream(streams(replace(self.feed, fields={**self.feed.fields, **self.promoted_fields()})))
 
-    def fill_quarantine(self, bronze: DataFrame) -> None:
-        """Append the stream's invalid records with the reason and the time."""
-        # Rejects are rare. Without rebalancing, every input task would write a tiny file of them.
-        rejects = self.cleaning.rejected(bronze).hint("rebalance")
-        self.quarantine.append_stream(rejects.withColumn("_quarantined_at", F.current_timestamp()))
-
-    def fill_rule_counts(self, bronze: DataFrame) -> None:
-        """Count how the stream's records fare under each rule, before any is dropped."""
-        checks = self.cleaning.checks
-        catch_up(
-            [outcomes(self.cleaning.standardized(bronze), checks)],
-            self.rule_counts,
-            lambda rows, load_id: self.rule_counts.append(tally(rows, checks), load_id),
-        )
+    def fill_from_bronze(self, flow: Flow) -> None:
+        """Take the stored bronze rows that a flow has not seen. Promoted fields stay in bronze."""
+        promoted = self.promoted_fields()
+
+        def store(records: DataFrame, load_id: int, note: Any) -> None:
+            flow.store(flow.per_row(records.drop(*promoted)), load_id, note)
+
+        catch_up_with_table(self.bronze, flow.table, store)
+
+    def fill_silver(self, records: DataFrame) -> None:
+        """Append a stream's valid records whose key has not been seen."""
+        self._to_silver.follow_stream(records)
+
+    def fill_quarantine(self, records: DataFrame) -> None:
+        """Append a stream's invalid records with the reason and the time."""
+        self._to_quarantine.follow_stream(records)
+
+    def fill_rule_counts(self, records: DataFrame) -> None:
+        """Count how a stream's records fare under each rule, before any is dropped."""
+        self._to_rule_counts.follow_stream(records)
 
     def rule_totals(self) -> DataFrame:
         """Per rule, the records that passed, failed and failed first, over all loads."""
         sums = (F.sum(name).alias(name) for name in ("passed", "failed", "first_failed"))
         return self.rule_counts.read().groupBy(F.lit(self.feed.name).alias("entity"), "rule_name").agg(*sums)
+
+    def promote(self, name: str, sql_type: str) -> None:
+        """Make a field that the source has begun to send a typed bronze column, in stored rows and all later ones.
+
+        The decision is recorded first and outlasts full refreshes. If the backfill is stopped, the earlier table
+        stays in use until this call or the next ingestion completes it.
+        """
+        taken = {**self.feed.record_fields, **dict.fromkeys(RESCUE_COLUMNS), **self.promoted_fields()}
+        if sql_type not in FIELD_TYPES or not name.isidentifier() or name.startswith("_"):
+            raise ValueError(f"A promoted field needs a plain name and one of the types {', '.join(FIELD_TYPES)}")
+        if name.lower() in map(str.lower, taken) and self.promoted_fields().get(name) != sql_type:
+            raise ValueError(f"{self.bronze.name} already has a column {name}")
+        (self._promotions / f"{name}={sql_type}").create()
+        self._backfill_promoted_fields()
+
+    def promoted_fields(self) -> dict[str, str]:
+        return dict(entry.split("=") for entry in self._promotions.names())
+
+    def _backfill_promoted_fields(self) -> None:
+        if not (promoted := self.promoted_fields()) or not self.bronze.exists():
+            return
+        stored = self.bronze.after(None)
+        if missing := {name: sql_type for name, sql_type in promoted.items() if name not in stored.columns}:
+            self.bronze.replace_parts(self.bronze.parts(), promote_rescued(stored, missing))
+
+    def _rejects(self, records: DataFrame) -> DataFrame:
+        # Rejects are rare. Without rebalancing, every input task would write a tiny file of them.
+        return self.cleaning.rejected(records).hint("rebalance").withColumn("_quarantined_at", F.current_timestamp())
+
+    def _outcomes(self, records: DataFrame) -> DataFrame:
+        return outcomes(self.cleaning.standardized(records), self.cleaning.checks)
+
+    def _store_rule_counts(self, rows: DataFrame, load_id: int, note: Any = None) -> None:
+        self.rule_counts.append(tally(rows, self.cleaning.checks), load_id, note)

@@ -7,13 +7,12 @@ from tillworks.feeds import ARRIVAL_ORDER
 from tillworks.functions.dates import utc_date, utc_hour
 from tillworks.functions.money import total, total_or_zero
 from tillworks.functions.text import or_default
-from tillworks.operators.frames import cached, stack
-from tillworks.operators.joins import lookup, with_keys_in
+from tillworks.operators.frames import stack
+from tillworks.operators.joins import lookup, matching
 from tillworks.plans import gold
 from tillworks.storage.keyed import FirstArrivalTable, MergeTable
 from tillworks.storage.loads import LOAD
 from tillworks.storage.warehouse import Warehouse
-from tillworks.streaming.state import state_store_defaults
 from tillworks.streaming.triggers import catch_up
 
 
@@ -25,7 +24,10 @@ class OrderLateness:
         self.table = MergeTable(warehouse, "order_lateness", "gold", "Delays of each batch's orders.", key=["batch_no"])
 
     def follow(self, orders: DataFrame) -> None:
-        """Run a streaming aggregate, whose state is one row per batch, and store the rows that it updates."""
+        """Add what a stream of silver orders has gained since the last call."""
+        catch_up([orders.select("batch_no", "landed_at", "order_date", "order_total")], self.table, self._add)
+
+    def _add(self, orders: DataFrame, load_id: int) -> None:
         delay = F.date_diff(utc_date("landed_at"), "order_date")
         is_late = delay > self.delivery_interval_days
         batches = orders.groupBy("batch_no").agg(
@@ -36,13 +38,8 @@ class OrderLateness:
             F.count_if(delay.isNull()).alias("undated_count"),
             F.max(delay).alias("max_delay_days"),
         )
-        with state_store_defaults(self.table.spark):
-            catch_up([batches], self.table, self._store, output_mode="update")
-
-    def _store(self, updates: DataFrame, load_id: int) -> None:
-        # Spark only advances the aggregate's state if the updates are computed, also for a load already stored.
-        with cached(updates):
-            self.table.upsert(updates.hint("rebalance"), load_id)
+        measures = dict.fromkeys(batches.columns[1:], F.sum) | {"late_total": total, "max_delay_days": F.max}
+        self.table.accumulate(batches, load_id, measures)
 
 
 class HourlyRegionSales:
@@ -122,7 +119,7 @@ class SlidingSales:
         timeline = self.buyer_days.load(load_id).withColumn(LOAD, F.lit(load_id))
         earlier = self.buyer_days.before(load_id)
         if earlier is not None:
-            timeline = stack([timeline, with_keys_in(earlier, timeline.select("customer_id").distinct())])
+            timeline = stack([timeline, matching(earlier, timeline.select("customer_id"))])
 
         day, is_new = F.unix_date("order_date"), F.col(LOAD) == load_id
         # Even the busiest customer has only one row per date in this window.

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
 from tillworks.operators.frames import stack
-from tillworks.operators.joins import lookup, with_keys_not_in
+from tillworks.operators.joins import lookup, narrowed_to, with_keys_not_in
 from tillworks.plans import gold
+from tillworks.plans.gold_views import VIEWS
 from tillworks.storage.keyed import MergeTable
 from tillworks.storage.loads import LoadTable
 from tillworks.storage.warehouse import Warehouse
@@ -28,7 +29,7 @@ class ProductKpis:
             warehouse, "product_kpis_lines", "silver", "Items per order and product, settled or waiting."
         )
         self.table = MergeTable(
-            warehouse, "product_kpis", "gold", gold.VIEWS["gold_product_performance"].comment, key=["product_id"]
+            warehouse, "product_kpis", "gold", VIEWS["gold_product_performance"].comment, key=["product_id"]
         )
 
     def follow(self, items: LoadTable, orders: LoadTable, products: LoadTable) -> None:
@@ -57,7 +58,7 @@ class ProductKpis:
             total("line_total").alias("revenue"),
             F.max("batch_no").alias("batch_no"),
         )
-        with_status = lookup(lines, all_orders, ["order_id"])
+        with_status = lookup(lines, narrowed_to(all_orders, items.select("order_id")), ["order_id"])
         previous = self.lines.previous(load_id)
         if previous is not None:
             waiting = previous.where(F.col("status").isNull()).select(lines.columns)
@@ -70,7 +71,7 @@ class ProductKpis:
         new_lines = sold.select(_LINE).distinct()
         earlier = self.lines.before(load_id)
         if earlier is not None:
-            new_lines = with_keys_not_in(new_lines, gold.sales(earlier).select(_LINE))
+            new_lines = with_keys_not_in(new_lines, narrowed_to(gold.sales(earlier).select(_LINE), sold.select(_LINE)))
         amounts = sold.withColumn("last_batch", F.greatest("batch_no", "order_batch"))
         return stack([amounts, new_lines.withColumn("order_count", F.lit(1))])
 
@@ -89,5 +90,4 @@ def _add_up(rows: DataFrame) -> DataFrame:
 
 
 def _named(totals: DataFrame, products: DataFrame) -> DataFrame:
-    named = gold.with_product(totals.where(F.col("order_count") > 0), products)
-    return named.select("product_id", "product_name", "category", *totals.columns[1:])
+    return gold.named_totals(totals.where(F.col("order_count") > 0), products)

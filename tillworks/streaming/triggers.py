@@ -1,4 +1,4 @@
-"""Running a stream through a load-by-load writer until it has caught up."""
+"""Running a load-by-load writer until it has caught up with some streams, or with a stored table."""
 
 import threading
 from collections.abc import Callable, Sequence
@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import small_frame, stack
-from tillworks.storage.loads import EMPTY_LOAD
+from tillworks.operators.frames import cached, small_frame, stack
+from tillworks.sources.replay import load_ends, load_of
+from tillworks.storage.loads import EMPTY_LOAD, LOAD, LoadTable
 from tillworks.storage.tables import Table
 
 # The first foreachBatch of a process sets up Python's callback channel, which is not thread-safe.
@@ -28,11 +29,14 @@ def catch_up(
         # One query over all streams gives them a common checkpoint.
         combined = stack(stream.withColumn("_stream", F.lit(number)) for number, stream in enumerate(streams))
 
-    def rows_from(number: int, rows: DataFrame) -> DataFrame:
-        return rows if len(streams) == 1 else rows.where(F.col("_stream") == number).select(streams[number].columns)
-
     def handle(rows: DataFrame, load_id: int) -> None:
-        apply(*(rows_from(number, rows) for number in range(len(streams))), load_id=load_id)
+        if len(streams) == 1:
+            apply(rows, load_id=load_id)
+            return
+        # Without the cache, each use of one stream's rows would read all the streams again.
+        with cached(rows):
+            parts = (rows.where(F.col("_stream") == number).select(own.columns) for number, own in enumerate(streams))
+            apply(*parts, load_id=load_id)
 
     with _SET_UP:
         writer = combined.writeStream.outputMode(output_mode).foreachBatch(handle)
@@ -41,3 +45,24 @@ def catch_up(
     if not target.exists():
         apply(*(small_frame(target.spark, [], stream.schema.toDDL()) for stream in streams), load_id=EMPTY_LOAD)
     target.attach()
+
+
+def catch_up_with_table(source: LoadTable, target: LoadTable, store: Callable[[DataFrame, int, dict], object]) -> None:
+    """Call ``store(records, load_id, note)`` for the loads of ``source`` that ``target`` has not taken yet.
+
+    The note says how far that takes the target, and is stored with the rows, so no checkpoint is needed. A backlog
+    of several loads is taken in as many steps. Each has whole batches, lowest first, and is not redone after a failure.
+    """
+    if target.checkpoint.exists():
+        raise ValueError(f"{target.name} follows a stream, so it cannot also follow {source.name}")
+    progress = target.note() or {"taken": None}
+    while (taken := progress["taken"]) != source.last_load():
+        goal = progress.get("goal", source.last_load())
+        records = source.after(taken).where(F.col(LOAD) <= goal).drop(LOAD)
+        steps = goal - (-1 if taken in (None, EMPTY_LOAD) else taken)
+        for end in load_ends([records], steps, progress.get("batch"))[:-1] if steps > 1 else []:
+            step = load_of(records, progress.get("batch"), end)
+            store(step, target.next_load(), progress := {"taken": taken, "goal": goal, "batch": end})
+        rest = load_of(records, progress.get("batch"))
+        store(rest, target.next_load(), progress := {"taken": goal})
+    target.attach()
