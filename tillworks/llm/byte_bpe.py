@@ -1,6 +1,7 @@
 """Byte-level BPE: texts to token ids with character offsets, and ids back to exact bytes."""
 
 import base64
+from collections.abc import Iterator
 from pathlib import Path
 from typing import Self
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from tillworks.llm.batches import bounds_of, whole_text, with_computed_columns
-from tillworks.llm.fragments import FragmentCache, bytes_of, cut_before_spaces, from_bytes
+from tillworks.llm.fragments import Cuts, FragmentCache, bytes_of, from_bytes
 
 # The usual split of byte-level vocabularies: contractions, words, numbers, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,10 +79,11 @@ def encode_texts(docs: DataFrame, vocabulary: ByteBpe, text_column: str = "text"
     whole, repeated rows stay, and columns with the added names are replaced. Nothing is shuffled.
     """
     tokenizer, token_sizes = vocabulary.tokenizer, pc.binary_length(vocabulary.token_bytes).to_numpy()
+    cuts = Cuts(lambda before, after: after == ord(" ") and before not in _WHITE_SPACE_ENDINGS)
     cache = FragmentCache(lambda fragments: _encode_fragments(tokenizer, fragments))
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids, bounds = cache.ids(*cut_before_spaces(texts, _WHITE_SPACE_ENDINGS))
+        ids, bounds = cache.ids(*cuts.fragments(texts))
         spans = _character_spans(texts, token_sizes[ids], bounds) if offsets else ()
         return [pa.ListArray.from_arrays(bounds, values) for values in (ids, *spans)]
 
@@ -108,10 +110,11 @@ def decode_ids(rows: DataFrame, vocabulary: ByteBpe, ids_column: str = "ids") ->
     return decoded.withColumn("decoded_text", whole_text("decoded_bytes"))
 
 
-def _encode_fragments(tokenizer: Tokenizer, fragments: list[str], step: int = 4096) -> list[list[int]]:
-    # The library's result objects are large, so only a few thousand are alive at once.
-    batches = (fragments[start : start + step] for start in range(0, len(fragments), step))
-    return [each.ids for batch in batches for each in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+def _encode_fragments(tokenizer: Tokenizer, fragments: list[str], step: int = 1024) -> Iterator[list[int]]:
+    # The library's result objects are large, so only a few are alive at once.
+    for start in range(0, len(fragments), step):
+        for encoding in tokenizer.encode_batch_fast(fragments[start : start + step], add_special_tokens=False):
+            yield encoding.ids
 
 
 def _character_spans(texts: pa.Array, sizes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,17 +1,16 @@
 """The token ids of whole documents, for any tokenizer file of the ``tokenizers`` library."""
 
 import json
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillworks.llm.batches import bounds_of
 from tillworks.llm.byte_bpe import to_characters
-from tillworks.llm.fragments import TOKEN_ID, FragmentCache, cut_before_spaces
+from tillworks.llm.fragments import TOKEN_ID, Cuts, FragmentCache, ends_letters, is_plain_word
 
 # Gives the ids of a batch of texts end to end, and each text's bounds among them.
 BatchEncoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -44,7 +43,7 @@ def load_encoder(tokenizer_path: str) -> BatchEncoder:
     tokenizer.no_padding()
     config = json.loads(tokenizer.to_str())
     is_wordwise = all(config[step] == wanted for step, wanted in _WORD_STEPS.items())
-    if is_wordwise and not any(token["normalized"] or " " in token["content"] for token in config["added_tokens"]):
+    if is_wordwise and not any(token["normalized"] or token["single_word"] for token in config["added_tokens"]):
         return _WordwiseEncoder(tokenizer)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,34 +56,29 @@ def load_encoder(tokenizer_path: str) -> BatchEncoder:
 class _WordwiseEncoder:
     """For tokenizers that treat each word by itself, so that a task need encode each distinct word only once.
 
-    Most of the library's time goes into tracking offsets through its normalizers. Words in plain Latin script, for
-    which NFC changes nothing and all Unicode versions agree, therefore go straight to its model.
+    Most of the library's time goes into tracking offsets through its normalizers. Plain words need none of them
+    but lower case, and therefore go straight to its model.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        added = [regex.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
-        self._needs_all_steps = regex.compile("|".join([r"[^\x00-\u024f]", *added]))
-        self._pre_tokens = regex.compile(_WORD_PATTERN)
-        self._cache = FragmentCache(self._encode_words)
+        in_added_tokens = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values()).encode()
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._cache.ids(*cut_before_spaces(texts))
-
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        return [
-            self._tokenizer.encode(word, add_special_tokens=False).ids
-            if self._needs_all_steps.search(word)
-            else [token for pre_token in self._pre_tokens.findall(word.lower()) for token in self._merge(pre_token)]
-            for word in words
-        ]
+        def ends_a_word(before: int, after: int) -> bool:
+            return (ends_letters(before, after) or bytes([after]).isspace()) and after not in in_added_tokens
 
-    @cached_property
-    def _merge(self) -> Callable[[str], tuple[int, ...]]:
-        tokenize = self._tokenizer.model.tokenize
+        self._cuts = Cuts(ends_a_word)
+        self._cache = FragmentCache(self._encode_fragments)
 
-        @lru_cache(maxsize=1 << 17)
-        def merge(pre_token: str) -> tuple[int, ...]:
-            return tuple([token.id for token in tokenize(to_characters(pre_token.encode()))])
-
-        return merge
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        fragments, bounds = self._cuts.fragments(texts)
+        words = pc.ascii_ltrim_whitespace(fragments)
+        return self._cache.ids(pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words), bounds)
+
+    def _encode_fragments(self, fragments: list[str]) -> Iterator[list[int]]:
+        merge = self._tokenizer.model.tokenize
+        for fragment in fragments:
+            if is_plain_word(word := fragment.lower()):
+                yield [token.id for token in merge(to_characters(word.encode()))]
+            else:
+                yield self._tokenizer.encode(fragment, add_special_tokens=False).ids

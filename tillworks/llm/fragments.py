@@ -1,5 +1,6 @@
 """Cutting batches of texts into word-sized fragments, and tokenizing each distinct fragment only once."""
 
+from array import array
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
@@ -8,9 +9,8 @@ import pyarrow.compute as pc
 
 from tillworks.llm.batches import bounds_of
 
-TOKEN_ID = np.dtype("<i4")
+TOKEN_ID = np.dtype("i")
 
-_SPACE = ord(" ")
 _CACHE_BYTES = 96 << 20
 _BYTES_PER_CACHE_ENTRY = 130
 
@@ -28,18 +28,30 @@ def from_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Ar
     return pa.Array.from_buffers(kind, len(bounds) - 1, [None, *map(pa.py_buffer, (bounds.astype(np.int32), data))])
 
 
-def cut_before_spaces(texts: pa.Array, unless_after: bytes = b" ") -> tuple[pa.Array, np.ndarray]:
-    """The fragments of all texts in order, and each text's bounds among them.
+def ends_letters(before: int, after: int) -> bool:
+    """Whether two bytes are an ASCII letter and some other ASCII character."""
+    return bytes([before]).isalpha() and after < 128 and not bytes([after]).isalpha()
 
-    A fragment starts at each space that does not follow one of the bytes ``unless_after``.
-    """
-    data, bounds = bytes_of(texts)
-    spaces = np.flatnonzero(data[1:] == _SPACE) + 1
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~np.isin(data[spaces - 1], list(unless_after))
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return from_bytes(data, cuts, pa.string()), np.searchsorted(cuts, bounds)
+
+def is_plain_word(text: str) -> bool:
+    """Whether a text is all Latin letters, which NFC leaves alone and on which all Unicode versions agree."""
+    return text.isalpha() and (text.isascii() or max(text) <= "\u024f")
+
+
+class Cuts:
+    """Where texts may be cut without changing their tokens: between the pairs of bytes for which ``is_safe`` holds."""
+
+    def __init__(self, is_safe: Callable[[int, int], bool]):
+        self._table = np.array([is_safe(before, after) for before in range(256) for after in range(256)])
+
+    def fragments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The fragments of all texts in order, and each text's bounds among them."""
+        data, bounds = bytes_of(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._table[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return from_bytes(data, cuts, pa.string()), np.searchsorted(cuts, bounds)
 
 
 class FragmentCache:
@@ -57,11 +69,12 @@ class FragmentCache:
         coded = fragments.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         packed = list(map(self._known.get, distinct))
-        unseen = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unseen, self._encode([distinct[place] for place in unseen]), strict=True):
-            packed[place] = self._known[distinct[place]] = np.array(ids, TOKEN_ID).tobytes()
-            self._bytes += _BYTES_PER_CACHE_ENTRY + len(distinct[place]) + len(packed[place])
-        return pa.array(packed, pa.binary()).take(coded.indices)
+        unseen = [fragment for fragment, ids in zip(distinct, packed, strict=True) if ids is None]
+        encoded = [array(TOKEN_ID.char, ids).tobytes() for ids in self._encode(unseen)]
+        self._known.update(zip(unseen, encoded, strict=True))
+        self._bytes += _BYTES_PER_CACHE_ENTRY * len(unseen) + sum(map(len, unseen)) + sum(map(len, encoded))
+        fresh = iter(encoded)
+        return pa.array([next(fresh) if ids is None else ids for ids in packed], pa.binary()).take(coded.indices)
 
     def token_counts(self, fragments: pa.Array) -> np.ndarray:
         return pc.binary_length(self.packed_ids(fragments)).to_numpy() // TOKEN_ID.itemsize

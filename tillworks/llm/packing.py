@@ -44,7 +44,7 @@ def cut_into_pieces(
 
     def cut(texts: pa.Array) -> list[list[list[bytes]]]:
         ids, bounds = encode(texts)
-        documents = (ids[start:end].tobytes() + ending for start, end in pairwise(bounds))
+        documents = (ids[start:end].astype("<u4").tobytes() + ending for start, end in pairwise(bounds))
         return [[[document[start : start + step] for start in range(0, len(document), step)] for document in documents]]
 
     texts = docs.select(id_column, whole_text(text_column)).toDF("id", "text")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tillworks.llm.batches import whole_text, with_computed_columns
-from tillworks.llm.fragments import FragmentCache, cut_before_spaces, sums_between
+from tillworks.llm.fragments import Cuts, FragmentCache, sums_between
 
 # How SentencePiece spells a space. In a text, it acts as one.
 _SPACE_MARK = "▁"
@@ -39,6 +39,7 @@ class WholeTokenCounter:
         words = {token: string for token, string in enumerate(strings) if string.startswith(" ")}
         encodings = self._merge(words.values())
         self.whole_tokens = pa.array([words[token] for token, ids in zip(words, encodings) if ids == [token]])
+        self._cuts = Cuts(lambda before, after: before != after == ord(" "))
         self._merged = FragmentCache(self._merge)
 
     @classmethod
@@ -49,7 +50,7 @@ class WholeTokenCounter:
         """Each text's bytes, tokens, and tokens that were counted without merging."""
         sizes = pc.binary_length(texts)
         spaced = pc.utf8_replace_slice(pc.replace_substring(texts, _SPACE_MARK, " "), 0, 0, " ")
-        pre_tokens, bounds = cut_before_spaces(pc.if_else(pc.greater(sizes, 0), spaced, texts))
+        pre_tokens, bounds = self._cuts.fragments(pc.if_else(pc.greater(sizes, 0), spaced, texts))
         is_whole = pc.is_in(pre_tokens, self.whole_tokens).to_numpy(zero_copy_only=False)
         counts = np.ones(len(pre_tokens), np.int64)
         counts[~is_whole] = self._merged.token_counts(pre_tokens.filter(~is_whole))
