@@ -77,12 +77,15 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COL
     Blocks are decoded only for records that pass the filters on header columns, and only if ``columns`` has
     ``http_head``, ``payload``, ``payload_bytes`` or ``payload_sha1``. An absent or unreadable header is null, a folder
     without archives gives no rows, and a damaged file fails the read with its name. The option ``partition_bytes``
-    sets how much a task reads. Spark keeps pushed filters with the returned DataFrame, so call this once per query.
+    sets how much a task reads. Spark keeps one set of pushed filters per call, so a query that scans the same
+    archives twice must call this twice.
     """
     register(spark)
-    schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)
+    schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in dict.fromkeys([*columns, "content_length"]))
     options = {"min_partitions": spark.sparkContext.defaultParallelism} | options
-    return spark.read.format(WarcDataSource.name()).schema(schema).options(**options).load(path)
+    records = spark.read.format(WarcDataSource.name()).schema(schema).options(**options).load(path)
+    # Spark would give a query without filters those of the one before it, so there is always one that all records pass.
+    return records.where(records["content_length"] >= 0).select(*columns)
 
 
 def write_warc(records: DataFrame, folder: str, **options) -> None:
@@ -97,6 +100,8 @@ def write_warc(records: DataFrame, folder: str, **options) -> None:
 
 def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` available in a session."""
+    # Spark looks Python sources up in the calling thread's active session, and a new thread has none.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
