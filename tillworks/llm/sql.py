@@ -3,7 +3,7 @@
 RULE_VERDICTS = r"""
 WITH split AS (
     SELECT doc_id, body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
 ),
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
@@ -78,7 +78,7 @@ WITH payloads AS (
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
 )
 SELECT page_id, payload_bytes,
-       array_to_string(list_transform(range(32), place -> 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+       array_to_string(list_transform(range(32), lambda place: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
            1 + (CAST('0x' || substr(digits, place // 8 * 10 + 1, 10) AS BIGINT) >> (35 - place % 8 * 5)) % 32]), '')
            AS payload_digest,
        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
