@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tillworks.session import unique_name
+from tillworks.session import set_default, unique_name
 
-# Working arrays are many times the size of their input, so Spark's batches are cut down to this.
-SLICE_BYTES = 4 << 20
+# Working arrays are many times the size of their input, so larger batches are cut down to this.
+SLICE_BYTES = 5 << 20
+# Spark holds back the rows of a batch until its results return, and by default sends 64 MB at a time.
+_BATCH_BYTES = 4 << 20
 
 # Takes a slice of values and gives, for each new column, one entry per value.
 Kernel = Callable[[pa.Array], Iterable[Sequence]]
@@ -28,6 +30,7 @@ def with_computed_columns(rows: DataFrame, source: Column, schema: str, kernel:
 
     Each task gets its own copy of the kernel, which may therefore keep a cache between slices.
     """
+    set_default(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

@@ -1,6 +1,7 @@
 """Byte-level BPE: texts to token ids with character offsets, and ids back to exact bytes."""
 
 import base64
+import codecs
 from collections.abc import Iterator
 from pathlib import Path
 from typing import Self
@@ -13,25 +14,25 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from tillworks.llm.batches import bounds_of, whole_text, with_computed_columns
-from tillworks.llm.fragments import Cuts, FragmentCache, bytes_of, from_bytes
+from tillworks.llm.fragments import Cuts, FragmentCache, bytes_of, ends_letters, from_bytes, is_plain_word
 
 # The usual split of byte-level vocabularies: contractions, words, numbers, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes that are visible in Latin-1 stand for themselves; the others get the code points from 256 on, in order.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_CHARACTER_OF_BYTE = {byte: 256 + place for place, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
-_BYTE_OF_CHARACTER = {character: byte for byte, character in _CHARACTER_OF_BYTE.items()}
+_INVISIBLE = [byte for byte in range(256) if byte not in _VISIBLE]
+_CHARACTER_OF_BYTE = "".join(chr(byte if byte in _VISIBLE else 256 + _INVISIBLE.index(byte)) for byte in range(256))
+_BYTE_OF_CHARACTER = {ord(character): byte for byte, character in enumerate(_CHARACTER_OF_BYTE)}
 
-# A match of the pattern runs on into a space only from other white space, so a text can be cut before any space
-# that follows none of the bytes with which a white-space character ends.
+# The bytes with which a white-space character can end in UTF-8.
 _WHITE_SPACE_ENDINGS = bytes({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 def to_characters(token: bytes) -> str:
     """Spell bytes as the visible characters that byte-level vocabularies use."""
-    return token.decode("latin-1").translate(_CHARACTER_OF_BYTE)
+    return codecs.charmap_decode(token, "strict", _CHARACTER_OF_BYTE)[0]
 
 
 def to_bytes(token: str) -> bytes:
@@ -79,7 +80,7 @@ def encode_texts(docs: DataFrame, vocabulary: ByteBpe, text_column: str = "text"
     whole, repeated rows stay, and columns with the added names are replaced. Nothing is shuffled.
     """
     tokenizer, token_sizes = vocabulary.tokenizer, pc.binary_length(vocabulary.token_bytes).to_numpy()
-    cuts = Cuts(lambda before, after: after == ord(" ") and before not in _WHITE_SPACE_ENDINGS)
+    cuts = Cuts(_ends_a_match)
     cache = FragmentCache(lambda fragments: _encode_fragments(tokenizer, fragments))
 
     def encode(texts: pa.Array) -> list[pa.Array]:
@@ -110,11 +111,19 @@ def decode_ids(rows: DataFrame, vocabulary: ByteBpe, ids_column: str = "ids") ->
     return decoded.withColumn("decoded_text", whole_text("decoded_bytes"))
 
 
-def _encode_fragments(tokenizer: Tokenizer, fragments: list[str], step: int = 1024) -> Iterator[list[int]]:
-    # The library's result objects are large, so only a few are alive at once.
-    for start in range(0, len(fragments), step):
-        for encoding in tokenizer.encode_batch_fast(fragments[start : start + step], add_special_tokens=False):
-            yield encoding.ids
+def _ends_a_match(before: int, after: int) -> bool:
+    """A match of the pattern ends with its letters, and runs on into a space only from other white space."""
+    return ends_letters(before, after) or (after == ord(" ") and before not in _WHITE_SPACE_ENDINGS)
+
+
+def _encode_fragments(tokenizer: Tokenizer, fragments: list[str]) -> Iterator[list[int]]:
+    """A plain word is one match of the pattern, so it can go straight to the library's model."""
+    merge = tokenizer.model.tokenize
+    for fragment in fragments:
+        if is_plain_word(fragment.removeprefix(" ")):
+            yield [token.id for token in merge(to_characters(fragment.encode()))]
+        else:
+            yield tokenizer.encode(fragment, add_special_tokens=False).ids
 
 
 def _character_spans(texts: pa.Array, sizes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
