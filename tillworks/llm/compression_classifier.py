@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.batches import per_text, whole_text, with_computed_columns
 from tillworks.llm.sampling import bounded_sample
+from tillworks.operators.dedup import first_per_key
 from tillworks.operators.frames import materialize
 from tillworks.operators.joins import with_keys_in
 
@@ -80,7 +81,7 @@ def train_classifier(
     labelled = labels.select(F.col(id_column).alias("id"), F.col(label_column).try_cast("int").alias("label"))
     labelled = with_keys_in(labelled.where(F.col("label").isin(0, 1)), texts.select("id"))
     chosen = bounded_sample(labelled, texts_per_label, "id", per="label")
-    sample = materialize(texts.join(F.broadcast(chosen), "id").distinct())
+    sample = materialize(first_per_key(texts.join(F.broadcast(chosen), "id"), ["id"], ["label", "text"]))
     populations = dict(sample.select("label", "population").distinct().collect())
     prior = (populations.get(1, 0) + 1) / (sum(populations.values()) + 2)
 
