@@ -46,8 +46,11 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and bring ``n_chars`` in line with the text."""
-    return redact_secrets(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    """Replace every secret by a placeholder, and bring ``n_chars`` in line. Other documents stay as they are."""
+    document, text = F.col("document"), F.col("text")
+    redacted = document.withField("text", text).withField("n_chars", F.char_length(text).cast("long"))
+    result = F.when(text != document["text"], redacted).otherwise(document)
+    return redact_secrets(_boxed(docs)).select(F.inline(F.array(result)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
