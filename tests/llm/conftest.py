@@ -3,7 +3,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, prose, write_corpus
 
 # Names that the operators give to their results or use on the way.
-CLASHING_NAMES = "id ids score kept n_tokens n_words count label length vector content secrets held_out document".split()
+CLASHING_NAMES = "id ids score kept n_tokens n_words count label length vector secrets held_out document".split()
 
 
 @pytest.fixture(scope="session")

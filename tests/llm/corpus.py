@@ -74,6 +74,7 @@ def write_corpus(folder: Path, ids: Sequence[int | None], texts: Sequence[str |
         "embeddings": {"vec_id": keys, "embedding": cycle(pa.list_(pa.float32()), [1, 2], None, [0, 0], [2, 1])},
         "pages": {"page_id": keys, "url": cycle(pa.string(), None, "http://example.com/a b\r\n"), "html": bodies},
     }
+    extra_columns = dict.fromkeys(extra, cycle(pa.string(), "extra"))
     for name, columns in tables.items():
-        pq.write_table(pa.table(columns | dict.fromkeys(extra, cycle(pa.string(), "extra"))), folder / f"{name}.parquet")
+        pq.write_table(pa.table(columns | extra_columns), folder / f"{name}.parquet")
     return str(folder)

@@ -103,3 +103,13 @@ def test_assembled_sequences_hold_each_piece_at_its_offset(spark):
     in_place = F.substring("all_ids", (4 * F.col("offset") + 1).cast("int"), F.octet_length("ids")) == F.col("ids")
     listed = F.array_contains("doc_ids", F.col("doc_id")) & F.array_contains("offsets", F.col("offset"))
     assert packed.join(sequences, "sequence_id").where(in_place & listed).count() == packed.count()
+
+
+def test_plans_are_sound_for_any_capacity_and_depth():
+    random = np.random.default_rng(6)
+    for capacity in [1, 2, 3, 63, 64, 65, *random.integers(4, 700, 40).tolist()]:
+        histogram = Counter(random.integers(1, capacity + 1, random.integers(0, 300)).tolist())
+        layouts = plan_layouts(histogram, capacity, depth=int(random.integers(1, 6)))
+        sequences = [Counter(dict(runs)) for _, repeats, runs in layouts for _ in range(repeats)]
+        assert sum(sequences, Counter()) == histogram
+        assert all(0 < sum(sequence.elements()) <= capacity for sequence in sequences)

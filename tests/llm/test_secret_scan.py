@@ -65,7 +65,8 @@ def test_redaction_removes_the_values_and_leaves_other_texts_alone(spark):
     block = "-----BEGIN RSA PRIVATE KEY-----\n" + "MadeUp+/" * 8 + "\n-----END RSA PRIVATE KEY-----"
     texts = [f'ü token = "{"ab12" * 10}" and AKIA{"X" * 16}', f"{block}!", "a" * 32, *ODD_TEXTS]
     redacted = redact_secrets(documents(spark, texts))
-    assert column(redacted, "text") == ['ü token = "[REDACTED]" and [REDACTED]', "[REDACTED]!", "[REDACTED]", *ODD_TEXTS]
+    expected = ['ü token = "[REDACTED]" and [REDACTED]', "[REDACTED]!", "[REDACTED]", *ODD_TEXTS]
+    assert column(redacted, "text") == expected
     assert not any(column(find_secrets(redacted), "secrets"))
 
 

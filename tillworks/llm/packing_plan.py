@@ -10,7 +10,6 @@ size depend on the capacity, not on the corpus.
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Container, Iterator, Mapping, Sequence
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +35,7 @@ class _Stock:
         self.counts = +Counter(histogram)
         self._lengths = sorted(self.counts)
 
-    def longest_within(self, limit: float) -> int | None:
+    def longest_within(self, limit: int) -> int | None:
         place = bisect_right(self._lengths, limit)
         return self._lengths[place - 1] if place else None
 
