@@ -118,3 +118,14 @@ def test_a_secret_in_any_file_of_a_folder_fails_the_scan(spark, folder, tmp_path
     assert "client_secret in .env" in report and "hush" not in report
     assert main(["scan", f"--folder={tmp_path}", "--allow-files", ".env"], spark) == 0
     assert main(["scan", f"--folder={folder}/landing"], spark) == 0
+
+
+def test_tables_can_be_widened_and_clustered(spark, folder, tmp_path, capsys):
+    main(["refresh", f"--landing={folder}/landing", *tables(tmp_path), "--feeds", "orders", "--skip-gold"], spark)
+    main(["promote", "orders", "gift", "boolean", *tables(tmp_path)], spark)
+    main(["cluster", "bronze_orders", "order_total", "--clusters=2", *tables(tmp_path)], spark)
+    statement = "SELECT count(*) AS stored, count(gift) AS gifts FROM bronze_orders"
+    main(["sql", statement, *tables(tmp_path), f"--output={tmp_path}/counts"], spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/counts")) == [(3, 0)]
+    main(["obsolete", "--scratch", *tables(tmp_path)], spark)
+    assert "/tillworks/stage_" in capsys.readouterr().out

@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.records import rows_of
+from tillworks.operators import joins
 from tillworks.operators.components import connected_components
 from tillworks.operators.dedup import first_per_key
 from tillworks.operators.diff import changes_between
 from tillworks.operators.frames import small_frame
 from tillworks.operators.itemsets import frequent_itemsets
-from tillworks.operators.joins import with_keys_in, with_keys_not_in
+from tillworks.operators.joins import matching, narrowed_to, with_keys_in, with_keys_not_in
 from tillworks.operators.pairs import frequent_pairs
 from tillworks.operators.quality import Expectation, Rule, drop_failing, outcomes, tally
-from tillworks.operators.running import Earlier, running_in_ranges
+from tillworks.operators.running import Earlier, number_rows, running_in_ranges
 from tillworks.operators.temporal import as_of_join, validity_periods
 
 
@@ -151,3 +152,20 @@ def test_itemsets_of_every_size_are_found(spark):
     expected = sorted((list(items), count) for items, count in counts.items() if count >= 4)
     assert max(len(items) for items, _ in expected) >= 4
     assert rows_of(frequent_itemsets(members_of(spark, baskets), 4)) == expected
+
+
+def test_rows_are_numbered_across_ranges_within_each_group(spark, many_ranges):
+    rows = spark.range(600).withColumn("group", F.when(F.col("id") % 7 > 0, F.col("id") % 2))
+    numbered = rows_of(number_rows(rows, [F.desc("id")], "number", ["group"]), "group", "id", "number")
+    for _, members in groupby(numbered, lambda row: row[0]):
+        numbers = [number for _, _, number in members]
+        assert numbers == list(range(len(numbers), 0, -1))
+
+
+def test_a_crowded_key_filter_lets_other_rows_through_but_loses_none(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_WORD_BITS", 2)
+    history = spark.range(2000).select(F.nullif("id", F.lit(0)).alias("key"))
+    wanted = [(None,), *((key,) for key in range(1, 2000, 20))]
+    keys = small_frame(spark, wanted * 2, "key int")
+    assert set(wanted) < set(rows_of(narrowed_to(history, keys)))
+    assert rows_of(matching(history, keys)) == wanted

@@ -141,7 +141,7 @@ CASES = {
     "audit_duplicate_keys": Case(
         {
             "orders": [
-                *(order(key, order_total=total) for key, total in [("a", 0.0), (" a ", -0.0), ("a", 0.0), ("A", 1.0)]),
+                *(order(key, order_total=total) for key, total in [("a", 0), (" a ", -0.0), ("a", 0), ("A", 1)]),
                 *(order("b", payment_method=method) for method in (None, "")),
                 *(order(key) for key in (None, " ", "")),
             ]
