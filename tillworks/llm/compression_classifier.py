@@ -1,7 +1,7 @@
 """A quality score from how much better a text compresses with good examples than with bad ones.
 
 One Zstandard dictionary is built from texts labelled good and one from texts labelled bad. A text's evidence is
-the difference of its two compressed sizes over their sum. A rising curve, fitted on labelled texts that neither
+the difference of its two compressed sizes per byte of text. A rising curve, fitted on labelled texts that neither
 dictionary has seen, turns the evidence into the probability of the good label.
 """
 
@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from statistics import median
 
 import numpy as np
 import zstandard
@@ -26,6 +27,8 @@ _LEVEL = 3
 _DICTIONARY_BYTES = 112_640
 # Texts are compressed in blocks. Further into a text, its own beginning would outweigh either dictionary.
 _BLOCK_BYTES = 512
+# A text is read as if it went on for this many typical bytes, so that a few odd words do not condemn a short one.
+_PRIOR_BYTES = 256
 # One sampled text in this many calibrates the score; the others build the dictionaries.
 _CALIBRATION_FOLDS = 3
 
@@ -39,26 +42,31 @@ class CompressionClassifier:
     good_dictionary: bytes
     bad_dictionary: bytes
     curve: Curve
+    typical_evidence: float = 0.0
+
+    def evidence(self, bytes_saved: int, size: int) -> float:
+        return (bytes_saved + self.typical_evidence * _PRIOR_BYTES) / (size + _PRIOR_BYTES)
 
 
 class _Scorer:
     """Scores texts with compressors that are set up in the task that uses them."""
 
     def __init__(self, classifier: CompressionClassifier):
-        self._dictionaries = classifier.good_dictionary, classifier.bad_dictionary
+        self._classifier = classifier
         self._curve = np.array(classifier.curve).T
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        dictionaries = map(zstandard.ZstdCompressionDict, self._dictionaries)
+        contents = self._classifier.good_dictionary, self._classifier.bad_dictionary
+        dictionaries = map(zstandard.ZstdCompressionDict, contents)
         return [zstandard.ZstdCompressor(_LEVEL, dictionary, write_dict_id=False) for dictionary in dictionaries]
 
-    def __call__(self, text: str) -> tuple[float, float]:
+    def __call__(self, text: str) -> tuple[int, float]:
         data = text.encode()
-        blocks = [data[start : start + _BLOCK_BYTES] for start in range(0, len(data) or 1, _BLOCK_BYTES)]
+        blocks = [data[start : start + _BLOCK_BYTES] for start in range(0, len(data), _BLOCK_BYTES)]
         with_good, with_bad = (sum(map(len, map(compressor.compress, blocks))) for compressor in self._compressors)
-        evidence = (with_bad - with_good) / (with_bad + with_good)
-        return evidence, float(np.interp(evidence, *self._curve))
+        evidence = self._classifier.evidence(with_bad - with_good, len(data))
+        return with_bad - with_good, float(np.interp(evidence, *self._curve))
 
 
 def train_classifier(
@@ -92,20 +100,23 @@ def train_classifier(
     good, bad = ([passage for label, passage in passages if label == wanted] for wanted in (1, 0))
     classifier = CompressionClassifier(_build_dictionary(good), _build_dictionary(bad), curve=((0.0, prior),))
 
-    points = sorted(score_texts(sample.where(calibrates), classifier).select("evidence", "label").collect())
-    if not (good and bad and len({label for _, label in points}) == 2):
+    trials = score_texts(sample.where(calibrates), classifier)
+    trials = trials.select("bytes_saved", F.octet_length("text"), "label").collect()
+    if not (good and bad and len({trial.label for trial in trials}) == 2):
         return classifier
+    classifier = replace(classifier, typical_evidence=median(saved / max(size, 1) for saved, size, _ in trials))
+    points = sorted((classifier.evidence(saved, size), label) for saved, size, label in trials)
     return replace(classifier, curve=_rising_curve(points, populations))
 
 
 def score_texts(docs: DataFrame, classifier: CompressionClassifier, text_column: str = "text") -> DataFrame:
-    """Add ``evidence``, from -1 to 1, and ``score``, the probability that the text would be labelled good.
+    """Add ``bytes_saved`` by the good dictionary over the bad one, and ``score``, the chance of the good label.
 
-    Null and empty texts have no evidence either way and get the score for 0. Long texts are compressed whole,
+    Null and empty texts have no evidence of their own and score like a typical text. Long texts are compressed whole,
     repeated rows stay, and columns with the added names are replaced. Nothing is shuffled.
     """
     scorer = per_text(_Scorer(classifier))
-    return with_computed_columns(docs, whole_text(text_column), "evidence double, score double", scorer)
+    return with_computed_columns(docs, whole_text(text_column), "bytes_saved long, score double", scorer)
 
 
 def _build_dictionary(passages: Sequence[str]) -> bytes:
