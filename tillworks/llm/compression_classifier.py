@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from statistics import median
+from typing import NamedTuple
 
 import numpy as np
 import zstandard
@@ -31,6 +32,7 @@ _BLOCK_BYTES = 512
 _PRIOR_BYTES = 256
 # One sampled text in this many calibrates the score; the others build the dictionaries.
 _CALIBRATION_FOLDS = 3
+_TILT = 1e-3
 
 Curve = tuple[tuple[float, float], ...]
 
@@ -48,6 +50,13 @@ class CompressionClassifier:
         return (bytes_saved + self.typical_evidence * _PRIOR_BYTES) / (size + _PRIOR_BYTES)
 
 
+class _Step(NamedTuple):
+    start: float
+    end: float
+    level: float
+    weight: float
+
+
 class _Scorer:
     """Scores texts with compressors that are set up in the task that uses them."""
 
@@ -130,19 +139,21 @@ def _build_dictionary(passages: Sequence[str]) -> bytes:
 
 
 def _rising_curve(points: Sequence[tuple[float, int]], populations: Mapping[int, int]) -> Curve:
-    """Centred isotonic regression of label on evidence, for points in ascending order.
+    """Isotonic regression of label on evidence, for points in ascending order.
 
     Each point stands for its share of its label's population. As in Platt scaling, labels are softened by how few
-    examples there are, so that no score claims certainty.
+    examples there are, so that no score claims certainty. The steps get a slight tilt, which keeps texts in order.
     """
     sampled = Counter(label for _, label in points)
     softened = {1: 1 - 1 / (sampled[1] + 2), 0: 1 / (sampled[0] + 2)}
-    means, weights = [], []
+    steps: list[_Step] = []
     for evidence, label in points:
-        mean, weight = np.array([evidence, softened[label]]), populations[label] / sampled[label]
-        while means and (means[-1] >= mean - 1e-12).any():
-            mean = np.average([means.pop(), mean], axis=0, weights=[weights[-1], weight])
-            weight += weights.pop()
-        means.append(mean)
-        weights.append(weight)
-    return tuple(tuple(mean.tolist()) for mean in means)
+        step = _Step(evidence, evidence, softened[label], populations[label] / sampled[label])
+        while steps and (steps[-1].level >= step.level - 1e-12 or steps[-1].end == step.start):
+            lower = steps.pop()
+            weight = lower.weight + step.weight
+            level = (lower.level * lower.weight + step.level * step.weight) / weight
+            step = _Step(lower.start, step.end, level, weight)
+        steps.append(step)
+    knots = sorted({(evidence, step.level) for step in steps for evidence in (step.start, step.end)})
+    return tuple((at, (1 - _TILT) * level + _TILT * place / len(knots)) for place, (at, level) in enumerate(knots))
