@@ -1,5 +1,6 @@
 """Computing new columns from one column, over Arrow batches of bounded size."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -12,9 +13,9 @@ from pyspark.sql.types import StructType
 from tillworks.session import set_default, unique_name
 
 # Working arrays are many times the size of their input, so larger batches are cut down to this.
-SLICE_BYTES = 5 << 20
+SLICE_BYTES = 3 << 20
 # Spark holds back the rows of a batch until its results return, and by default sends 64 MB at a time.
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 # Takes a slice of values and gives, for each new column, one entry per value.
 Kernel = Callable[[pa.Array], Iterable[Sequence]]
@@ -36,6 +37,7 @@ def with_computed_columns(rows: DataFrame, source: Column, schema: str, kernel:
 
     @F.arrow_udf(struct)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_freed_memory()
         for batch in batches:
             for values in _slices(batch):
                 columns = [pa.array(column, field.type) for column, field in zip(kernel(values), fields, strict=True)]
@@ -47,6 +49,13 @@ def with_computed_columns(rows: DataFrame, source: Column, schema: str, kernel:
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 
+def release_freed_memory() -> None:
+    """Hand back what earlier tasks of this Python worker have freed, or each allocator would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    if trim_heap := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim_heap(0)
+
+
 def per_text(describe: Callable[[str], Sequence]) -> Kernel:
     """A kernel from a function that gives the new columns' values for one text."""
     return lambda texts: zip(*map(describe, texts.to_pylist()), strict=True)

@@ -11,7 +11,7 @@ from tillworks.llm.batches import bounds_of
 
 TOKEN_ID = np.dtype("i")
 
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 64 << 20
 _BYTES_PER_CACHE_ENTRY = 130
 
 

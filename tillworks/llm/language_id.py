@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import per_text, whole_text, with_computed_columns
+from tillworks.llm.batches import per_text, release_freed_memory, whole_text, with_computed_columns
 from tillworks.llm.sampling import bounded_sample
 from tillworks.llm.svm import OneVersusOne, Sparse, fit_svm
 from tillworks.operators.frames import materialize, small_frame
@@ -137,7 +137,9 @@ def _train_contests(examples: DataFrame, contests: Sequence[Mapping[str, Sequenc
 
 
 def _fit_machine(examples: pa.Table) -> pa.Table:
-    examples = examples.sort_by([("order", "ascending"), ("sign", "ascending")])
+    release_freed_memory()
     places, values = ([each.values.to_numpy() for each in examples[name]] for name in ("places", "values"))
-    weights = fit_svm(list(zip(places, values, strict=True)), examples["sign"].to_pylist(), FEATURES)
+    signs = examples["sign"].to_numpy()
+    order = np.lexsort((signs, examples["order"].to_numpy()))
+    weights = fit_svm([(places[number], values[number]) for number in order], signs[order].tolist(), FEATURES)
     return pa.table({"machine": examples["machine"][:1], "weights": [weights]})
