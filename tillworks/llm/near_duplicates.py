@@ -139,7 +139,12 @@ def _circles(entries: DataFrame) -> DataFrame:
     """Each ``pivot`` with the ``id`` of each member of its buckets, itself included, and their ``meetings``."""
     pivots = entries.groupBy("bucket").agg(F.max_by("id", F.struct("typical", "id")).alias("pivot"), F.count("*"))
     pivots = pivots.toDF("bucket", "pivot", "members").where(F.col("members") > 1).drop("members")
-    return lookup(entries, pivots, ["bucket"], "inner").groupBy("pivot", "id").agg(F.count("*").alias("meetings"))
+    return _shuffled_lookup(entries, pivots, "bucket").groupBy("pivot", "id").agg(F.count("*").alias("meetings"))
+
+
+def _shuffled_lookup(exploded: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Spark sizes exploded rows like the far fewer that they came from, so left to itself it might broadcast them."""
+    return lookup(exploded, summary.hint("merge"), [key], "inner")
 
 
 def _links_to_pivots(circles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -185,7 +190,7 @@ def _able_to_link_outside(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ids of the sets that are alike to their best conceivable partner: all they share with other components."""
     held = sets.select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
-    shared = lookup(held, holders.where("is_shared").select("shingle"), ["shingle"], "inner").groupBy("id", "size")
+    shared = _shuffled_lookup(held, holders.where("is_shared").select("shingle"), "shingle").groupBy("id", "size")
     return shared.count().where(similarity.holds(F.col("count"), F.col("size"), F.col("count"))).select("id")
 
 
