@@ -5,6 +5,7 @@ import io
 import math
 import operator
 import os
+import threading
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -69,6 +70,8 @@ _COMPARISONS = {
     datasource.StringContains: operator.contains,
 }
 _BATCH_ROWS, _BATCH_BYTES = 4096, 8 << 20
+# Spark lets a source be registered again, but not by two threads at once.
+_REGISTERING = threading.Lock()
 
 
 def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMN_TYPES), **options) -> DataFrame:
@@ -103,7 +106,8 @@ def register(spark: SparkSession) -> None:
     # Spark looks Python sources up in the calling thread's active session, and a new thread has none.
     spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcDataSource)
+    with _REGISTERING:
+        spark.dataSource.register(WarcDataSource)
 
 
 class WarcDataSource(DataSource):
