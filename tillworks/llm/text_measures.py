@@ -48,27 +48,33 @@ def words_in_repeated_windows(word_list: Column, width: int) -> Column:
     equal ones together, so the count is exact and no text costs more than n log n.
     """
 
-    def per_window(each: Column, describe: Callable[[Column, Column], Column]) -> Column:
-        starts = F.sequence(F.lit(1), F.size(each) - width + 1)
-        return F.transform(starts, lambda start: describe(F.slice(each, start, width), start))
-
-    def hashed(window: Column, _: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", window))
-
-    def spelled(window: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window).alias("words"), start.alias("start"))
-
     def count(each: Column) -> Column:
-        repeated_starts = bind(F.sort_array(per_window(each, spelled)), _starts_with_an_equal_neighbour)
+        def window(start: Column) -> Column:
+            return F.struct(F.concat_ws(" ", F.slice(each, start, width)).alias("words"), start.alias("start"))
+
+        windows = F.transform(F.sequence(F.lit(1), F.size(each) - width + 1), window)
+        repeated_starts = bind(F.sort_array(windows), _starts_with_an_equal_neighbour)
         return (
             F.when(F.size(each) <= width, 0)
-            .when(repeat_count(per_window(each, hashed)) == 0, 0)
+            .when(repeat_count(_window_hashes(each, width)) == 0, 0)
             .otherwise(bind(F.sort_array(repeated_starts), lambda starts: _covered(starts, width)))
         )
 
     return bind(word_list, count)
 
 
+def _window_hashes(word_list: Column, width: int) -> Column:
+    """A hash of the window from each word on, made from the hashes of its two halves. The last ones are cut short."""
+    if width == 1:
+        return word_list
+    halves = _window_hashes(word_list, (width + 1) // 2)
+    return bind(halves, lambda own: F.zip_with(own, F.slice(own, width // 2 + 1, F.size(own)), _hash_of_pair))
+
+
+def _hash_of_pair(first: Column, second: Column) -> Column:
+    return F.xxhash64(first, second)
+
+
 def _starts_with_an_equal_neighbour(ordered: Column) -> Column:
     def is_repeated(window: Column, place: Column) -> Column:
         before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
