@@ -89,7 +89,7 @@ def pack_pieces(
         (F.col("first_sequence") + F.call_function("div", before, F.col("per_sequence"))).alias("sequence_id"),
         (F.col("first_offset") + before % F.col("per_sequence") * F.col("length")).alias("offset"),
     )
-    return stored.join(stored_for_join(places), row).drop(row)
+    return stored.join(places, row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
