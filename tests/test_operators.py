@@ -14,7 +14,7 @@ from tillworks.operators.dedup import first_per_key
 from tillworks.operators.diff import changes_between
 from tillworks.operators.frames import small_frame
 from tillworks.operators.itemsets import frequent_itemsets
-from tillworks.operators.joins import matching, narrowed_to, with_keys_in, with_keys_not_in
+from tillworks.operators.joins import matching, narrowed_to, not_matching, with_keys_in, with_keys_not_in
 from tillworks.operators.pairs import frequent_pairs
 from tillworks.operators.quality import Expectation, Rule, drop_failing, outcomes, tally
 from tillworks.operators.running import Earlier, number_rows, running_in_ranges
@@ -169,3 +169,4 @@ def test_a_crowded_key_filter_lets_other_rows_through_but_loses_none(spark, monk
     keys = small_frame(spark, wanted * 2, "key int")
     assert set(wanted) < set(rows_of(narrowed_to(history, keys)))
     assert rows_of(matching(history, keys)) == wanted
+    assert rows_of(not_matching(history, keys)) == [(key,) for key in range(1, 2000) if key % 20 != 1]

@@ -59,14 +59,25 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     The keys become a Bloom filter, whose broadcast is bounded by its number of words however many keys there are.
     """
+    return _filter_by_bits(rows, keys, "left_semi")
+
+
+def _filter_by_bits(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
     word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
     places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits], "left_semi")
+    is_set = [word == F.col("_filter._word"), F.col("_filter._bits").bitwiseAND(bits) == bits]
+    return rows.join(F.broadcast(words.alias("_filter")), is_set, how)
 
 
 def matching(history: DataFrame, keys: DataFrame) -> DataFrame:
     """Exactly the rows that agree with some row of ``keys``, null included. Little else is ever shuffled."""
     return with_keys_in(narrowed_to(history, keys), keys.distinct(), null_safe=True)
+
+
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that ``matching`` leaves out. They are read twice, so that next to none of them is shuffled."""
+    doubtful = with_keys_not_in(narrowed_to(rows, keys), keys.distinct(), null_safe=True)
+    return _filter_by_bits(rows, keys, "left_anti").union(doubtful)
