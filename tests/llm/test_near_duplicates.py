@@ -6,8 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tests.comparison import plan_of
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose
-from tillworks.llm import near_duplicates
+from tillworks.llm import blocks, near_duplicates
 from tillworks.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tillworks.llm.shingles import HASHES_PER_HALF, Similarity, TensoredBands
 from tillworks.operators.frames import small_frame
@@ -65,6 +66,16 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     assert sorted(row.kept for row in kept.collect()) == ["b", "d", "e", "f"]
 
 
+def test_with_too_many_ids_to_broadcast_only_the_copies_are_shuffled(spark, monkeypatch, settings):
+    monkeypatch.setattr(blocks, "BROADCAST_ROWS", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [prose(150, seed) for seed in range(300)]
+    docs = documents(spark, [*texts, texts[0], edited(texts[1], 1, 1), None])
+    kept = drop_near_duplicates(docs.withColumn("_word", docs.doc_id))
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(300), 302]
+    assert max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan_of(kept, "formatted")))) == 2
+
+
 def test_halves_agree_as_often_as_the_miss_rate_assumes():
     bands, similarity = TensoredBands.reaching(0.8, 1e-6), Similarity(1, Fraction(4, 5))
     assert bands.miss_rate(0.8) <= 1e-6 < TensoredBands(bands.halves - 1).miss_rate(0.8)

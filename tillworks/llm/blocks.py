@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import materialize, stack
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, matching, not_matching, with_keys_in, with_keys_not_in
 
 BROADCAST_ROWS = 1_000_000
 
@@ -21,6 +21,22 @@ def stored_for_join(narrow_rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def with_ids(wide_rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that have one of these non-null ids. If the ids are too many to broadcast, about those rows move."""
+    stored = materialize(ids)
+    if stored.count() <= BROADCAST_ROWS:
+        return with_keys_in(wide_rows, F.broadcast(stored))
+    return matching(wide_rows, stored)
+
+
+def without_ids(wide_rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that ``with_ids`` leaves out, at the same cost in shuffling."""
+    stored = materialize(ids)
+    if stored.count() <= BROADCAST_ROWS:
+        return with_keys_not_in(wide_rows, F.broadcast(stored))
+    return not_matching(wide_rows, stored)
+
+
 def meet_in_blocks(
     left: DataFrame,
     right: DataFrame,

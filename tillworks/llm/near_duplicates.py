@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillworks.llm.batches import per_text, whole_text, with_computed_columns
-from tillworks.llm.blocks import meet_in_blocks, stored_for_join
+from tillworks.llm.blocks import meet_in_blocks, stored_for_join, with_ids, without_ids
 from tillworks.llm.shingles import Similarity, TensoredBands, overlaps
 from tillworks.operators.components import connected_components
 from tillworks.operators.dedup import first_per_key
 from tillworks.operators.frames import materialize
-from tillworks.operators.joins import lookup, with_keys_in, with_keys_not_in
+from tillworks.operators.joins import lookup, with_keys_in
 
 # What a task holds of either side of a circle at once.
 BLOCK_SHINGLES = 1 << 19
@@ -91,7 +91,7 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, threshold, text_column=text_column, id_column=id_column)
     groups = materialize(groups)
-    kept = with_keys_not_in(docs, stored_for_join(groups.where(~F.col("kept")).select(id_column)))
+    kept = without_ids(docs, groups.where(~F.col("kept")).select(id_column))
     has_repeats = not groups.where("kept").groupBy(id_column).count().where(F.col("count") > 1).isEmpty()
     return kept.dropDuplicates([id_column, text_column]) if has_repeats else kept
 
@@ -111,7 +111,7 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _of_members(rows: DataFrame, circles: DataFrame) -> DataFrame:
-    return with_keys_in(rows, stored_for_join(circles.select("id").distinct()))
+    return with_ids(rows, circles.select("id").distinct())
 
 
 def _table_entries(sketches: DataFrame) -> DataFrame:
