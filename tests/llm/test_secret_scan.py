@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 from hashlib import sha256
 
@@ -10,7 +11,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, column, documents, sample_table
 from tillworks.llm import checksums
 from tillworks.llm.queries import secret_spans
-from tillworks.llm.secret_scan import ALL_KINDS, BASE_KINDS, SecretScanner, find_secrets, redact_secrets
+from tillworks.llm.secret_scan import ALL_KINDS, BASE_KINDS, SecretKind, SecretScanner, find_secrets, redact_secrets
 
 PLAIN_PATTERNS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -54,6 +55,21 @@ def test_the_prefilter_loses_nothing_against_a_plain_search():
         assert [finding[:3] for finding in scanner.findings(text)] == spans_by_plain_search(text)
 
 
+def test_a_keyword_inside_a_longer_one_does_not_hide_the_leftmost_match():
+    scanner = SecretScanner([SecretKind("pin", ("my_pin_is", "pin"), r"(?:my_)?pin\w+")])
+    assert [finding[:3] for finding in scanner.findings("my_pin_is7 pin8")] == [("pin", 0, 10), ("pin", 11, 15)]
+
+
+def test_a_hex_dump_takes_little_more_memory_than_its_text():
+    text, scanner = "0123456789abcdef" * 10_000, SecretScanner(ALL_KINDS)
+    tracemalloc.start()
+    try:
+        found, (_, peak) = scanner.findings(text), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [finding[:3] for finding in found] == [("hex", 0, len(text))] and peak < 8 * len(text)
+
+
 @pytest.mark.parametrize("kind", made_up_keys())
 def test_a_key_is_reported_only_with_its_right_checksum(kind):
     key, scanner = made_up_keys()[kind], SecretScanner(ALL_KINDS)

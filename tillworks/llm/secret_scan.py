@@ -5,9 +5,10 @@ keywords, anchored there. Kinds that embed a checksum are last checked against i
 from placeholders and look-alikes.
 """
 
+import heapq
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -89,13 +90,12 @@ class SecretScanner:
             owners = [number for number, kind in enumerate(kinds) if keyword in map(_fold, kind.keywords)]
             self._keywords.add_word(keyword, (len(keyword), owners))
         self._keywords.make_automaton()
+        self._longest_keyword = max(map(len, self._keywords), default=0)
 
     def findings(self, text: str) -> list[Finding]:
         """The secrets of a text by start, then in the order of their kinds."""
-        hits = self._keywords.iter(_fold(text))
-        candidates = sorted((last - length + 1, number) for last, (length, owners) in hits for number in owners)
         found, consumed = [], [0] * len(self._kinds)
-        for start, number in candidates:
+        for start, number in self._hits(text):
             if start >= consumed[number] and (match := self._patterns[number].match(text, start)):
                 consumed[number] = match.end()
                 kind, secret = self._kinds[number], match.re.groupindex.get("secret", 0)
@@ -112,6 +112,20 @@ class SecretScanner:
             position = max(position, end)
         return placeholder.join([*kept, text[position:]]) if kept else None
 
+    def _hits(self, text: str) -> Iterator[tuple[int, int]]:
+        """The start and kind of every keyword in a text, ascending.
+
+        A hex dump has a hit at every character, so they are never all held. The automaton finds them by their ends,
+        and each waits only until no later one can start before it.
+        """
+        waiting: list[tuple[int, int]] = []
+        for last, (length, owners) in self._keywords.iter(_fold(text)):
+            for number in owners:
+                heapq.heappush(waiting, (last - length + 1, number))
+            while waiting[0][0] <= last - self._longest_keyword:
+                yield heapq.heappop(waiting)
+        yield from sorted(waiting)
+
 
 def find_secrets(docs: DataFrame, kinds: Sequence[SecretKind] = ALL_KINDS, text_column: str = "text") -> DataFrame:
     """Add or replace ``secrets``, the list of a text's findings by start, then in the order of their kinds.
