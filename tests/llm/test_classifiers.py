@@ -40,6 +40,14 @@ def test_close_relatives_are_told_apart_within_their_family(spark, monkeypatch):
         train_language_model(training)
 
 
+@pytest.mark.parametrize("block_bytes", [1, 2, 3, 7, 100])
+def test_counting_a_long_text_in_blocks_loses_no_ngram(monkeypatch, block_bytes):
+    text = f" 1 {prose(200, 1, SYLLABLES['da'])}, Ши!  x"
+    whole = language_id.ngram_vector(text)
+    monkeypatch.setattr(language_id, "_BLOCK_BYTES", block_bytes)
+    assert np.array_equal(language_id.ngram_vector(text), whole)
+
+
 def test_the_machine_reaches_the_minimum_of_its_loss():
     random = np.random.default_rng(1)
     points = random.normal(size=(60, 4))

@@ -40,6 +40,8 @@ FEATURES = 1 << 16
 MAX_MACHINES = 1024
 
 _LONGEST_NGRAM = 4
+# N-grams take some fifty times the memory of their text, so those of a long one are counted block by block.
+_BLOCK_BYTES = 1 << 15
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte) in string.ascii_letters else ord(" ") for byte in range(256))
 # Each training text also gives an excerpt this long, from which the machines learn to judge very short texts.
 _EXCERPT_CHARS = 32
@@ -66,12 +68,13 @@ class LanguageModel:
 
 def ngram_vector(text: str) -> Sparse:
     """The square roots of the shares of a text's hashed n-grams: a unit vector that no frequent word dominates."""
-    data = np.frombuffer(b" %b " % b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split()), np.uint8)
-    hashes, features = np.zeros(len(data) + 1, np.uint32), []
-    for extra in range(_LONGEST_NGRAM):
-        hashes = (hashes[:-1] + data[extra:]) * np.uint32(0x9E3779B1)
-        features.append(hashes // np.uint32(2**32 // FEATURES))
-    places, counts = np.unique(np.concatenate(features), return_counts=True)
+    data = _spaced_words(text)
+    if len(data) <= _BLOCK_BYTES:
+        places, counts = np.unique(_block_features(data, 0), return_counts=True)
+    else:
+        blocks = (_block_features(data, start) for start in range(0, len(data), _BLOCK_BYTES))
+        totals = sum(np.bincount(features, minlength=FEATURES) for features in blocks)
+        places, counts = np.flatnonzero(totals), totals[totals > 0]
     return places.astype(np.int32), np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
@@ -117,6 +120,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     return with_computed_columns(docs, whole_text(text_column), schema, per_text(model.identify))
 
 
+def _spaced_words(text: str) -> np.ndarray:
+    """The bytes of a text's words in lower case, with one space before, between and after them."""
+    data = np.frombuffer(b" %b " % text.lower().encode().translate(_LETTERS_ONLY), np.uint8)
+    is_letter = data != ord(" ")
+    return data[np.append(True, is_letter[1:] | is_letter[:-1])]
+
+
+def _block_features(data: np.ndarray, start: int) -> np.ndarray:
+    """The feature of each n-gram that begins in the block at ``start``, even if it ends in the next."""
+    block = data[start : start + _BLOCK_BYTES + _LONGEST_NGRAM - 1]
+    hashes, features = np.zeros(len(block) + 1, np.uint32), []
+    for extra in range(_LONGEST_NGRAM):
+        hashes = (hashes[:-1] + block[extra:]) * np.uint32(0x9E3779B1)
+        features.append(hashes[:_BLOCK_BYTES] // np.uint32(2**32 // FEATURES))
+    return np.concatenate(features)
+
+
 def _train_contests(examples: DataFrame, contests: Sequence[Mapping[str, Sequence[str]]]) -> list[OneVersusOne]:
     """Train the machines of all contests in one job. A contest names the languages of each of its classes."""
     pairings = [pairing for contest in contests for pairing in combinations(contest.values(), 2)]
