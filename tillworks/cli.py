@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.feeds import FEEDS
 from tillworks.jobs import secret_scan
 from tillworks.jobs.clustering import cluster
+from tillworks.jobs.erasure import CustomerErasure
 from tillworks.jobs.maintenance import TARGET_FILE_BYTES, obsolete_folders, scratch_folders
 from tillworks.jobs.medallion import Medallion, land_feeds, run_job
 from tillworks.jobs.run_log import run_log_table
@@ -53,6 +54,14 @@ def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
     _landing(spark, args).withdraw(_FEEDS[args.feed], args.batch)
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase customers from all layers, and print the old copies that must expire to make that final."""
+    erasure = CustomerErasure(_warehouse(spark, args))
+    erasure.erase(spark.read.parquet(args.requests))
+    for folder in erasure.purge():
+        print(folder)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the stored tables and name every check that fails."""
     validate(spark, _warehouse(spark, args).schema)
@@ -201,6 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     withdraw.add_argument("feed", choices=_FEEDS)
     withdraw.add_argument("batch", type=int)
 
+    erase = command("erase", _erase, "--schema")
+    erase.add_argument("--requests", required=True, help="a Parquet table with the column customer_id")
+
     command("validate", _validate, "--schema")
     scan = command("scan", _scan, "--exports", required=False)
     scan.add_argument("--allow", nargs="*", type=_delivery, default=secret_scan.DEFAULT_ALLOWLIST, metavar="FEED:BATCH")

@@ -86,7 +86,18 @@ class Medallion:
 
     def bronze_stream(self, feed: Feed) -> DataFrame:
         """A feed's stored raw records as a stream, for jobs that apply rules of their own to them."""
-        return self.feeds[feed].bronze.stream().drop(*self.feeds[feed].promoted_fields())
+        tables = self.feeds[feed]
+        return tables.erased.other_records(tables.bronze.stream().drop(*tables.promoted_fields()))
+
+    def follower_home(self, warehouse: Warehouse, *feeds: Feed) -> Warehouse:
+        """Where in ``warehouse`` a job that follows these feeds keeps its tables.
+
+        A full refresh of any of the feeds moves the job to new, empty tables. Otherwise it would count the
+        rebuilt rows on top of the old ones.
+        """
+        generation = sum(self.feeds[feed].generation for feed in feeds)
+        names = "-".join(feed.name for feed in feeds)
+        return warehouse.within(warehouse.root / "followers" / names / f"generation={generation}")
 
     def compact(self) -> dict[str, tuple[int, int]]:
         """Merge small files and bucket tables that have grown large. Gives each table's files before and after."""

@@ -33,17 +33,9 @@ def or_scratch(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
 
 
 def follower_home(spark: SparkSession, source: Source, warehouse: Warehouse | None, *feeds: Feed) -> Warehouse:
-    """Where a job that follows these feeds keeps its tables.
-
-    A full refresh of any of the feeds moves the job to new, empty tables. Otherwise it would count the
-    rebuilt rows on top of the old ones.
-    """
+    """Where a job that follows these feeds of either kind of source keeps its tables."""
     warehouse = or_scratch(spark, warehouse)
-    if not isinstance(source, Warehouse):
-        return warehouse
-    generation = sum(Medallion(source).feeds[feed].generation for feed in feeds)
-    names = "-".join(feed.name for feed in feeds)
-    return warehouse.within(warehouse.root / "followers" / names / f"generation={generation}")
+    return Medallion(source).follower_home(warehouse, *feeds) if isinstance(source, Warehouse) else warehouse
 
 
 def landing_beside(warehouse: Warehouse, delivery_fields: bool = True) -> LandingZone:

@@ -13,7 +13,7 @@ _NOTE = "/_note.json"
 
 
 class Folder:
-    """A folder path with the few operations that tables need. None of them deletes anything."""
+    """A folder path with the few operations that tables need."""
 
     def __init__(self, file_system, path):
         self._file_system = file_system
@@ -85,3 +85,8 @@ class Folder:
         Folder(self._file_system, target._path.getParent()).create()
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"Cannot commit {self} as {target}; is another run writing there?")
+
+    def delete(self) -> None:
+        """Remove the folder with its files. This is only for ``Warehouse.discard_own_writes``."""
+        if self.exists() and not self._file_system.delete(self._path, True):
+            raise OSError(f"Cannot delete {self}")

@@ -176,6 +176,7 @@ class RebuildableTable(MergeTable):
         changes.store(rows, 0, note)
         changes.folder.commit_as(target)
         changes.folder, self.changes = target, changes
+        self.warehouse.note_own_write(target / changes.parts()[0].path)
         self.publish()
         return self.read()
 

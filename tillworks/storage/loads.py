@@ -37,6 +37,9 @@ class Part(NamedTuple):
             return f"compacted/{self.first}_{self.last}_{self.compaction}"
         return f"loads/load={self.first}"
 
+    def holds(self, load_id: int) -> bool:
+        return self.first <= load_id <= self.last
+
 
 def stored_parts(folder: Folder) -> list[Part]:
     """All parts in a table's folder, superseded ones too."""
@@ -61,7 +64,7 @@ class LoadTable(Table):
     def holds(self, load_id: int) -> bool:
         """Whether this load is stored. Loads come in ascending order, so a skipped number is an error."""
         parts = self.parts()
-        if any(part.first <= load_id <= part.last for part in parts):
+        if any(part.holds(load_id) for part in parts):
             return True
         if parts and load_id < parts[-1].last:
             raise ValueError(f"{self.name} already holds load {parts[-1].last}, so load {load_id} comes too late")
@@ -84,7 +87,7 @@ class LoadTable(Table):
 
     def load(self, load_id: int) -> DataFrame:
         """The rows of one load."""
-        parts = [part for part in self.parts() if part.first <= load_id <= part.last]
+        parts = [part for part in self.parts() if part.holds(load_id)]
         return self.read_parts(parts).where(F.col(LOAD) == load_id).drop(LOAD)
 
     def before(self, load_id: int) -> DataFrame | None:
@@ -159,6 +162,7 @@ class LoadTable(Table):
         draft = self._write_draft(rows)
         draft.write_note(note)
         draft.commit_as(self.folder / part.path)
+        self.warehouse.note_own_write(self.folder / part.path)
 
     def _pattern(self, parts: Sequence[Part]) -> str:
         """One path that matches the folders of these parts."""

@@ -1,7 +1,7 @@
 """A catalog schema together with the folder that holds its tables."""
 
 import copy
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,7 @@ class Warehouse:
         placement = f"LOCATION {quote_text(Folder.at(spark, location))}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {placement}")
         self.root = Folder.at(spark, location or spark.catalog.getDatabase(name).locationUri)
+        self._own_writes: dict[str, Folder] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -59,6 +60,16 @@ class Warehouse:
         moved.root = folder
         return moved
 
+    def note_own_write(self, folder: Folder) -> None:
+        """Remember a folder of data files that this run has just created, and that nothing is ever added to."""
+        self._own_writes[f"{folder}/"] = folder
+
+    def discard_own_writes(self, obsolete: Iterable[Folder]) -> None:
+        """Delete what was written through this object in or below these folders. All else in them stays."""
+        prefixes = tuple(f"{folder}/" for folder in obsolete)
+        for path in [path for path in self._own_writes if path.startswith(prefixes)]:
+            self._own_writes.pop(path).delete()
+
     def sql_name(self, table: str) -> str:
         return qualified_name(self.schema, table)
 

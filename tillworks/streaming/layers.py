@@ -11,6 +11,7 @@ from tillworks.feeds import Feed
 from tillworks.operators.quality import outcomes, tally
 from tillworks.operators.rescue import FIELD_TYPES, RESCUE_COLUMNS, promote_rescued
 from tillworks.plans.silver import Cleaning
+from tillworks.storage.erased import ErasedKeys
 from tillworks.storage.keyed import FirstArrivalTable
 from tillworks.storage.loads import LoadTable
 from tillworks.storage.warehouse import Warehouse
@@ -37,7 +38,8 @@ class FeedTables:
     """Each table keeps its own progress, so each resumes exactly where it stopped.
 
     Rows, progress and seen keys all lie in one generation folder. ``start_over`` opens a new, empty
-    generation, which resets them together; the catalog shows each old table until it is rebuilt.
+    generation, which resets them together; the catalog shows each old table until it is rebuilt. Erased keys lie
+    outside, so that no generation takes their records in again.
     """
 
     def __init__(self, warehouse: Warehouse, cleaning: Cleaning, start_over: bool = False):
@@ -57,6 +59,8 @@ class FeedTables:
         )
         self.quarantine = LoadTable(home, f"quarantine_{name}", "quarantine", f"Rejected {name}, with the reason.")
         self.rule_counts = LoadTable(home, f"rule_counts_{name}", "metrics", f"Outcomes of the rules for {name}.")
+        self.erased = ErasedKeys(warehouse, self.feed)
+        self.blocked = LoadTable(home, f"blocked_{name}", "metrics", f"Counts of erased {name} that were sent again.")
         self._to_silver = Flow(self.silver, cleaning.valid, self.silver.admit)
         self._to_quarantine = Flow(self.quarantine, self._rejects, self.quarantine.append)
         self._to_rule_counts = Flow(self.rule_counts, self._outcomes, self._store_rule_counts)
@@ -67,9 +71,10 @@ class FeedTables:
         return [self._to_silver, self._to_rule_counts] + [self._to_quarantine] * self.cleaning.keeps_rejects
 
     def fill_bronze(self, streams: FeedStreams) -> None:
-        """Append what the feed's stream has gained, with the promoted fields as columns."""
+        """Append what the feed's stream has gained, with the promoted fields as columns and without erased keys."""
         self._backfill_promoted_fields()
-        self.bronze.append_stream(streams(replace(self.feed, fields={**self.feed.fields, **self.promoted_fields()})))
+        records = streams(replace(self.feed, fields={**self.feed.fields, **self.promoted_fields()}))
+        self.bronze.append_stream(records, self._block_erased)
 
     def fill_from_bronze(self, flow: Flow) -> None:
         """Take the stored bronze rows that a flow has not seen. Promoted fields stay in bronze."""
@@ -121,6 +126,12 @@ class FeedTables:
         if missing := {name: sql_type for name, sql_type in promoted.items() if name not in stored.columns}:
             self.bronze.replace_parts(self.bronze.parts(), promote_rescued(stored, missing))
 
+    def _block_erased(self, records: DataFrame, load_id: int) -> DataFrame:
+        if self.erased.exists():
+            keys = self.erased.records_of(records).groupBy(F.trim(self.feed.key).alias(self.feed.key))
+            self.blocked.append(keys.agg(F.count("*").alias("blocked_records")), load_id)
+        return self.erased.other_records(records)
+
     def _rejects(self, records: DataFrame) -> DataFrame:
         # Rejects are rare. Without rebalancing, every input task would write a tiny file of them.
         return self.cleaning.rejected(records).hint("rebalance").withColumn("_quarantined_at", F.current_timestamp())

@@ -22,7 +22,16 @@ class StagedStream(NamedTuple):
 class StreamTable(LoadTable):
     """Each micro-batch becomes one load, so every row is written once and the files can be compacted."""
 
-    def append_stream(self, stream: DataFrame | StagedStream) -> None:
-        """Append what the stream has gained since the last call, then stop."""
+    def append_stream(
+        self, stream: DataFrame | StagedStream, screen: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows
+    ) -> None:
+        """Append what the stream has gained since the last call, then stop.
+
+        ``screen`` takes a load's finished rows and its number, and gives those that may be stored.
+        """
         rows, finish = stream if isinstance(stream, StagedStream) else StagedStream(stream)
-        catch_up([rows], self, lambda load, load_id: self.append(finish(load, self.before(load_id)), load_id))
+
+        def store(load: DataFrame, load_id: int) -> None:
+            self.append(screen(finish(load, self.before(load_id)), load_id), load_id)
+
+        catch_up([rows], self, store)
