@@ -13,7 +13,7 @@ from tillworks.feeds import CUSTOMERS, ORDERS
 from tillworks.jobs.erasure import CustomerErasure
 from tillworks.jobs.medallion import Medallion
 from tillworks.operators.frames import small_frame
-from tillworks.queries.changes import customer_history
+from tillworks.queries.changes import customer_history, dim_customer_upsert
 from tillworks.queries.common import landing_beside
 from tillworks.session import concurrently
 from tillworks.storage.keyed import FirstArrivalTable
@@ -75,6 +75,8 @@ def test_a_stopped_erasure_ends_as_if_the_customers_had_never_been_delivered(spa
     assert contents(warehouse) == contents(never)
     report = rows_of(CustomerErasure(warehouse).report())
     assert report == [("c1", 4, 3, 2, 1, 2, Decimal("10.01")), ("c9", 0, 0, 0, 1, 0, 0)]
+    with pytest.raises(ValueError, match="expired loads of bronze_customers"):
+        dim_customer_upsert(spark, warehouse)
 
     deliver(warehouse, OTHERS + ERASED, 2, full_refresh=True)
     assert contents(warehouse) == contents(never) and not files_with_erased_records(warehouse.root)
@@ -88,4 +90,5 @@ def test_old_copies_of_an_earlier_run_are_listed_and_left_alone(spark, warehouse
     assert main(["erase", "--requests", requests, "--schema", warehouse.schema], spark) == 0
     listed = set().union(*map(files_with_erased_records, capsys.readouterr().out.splitlines()))
     assert "Quill" not in str(contents(warehouse))
+    assert rows_of(dim_customer_upsert(spark, warehouse), "customer_id") == [("C1",), ("c2",)]
     assert files <= data_files(warehouse.root) and listed and listed == files_with_erased_records(warehouse.root)

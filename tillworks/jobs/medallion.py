@@ -93,11 +93,14 @@ class Medallion:
         """Where in ``warehouse`` a job that follows these feeds keeps its tables.
 
         A full refresh of any of the feeds moves the job to new, empty tables. Otherwise it would count the
-        rebuilt rows on top of the old ones.
+        rebuilt rows on top of the old ones. Once loads of the feeds have expired, no new job can start there.
         """
         generation = sum(self.feeds[feed].generation for feed in feeds)
         names = "-".join(feed.name for feed in feeds)
-        return warehouse.within(warehouse.root / "followers" / names / f"generation={generation}")
+        home = warehouse.within(warehouse.root / "followers" / names / f"generation={generation}")
+        sources = (table for feed in feeds for table in (self.feeds[feed].bronze, self.feeds[feed].silver))
+        home.expired_sources = [table.name for table in sources if table.has_expired_loads()]
+        return home
 
     def compact(self) -> dict[str, tuple[int, int]]:
         """Merge small files and bucket tables that have grown large. Gives each table's files before and after."""

@@ -130,6 +130,11 @@ class LoadTable(Table):
         reader = self.spark.readStream.schema(self.read().schema).option("recursiveFileLookup", "true")
         return reader.parquet(str(self.folder / "loads"))
 
+    def has_expired_loads(self) -> bool:
+        """Whether some loads are left only in rewritten form, so that a new stream of the table would miss them."""
+        written = set((self.folder / "loads").numbers("load"))
+        return any(not {part.first, part.last} <= written for part in self.parts())
+
     def publish(self) -> None:
         parts = self.parts()
         if not any(part.compaction for part in parts):

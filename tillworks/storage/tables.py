@@ -44,6 +44,8 @@ class Table(ABC):
         if self.exists() and not self.checkpoint.exists():
             # A new stream counts its loads from 0 again, and they would be skipped as already stored.
             raise ValueError(f"{self.name} has rows but no checkpoint in {self.checkpoint}; rebuild the table")
+        if (expired := self.warehouse.expired_sources) and not self.checkpoint.exists():
+            raise ValueError(f"{self.name} would miss the expired loads of {', '.join(expired)}; run a full refresh")
         writer.option("checkpointLocation", str(self.checkpoint)).trigger(availableNow=True).start().awaitTermination()
 
     def attach(self) -> None:

@@ -47,6 +47,8 @@ class Warehouse:
         placement = f"LOCATION {quote_text(Folder.at(spark, location))}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {placement}")
         self.root = Folder.at(spark, location or spark.catalog.getDatabase(name).locationUri)
+        # The tables that are followed from here, but can no longer be streamed from their start.
+        self.expired_sources: list[str] = []
         self._own_writes: dict[str, Folder] = {}
 
     @classmethod
