@@ -1,5 +1,6 @@
 """The models, judged on held-out data or against a brute-force fit, and on inputs too small to learn from."""
 
+import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -7,12 +8,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tests.comparison import expected_frame
+from tests.comparison import expected_frame, plan_of
 from tests.records import at, frame, order, rows_of
 from tillworks.feeds import ORDERS
 from tillworks.models.categories import predict_categories
 from tillworks.models.forecast import forecast_revenue
-from tillworks.models.recommendations import recommend
+from tillworks.models.recommendations import _next_shares, recommend
 from tillworks.models.repeat_purchase import predict_repeat_purchases
 from tillworks.models.segments import segment_customers
 from tillworks.plans import silver
@@ -156,6 +157,17 @@ def test_faint_tastes_are_found_in_a_long_tail_of_products(spark):
     assert gain_over_popularity(result, early, late) > 1.2
 
 
+def test_a_fitting_pass_shuffles_shares_per_customer_and_never_per_purchase(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    owned = spark.range(1000).selectExpr("string(id % 50) customer_id", "string(id div 50) product_id")
+    shares = spark.range(50).selectExpr("string(id) customer_id", "id / 50 taste_0", "1 - id / 50 taste_1")
+    plan = plan_of(_next_shares(owned, shares, {"taste_0": 0.5, "taste_1": 0.5}, 3), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    with_shares = [columns for columns in shuffled if re.search(r"\btaste_0", columns)]
+    assert with_shares and not any("product_id" in columns for columns in with_shares)
+    assert not any("customer_id" in columns and "sum#" in columns for columns in shuffled)
+
+
 def test_recommendations_stop_only_when_candidates_run_out(spark):
     everything = [f"p{number}" for number in range(1200)]
     owned = {"has all": everything, "lacks two": everything[:-2], "has one": everything[:1]}

@@ -29,6 +29,9 @@ _PRIOR_CUSTOMERS = 20
 
 _RANKS_PER_ROW = 1000
 
+# A task holds the shares of one block of customers in memory.
+_CUSTOMERS_PER_BLOCK = 600_000
+
 
 def recommend(purchases: DataFrame, places: int = 10, groups: int = 16, seed: int = 1) -> DataFrame:
     """From (``customer_id``, ``product_id``) rows, each customer's best products among those only others bought.
@@ -52,11 +55,12 @@ def _taste_groups(owned: DataFrame, groups: int, seed: int) -> DataFrame:
     """
     tastes = [f"taste_{number}" for number in range(groups)]
     first_guess = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(groups))
-    shares = owned.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    shares = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned")))
+    blocks = max(math.ceil(shares.count() / _CUSTOMERS_PER_BLOCK), owned.sparkSession.sparkContext.defaultParallelism)
     shares = shares.withColumns({taste: (first_guess == number).cast("double") for number, taste in enumerate(tastes)})
     market_shares, fit, gain = dict.fromkeys(tastes, 1 / groups), -math.inf, math.inf
     while gain >= _TOLERANCE * max(abs(fit), _TOLERANCE):
-        shares = materialize(_next_shares(owned, shares, market_shares))
+        shares = materialize(_next_shares(owned, shares, market_shares, blocks))
         purchases = (F.zeroifnull(F.sum(F.col("owned") * F.col(taste))) + 1 for taste in tastes)
         new_fit, *purchases = shares.agg(F.zeroifnull(F.avg("fit")), *purchases).first()
         market_shares = {taste: count / sum(purchases) for taste, count in zip(tastes, purchases, strict=True)}
@@ -65,13 +69,20 @@ def _taste_groups(owned: DataFrame, groups: int, seed: int) -> DataFrame:
     return shares.select("customer_id", "owned", likeliest.cast("int").alias("taste"))
 
 
-def _next_shares(owned: DataFrame, shares: DataFrame, market_shares: dict[str, float]) -> DataFrame:
+def _next_shares(owned: DataFrame, shares: DataFrame, market_shares: dict[str, float], blocks: int) -> DataFrame:
     """Each customer's shares in the groups, judged by who else bought their products, and how well that ``fit``.
 
     Leaving the customer out of a product's weights keeps a rare product from merely confirming their last guess.
+
+    Shares never travel with the purchases. Each block of customers sends one sum per product and gets the weights
+    back in product order, so that the shuffle compresses their repeats away.
     """
-    purchases = lookup(owned, shares.select("customer_id", *market_shares), ["customer_id"], "inner")
-    weights = purchases.groupBy("product_id").agg(
+    in_blocks = shares.select("customer_id", *market_shares).repartition(blocks, "customer_id").hint("shuffle_hash")
+
+    def with_shares(purchases: DataFrame) -> DataFrame:
+        return purchases.repartition(blocks, "customer_id").join(in_blocks, "customer_id")
+
+    weights = with_shares(owned).groupBy("product_id").agg(
         F.count("*").alias("buyers"), *(F.sum(taste).alias(f"buyers_of_{taste}") for taste in market_shares)
     )
 
@@ -80,7 +91,7 @@ def _next_shares(owned: DataFrame, shares: DataFrame, market_shares: dict[str, f
         lift = (others + _PRIOR_BUYERS) / (F.col("buyers") - 1 + _PRIOR_BUYERS)
         return F.sum(F.log(_CHANCE_PURCHASES + (1 - _CHANCE_PURCHASES) * lift)).alias(taste)
 
-    customers = lookup(purchases, weights, ["product_id"], "inner").groupBy("customer_id")
+    customers = with_shares(lookup(owned, weights.hint("merge"), ["product_id"], "inner")).groupBy("customer_id")
     return (
         customers.agg(F.count("*").alias("owned"), *map(log_likelihood, market_shares))
         .withColumn("best", F.array_max(F.array(*market_shares)))
