@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -173,3 +174,11 @@ def test_a_warehouse_may_have_odd_characters_in_its_name_and_folder(spark, tmp_p
     assert ids(warehouse.read("numbers")) == [0, 1]
     compact(table)
     assert ids(warehouse.read("numbers")) == [0, 1]
+
+
+def test_a_large_file_is_tightly_compressed_and_can_be_shared_out(spark, warehouse):
+    table = LoadTable(warehouse, "digests", "bronze", "Digests.")
+    table.append(spark.range(500_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("hex")), 0)
+    [file] = table.read().inputFiles()
+    metadata = pq.read_metadata(file)
+    assert metadata.num_row_groups > 1 and metadata.row_group(0).column(0).compression == "ZSTD"

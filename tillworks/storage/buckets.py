@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.storage.folders import Folder
 from tillworks.storage.loads import LoadTable, Part
+from tillworks.storage.tables import PARQUET_OPTIONS
 from tillworks.storage.warehouse import Warehouse, quote_name, quote_text
 
 BUCKETS_SETTING = "spark.tillworks.buckets"
@@ -82,6 +83,6 @@ class BucketableTable(LoadTable):
         if not self.buckets:
             super()._write(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows, folder)
             return
-        writer = self.aligned(rows).write.bucketBy(self.buckets, *self.key)
+        writer = self.aligned(rows).write.options(**PARQUET_OPTIONS).bucketBy(self.buckets, *self.key)
         with self.warehouse.passing_table() as name:
             (writer.sortBy(self.sort_by) if self.sort_by else writer).saveAsTable(name, "parquet", path=str(folder))

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from tillworks.storage.folders import Folder
 from tillworks.storage.warehouse import Warehouse
 
+# A row group is the least that one task can read, so small ones let even a compacted file be shared out.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20}
+
 
 class Table(ABC):
     """A named, described table with a folder of its own. The files are the truth; the catalog shows them."""
@@ -60,7 +63,7 @@ class Table(ABC):
         return rows
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        rows.write.parquet(str(folder))
+        rows.write.options(**PARQUET_OPTIONS).parquet(str(folder))
 
     def _write_draft(self, rows: DataFrame) -> Folder:
         draft = self.folder.new_draft()
