@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillworks.operators.joins import matching
+from tillworks.operators.joins import narrowed_to, with_keys_in
 from tillworks.plans.gold_updates import Change
 from tillworks.plans.gold_views import VIEWS
 from tillworks.storage.keyed import MergeTable, RebuildableTable, loads_of
@@ -64,8 +64,12 @@ def change_since(source: LoadTable | MergeTable, seen: int | None) -> Change | N
     def current(images: DataFrame) -> DataFrame:
         return (source.latest(images) if takes_upserts else images).drop(LOAD)
 
+    def exactly(images: DataFrame, keys: DataFrame) -> DataFrame:
+        return current(with_keys_in(narrowed_to(images, keys), keys.distinct(), null_safe=True))
+
     return Change(
         new=log.load(seen + 1) if log.last_load() == seen + 1 else current(log.after(seen)),
-        before=lambda keys: current(matching(log.before(seen + 1), keys)),
-        after=lambda keys: current(matching(log.after(None), keys)),
+        before=lambda keys: exactly(log.before(seen + 1), keys),
+        after=lambda keys: exactly(log.after(None), keys),
+        around=lambda keys: current(narrowed_to(log.after(None), keys)),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import total
 from tillworks.operators.dedup import first_per_key
 from tillworks.operators.frames import materialize, stack
-from tillworks.operators.joins import with_keys_not_in
+from tillworks.operators.joins import narrowed_to, with_keys_in, with_keys_not_in
 from tillworks.plans import gold
 
 # Gives the rows of a table that agree with some row of a frame of keys.
@@ -23,11 +23,15 @@ Fetch = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Change:
-    """An input's inserted or updated rows, and its rows ``before`` and ``after`` that, by columns that never change."""
+    """An input's inserted or updated rows, and its rows ``before`` and ``after`` that, by columns that never change.
+
+    ``around`` is ``after`` with a few other rows. It spares both sides a shuffle where a join follows anyway.
+    """
 
     new: DataFrame
     before: Fetch
     after: Fetch
+    around: Fetch
 
 
 def dim_customer(stored: Fetch, customers: Change) -> DataFrame:
@@ -47,16 +51,18 @@ def fact_orders(_: Fetch, orders: Change, customers: Change) -> DataFrame:
     shown = ["customer_id", "full_name", "region"]
     as_before = customers.before(customers.new.select("customer_id")).select(shown)
     changed = materialize(with_keys_not_in(customers.new, as_before, null_safe=True).select("customer_id"))
-    affected = materialize(orders.new.unionByName(orders.before(changed)))
-    return gold.fact_orders(affected, customers.after(affected.select("customer_id")))
+    used = ["order_id", "customer_id", "order_timestamp", "order_date", "status", "payment_method", "order_total"]
+    affected = orders.new.select(used).union(materialize(orders.before(changed).select(used)))
+    return gold.fact_orders(affected, customers.around(affected.select("customer_id")))
 
 
 def fact_order_items(_: Fetch, items: Change, orders: Change, products: Change) -> DataFrame:
     """New items, and the earlier ones whose order or product has only now arrived."""
+    used = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "line_total"]
     completed = items.before(orders.new.select("order_id")).union(items.before(products.new.select("product_id")))
-    affected = materialize(items.new.unionByName(completed.distinct()))
-    their_orders = orders.after(affected.select("order_id"))
-    return gold.fact_order_items(affected, their_orders, products.after(affected.select("product_id")))
+    affected = items.new.select(used).union(materialize(completed.select(used).distinct()))
+    their_orders = orders.around(affected.select("order_id"))
+    return gold.fact_order_items(affected, their_orders, products.around(affected.select("product_id")))
 
 
 def daily_sales(stored: Fetch, orders: Change) -> DataFrame:
@@ -94,8 +100,14 @@ def product_performance(stored: Fetch, item_facts: Change, products: Change) ->
     A line is all items of one product in one order. What the touched lines add now, less what they added before,
     is each product's gain, also in its count of distinct orders.
     """
+    used = ["order_item_id", "order_id", "product_id", "status", "quantity", "line_total"]
     lines = gold.sales(item_facts.new).select("order_id", "product_id")
-    before, after = (gold.product_totals(fetch(lines)) for fetch in (item_facts.before, item_facts.after))
+    # Few of the touched orders have earlier items, so only their lines are ever shuffled to find the touched ones.
+    of_orders = materialize(item_facts.before(lines.select("order_id")).select(used))
+    earlier = materialize(with_keys_in(of_orders, narrowed_to(lines, of_orders.select(lines.columns)).distinct()))
+    replaced = narrowed_to(item_facts.new.select("order_item_id"), earlier.select("order_item_id"))
+    present = item_facts.new.select(used).union(with_keys_not_in(earlier, replaced))
+    before, after = gold.product_totals(earlier), gold.product_totals(present)
     taken_back = before.withColumns({name: -F.col(name) for name in before.columns[1:]})
     so_far = stored(lines.select("product_id").union(products.new.select("product_id")))
     counts = (F.sum(name).alias(name) for name in ("units_sold", "order_count"))
