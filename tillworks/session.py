@@ -1,6 +1,8 @@
 """Session set-up, the cluster's shared scratch folder and running Spark actions side by side."""
 
+import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -38,6 +40,18 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
 }
 
+# Spark cuts tasks by compressed bytes, and the feeds' short records take some 25 times those once a task sorts them.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "24m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+FIRST_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_INPUT_BYTES_PER_PARTITION = 4 << 20
+_SIZING = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -53,6 +67,22 @@ def set_default(spark: SparkSession, name: str, value: str) -> None:
         spark.conf.set(name, value)
 
 
+def size_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Let a larger feed have more tasks instead of larger ones. Task sizes that the session has chosen stay.
+
+    The number of partitions that a shuffle starts with only ever rises; Spark merges them again for smaller feeds.
+    """
+    wanted = math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION)
+    if wanted <= 1:
+        return
+    with _SIZING:
+        for name, value in TASK_SIZES.items():
+            set_default(spark, name, value)
+        present = spark.conf.get(FIRST_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")
+        if wanted > int(present):
+            spark.conf.set(FIRST_PARTITIONS_SETTING, wanted)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.feeds import DELIVERY_FIELDS, Feed, ddl
 from tillworks.operators.rescue import parse_lines
+from tillworks.session import size_tasks
 from tillworks.sources.landing import ANY_FILE_AGE
 from tillworks.sources.provenance import with_provenance
 from tillworks.storage.folders import Folder
@@ -27,11 +28,11 @@ class Exports:
 
     def records(self, feed: Feed) -> DataFrame:
         """A feed's records as delivered: typed, but not cleaned."""
-        return self.spark.read.schema(ddl(feed.record_fields)).parquet(self._path(f"raw_{feed.name}"))
+        return self.spark.read.schema(ddl(feed.record_fields)).parquet(self._sized_path(f"raw_{feed.name}"))
 
     def lines(self) -> DataFrame:
         """The JSON lines of all feeds, each with its feed's name in ``entity``."""
-        return self.spark.read.schema(ddl(_LINE_FIELDS)).parquet(self._path("landing_lines"))
+        return self.spark.read.schema(ddl(_LINE_FIELDS)).parquet(self._sized_path("landing_lines"))
 
     def lines_of(self, feed: Feed) -> DataFrame:
         return _of_feed(self.lines(), feed)
@@ -51,8 +52,13 @@ class Exports:
     def _path(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
 
+    def _sized_path(self, name: str) -> str:
+        """A table's path, once the session's tasks suit its size."""
+        size_tasks(self.spark, Folder.at(self.spark, self._path(name)).size())
+        return self._path(name)
+
     def _stream(self, name: str, schema: str) -> DataFrame:
-        path = self._path(name)
+        path = self._sized_path(name)
         if not Folder.at(self.spark, path).exists():
             # A file stream takes a folder or a pattern but not a single file. As a pattern may match
             # nothing without complaint, a batch read checks for the file first.

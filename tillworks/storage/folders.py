@@ -54,8 +54,10 @@ class Folder:
         return sorted(int(name.partition("=")[2]) for name in self.names() if name.startswith(f"{label}="))
 
     def size(self) -> int:
-        """The bytes in and below the folder."""
-        return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0
+        """The bytes in and below the folder, or those of the file at its path."""
+        if not self._file_system.exists(self._path):
+            return 0
+        return self._file_system.getContentSummary(self._path).getLength()
 
     def parquet_file_count(self) -> int:
         return len(self._file_system.globStatus(self._path.suffix("/*.parquet")))
