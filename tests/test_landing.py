@@ -1,5 +1,6 @@
 """The landing folder and its ingestion into bronze."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -87,3 +88,18 @@ def test_reconciliation_shows_waiting_and_withdrawn_files(spark, landing, wareho
 
     report = reconcile_landing(landing, ORDERS, bronze.read()).drop("entity")
     assert rows_of(report) == [(1, 2, 2, 0), (2, 0, 1, 1), (3, 1, 0, 1)]
+
+
+def test_compressed_batches_are_small_and_are_read_beside_plain_ones(spark, landing, warehouse, tmp_path):
+    compressing = LandingZone(spark, str(tmp_path), compress=True)
+    for batch_no, zone in enumerate([landing, compressing], start=1):
+        zone.land(ORDERS, frame(spark, ORDERS, [order(f"o{number} 🌿", batch_no) for number in range(500)]))
+    [plain], [packed] = (list(tmp_path.glob(f"orders/batch={number}/part-*")) for number in (1, 2))
+    assert 5 * packed.stat().st_size < plain.stat().st_size
+    assert len(gzip.decompress(packed.read_bytes()).splitlines()) == 500
+
+    bronze = bronze_in(warehouse)
+    bronze.append_stream(compressing.stream(ORDERS))
+    expected = sorted((batch_no, f"o{number} 🌿") for batch_no in (1, 2) for number in range(500))
+    for records in (bronze.read(), compressing.read(ORDERS)):
+        assert rows_of(records, "batch_no", "order_id") == expected

@@ -123,7 +123,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> LandingZone:
-    return LandingZone(spark, args.landing)
+    return LandingZone(spark, args.landing, compress=not getattr(args, "plain", False))
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -199,7 +199,8 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     run = command("run", _run, "--exports", "--landing", "--schema")
-    command("land", _land, "--exports", "--landing")
+    for lands in (run, command("land", _land, "--exports", "--landing")):
+        lands.add_argument("--plain", action="store_true", help="land the files without compressing them")
     refresh = command("refresh", _refresh, "--landing", "--schema")
     refresh.add_argument("--feeds", nargs="+", choices=_FEEDS, default=list(_FEEDS), help="refresh only these feeds")
     refresh.add_argument("--skip-gold", action="store_true", help="stop after silver")

@@ -39,8 +39,8 @@ def follower_home(spark: SparkSession, source: Source, warehouse: Warehouse | No
 
 
 def landing_beside(warehouse: Warehouse, delivery_fields: bool = True) -> LandingZone:
-    """The landing folder of a query that is given none: a sibling of the warehouse's own."""
-    return LandingZone(warehouse.spark, f"{warehouse.root}_landing", delivery_fields)
+    """The landing folder of a query that is given none: a sibling of the warehouse's own, with compressed files."""
+    return LandingZone(warehouse.spark, f"{warehouse.root}_landing", delivery_fields, compress=True)
 
 
 def refresh_in_runs(warehouse: Warehouse, data_dir: str, run_ends: Sequence[int], **options) -> Iterator[Medallion]:

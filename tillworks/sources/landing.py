@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.feeds import Feed, ddl
 from tillworks.operators.rescue import RESCUE_COLUMNS, has_content, parse_lines
 from tillworks.operators.running import Earlier, running_in_window
+from tillworks.session import size_tasks
 from tillworks.sources.provenance import INGESTED_AT, SOURCE_FILE, with_provenance
 from tillworks.storage.folders import Folder
 from tillworks.streaming.sinks import StagedStream
@@ -17,6 +18,9 @@ _BATCH = "batch"
 _WITHDRAWN = "_withdrawn"
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# A gzip file cannot be split, so its lines are limited to what one task should read.
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": 500_000}
+
 # By default a file stream ignores a file that is a week older than the newest one. No delivery is too old.
 ANY_FILE_AGE = "36500d"
 
@@ -30,14 +34,23 @@ class LandingZone:
     landing time from the modification time, and the record id by counting the lines as they are ingested,
     within a load by path and then by their place in the file.
 
-    A backlog of more than ``load_bytes`` is ingested in several loads, the oldest files first.
+    A backlog of more than ``load_bytes`` is ingested in several loads, the oldest files first. With ``compress``,
+    new files are written with gzip. Plain and compressed files are read alike, also side by side.
     """
 
-    def __init__(self, spark: SparkSession, location: str, delivery_fields: bool = True, load_bytes: int = 1 << 40):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        delivery_fields: bool = True,
+        load_bytes: int = 1 << 40,
+        compress: bool = False,
+    ):
         self.spark = spark
         self.root = Folder.at(spark, location)
         self.delivery_fields = delivery_fields
         self.load_bytes = load_bytes
+        self.compress = compress
 
     def land(self, feed: Feed, records: DataFrame) -> list[int]:
         """Write whole batches of records, one JSON object per line. Returns the batches that were new."""
@@ -68,6 +81,7 @@ class LandingZone:
 
     def stream(self, feed: Feed) -> StagedStream:
         """Every landed line as a bronze record: typed fields, rescued data and provenance."""
+        size_tasks(self.spark, self._folder(feed).size())
         reader = self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=self.load_bytes)
         files = reader.text(str(self._folder(feed)), lineSep="\n", recursiveFileLookup=True)
         place = {"_split": F.col("_metadata.file_block_start"), "_modified": F.col("_metadata.file_modification_time")}
@@ -97,7 +111,8 @@ class LandingZone:
         draft = folder.new_draft()
         new = rows.where(~F.col(_BATCH).isin(folder.numbers(_BATCH)))
         # Rebalancing gathers a small batch into one file and splits a large one over many tasks.
-        write(new.hint("rebalance", _BATCH).write.partitionBy(_BATCH), str(draft))
+        new = new.hint("rebalance", _BATCH)
+        write(new.write.options(**(_GZIP_OPTIONS if self.compress else {})).partitionBy(_BATCH), str(draft))
         batches = draft.numbers(_BATCH)
         for batch_no in batches:
             (draft / f"{_BATCH}={batch_no}").commit_as(folder / f"{_BATCH}={batch_no}")
