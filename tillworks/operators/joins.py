@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A filter has at most 2 ** 22 words of 64 bits. With four bits a key, ten million keys let about two in a thousand
-# other rows through, and fifty million about one in ten.
-_FILTER_WORD_BITS = 22
+# A filter has at most 2 ** 20 words of 64 bits, as every load sends several through the driver. With four bits a key,
+# three million keys let about three in a thousand other rows through, and twelve million about one in ten.
+_FILTER_WORD_BITS = 20
+# Where the rows are long texts, one that passes by mistake costs far more, so the filter is four times as large.
+_FINE_FILTER_WORD_BITS = 22
 _BITS_PER_KEY = 4
 
 
@@ -54,17 +56,17 @@ def with_keys_not_in(rows: DataFrame, keys: DataFrame, null_safe: bool = False)
     return _filter_by_keys(rows, keys, "left_anti", null_safe)
 
 
-def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def narrowed_to(rows: DataFrame, keys: DataFrame, word_bits: int = _FILTER_WORD_BITS) -> DataFrame:
     """All rows that agree with some row of ``keys``, null included, and few others. ``rows`` is not shuffled.
 
     The keys become a Bloom filter, whose broadcast is bounded by its number of words however many keys there are.
     """
-    return _filter_by_bits(rows, keys, "left_semi")
+    return _filter_by_bits(rows, keys, "left_semi", word_bits)
 
 
-def _filter_by_bits(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def _filter_by_bits(rows: DataFrame, keys: DataFrame, how: str, word_bits: int) -> DataFrame:
     hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
-    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
+    word = F.shiftrightunsigned(hashed, 64 - word_bits)
     places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
@@ -74,10 +76,10 @@ def _filter_by_bits(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 def matching(history: DataFrame, keys: DataFrame) -> DataFrame:
     """Exactly the rows that agree with some row of ``keys``, null included. Little else is ever shuffled."""
-    return with_keys_in(narrowed_to(history, keys), keys.distinct(), null_safe=True)
+    return with_keys_in(narrowed_to(history, keys, _FINE_FILTER_WORD_BITS), keys.distinct(), null_safe=True)
 
 
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Exactly the rows that ``matching`` leaves out. They are read twice, so that next to none of them is shuffled."""
-    doubtful = with_keys_not_in(narrowed_to(rows, keys), keys.distinct(), null_safe=True)
-    return _filter_by_bits(rows, keys, "left_anti").union(doubtful)
+    doubtful = with_keys_not_in(narrowed_to(rows, keys, _FINE_FILTER_WORD_BITS), keys.distinct(), null_safe=True)
+    return _filter_by_bits(rows, keys, "left_anti", _FINE_FILTER_WORD_BITS).union(doubtful)
