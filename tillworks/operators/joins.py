@@ -13,6 +13,8 @@ _FILTER_WORD_BITS = 20
 # Where the rows are long texts, one that passes by mistake costs far more, so the filter is four times as large.
 _FINE_FILTER_WORD_BITS = 22
 _BITS_PER_KEY = 4
+# Shuffling and broadcasting a word costs about as much as shuffling this many short keys.
+_BARE_KEYS_PER_WORD = 4
 
 
 def _other_names(key: Sequence[str]) -> dict[str, str]:
@@ -64,6 +66,16 @@ def narrowed_to(rows: DataFrame, keys: DataFrame, word_bits: int = _FILTER_WORD_
     return _filter_by_bits(rows, keys, "left_semi", word_bits)
 
 
+def narrowing_pays(rows: int, keys: int) -> bool:
+    """Whether ``narrowed_to`` is worth it for so many rows of bare keys. Building a filter shuffles a word per key."""
+    return rows > _BARE_KEYS_PER_WORD * keys
+
+
+def split_by(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``narrowed_to``, and all others. Rows with the same key fall on the same side."""
+    return narrowed_to(rows, keys), _filter_by_bits(rows, keys, "left_anti", _FILTER_WORD_BITS)
+
+
 def _filter_by_bits(rows: DataFrame, keys: DataFrame, how: str, word_bits: int) -> DataFrame:
     hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
     word = F.shiftrightunsigned(hashed, 64 - word_bits)

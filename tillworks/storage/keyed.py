@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from tillworks.feeds import ARRIVAL_ORDER
 from tillworks.operators.dedup import first_per_key
-from tillworks.operators.frames import cached, stack
-from tillworks.operators.joins import narrowed_to, not_matching, with_keys_in, with_keys_not_in
+from tillworks.operators.frames import cached, materialize, stack
+from tillworks.operators.joins import (
+    narrowed_to,
+    narrowing_pays,
+    not_matching,
+    split_by,
+    with_keys_in,
+    with_keys_not_in,
+)
 from tillworks.storage.buckets import BucketableTable
 from tillworks.storage.folders import Folder
 from tillworks.storage.loads import LOAD, LoadTable, Part
@@ -28,6 +35,9 @@ _MOST_UNFOLDED_LOADS = 30
 # Upserts are few while the first load is at least this many times their size.
 _FEW_UPSERTS_RATIO = 8
 
+# From this many records on, a pass over a load's keys costs less than sorting and shuffling all its records.
+_LARGE_LOAD_ROWS = 400_000
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -53,12 +63,24 @@ class FirstArrivalTable(BucketableTable):
 
     def admit(self, records: DataFrame, load_id: int, note: Any = None) -> None:
         """Store the first record of each key not seen before."""
-        new = first_per_key(records, self.key, ARRIVAL_ORDER)
-        earlier = self.before(load_id)
-        if earlier is not None:
-            seen = narrowed_to(earlier.select(self.key), records.select(self.key))
-            new = with_keys_not_in(self.aligned(new), seen, self.nullable_key)
-        self.append(new, load_id, note)
+        keys, earlier = records.select(self.key), self.before(load_id)
+        stored = None if earlier is None else earlier.select(self.key)
+        seen, arrivals = None if stored is None else narrowed_to(stored, keys), keys.count()
+        if self.buckets or arrivals < _LARGE_LOAD_ROWS:
+            self.append(self._first_unseen(records, seen), load_id, note)
+            return
+        if stored is not None and not narrowing_pays(stored.count(), arrivals):
+            seen = stored
+        # Most keys come just once. The keys alone tell which, and those records are stored without being moved.
+        occurrences = (keys if seen is None else keys.union(seen)).groupBy(self.key).agg(F.count("*").alias("_times"))
+        repeated = materialize(occurrences.where(F.col("_times") > 1).select(self.key))
+        doubtful, unique = split_by(records, repeated)
+        firsts = self._first_unseen(doubtful, None if stored is None else narrowed_to(stored, repeated))
+        self.append(unique.unionByName(firsts), load_id, note)
+
+    def _first_unseen(self, records: DataFrame, seen: DataFrame | None) -> DataFrame:
+        firsts = first_per_key(records, self.key, ARRIVAL_ORDER)
+        return firsts if seen is None else with_keys_not_in(self.aligned(firsts), seen, self.nullable_key)
 
 
 class MergeTable(Table):
