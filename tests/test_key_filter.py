@@ -1,7 +1,13 @@
 """The size of the filter that a load's keys become."""
 
+from functools import partial
+from unittest.mock import Mock
+
+from tests.records import rows_of
 from tests.traffic import rows_moved
+from tillworks.jobs import run_log
 from tillworks.operators.joins import narrowed_to
+from tillworks.storage.keyed import MergeTable
 
 
 def test_millions_of_keys_give_a_small_filter_that_is_still_sharp(spark):
@@ -9,3 +15,15 @@ def test_millions_of_keys_give_a_small_filter_that_is_still_sharp(spark):
     assert max(rows_moved(passed, "Broadcast")) <= 2**20
     ids = passed.toArrow()["id"].to_pylist()
     assert set(range(1000)) <= set(ids) and len(ids) < 1100
+
+
+def test_the_run_log_builds_a_filter_only_for_a_load_much_smaller_than_the_table(spark, warehouse, monkeypatch):
+    narrowing = Mock(wraps=narrowed_to)
+    monkeypatch.setattr(run_log, "narrowed_to", narrowing)
+    table, filters = MergeTable(warehouse, "ids", "gold", "Ids.", key=["id"]), []
+    for load_id, ids in enumerate([(0, 100), (90, 200), (199, 202)]):
+        with run_log.RunLog(warehouse) as log:
+            log.step(table, [], partial(table.upsert, spark.range(*ids), load_id))
+        filters.append(narrowing.call_count)
+    assert filters == [0, 0, 1]
+    assert rows_of(run_log.run_log_table(warehouse).read(), "table_rows") == [(100,), (200,), (202,)]

@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import small_frame
-from tillworks.operators.joins import narrowed_to, with_keys_not_in
+from tillworks.operators.joins import narrowed_to, narrowing_pays
 from tillworks.storage.keyed import FirstArrivalTable, MergeTable, loads_of
-from tillworks.storage.loads import LoadTable
+from tillworks.storage.loads import LOAD, LoadTable
 from tillworks.storage.warehouse import Warehouse
 
 _SCHEMA = """
@@ -87,9 +87,12 @@ class RunLog:
         source_before, table_before, counted = self._known.get(location, (0, 0, None))
         written = inserted = 0 if last_load == counted else loads.after(counted).count()
         if written and counted is not None and isinstance(table, MergeTable):
-            keys = loads.after(counted).select(table.key)
-            stored = narrowed_to(loads.before(counted + 1).select(table.key), keys)
-            inserted = with_keys_not_in(keys.distinct(), stored, null_safe=True).count()
+            new = loads.after(counted).select(*table.key, LOAD)
+            stored = loads.before(counted + 1).select(new.columns)
+            if narrowing_pays(table_before, written):
+                stored = narrowed_to(stored, new.select(table.key))
+            first_loads = new.union(stored).groupBy(table.key).agg(F.min(LOAD).alias(LOAD))
+            inserted = first_loads.where(F.col(LOAD) > counted).count()
         table_rows = table_before + inserted
         source_rows = sum(map(self._row_count, sources)) if sources else table_rows
         self._known[location] = (source_rows, table_rows, last_load)
