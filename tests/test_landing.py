@@ -103,3 +103,9 @@ def test_compressed_batches_are_small_and_are_read_beside_plain_ones(spark, land
     expected = sorted((batch_no, f"o{number} 🌿") for batch_no in (1, 2) for number in range(500))
     for records in (bronze.read(), compressing.read(ORDERS)):
         assert rows_of(records, "batch_no", "order_id") == expected
+
+
+@pytest.mark.parametrize(("lines", "files"), [(400, 1), (80_000, 4)])
+def test_a_batch_is_gathered_only_if_it_lies_in_small_pieces(spark, landing, tmp_path, lines, files):
+    landing.land_lines(ORDERS, spark.range(lines, numPartitions=4).selectExpr("int(id < 0) batch_no", "'{}' line"))
+    assert len(list(tmp_path.glob("orders/batch=0/part-*"))) == files

@@ -21,6 +21,9 @@ _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SS
 # A gzip file cannot be split, so its lines are limited to what one task should read.
 _GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": 500_000}
 
+# Batches are written from where they lie if that gives files of at least this many lines on average.
+_LINES_WORTH_A_FILE = 10_000
+
 # By default a file stream ignores a file that is a week older than the newest one. No delivery is too old.
 ANY_FILE_AGE = "36500d"
 
@@ -110,8 +113,9 @@ class LandingZone:
         folder = self._folder(feed)
         draft = folder.new_draft()
         new = rows.where(~F.col(_BATCH).isin(folder.numbers(_BATCH)))
-        # Rebalancing gathers a small batch into one file and splits a large one over many tasks.
-        new = new.hint("rebalance", _BATCH)
+        if _is_scattered(new):
+            # Rebalancing gathers a small batch into one file and splits a large one over many tasks.
+            new = new.hint("rebalance", _BATCH)
         write(new.write.options(**(_GZIP_OPTIONS if self.compress else {})).partitionBy(_BATCH), str(draft))
         batches = draft.numbers(_BATCH)
         for batch_no in batches:
@@ -124,6 +128,12 @@ class LandingZone:
         return rows.where(~batch_no.isin(withdrawn)) if withdrawn else rows
 
 
+def _is_scattered(rows: DataFrame) -> bool:
+    """Whether a file for each task and batch would leave the batches in many small pieces."""
+    pieces = rows.select(_BATCH).groupBy(F.spark_partition_id(), _BATCH).count()
+    return pieces.agg(F.zeroifnull(F.avg("count"))).first()[0] < _LINES_WORTH_A_FILE
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Number a load's lines from 1 by path and place in the file, without moving them.
 
