@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # three million keys let about three in a thousand other rows through, and twelve million about one in ten.
 _FILTER_WORD_BITS = 20
 # Where the rows are long texts, one that passes by mistake costs far more, so the filter is four times as large.
-_FINE_FILTER_WORD_BITS = 22
+_FINE_FILTER_DOUBLINGS = 2
 _BITS_PER_KEY = 4
 # Shuffling and broadcasting a word costs about as much as shuffling this many short keys.
 _BARE_KEYS_PER_WORD = 4
@@ -58,12 +58,13 @@ def with_keys_not_in(rows: DataFrame, keys: DataFrame, null_safe: bool = False)
     return _filter_by_keys(rows, keys, "left_anti", null_safe)
 
 
-def narrowed_to(rows: DataFrame, keys: DataFrame, word_bits: int = _FILTER_WORD_BITS) -> DataFrame:
+def narrowed_to(rows: DataFrame, keys: DataFrame, doublings: int = 0) -> DataFrame:
     """All rows that agree with some row of ``keys``, null included, and few others. ``rows`` is not shuffled.
 
     The keys become a Bloom filter, whose broadcast is bounded by its number of words however many keys there are.
+    ``doublings`` of that number let fewer other rows through.
     """
-    return _filter_by_bits(rows, keys, "left_semi", word_bits)
+    return _filter_by_bits(rows, keys, "left_semi", doublings)
 
 
 def narrowing_pays(rows: int, keys: int) -> bool:
@@ -73,12 +74,12 @@ def narrowing_pays(rows: int, keys: int) -> bool:
 
 def split_by(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ``narrowed_to``, and all others. Rows with the same key fall on the same side."""
-    return narrowed_to(rows, keys), _filter_by_bits(rows, keys, "left_anti", _FILTER_WORD_BITS)
+    return narrowed_to(rows, keys), _filter_by_bits(rows, keys, "left_anti")
 
 
-def _filter_by_bits(rows: DataFrame, keys: DataFrame, how: str, word_bits: int) -> DataFrame:
+def _filter_by_bits(rows: DataFrame, keys: DataFrame, how: str, doublings: int = 0) -> DataFrame:
     hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
-    word = F.shiftrightunsigned(hashed, 64 - word_bits)
+    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS - doublings)
     places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
@@ -88,10 +89,10 @@ def _filter_by_bits(rows: DataFrame, keys: DataFrame, how: str, word_bits: int)
 
 def matching(history: DataFrame, keys: DataFrame) -> DataFrame:
     """Exactly the rows that agree with some row of ``keys``, null included. Little else is ever shuffled."""
-    return with_keys_in(narrowed_to(history, keys, _FINE_FILTER_WORD_BITS), keys.distinct(), null_safe=True)
+    return with_keys_in(narrowed_to(history, keys, _FINE_FILTER_DOUBLINGS), keys.distinct(), null_safe=True)
 
 
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Exactly the rows that ``matching`` leaves out. They are read twice, so that next to none of them is shuffled."""
-    doubtful = with_keys_not_in(narrowed_to(rows, keys, _FINE_FILTER_WORD_BITS), keys.distinct(), null_safe=True)
-    return _filter_by_bits(rows, keys, "left_anti", _FINE_FILTER_WORD_BITS).union(doubtful)
+    doubtful = with_keys_not_in(narrowed_to(rows, keys, _FINE_FILTER_DOUBLINGS), keys.distinct(), null_safe=True)
+    return _filter_by_bits(rows, keys, "left_anti", _FINE_FILTER_DOUBLINGS).union(doubtful)
