@@ -6,6 +6,7 @@ from tests.comparison import assert_matches_sql
 from tests.records import rows_of
 from tillworks.jobs.clustering import cluster
 from tillworks.queries import gold, sql
+from tillworks.session import unique_name
 from tillworks.storage.loads import LoadTable
 
 
@@ -33,3 +34,18 @@ def test_large_clusters_get_several_files_and_a_hot_value_several_clusters(spark
     assert rows_of(bounds.select("cluster_no", "rows", F.size("files"))) == [(number, 1000, 2) for number in range(4)]
     assert rows_of(bounds, "min_hot", "max_hot") == [(80, 80), (80, 80), (80, 99), (80, 99)]
     assert rows_of(warehouse.read("points"), "id", "hot") == before and table.note() == "note"
+
+
+def test_finding_the_cuts_makes_no_copy_of_the_table(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillworks.operators.frames.scratch_path", lambda _, name: str(tmp_path / unique_name(name)))
+    table = LoadTable(warehouse, "points", "silver", "Points.")
+    table.append(spark.range(18_000).selectExpr("nullif(id % 101, 0) x", "id % 103 y", "sha2(string(id), 512) text"), 0)
+
+    assert rows_of(cluster(table, ["x", "y"], clusters=9), "rows") == [(2000,)] * 9
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < table.size() / 4
+
+
+def test_equal_rows_of_nulls_are_spread_over_all_clusters(spark, warehouse):
+    table = LoadTable(warehouse, "points", "silver", "Points.")
+    table.append(spark.range(400).selectExpr("int(NULL) x", "string(NULL) y"), 0)
+    assert rows_of(cluster(table, ["x", "y"], clusters=4), "rows") == [(100,)] * 4

@@ -2,6 +2,7 @@
 
 Sorting serves only its first column. Here the rows are cut into equal slabs by the first column, each slab into
 equal tiles by the second, and so on. Cuts go by rank, so a frequent value simply spans several clusters.
+The cuts are found from counts of values, so whole rows move only once, into their files.
 """
 
 import math
@@ -11,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.jobs.maintenance import TARGET_FILE_BYTES
-from tillworks.operators.running import number_rows
+from tillworks.operators.frames import materialize
+from tillworks.operators.running import Earlier, number_rows, running_in_ranges
 from tillworks.storage.keyed import MergeTable, loads_of
 from tillworks.storage.loads import LoadTable
 from tillworks.storage.tables import SnapshotTable
 
+_ORDER_IN_TILE = ("_value", "_tie", "_copy")
+
 
 def cluster(
     table: LoadTable | MergeTable, columns: Sequence[str], clusters: int = 64, file_bytes: int = TARGET_FILE_BYTES
@@ -31,14 +35,15 @@ def cluster(
     files_per_cluster = math.ceil(loads.size() / cuts ** len(columns) / file_bytes)
 
     stored = loads.after(None)
-    # A hash of the row breaks ties, which lets the rows of one value spread over many tasks.
-    rows = stored.withColumns({"_tile": F.lit(0), "_tie": F.xxhash64(*stored.columns)})
+    # A hash of the row breaks ties, which lets the rows of one value spread over many tasks. Equal rows differ by file
+    # and position.
+    ties = {"_tie": F.xxhash64(*stored.columns), "_copy": F.xxhash64("_metadata.file_name", "_metadata.row_index")}
+    rows = stored.withColumns({"_tile": F.lit(0), **ties})
     rows_per_tile = stored.count()
     for column, pieces in zip(columns, [cuts] * (len(columns) - 1) + [cuts * files_per_cluster], strict=True):
         rows_per_tile = max(math.ceil(rows_per_tile / pieces), 1)
-        piece = F.call_function("div", F.col("_rank") - 1, F.lit(rows_per_tile))
-        ranked = number_rows(rows, [column, "_tie"], "_rank", ["_tile"])
-        rows = ranked.withColumn("_tile", (F.col("_tile") * pieces + piece).cast("int")).drop("_rank")
+        rows = rows.withColumn("_value", F.col(column))
+        rows = _cut(rows, _piece_starts(rows, rows_per_tile), pieces)
     files = cuts ** len(columns) * files_per_cluster
     loads.replace_parts(loads.parts(), rows.repartitionById(files, "_tile").select(stored.columns))
     table.publish()
@@ -50,3 +55,27 @@ def cluster(
     bounds = placed.groupBy(cluster_no).agg(F.collect_set("_file").alias("files"), F.count("*").alias("rows"), *ends)
     comment = f"The clusters of {table.name} when it was last rewritten."
     return SnapshotTable(table.warehouse, f"{table.name}_clusters", "metrics", comment).replace(bounds)
+
+
+def _piece_starts(rows: DataFrame, rows_per_piece: int) -> DataFrame:
+    """Per tile, the ascending places at which its pieces start. Only the rows of the values found there are ranked."""
+    counts = rows.groupBy("_tile", "_value").agg(F.count("*").alias("_count"))
+    spans = running_in_ranges(counts, ["_tile"], ["_value"], _below=Earlier.sum(F.col("_count"))).fillna({"_below": 0})
+    span = F.struct("_tile", "_value").alias("_span")
+    has_start = F.pmod(-F.col("_below"), rows_per_piece) < F.col("_count")
+    at_cuts = materialize(spans.where(has_start).select(span, "_below"))
+    # There is at most one such value per piece.
+    tied = rows.select(span, "_tile", *_ORDER_IN_TILE).join(F.broadcast(at_cuts), "_span").drop("_span")
+    ranked = number_rows(materialize(tied), _ORDER_IN_TILE[1:], "_rank", ["_tile", "_below"])
+    starts = ranked.where((F.col("_below") + F.col("_rank") - 1) % rows_per_piece == 0)
+    places = F.sort_array(F.collect_list(F.struct(*_ORDER_IN_TILE)))
+    return materialize(starts.groupBy("_tile").agg(places.alias("_starts")))
+
+
+def _cut(rows: DataFrame, starts: DataFrame, pieces: int) -> DataFrame:
+    """Make each piece a tile. A row finds its piece by bisecting its tile's starts, without a shuffle."""
+    rows, piece = rows.join(F.broadcast(starts), "_tile", "left").withColumn("_piece", F.lit(0)), F.col("_piece")
+    for power in reversed(range((pieces - 1).bit_length())):
+        is_reached = F.get("_starts", piece + 2**power) <= F.struct(*_ORDER_IN_TILE)
+        rows = rows.withColumn("_piece", F.when(is_reached, piece + 2**power).otherwise(piece))
+    return rows.withColumn("_tile", F.col("_tile") * pieces + piece).drop("_starts", "_piece")
