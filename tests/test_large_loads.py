@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.records import rows_of
-from tests.traffic import rows_moved
+from tests.traffic import metric_of, rows_moved
+from tillworks.operators.frames import materialize
 from tillworks.storage.keyed import FirstArrivalTable
 
 
@@ -23,3 +24,13 @@ def test_only_the_records_of_repeated_keys_are_shuffled(spark, warehouse, key):
 
     assert rows_of(firsts.read().groupBy("batch_no").count()) == [(1, 400_000), (3, 400_000), (4, 5)]
     assert all(max(rows_moved(call.args[0])) < 100 for call in firsts.append.call_args_list)
+
+
+def test_finding_repeats_holds_a_few_bytes_per_key_however_long_it_is(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillworks.storage.keyed.materialize", staged := Mock(wraps=materialize))
+    records = spark.range(400_010).selectExpr("lpad(id % 400000, 100, '0') name", "1 batch_no", "id record_id")
+    firsts = FirstArrivalTable(warehouse, "firsts", "silver", "Firsts.", key=["name"])
+    firsts.admit(records, 0)
+
+    assert rows_of(firsts.read().selectExpr("count(*) kept", "max(record_id) last")) == [(400_000, 399_999)]
+    assert max(metric_of(staged.call_args.args[0], "Exchange", "dataSize")) < 32 * 400_000

@@ -11,3 +11,16 @@ def rows_moved(rows: DataFrame, kind: str = "Shuffle") -> list[float]:
     """Run the query, and give the rows of each of its stages of this kind, ``Shuffle`` or ``Broadcast``."""
     rows.toArrow()
     return [float(count) for count in re.findall(rf"{kind}QueryStage.*rowCount=([^)]+)", plan_of(rows, "formatted"))]
+
+
+def metric_of(rows: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run the query, and give one of Spark's metrics for each of its operators with this name."""
+    rows.toArrow()
+    values, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == operator:
+            values.append(node.metrics().apply(metric).value())
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return values

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+FINGERPRINT = "_fingerprint"
+
+# Of a billion different keys, about one in a thousand shares its fingerprint with another.
+_FINGERPRINT_BITS = 40
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int, place: str = "place"
@@ -20,3 +25,17 @@ def top_per_key(
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. The order should be total, so that a retried task picks the same row."""
     return top_per_key(rows, key, order, 1, place="_place").drop("_place")
+
+
+def with_fingerprint(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """Add a hash of the key. Different keys may share one, so it can tell only which rows are not repeats."""
+    return rows.withColumn(FINGERPRINT, F.shiftrightunsigned(F.xxhash64(*key), 64 - _FINGERPRINT_BITS))
+
+
+def repeated_fingerprints(rows: DataFrame) -> DataFrame:
+    """The fingerprints that several rows have.
+
+    Spark fills a task by compressed bytes, and ids may compress to next to nothing. Hashes cannot, and are all of
+    one width, so counting them takes the same memory per task whatever the keys look like.
+    """
+    return rows.groupBy(FINGERPRINT).count().where(F.col("count") > 1).select(FINGERPRINT)

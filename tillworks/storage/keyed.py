@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.feeds import ARRIVAL_ORDER
-from tillworks.operators.dedup import first_per_key
+from tillworks.operators.dedup import FINGERPRINT, first_per_key, repeated_fingerprints, with_fingerprint
 from tillworks.operators.frames import cached, materialize, stack
 from tillworks.operators.joins import (
     narrowed_to,
@@ -72,11 +72,12 @@ class FirstArrivalTable(BucketableTable):
         if stored is not None and not narrowing_pays(stored.count(), arrivals):
             seen = stored
         # Most keys come just once. The keys alone tell which, and those records are stored without being moved.
-        occurrences = (keys if seen is None else keys.union(seen)).groupBy(self.key).agg(F.count("*").alias("_times"))
-        repeated = materialize(occurrences.where(F.col("_times") > 1).select(self.key))
-        doubtful, unique = split_by(records, repeated)
-        firsts = self._first_unseen(doubtful, None if stored is None else narrowed_to(stored, repeated))
-        self.append(unique.unionByName(firsts), load_id, note)
+        keys = keys if seen is None else keys.union(seen)
+        typed_key = [F.col(field.name).cast(field.dataType) for field in keys.schema]
+        repeated = materialize(repeated_fingerprints(with_fingerprint(keys, typed_key)))
+        doubtful, unique = split_by(with_fingerprint(records, typed_key), repeated)
+        seen = None if stored is None else narrowed_to(with_fingerprint(stored, typed_key), repeated).drop(FINGERPRINT)
+        self.append(unique.unionByName(self._first_unseen(doubtful, seen)).drop(FINGERPRINT), load_id, note)
 
     def _first_unseen(self, records: DataFrame, seen: DataFrame | None) -> DataFrame:
         firsts = first_per_key(records, self.key, ARRIVAL_ORDER)
