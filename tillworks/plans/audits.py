@@ -9,7 +9,7 @@ from tillworks.feeds import ARRIVAL_ORDER
 from tillworks.functions.money import PRECISE_PRICE, line_total, to_money, total, total_or_zero
 from tillworks.functions.text import is_blank
 from tillworks.operators.frames import stack
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, with_keys_not_in
 from tillworks.operators.quality import VALIDATION_ERROR, Rule, first_broken
 from tillworks.plans import silver
 from tillworks.plans.shop import Shop
@@ -56,8 +56,9 @@ def reconcile_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 def orphan_references(shop: Shop) -> DataFrame:
     """The customers, orders and products that silver rows name but silver lacks, with the rows and money affected.
 
-    ``quarantined`` tells whether a rejected record has the missing key. References, accepted keys and
-    rejected keys of all three relations meet in one aggregate, so the items are read once and never joined.
+    ``quarantined`` tells whether a rejected record has the missing key. References and rejected keys of all three
+    relations meet in one aggregate, so the items are read once. Accepted keys stay out of it: a task gets millions
+    of such bare keys, and would hold a whole set of totals for each.
     """
     orders, items = shop.orders(), shop.items()
     references = [
@@ -66,24 +67,20 @@ def orphan_references(shop: Shop) -> DataFrame:
     ]
     accepted = {"order_customer": shop.dim_customer(), "item_order": orders, "item_product": shop.dim_product()}
     rejected = {"item_order": shop.rejected(silver.ORDERS), "item_product": shop.rejected(silver.PRODUCTS)}
-    parents = [
-        _keys(rows, [relation]).withColumn(verdict, F.lit(True))
-        for verdict, tables in {"accepted": accepted, "rejected": rejected}.items()
-        for relation, rows in tables.items()
-    ]
-    return (
-        stack(references + parents)
-        .groupBy("relation", F.col("key").alias("missing_key"))
+    rejects = [_keys(rows, [relation]).withColumn("rejected", F.lit(True)) for relation, rows in rejected.items()]
+    referred = (
+        stack(references + rejects)
+        .groupBy("relation", "key")
         .agg(
             F.count("batch_no").alias("row_count"),
             total_or_zero("amount").alias("amount"),
             F.min("batch_no").alias("first_batch"),
             (F.count("rejected") > 0).alias("quarantined"),
-            (F.count("accepted") > 0).alias("found"),
         )
-        .where((F.col("row_count") > 0) & ~F.col("found"))
-        .drop("found")
+        .where(F.col("row_count") > 0)
     )
+    found = stack(_keys(rows, [relation]) for relation, rows in accepted.items())
+    return with_keys_not_in(referred, found).withColumnRenamed("key", "missing_key")
 
 
 def _keys(rows: DataFrame, relations: Sequence[str], *kept: str) -> DataFrame:
