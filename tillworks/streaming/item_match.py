@@ -34,7 +34,8 @@ class ItemOrderMatch:
     def follow(self, items: LoadTable, orders: LoadTable) -> None:
         """Match what the two silver tables have gained since the last call."""
         streams = [items.stream().select(*_ITEM_COLUMNS), orders.stream().select(*_ORDER_COLUMNS)]
-        catch_up(streams, self.table, partial(self._add, orders))
+        # The first load is the whole history. As no item waits yet, it is read once and need not be held in memory.
+        catch_up(streams, self.table, partial(self._add, orders), reads_once=not self.table.exists())
 
     def read(self) -> DataFrame:
         return self.table.read().drop("landed_at")

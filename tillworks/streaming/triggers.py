@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,17 @@ _SET_UP = threading.Lock()
 
 
 def catch_up(
-    streams: Sequence[DataFrame], target: Table, apply: Callable[..., object], output_mode: str = "append"
+    streams: Sequence[DataFrame],
+    target: Table,
+    apply: Callable[..., object],
+    output_mode: str = "append",
+    reads_once: bool = False,
 ) -> None:
     """Call ``apply`` with each stream's new rows and a ``load_id`` until nothing new is left, then stop.
 
     After a failure, Spark repeats the unfinished load with the same rows and number. If the streams have
-    never delivered anything, an empty load makes sure that the target exists.
+    never delivered anything, an empty load makes sure that the target exists. A load of several streams is cached,
+    unless ``apply`` only ``reads_once`` from it.
     """
     if len(streams) == 1:
         combined = streams[0]
@@ -34,7 +40,7 @@ def catch_up(
             apply(rows, load_id=load_id)
             return
         # Without the cache, each use of one stream's rows would read all the streams again.
-        with cached(rows):
+        with nullcontext() if reads_once else cached(rows):
             parts = (rows.where(F.col("_stream") == number).select(own.columns) for number, own in enumerate(streams))
             apply(*parts, load_id=load_id)
 
