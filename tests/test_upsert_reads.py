@@ -1,9 +1,12 @@
 """Reading a large table after a few upserts."""
 
+from tests.comparison import plan_of
 from tests.records import rows_of
-from tests.traffic import rows_moved
+from tests.traffic import metric_of, rows_moved
+from tillworks.jobs.gold_layer import change_since
 from tillworks.operators.frames import small_frame
-from tillworks.storage.keyed import MergeTable
+from tillworks.storage.keyed import MergeTable, RebuildableTable
+from tillworks.storage.loads import LoadTable
 
 
 def test_rows_that_no_upsert_touched_are_not_shuffled(spark, warehouse):
@@ -16,3 +19,24 @@ def test_rows_that_no_upsert_touched_are_not_shuffled(spark, warehouse):
     assert rows_of(table.read().where("id IS NULL OR id < 4")) == [(None, "new"), (-1, "new"), (1, "new")]
     assert table.read().count() == 19_999
     assert max(rows_moved(table.read())) <= 5
+
+
+def test_a_table_that_grew_by_large_loads_compares_only_the_images_of_updated_keys(spark, warehouse):
+    table = RebuildableTable(warehouse, "notes", "gold", "Notes.", key=["id"])
+    columns = ("nullif(id, 99999) id", "sha2(string(id), 512) text")
+    table.replace(spark.range(100_000).selectExpr(*columns, "'old' age", "id = 3 _deleted"))
+    table.upsert(spark.range(99_990, 200_000).selectExpr(*columns, "'new' age", "id = 99990 _deleted"), 1)
+
+    assert rows_of(table.read().groupBy("age").count()) == [("new", 100_009), ("old", 99_989)]
+    assert table.read().columns == ["id", "text", "age"]
+    assert max(metric_of(table.read(), "WindowGroupLimit", "numOutputRows")) < 100
+
+
+def test_an_input_is_filtered_for_a_join_only_if_it_is_far_larger_than_its_new_loads(spark, warehouse):
+    table = LoadTable(warehouse, "notes", "silver", "Notes.")
+    for load_id, ids in enumerate([(0, 5000), (5000, 10_000)]):
+        table.append(spark.range(*ids).selectExpr("id", "md5(string(id)) text"), load_id)
+    table.append(small_frame(spark, [(-1, "late")], "id bigint, text string"), 2)
+
+    assert "Broadcast" not in plan_of(change_since(table, 0).around(spark.range(2)), "simple")
+    assert rows_of(change_since(table, 1).around(spark.range(2)), "id") == [(0,), (1,)]

@@ -15,6 +15,9 @@ from tillworks.storage.keyed import MergeTable, RebuildableTable, loads_of
 from tillworks.storage.loads import LOAD, LoadTable
 from tillworks.storage.warehouse import Warehouse
 
+# An input of at most this many times its new bytes costs less to join whole than to build a filter for.
+_WHOLE_JOIN_RATIO = 5
+
 
 def gold_table(warehouse: Warehouse, name: str) -> RebuildableTable:
     """The stored form of one of the gold views."""
@@ -67,9 +70,14 @@ def change_since(source: LoadTable | MergeTable, seen: int | None) -> Change | N
     def exactly(images: DataFrame, keys: DataFrame) -> DataFrame:
         return current(with_keys_in(narrowed_to(images, keys), keys.distinct(), null_safe=True))
 
+    def around(keys: DataFrame) -> DataFrame:
+        gained = sum((log.folder / part.path).size() for part in log.parts() if part.first > seen)
+        images = log.after(None)
+        return current(images if log.size() <= _WHOLE_JOIN_RATIO * gained else narrowed_to(images, keys))
+
     return Change(
         new=log.load(seen + 1) if log.last_load() == seen + 1 else current(log.after(seen)),
         before=lambda keys: exactly(log.before(seen + 1), keys),
         after=lambda keys: exactly(log.after(None), keys),
-        around=lambda keys: current(narrowed_to(log.after(None), keys)),
+        around=around,
     )

@@ -25,7 +25,7 @@ Fetch = Callable[[DataFrame], DataFrame]
 class Change:
     """An input's inserted or updated rows, and its rows ``before`` and ``after`` that, by columns that never change.
 
-    ``around`` is ``after`` with a few other rows. It spares both sides a shuffle where a join follows anyway.
+    ``around`` is ``after`` with some other rows. It spares both sides a shuffle where a join follows anyway.
     """
 
     new: DataFrame

@@ -38,6 +38,9 @@ _FEW_UPSERTS_RATIO = 8
 # From this many records on, a pass over a load's keys costs less than sorting and shuffling all its records.
 _LARGE_LOAD_ROWS = 400_000
 
+# The same holds for the row images of a change log from this size on.
+_LARGE_LOG_BYTES = 8 << 20
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -158,7 +161,7 @@ class MergeTable(Table):
         if not parts or parts[0].first == parts[-1].last:
             return _without_deleted(self.changes.read()).drop(DELETED)
         if not self._has_few_upserts(parts):
-            return self.latest(self.changes.read_parts(parts)).drop(LOAD, DELETED)
+            return self._latest_in(parts).drop(LOAD, DELETED)
         # A single load has each key once, so its rows that were never touched again need no shuffle.
         first, later = self.changes.read_parts(parts[:1]), self.changes.read_parts(parts[1:])
         untouched = not_matching(_without_deleted(first), later.select(self.key))
@@ -172,6 +175,9 @@ class MergeTable(Table):
         """Of some row images from ``changes``, the last of each key that was not deleted."""
         return _without_deleted(first_per_key(images, self.key, [F.desc(LOAD)]))
 
+    def _latest_in(self, parts: Sequence[Part]) -> DataFrame:
+        return self.latest(self.changes.read_parts(parts))
+
     def _has_few_upserts(self, parts: Sequence[Part]) -> bool:
         """Whether nearly all of the log is its first load. A bucketed log is read without a shuffle in any case."""
         if self.changes.buckets or parts[0].first != parts[0].last:
@@ -226,6 +232,14 @@ class RebuildableTable(MergeTable):
         files = self.changes.folder / self.changes.parts()[0].path
         self.warehouse.publish_table(self.name, files, self.read().schema, self.comment, self.properties)
 
+    def _latest_in(self, parts: Sequence[Part]) -> DataFrame:
+        if self.changes.buckets or self.changes.size() < _LARGE_LOG_BYTES:
+            return super()._latest_in(parts)
+        # A large table has grown mostly by inserts, and the only image of a key needs no shuffle to be its latest.
+        images = with_fingerprint(self.changes.read_parts(parts), self.key)
+        doubtful, unique = split_by(images, repeated_fingerprints(images))
+        return _without_deleted(unique).unionByName(self.latest(doubtful)).drop(FINGERPRINT)
+
     def _changes_in(self, folder: Folder) -> BucketableTable:
         description = self.changes.name, self.properties["quality"], self.changes.comment
         changes = BucketableTable(self.warehouse, *description, key=self.key, sort_by=self._sort_by)
