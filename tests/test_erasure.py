@@ -2,12 +2,14 @@
 
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import create_autospec
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.failures import PowerCut
 from tests.records import at, customer, frame, order, rows_of
+from tests.traffic import rows_moved
 from tillworks.cli import main
 from tillworks.feeds import CUSTOMERS, ORDERS
 from tillworks.jobs.erasure import CustomerErasure
@@ -17,6 +19,7 @@ from tillworks.queries.changes import customer_history, dim_customer_upsert
 from tillworks.queries.common import landing_beside
 from tillworks.session import concurrently
 from tillworks.storage.keyed import FirstArrivalTable
+from tillworks.storage.loads import LoadTable
 from tillworks.storage.warehouse import Warehouse
 
 TABLES = "bronze_customers silver_customers customer_history dim_customer fact_orders gold_customer_metrics".split()
@@ -92,3 +95,21 @@ def test_old_copies_of_an_earlier_run_are_listed_and_left_alone(spark, warehouse
     assert "Quill" not in str(contents(warehouse))
     assert rows_of(dim_customer_upsert(spark, warehouse), "customer_id") == [("C1",), ("c2",)]
     assert files <= data_files(warehouse.root) and listed and listed == files_with_erased_records(warehouse.root)
+
+
+def test_the_orders_of_other_customers_are_not_shuffled(spark, warehouse, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rewrite = create_autospec(LoadTable.replace_parts, side_effect=LoadTable.replace_parts)
+    monkeypatch.setattr(LoadTable, "replace_parts", rewrite)
+    columns = ["id order_id", "concat('c', id % 2000) customer_id", "'Ida' customer_name", "'North' customer_region"]
+    columns += ["DATE '2025-01-01' order_date", "1.00 order_total"]
+    orders = Medallion(warehouse).gold["fact_orders"]
+    orders.replace(spark.range(4000).selectExpr(*columns))
+    orders.upsert(spark.range(2000, 6000).selectExpr(*columns), 1)
+
+    erasure = CustomerErasure(warehouse)
+    erasure.erase(small_frame(spark, [("c1",)], "customer_id string"))
+
+    assert rows_of(warehouse.read("fact_orders").groupBy("customer_name").count()) == [(None, 3), ("Ida", 5997)]
+    assert rows_of(erasure.report(), "customer_id", "orders_kept", "total_kept") == [("c1", 3, 3)]
+    assert max(rows_moved(rewrite.call_args.args[2]) + rows_moved(erasure.report())) < 10

@@ -81,7 +81,9 @@ class CustomerErasure:
         if blocked.exists():
             entries.append(blocked.read())
         if orders.exists():
-            kept = self._erased.records_of(orders.read())
+            # An order never changes its customer, so the images of all other orders need not be compared.
+            images, _ = self._erased.split(orders.changes.after(None))
+            kept = orders.latest(images)
             entries.append(kept.select("customer_id", F.lit(1).alias("orders_kept"), "order_total"))
         counts = (F.sum(name).alias(name) for name in (*erased.columns[1:], "blocked_records", "orders_kept"))
         return stack(entries).groupBy("customer_id").agg(*counts, total_or_zero("order_total").alias("total_kept"))
@@ -108,15 +110,14 @@ class CustomerErasure:
         if not table.exists():
             return
         log = loads_of(table)
-        shown = self._erased.records_of(log.after(None))
+        shown, _ = self._erased.split(log.after(None))
         if cleared:
             shown = shown.dropna(how="all", subset=cleared)
         loads = [number for (number,) in shown.select(LOAD).distinct().collect()]
         for is_affected, neighbours in groupby(log.parts(), lambda part: any(map(part.holds, loads))):
             if is_affected:
-                rows = log.read_parts(run := list(neighbours))
-                kept = self._erased.other_records(rows)
+                erased, kept = self._erased.split(log.read_parts(run := list(neighbours)))
                 if cleared:
-                    kept = stack([kept, self._erased.records_of(rows).drop(*cleared)])
+                    kept = stack([kept, erased.drop(*cleared)])
                 log.replace_parts(run, kept)
         table.publish()
