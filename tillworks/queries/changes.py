@@ -14,6 +14,7 @@ from tillworks.jobs.restatements import DailySalesLedger
 from tillworks.jobs.upserts import CurrentCustomers, CurrentOrders, CurrentProducts, CustomerHistory
 from tillworks.operators.diff import changes_between
 from tillworks.operators.frames import materialize
+from tillworks.operators.joins import narrowed_to
 from tillworks.plans import point_in_time, silver
 from tillworks.queries.common import Source, follow_in_loads, follower_home, or_scratch, shop_in
 from tillworks.session import concurrently
@@ -155,7 +156,9 @@ def fact_items_late_repair(spark: SparkSession, source: Source, first_batches: i
 
     first, merged = map(medallion.gold["fact_order_items"].changes.load, (0, 1))
     lacked = first.selectExpr("order_item_id", "status IS NULL AS no_order", "product_name IS NULL AS no_product")
-    return merged.join(lacked.where("no_order OR no_product"), "order_item_id").select(
+    incomplete = lacked.where("no_order OR no_product")
+    # Nearly all merged rows are new items, which the filter drops before the shuffle.
+    return narrowed_to(merged, incomplete.select("order_item_id")).join(incomplete, "order_item_id").select(
         "order_item_id",
         "order_id",
         "product_id",
