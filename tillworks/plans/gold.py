@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.feeds import ARRIVAL_ORDER
 from tillworks.functions.money import mean_in_cents, total
 from tillworks.operators.dedup import first_per_key
+from tillworks.operators.frames import stack
 from tillworks.operators.joins import lookup
 
 CUSTOMER_ATTRIBUTES = ("full_name", "email", "city", "state", "region", "created_at", "updated_at")
@@ -130,6 +131,21 @@ def product_performance(item_facts: DataFrame, products: DataFrame) -> DataFrame
     return named_totals(product_totals(item_facts), products)
 
 
+def stored_product_performance(item_facts: DataFrame, products: DataFrame) -> DataFrame:
+    """``product_performance`` of facts that are cheap to read twice.
+
+    Beside a distinct count, Spark shuffles the sums once per product and order. Taken apart, only the ids move.
+    """
+    sold = sales(item_facts)
+    orders = sold.select("product_id", "order_id").distinct()
+    totals = stack([sold.select("product_id", "quantity", "line_total"), orders]).groupBy("product_id").agg(
+        F.sum("quantity").alias("units_sold"),
+        F.count("order_id").alias("order_count"),
+        total("line_total").alias("revenue"),
+    )
+    return named_totals(totals, products)
+
+
 def product_totals(item_facts: DataFrame) -> DataFrame:
     """The figures of ``product_performance`` by product id."""
     return sales(item_facts).groupBy("product_id").agg(

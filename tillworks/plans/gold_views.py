@@ -81,7 +81,7 @@ KPIS = (
         "Units, orders and revenue per product.",
         "product_id",
         ("fact_order_items", "dim_product"),
-        gold.product_performance,
+        gold.stored_product_performance,
         gold_updates.product_performance,
     ),
 )
