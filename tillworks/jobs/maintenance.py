@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 from tillworks.session import scratch_folder
 from tillworks.storage.folders import Folder
 from tillworks.storage.loads import LoadTable, live_parts, stored_parts
-
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+from tillworks.storage.tables import TARGET_FILE_BYTES
 
 # A refresh waits until a compaction saves this many files, so that the same rows are not rewritten every time.
 ROUTINE_FILES_SAVED = 32

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillworks.feeds import ARRIVAL_ORDER
 from tillworks.functions.money import mean_in_cents, total
-from tillworks.operators.dedup import first_per_key
+from tillworks.operators.dedup import first_per_key, repeated_fingerprints, with_fingerprint
 from tillworks.operators.frames import stack
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, narrowed_to
 
 CUSTOMER_ATTRIBUTES = ("full_name", "email", "city", "state", "region", "created_at", "updated_at")
 PRODUCT_ATTRIBUTES = ("product_name", "category", "unit_price", "active", "updated_at")
@@ -134,13 +134,16 @@ def product_performance(item_facts: DataFrame, products: DataFrame) -> DataFrame
 def stored_product_performance(item_facts: DataFrame, products: DataFrame) -> DataFrame:
     """``product_performance`` of facts that are cheap to read twice.
 
-    Beside a distinct count, Spark shuffles the sums once per product and order. Taken apart, only the ids move.
+    A distinct count shuffles each pair of product and order, and in a large catalogue nearly each one twice. Here
+    items are counted instead, less those that repeat a pair, and only the ids of possible repeats move.
     """
-    sold = sales(item_facts)
-    orders = sold.select("product_id", "order_id").distinct()
-    totals = stack([sold.select("product_id", "quantity", "line_total"), orders]).groupBy("product_id").agg(
+    sold, pair = sales(item_facts), ["product_id", "order_id"]
+    pairs = with_fingerprint(sold.select(pair).where(F.col("order_id").isNotNull()), pair)
+    repeats = narrowed_to(pairs, repeated_fingerprints(pairs)).groupBy(pair).agg((F.count("*") - 1).alias("repeats"))
+    counted = stack([sold.select(*pair, "quantity", "line_total"), repeats.drop("order_id").where("repeats > 0")])
+    totals = counted.groupBy("product_id").agg(
         F.sum("quantity").alias("units_sold"),
-        F.count("order_id").alias("order_count"),
+        (F.count("order_id") - F.zeroifnull(F.sum("repeats"))).alias("order_count"),
         total("line_total").alias("revenue"),
     )
     return named_totals(totals, products)

@@ -1,6 +1,7 @@
 """Session set-up, the cluster's shared scratch folder and running Spark actions side by side."""
 
 import math
+import re
 import tempfile
 import threading
 import uuid
@@ -83,6 +84,13 @@ def size_tasks(spark: SparkSession, input_bytes: int) -> None:
             spark.conf.set(FIRST_PARTITIONS_SETTING, wanted)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The size of the splits into which the session cuts the files that it scans."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    number, unit = re.match(r"(\d+)([kmgtp])?", size).groups("b")
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 

@@ -23,7 +23,7 @@ from tillworks.operators.joins import (
 from tillworks.storage.buckets import BucketableTable
 from tillworks.storage.folders import Folder
 from tillworks.storage.loads import LOAD, LoadTable, Part
-from tillworks.storage.tables import Table, version_folder
+from tillworks.storage.tables import Table, version_folder, write_tasks
 from tillworks.storage.warehouse import Warehouse, quote_name
 
 DELETED = "_deleted"
@@ -78,7 +78,10 @@ class FirstArrivalTable(BucketableTable):
         keys = keys if seen is None else keys.union(seen)
         typed_key = [F.col(field.name).cast(field.dataType) for field in keys.schema]
         repeated = materialize(repeated_fingerprints(with_fingerprint(keys, typed_key)))
-        doubtful, unique = split_by(with_fingerprint(records, typed_key), repeated)
+        marked = with_fingerprint(records, typed_key)
+        # The doubtful records are sorted, so only the others can do without small tasks.
+        doubtful = narrowed_to(marked, repeated)
+        _, unique = split_by(marked.coalesce(write_tasks(records)), repeated)
         seen = None if stored is None else narrowed_to(with_fingerprint(stored, typed_key), repeated).drop(FINGERPRINT)
         self.append(unique.unionByName(self._first_unseen(doubtful, seen)).drop(FINGERPRINT), load_id, note)
 

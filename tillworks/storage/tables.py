@@ -1,17 +1,21 @@
 """What all stored tables share, and tables that are replaced whole."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillworks.session import split_bytes
 from tillworks.storage.folders import Folder
 from tillworks.storage.warehouse import Warehouse
 
 # A row group is the least that one task can read, so small ones let even a compacted file be shared out.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20}
 
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
 
 class Table(ABC):
     """A named, described table with a folder of its own. The files are the truth; the catalog shows them."""
@@ -96,6 +100,16 @@ class SnapshotTable(Table):
         self._publish_files(version_folder(self.folder))
 
 
+def write_tasks(scanned: DataFrame) -> int:
+    """How many tasks should store the rows of a scan: one for each file of the target size, or one for each core.
+
+    A task for each split would leave files so small that the next compaction writes the whole load again.
+    """
+    spark = scanned.sparkSession
+    files = math.ceil(scanned.rdd.getNumPartitions() * split_bytes(spark) / TARGET_FILE_BYTES)
+    return max(files, spark.sparkContext.defaultParallelism)
+
+
 def version_folder(table_folder: Folder, ahead: int = 0) -> Folder:
     """The folder of a table's current version, or of a later one."""
     return table_folder / f"version={max(table_folder.numbers('version'), default=0) + ahead}"

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillworks.storage.loads import LoadTable
+from tillworks.storage.tables import write_tasks
 from tillworks.streaming.triggers import catch_up
 
 
@@ -32,6 +33,7 @@ class StreamTable(LoadTable):
         rows, finish = stream if isinstance(stream, StagedStream) else StagedStream(stream)
 
         def store(load: DataFrame, load_id: int) -> None:
-            self.append(screen(finish(load, self.before(load_id)), load_id), load_id)
+            finished = finish(load, self.before(load_id)).coalesce(write_tasks(load))
+            self.append(screen(finished, load_id), load_id)
 
         catch_up([rows], self, store)
